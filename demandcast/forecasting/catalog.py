@@ -107,7 +107,7 @@ AGENCY_BY_GROUPS = _variant(
 # The models of the daily run.
 DAILY_RUN = (
     AGENCY_NEXT_DAY,
-    _variant("agency_shallow", include_in_forecast=False).with_parameters(max_tree_depth=3),
+    _variant("agency_shallow", include_in_forecast=False).tuned({"max_tree_depth": 3}),
     _variant("agency_paused", include_in_run=False, include_in_forecast=False),
     _variant("agency_trial", lifecycle="dev"),
 )

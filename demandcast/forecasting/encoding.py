@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import quoted
+
 VALUES = "_feature_values"
 VECTOR = "_feature_vector"
 
-_MEANS_SCHEMA = "feature string, category string, mean_label double"
 _AS_NUMBER = {"date": "unix_date({})", "timestamp": "unix_seconds({})"}
 
 
@@ -40,39 +41,39 @@ class FeatureEncoder:
         weighted = F.sum(weight * F.col(label).cast("double"))
         (overall_mean,) = rows.agg(weighted / F.sum(weight)).first()
         if categorical:
-            pairs = [
-                F.struct(F.lit(name).alias("feature"), F.col(name).alias("category"))
-                for name in categorical
-            ]
+            categories = F.posexplode(F.array(*map(quoted, categorical)))
             # One imaginary average row per category keeps rare ones from extreme values.
             shrunk = (weighted + overall_mean) / (F.sum(weight) + 1)
             means = (
-                rows.withColumn("_pair", F.explode(F.array(*pairs)))
-                .groupBy("_pair.feature", "_pair.category")
+                rows.select("*", categories.alias("_feature", "_category"))
+                .groupBy(F.col("_feature").alias("feature"), F.col("_category").alias("category"))
                 .agg(shrunk.alias("mean_label"))
             )
-            means.write.parquet(means_path)
+            # With a folder per feature, Spark picks each join by the size of that feature's means.
+            means.write.partitionBy("feature").parquet(means_path)
         return cls(list(features), categorical, overall_mean, means_path)
 
+    def keep_means_at(self, spark: SparkSession, path: str) -> None:
+        """Copy the category means to ``path``, unless that is where they are."""
+        if self.categorical and path != self.means_path:
+            spark.read.parquet(self.means_path).write.partitionBy("feature").parquet(path)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the features as an array and as a vector, to a batch or a stream.
 
         An unseen category takes the overall mean, and a missing number counts as 0.
         """
-        types, encoded, values = dict(rows.dtypes), rows, []
-        for slot, name in enumerate(self.features):
-            if name in self.categorical:
-                category, mean = f"_category_{slot}", f"_mean_{slot}"
-                means = (
-                    rows.sparkSession.read.schema(_MEANS_SCHEMA)
-                    .parquet(self.means_path)
-                    .where(F.col("feature") == name)
-                    .selectExpr(f"category AS {category}", f"mean_label AS {mean}")
-                )
-                encoded = encoded.join(means, F.col(name).eqNullSafe(F.col(category)), "left")
-                values.append(f"coalesce({mean}, {self.overall_mean!r}D)")
-            else:
-                number = _AS_NUMBER.get(types[name], "{}").format(name)
-                values.append(f"coalesce(double({number}), 0D)")
-        packed = encoded.selectExpr(*rows.columns, f"array({', '.join(values)}) AS {VALUES}")
-        return packed.withColumn(VECTOR, array_to_vector(F.col(VALUES)))
+        types, lookups = dict(rows.dtypes), []
+        values = {
+            name: f"coalesce(double({_AS_NUMBER.get(types[name], '{}').format(quoted(name))}), 0D)"
+            for name in self.features
+        }
+        for number, name in enumerate(self.categorical):
+            category, mean = f"_category_{number}", f"_mean_{number}"
+            reader = rows.sparkSession.read.schema("category string, mean_label double")
+            means = reader.parquet(f"{self.means_path}/feature={number}").toDF(category, mean)
+            rows = rows.join(means, F.col(quoted(name)).eqNullSafe(F.col(category)), "left")
+            values[name] = f"coalesce({mean}, {self.overall_mean!r}D)"
+            lookups += [category, mean]
+        packed = rows.selectExpr("*", f"array({', '.join(values.values())}) AS {VALUES}")
+        return packed.drop(*lookups).withColumn(VECTOR, array_to_vector(F.col(VALUES)))

@@ -1,58 +1,57 @@
-"""Studies that fit a model many times: a search over its settings, and a backtest."""
+"""Studies that fit a model many times: a search over its settings, and a backtest.
+
+One fit is a long chain of short Spark jobs that leaves most cores idle, so fits run side by side.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
-from demandcast.forecasting.forecaster import MODEL_CLASSES, Forecaster, record_facts
-from demandcast.forecasting.matrix import build_matrix, read_rows
+from demandcast.forecasting.forecaster import Forecaster
+from demandcast.forecasting.matrix import build_matrix
 from demandcast.forecasting.regressors import PREDICTION, EncodedMatrix, Regressor
-from demandcast.forecasting.specs import ModelSpec, SpecError
-from demandcast.runtime import run_concurrently, scratch_folder, small_frame, stack
-from demandcast.sources.warehouse import Warehouse
+from demandcast.forecasting.specs import SpecError
+from demandcast.runtime import scratch_folder, side_by_side, small_frame, stack
 
 _SQL_TYPES = {bool: "boolean", int: "long", float: "double", str: "string"}
 
 
-def search_parameters(
-    spec: ModelSpec, warehouse: Warehouse, grid: Mapping[str, Sequence]
-) -> DataFrame:
+def search_parameters(forecaster: Forecaster, grid: Mapping[str, Sequence]) -> DataFrame:
     """Fit one candidate per combination in ``grid`` on the same rows, and compare their errors.
 
     Every candidate is logged as an experiment under the version ``<version>.<number>``. The one
-    with the least held-out error is saved as ``<version>.best``, beside the spec's own model.
+    with the least held-out error is also saved under that version, beside the spec's own model.
     """
-    trial = replace(spec, lifecycle="experiment")
-    keeper = Forecaster(replace(trial, version=f"{spec.version}.best"), warehouse)
-    matrix, folder = keeper.training_matrix(), keeper.new_model_folder()
+    spec, warehouse = forecaster.spec, forecaster.warehouse
+    matrix = forecaster.training_matrix()
     if not (matrix.fitted_rows and matrix.held_out_rows):
         raise SpecError(f"{spec.name}: a search needs both fitted and held-out rows")
-    settings = [dict(zip(grid, values)) for values in product(*grid.values())]
+    settings = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
     candidates = [
-        Forecaster(
-            replace(trial.with_parameters(**setting), version=f"{spec.version}.{number}"),
-            warehouse,
-            keeper.run,
+        forecaster.for_spec(
+            replace(spec, version=f"{spec.version}.{number}", lifecycle="experiment").tuned(setting)
         )
         for number, setting in enumerate(settings, start=1)
     ]
-    encoded = EncodedMatrix.of(matrix, spec, folder)
-    fits = run_concurrently(
-        warehouse.spark, lambda each: Regressor.fit_encoded(encoded, each.spec), candidates
-    )
-    models, histories = zip(*fits)
+
+    encoded = EncodedMatrix.of(matrix, spec, scratch_folder(warehouse.spark, "search"))
+    fits = [partial(Regressor.fit_encoded, encoded, each.spec) for each in candidates]
+    models, histories = zip(*side_by_side(warehouse.spark, fits), strict=True)
     metrics = encoded.held_out_metrics(models)
-    record_facts(TRAINING_LOG, warehouse, [*map(Forecaster.training_fact, candidates, histories)])
-    record_facts(VALIDATION_LOG, warehouse, [*map(Forecaster.validation_fact, candidates, metrics)])
-    best = min(range(len(fits)), key=lambda index: metrics[index].mean_squared_error)
-    keeper.save(*fits[best], matrix, folder)
+
+    best = min(range(len(candidates)), key=lambda index: metrics[index].mean_squared_error)
+    slot = candidates[best].slot
+    slot.save(models[best], histories[best], matrix, slot.new_folder())
+    TRAINING_LOG.record_rows(warehouse, map(Forecaster.training_fact, candidates, histories))
+    VALIDATION_LOG.record_rows(warehouse, map(Forecaster.validation_fact, candidates, metrics))
 
     rows = [
         (
@@ -74,16 +73,16 @@ def search_parameters(
     return small_frame(warehouse.spark, rows, schema)
 
 
-def backtest_quarterly(spec: ModelSpec, warehouse: Warehouse, months: int = 24) -> DataFrame:
+def backtest_quarterly(forecaster: Forecaster, months: int = 24) -> DataFrame:
     """Score each quarter of the spec's scoring rows with a model of the ``months`` before it.
 
-    A quarter with nothing to learn from is left out. The models are neither saved nor logged.
+    Those months are taken from the spec's training rows, and a quarter with nothing to learn from
+    is left out. The models are neither saved nor logged.
     """
-    spark, scoring, time = warehouse.spark, spec.checked_scoring(), F.col(spec.time_column)
-    history = read_rows(warehouse, spec, replace(spec.train, first_year=None, last_year=None))
-    tested = read_rows(warehouse, spec, scoring.rows).withColumn(
-        "fold_start", F.trunc(time, "quarter")
-    )
+    spec, spark = forecaster.spec, forecaster.warehouse.spark
+    scoring, time = spec.checked_scoring(), F.col(spec.time_column)
+    history = forecaster.inputs.read(spec, spec.train)
+    tested = forecaster.scoring_rows().withColumn("fold_start", F.trunc(time, "quarter"))
 
     def report(scored: DataFrame, fitted_rows: int) -> DataFrame:
         return scored.select(
@@ -94,7 +93,7 @@ def backtest_quarterly(spec: ModelSpec, warehouse: Warehouse, months: int = 24)
             F.expr(scoring.outcome_sql).alias(scoring.outcome_field),
         )
 
-    nothing = report(tested.limit(0).withColumn(PREDICTION, F.lit(0.0)), 0)
+    nothing = report(tested.where(F.lit(False)).withColumn(PREDICTION, F.lit(0.0)), 0)
 
     def replay(start: date) -> DataFrame:
         opens = F.lit(start)
@@ -102,9 +101,9 @@ def backtest_quarterly(spec: ModelSpec, warehouse: Warehouse, months: int = 24)
         matrix = build_matrix(before, spec)
         if not matrix.fitted_rows:
             return nothing
-        model, _ = MODEL_CLASSES[spec.model_type].fit(matrix, spec, scratch_folder(spark, "fold"))
+        model, _ = forecaster.model_class.fit(matrix, spec, scratch_folder(spark, "fold"))
         quarter = tested.where((time >= opens) & (time < F.add_months(opens, 3)))
         return report(model.predict(quarter), matrix.fitted_rows)
 
     quarters = sorted(start for (start,) in tested.select("fold_start").distinct().collect())
-    return stack([nothing, *run_concurrently(spark, replay, quarters)])
+    return stack([nothing, *side_by_side(spark, [partial(replay, start) for start in quarters])])

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.forecasting.encoding import VALUES, VECTOR
-from demandcast.forecasting.forecaster import Forecaster, SavedModel
+from demandcast.forecasting.forecaster import Forecaster
+from demandcast.forecasting.registry import SavedModel
 from demandcast.runtime import small_frame
 
 THEMES = ("agency", "calendar", "counts", "metrics", "weekday", "change")
@@ -32,7 +33,7 @@ def feature_theme(feature: str) -> str:
 
 def loss_curve(forecaster: Forecaster) -> DataFrame:
     """The saved model's fitted and held-out loss after each iteration."""
-    saved = forecaster.load()
+    saved = forecaster.slot.load()
     rows = [
         (number, forecaster.spec.model_id, *losses, saved.fitted_rows, saved.held_out_rows)
         for number, *losses in saved.history
@@ -46,7 +47,7 @@ def loss_curve(forecaster: Forecaster) -> DataFrame:
 
 def feature_ranking(forecaster: Forecaster) -> DataFrame:
     """Each feature's share of the variance that the saved trees' splits remove."""
-    regressor = forecaster.load().model
+    regressor = forecaster.slot.load().model
     shares = zip(regressor.encoder.features, regressor.model.featureImportances.toArray().tolist())
     ranked = enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
     rows = [(name, forecaster.spec.model_id, share, rank) for rank, (name, share) in ranked]

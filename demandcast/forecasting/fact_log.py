@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from demandcast.runtime import small_frame
 from demandcast.sources import schemas
 from demandcast.sources.warehouse import StoredTable, Warehouse, key_buckets, sized_buckets
 
@@ -34,6 +36,11 @@ class FactLog(NamedTuple):
         """Replace the rows of the models in ``facts`` and keep all others, in one step."""
         self.open(warehouse).replace_by_key(facts, ["model_id"])
 
+    def record_rows(self, warehouse: Warehouse, facts: Iterable[Mapping[str, object]]) -> None:
+        """As ``record``, for the few facts of one run."""
+        rows = [tuple(fact[name] for name in self.schema.names) for fact in facts]
+        self.record(warehouse, small_frame(warehouse.spark, rows, self.schema))
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The declared columns of every stored fact."""
         return self.open(warehouse).read().select(*self.schema.names)

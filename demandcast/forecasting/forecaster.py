@@ -4,76 +4,70 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from demandcast.forecasting import specs
-from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG, FactLog
-from demandcast.forecasting.matrix import SPLIT_SETTINGS, TrainingMatrix, build_matrix, read_rows
-from demandcast.forecasting.regressors import FAMILIES, PREDICTION, Iteration, Regressor
-from demandcast.forecasting.seasonal import SeasonalModel
-from demandcast.forecasting.specs import ModelSpec, SpecError, select_specs
-from demandcast.operators.accuracy import REGRESSION_METRICS, regression_metrics
+
+from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
+from demandcast.forecasting.matrix import SPLIT_SETTINGS, ModelInputs, TrainingMatrix, build_matrix
+from demandcast.forecasting.registry import ModelSlot, SavedModel, model_class
+from demandcast.forecasting.regressors import PREDICTION, Iteration
+from demandcast.forecasting.specs import ModelSpec, SpecError
+from demandcast.operators.metrics import REGRESSION_METRICS, regression_metrics
 from demandcast.runtime import Run, small_frame
 from demandcast.sources.schemas import MODEL_IDENTITY
-from demandcast.sources.versions import VersionedFolder
 from demandcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Model = Regressor | SeasonalModel
-MODEL_CLASSES = {**dict.fromkeys(FAMILIES, Regressor), specs.SEASONAL: SeasonalModel}
 STEPS = ("train", "validate", "predict")
 
-
-@dataclass(frozen=True)
-class SavedModel:
-    """A trained model, where it is kept, the columns it reads, and how its training went."""
-
-    model: Model
-    folder: str
-    feature_schema: StructType
-    history: Sequence[Iteration]
-    fitted_rows: int
-    held_out_rows: int
+_REPORT_SCHEMA = (
+    "model_id string, step string, status string, row_count long, mean_squared_error double, "
+    "model_run_id string"
+)
 
 
 class Forecaster:
     """The steps of one spec against one warehouse. Everything they write carries ``run``.
 
-    Each step can run in a session of its own, and can be repeated after a stop.
+    Each step can run in a session of its own, and can be repeated after a stop. DataFrames in
+    ``supplied`` stand in for the tables of their names.
     """
 
-    def __init__(self, spec: ModelSpec, warehouse: Warehouse, run: Run | None = None):
-        if spec.model_type not in MODEL_CLASSES:
-            raise SpecError(f"{spec.name}: model_type must be one of {', '.join(MODEL_CLASSES)}")
+    def __init__(
+        self,
+        spec: ModelSpec,
+        warehouse: Warehouse,
+        run: Run | None = None,
+        supplied: Mapping[str, DataFrame] | None = None,
+    ):
         self.spec = spec
         self.warehouse = warehouse
         self.run = run or Run()
-        self._store = VersionedFolder(warehouse.spark, warehouse.path("models", spec.model_id))
-        self._loaded: dict[int, SavedModel] = {}
+        self.inputs = ModelInputs(warehouse, supplied or {})
+        self.model_class = model_class(spec)
+        self.slot = ModelSlot(warehouse, spec)
 
-    def training_matrix(self) -> TrainingMatrix:
-        """The spec's labelled training rows, split into fitted and held-out ones."""
-        return build_matrix(read_rows(self.warehouse, self.spec, self.spec.train), self.spec)
+    def for_spec(self, spec: ModelSpec) -> Forecaster:
+        """The forecaster of another spec, with the same warehouse, inputs and run."""
+        return Forecaster(spec, self.warehouse, self.run, self.inputs.supplied)
 
     def train(self) -> SavedModel | None:
         """Fit the model, save it in place of any earlier one and log it. None if it is paused."""
         if self._skips("include_in_run", "training"):
             return None
-        matrix, folder = self.training_matrix(), self.new_model_folder()
+        matrix, folder = self.training_matrix(), self.slot.new_folder()
         if not matrix.fitted_rows:
             raise SpecError(f"{self.spec.name}: there are no labelled rows to fit")
         if ignored := self.ignored_settings():
             logger.warning("%s: settings not applied: %s", self.spec.model_id, ", ".join(ignored))
-        model, history = MODEL_CLASSES[self.spec.model_type].fit(matrix, self.spec, folder)
-        self.save(model, history, matrix, folder)
-        record_facts(TRAINING_LOG, self.warehouse, [self.training_fact(history)])
-        return self.load()
+        model, history = self.model_class.fit(matrix, self.spec, folder)
+        self.slot.save(model, history, matrix, folder)
+        TRAINING_LOG.record_rows(self.warehouse, [self.training_fact(history)])
+        return self.slot.load()
 
     def validate(self) -> DataFrame | None:
         """Evaluate the saved model, log its metrics and return them. None if it is paused.
@@ -82,118 +76,73 @@ class Forecaster:
         """
         if self._skips("include_in_run", "validation"):
             return None
-        spec = self.spec
-        rows = read_rows(self.warehouse, spec, spec.validation) if spec.validation else None
-        scored = self.load().model.predict(self.held_out() if rows is None else rows)
+        spec, saved = self.spec, self.slot.load()
+        rows = self.inputs.read(spec, spec.validation) if spec.validation else saved.held_out()
+        scored = saved.model.predict(rows)
         pairs = scored.select(F.lit(spec.model_id).alias("model_id"), spec.label, PREDICTION)
         metrics = regression_metrics(pairs, ["model_id"], spec.label, PREDICTION)
         result = metrics.first()
         if result is None:
             raise SpecError(f"{spec.name}: there are no labelled rows to validate on")
-        record_facts(VALIDATION_LOG, self.warehouse, [self.validation_fact(result)])
+        VALIDATION_LOG.record_rows(self.warehouse, [self.validation_fact(result)])
         return small_frame(self.warehouse.spark, [result], metrics.schema.toNullable())
 
-    def predict(self, first_year: int | None = None) -> DataFrame | None:
+    def predict(self) -> DataFrame | None:
         """Score with the saved model, replace the output table and return it. None if paused."""
         if self._skips("include_in_forecast", "scoring"):
             return None
-        predictions = self.score(self.scoring_rows(first_year))
+        predictions = self.score(self.scoring_rows())
         self.warehouse.table(self.spec.output_table).replace(predictions)
         return self.warehouse.publish_view(self.spec.output_table)
 
-    def scoring_rows(self, first_year: int | None = None) -> DataFrame:
-        """The rows that the spec scores, from ``first_year`` on if that is given."""
-        wanted = self.spec.checked_scoring().rows
-        if first_year is not None:
-            wanted = replace(wanted, first_year=first_year)
-        return read_rows(self.warehouse, self.spec, wanted)
+    def training_matrix(self) -> TrainingMatrix:
+        """The spec's labelled training rows, split into fitted and held-out ones."""
+        return build_matrix(self.inputs.read(self.spec, self.spec.train), self.spec)
+
+    def scoring_rows(self) -> DataFrame:
+        """The rows that the spec scores."""
+        return self.inputs.read(self.spec, self.spec.checked_scoring().rows)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The saved model's predictions for a batch or a stream, as the output table holds them."""
         scoring = self.spec.checked_scoring()
-        stamp = zip((*MODEL_IDENTITY, "predicted_at"), (*self._identity(), self.run.time))
-        scored = self.load().model.predict(rows)
+        stamp = {**self._identity(), "predicted_at": self.run.time}
+        scored = self.slot.load().model.predict(rows)
         return scored.select(
             *scoring.id_fields,
             F.expr(scoring.outcome_sql).alias(scoring.outcome_field),
-            *[F.lit(value).alias(name) for name, value in stamp],
+            *[F.lit(value).alias(name) for name, value in stamp.items()],
         )
 
-    def new_model_folder(self) -> str:
-        """An unused folder for the files of one training."""
-        return self._store.path(self._store.new_data_folder())
-
-    def save(
-        self, model: Model, history: Sequence[Iteration], matrix: TrainingMatrix, folder: str
-    ) -> None:
-        """Write a model and its held-out rows to ``folder``, then make it the current one."""
-        if matrix.held_out_rows:
-            matrix.held_out.write.parquet(f"{folder}/held_out")
-        record = {
-            "model_type": self.spec.model_type,
-            "folder": folder.removeprefix(self._store.path("")),
-            "details": model.save(folder),
-            "features": [matrix.rows.schema[name].jsonValue() for name in matrix.features],
-            "history": history,
-            "rows": [matrix.fitted_rows, matrix.held_out_rows],
-        }
-        self._store.publish(self._store.latest_version() + 1, record)
-
-    def is_trained(self) -> bool:
-        """Whether the warehouse holds a saved model for the spec."""
-        return self._store.latest_version() > 0
-
-    def load(self) -> SavedModel:
-        """The current saved model, read from storage and never refitted."""
-        version = self._store.latest_version()
-        if not version:
-            raise LookupError(f"{self.spec.model_id} has not been trained in {self.warehouse.root}")
-        if version not in self._loaded:
-            record = self._store.record(version)
-            model_type, folder = record["model_type"], self._store.path(record["folder"])
-            model = MODEL_CLASSES[model_type].load(
-                self.warehouse.spark, model_type, folder, record["details"]
-            )
-            schema = StructType.fromJson({"fields": record["features"]})
-            history = [Iteration(*step) for step in record["history"]]
-            self._loaded = {version: SavedModel(model, folder, schema, history, *record["rows"])}
-        return self._loaded[version]
-
-    def held_out(self) -> DataFrame:
-        """The rows held out when the saved model was trained, as they were then."""
-        saved = self.load()
-        if not saved.held_out_rows:
-            raise SpecError(f"{self.spec.name}: no rows were held out; name validation rows")
-        return self.warehouse.spark.read.parquet(f"{saved.folder}/held_out")
-
     def ignored_settings(self) -> list[str]:
         """The spec's parameters that its kind of model has no counterpart for."""
-        known = MODEL_CLASSES[self.spec.model_type].known_settings(self.spec)
-        return [name for name in self.spec.parameters if name not in (*known, *SPLIT_SETTINGS)]
+        known = {*self.model_class.known_settings(self.spec), *SPLIT_SETTINGS}
+        return [name for name in self.spec.parameters if name not in known]
 
-    def training_fact(self, history: Sequence[Iteration]) -> tuple:
+    def training_fact(self, history: Sequence[Iteration]) -> dict:
         """This run's row for the training log."""
         spec, ignored = self.spec, self.ignored_settings()
         parameters = {**spec.parameters, **({"not_applied": ignored} if ignored else {})}
-        return (
-            *self._identity(),
-            spec.lifecycle,
-            spec.interval,
-            _compact_json([spec.label]),
-            _compact_json(parameters),
-            len(history),
-            _compact_json([step._asdict() for step in history]),
-            self.run.time,
-        )
+        return {
+            **self._identity(),
+            "lifecycle": spec.lifecycle,
+            "model_interval": spec.interval,
+            "label_columns": _compact_json([spec.label]),
+            "parameters": _compact_json(parameters),
+            "iteration_count": len(history),
+            "training_info": _compact_json([step._asdict() for step in history]),
+            "trained_at": self.run.time,
+        }
 
-    def validation_fact(self, metrics: Row) -> tuple:
+    def validation_fact(self, metrics: Row) -> dict:
         """This run's row for the validation log."""
-        values = {name: metrics[name] for name in REGRESSION_METRICS}
-        return (*self._identity(), _compact_json(values), self.run.time)
+        values = _compact_json({name: metrics[name] for name in REGRESSION_METRICS})
+        return {**self._identity(), "metrics": values, "evaluated_at": self.run.time}
 
-    def _identity(self) -> tuple[str, ...]:
+    def _identity(self) -> dict[str, str]:
         spec = self.spec
-        return (self.run.id, spec.name, spec.version, spec.model_id, spec.model_type)
+        values = (self.run.id, spec.name, spec.version, spec.model_id, spec.model_type)
+        return dict(zip(MODEL_IDENTITY, values, strict=True))
 
     def _skips(self, flag: str, step: str) -> bool:
         paused = not getattr(self.spec, flag)
@@ -202,45 +151,31 @@ class Forecaster:
         return paused
 
 
-def record_facts(log: FactLog, warehouse: Warehouse, facts: Sequence[tuple]) -> None:
-    """Write a few rows to one of the fact logs."""
-    log.record(warehouse, small_frame(warehouse.spark, facts, log.schema))
-
-
-def run_specs(
-    warehouse: Warehouse,
-    all_specs: Sequence[ModelSpec],
-    name: str | None = None,
-    lifecycle: str | None = None,
-    steps: Collection[str] = STEPS,
-    first_year: int | None = None,
-) -> DataFrame:
-    """Train, validate and score the matching specs under one run id; one row per spec and step."""
+def ordered_steps(steps: Collection[str]) -> list[str]:
+    """The named steps in the order in which they must run."""
     if unknown := sorted(set(steps) - set(STEPS)):
         raise SpecError(f"unknown steps: {', '.join(unknown)}")
-    run, report = Run(), []
-    for spec in select_specs(all_specs, name, lifecycle):
-        forecaster = Forecaster(spec, warehouse, run)
-        for step in (step for step in STEPS if step in steps):
-            rows, error = _run_step(forecaster, step, first_year)
+    return [step for step in STEPS if step in steps]
+
+
+def run_steps(forecasters: Sequence[Forecaster], steps: Sequence[str]) -> DataFrame:
+    """Take each model through ``steps`` in turn, and report one row per model and step."""
+    report = []
+    for forecaster in forecasters:
+        for step in steps:
+            rows, error = _run_step(forecaster, step)
             status = "skipped" if rows is None else "done"
-            report.append((spec.model_id, step, status, rows, error, run.id))
-    schema = (
-        "model_id string, step string, status string, row_count long, "
-        "mean_squared_error double, model_run_id string"
-    )
-    return small_frame(warehouse.spark, report, schema)
+            report.append((forecaster.spec.model_id, step, status, rows, error, forecaster.run.id))
+    return small_frame(forecasters[0].warehouse.spark, report, _REPORT_SCHEMA)
 
 
-def _run_step(
-    forecaster: Forecaster, step: str, first_year: int | None
-) -> tuple[int | None, float | None]:
+def _run_step(forecaster: Forecaster, step: str) -> tuple[int | None, float | None]:
     """The number of rows that a step used, or None if it was skipped, and its error if any."""
     if step == "train" and (saved := forecaster.train()):
         return saved.fitted_rows, None
     if step == "validate" and (metrics := forecaster.validate()) is not None:
         return tuple(metrics.select("row_count", "mean_squared_error").first())
-    if step == "predict" and (predictions := forecaster.predict(first_year)) is not None:
+    if step == "predict" and (predictions := forecaster.predict()) is not None:
         return predictions.count(), None
     return None, None
 

@@ -1,21 +1,59 @@
-"""A model's rows: reading them, hiding incomplete labels, and holding the latest out."""
+"""A model's rows: reading them, hiding incomplete labels, and holding some out."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.forecasting.specs import ModelSpec, Rows, SpecError
+from demandcast.functions.columns import quoted
 from demandcast.functions.dates import in_years
 from demandcast.operators.calendars import DateSpan
-from demandcast.sources.warehouse import Warehouse
+from demandcast.sources.warehouse import Warehouse, publish_view
 
 HELD_OUT = "held_out"
 SPLIT_SETTINGS = ("data_split_method", "data_split_eval_fraction", "data_split_col")
 
+_HASH_RANGE = 1_000_000
+
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """Where the tables that specs name are found: ``supplied``, stored, or else in the session."""
+
+    warehouse: Warehouse
+    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        """All rows of one table."""
+        if name in self.supplied:
+            return self.supplied[name]
+        if self.warehouse.has(name):
+            return self.warehouse.table(name).read()
+        return self.warehouse.spark.table(name)
+
+    def read(self, spec: ModelSpec, wanted: Rows) -> DataFrame:
+        """The rows that ``wanted`` describes, with a null label wherever it is incomplete."""
+        if not (wanted.sql or wanted.table):
+            raise SpecError(f"{spec.name}: rows need a table or a query")
+        rows = self._query(wanted.sql, spec.variables) if wanted.sql else self.table(wanted.table)
+        if wanted.where:
+            rows = rows.where(wanted.where)
+        if spec.horizon_days and spec.label in rows.columns:
+            first, last = DateSpan.of(rows, spec.time_column)
+            complete = DateSpan(first, last - spec.horizon_days).contains(spec.time_column)
+            rows = rows.withColumn(spec.label, F.when(complete, F.col(spec.label)))
+        return rows.where(in_years(spec.time_column, wanted.first_year, wanted.last_year))
+
+    def _query(self, sql: str, variables: Mapping[str, object]) -> DataFrame:
+        for name in {*self.warehouse.table_names(), *self.supplied}:
+            publish_view(self.table(name), name)
+        return self.warehouse.spark.sql(sql, args=dict(variables))
+
 
 @dataclass(frozen=True)
 class TrainingMatrix:
@@ -28,61 +66,44 @@ class TrainingMatrix:
 
     @property
     def fitted(self) -> DataFrame:
+        """The rows that the model learns from."""
         return self.rows.where(~F.col(HELD_OUT))
 
     @property
     def held_out(self) -> DataFrame:
+        """The rows that the model is judged on."""
         return self.rows.where(F.col(HELD_OUT))
 
 
-def read_rows(warehouse: Warehouse, spec: ModelSpec, wanted: Rows) -> DataFrame:
-    """The rows that ``wanted`` describes, with a null label wherever it is incomplete."""
-    spark = warehouse.spark
-    if wanted.sql:
-        for stored in warehouse.tables():
-            warehouse.publish_view(stored.name)
-        rows = spark.sql(wanted.sql)
-    elif not wanted.table:
-        raise SpecError(f"{spec.name}: rows need a table or a query")
-    elif warehouse.has(wanted.table):
-        rows = warehouse.table(wanted.table).read()
-    else:
-        rows = spark.table(wanted.table)
-    if wanted.where:
-        rows = rows.where(wanted.where)
-    if spec.horizon_days and spec.label in rows.columns:
-        first, last = DateSpan.of(rows, spec.time_column)
-        complete = DateSpan(first, last - spec.horizon_days).contains(spec.time_column)
-        rows = rows.withColumn(spec.label, F.when(complete, F.col(spec.label)))
-    return rows.where(in_years(spec.time_column, wanted.first_year, wanted.last_year))
-
-
 def build_matrix(rows: DataFrame, spec: ModelSpec) -> TrainingMatrix:
-    """The labelled ``rows`` as a training matrix, with the latest share held out.
+    """The labelled ``rows`` as a training matrix, split by the spec's ``data_split_method``.
 
-    A date is held out once the rows up to and including it exceed the share to be fitted. So no
-    date is split, and the model never learns from a day later than one it is judged on.
+    * ``SEQ``, the default, holds out the latest ``data_split_eval_fraction`` of the rows. No date
+      is split, and the model never learns from a day later than one it is judged on.
+    * ``RANDOM`` holds out about that fraction by a hash of the features, the same in every run.
+    * ``CUSTOM`` holds out the rows whose boolean ``data_split_col`` is true.
+    * ``NO_SPLIT`` holds out nothing.
     """
-    features = spec.features(rows.columns)
-    labelled = rows.where(F.col(spec.label).isNotNull())
     method = spec.parameters.get("data_split_method", "SEQ")
-    if method == "NO_SPLIT":
-        held_out, total, held_out_rows = F.lit(False), labelled.count(), 0
-    elif method == "SEQ":
-        time = spec.parameters.get("data_split_col", spec.time_column)
-        share = Fraction(str(spec.parameters.get("data_split_eval_fraction", 0.2)))
-        cutoff, total, held_out_rows = _sequential_split(labelled, time, 1 - share)
-        held_out = F.coalesce(F.col(time) >= F.lit(cutoff), F.lit(False))
+    column = spec.parameters.get("data_split_col", spec.time_column)
+    share = Fraction(str(spec.parameters.get("data_split_eval_fraction", 0.2)))
+    features = spec.features((rows.drop(column) if method == "CUSTOM" else rows).columns)
+    labelled = rows.where(F.col(spec.label).isNotNull())
+    if method == "SEQ":
+        held_out, total, held_out_rows = _sequential_split(labelled, column, 1 - share)
     else:
-        raise SpecError(f"{spec.name}: data_split_method must be SEQ or NO_SPLIT, not {method!r}")
-    weight = [spec.weight_column] if spec.weight_column else []
-    marked = labelled.withColumn(HELD_OUT, held_out)
-    selected = marked.selectExpr(spec.label, *features, *weight, HELD_OUT)
-    return TrainingMatrix(selected, features, total - held_out_rows, held_out_rows)
+        held_out = _row_by_row_split(method, column, share, features)
+        total, held_out_rows = labelled.agg(F.count("*"), F.count_if(held_out)).first()
+    kept = [spec.label, *features, *([spec.weight_column] if spec.weight_column else []), HELD_OUT]
+    marked = labelled.withColumn(HELD_OUT, held_out).selectExpr(*map(quoted, kept))
+    return TrainingMatrix(marked, features, total - held_out_rows, held_out_rows)
 
 
-def _sequential_split(rows: DataFrame, time: str, fitted: Fraction) -> tuple[object, int, int]:
-    """The first held-out date, the number of rows, and how many of them are held out."""
+def _sequential_split(rows: DataFrame, time: str, fitted: Fraction) -> tuple[Column, int, int]:
+    """The test for a held-out row, the number of rows, and how many of them are held out.
+
+    A date is held out once the rows up to and including it exceed the ``fitted`` share.
+    """
     # One window, over one row per date.
     by_date = Window.orderBy(time)
     every_date = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,4 +113,15 @@ def _sequential_split(rows: DataFrame, time: str, fitted: Fraction) -> tuple[obj
     cutoff, all_rows, late_rows = dates.agg(
         F.min(F.when(late, F.col(time))), F.sum("count"), F.sum(F.when(late, F.col("count")))
     ).first()
-    return cutoff, all_rows or 0, late_rows or 0
+    return F.coalesce(F.col(time) >= F.lit(cutoff), F.lit(False)), all_rows or 0, late_rows or 0
+
+
+def _row_by_row_split(method: str, column: str, share: Fraction, features: list[str]) -> Column:
+    if method == "NO_SPLIT":
+        return F.lit(False)
+    if method == "CUSTOM":
+        return F.coalesce(F.col(column), F.lit(False))
+    if method == "RANDOM":
+        draw = F.pmod(F.xxhash64(*map(quoted, features)), F.lit(_HASH_RANGE))
+        return draw < int(share * _HASH_RANGE)
+    raise SpecError(f"data_split_method must be SEQ, RANDOM, CUSTOM or NO_SPLIT, not {method!r}")

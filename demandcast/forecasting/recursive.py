@@ -1,81 +1,104 @@
-"""Forecasting several days ahead by feeding a next-day model its own predictions."""
+"""Forecasting several days ahead by feeding a next-day model its own predictions.
+
+A path is one agency and origin date. It is one row, which holds the frame sums of the origin and
+of the days after it. Each step swaps the real counts in those sums for the guesses made so far,
+so no history is copied per path and the steps need no shuffle.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.forecasting.forecaster import Model
+from demandcast.forecasting.registry import Model
 from demandcast.forecasting.regressors import PREDICTION
 from demandcast.operators import rolling
-from demandcast.operators.daily import DAILY_MEASURES
-from demandcast.operators.features import FEATURE_GROUPS, FEATURE_TABLE_COLUMNS, is_forward_looking
+from demandcast.operators.daily import DAILY_FORMULAS, DAILY_MEASURES
+from demandcast.operators.features import FEATURE_GROUPS, is_forward_looking
 from demandcast.operators.series import AGENCY_KEYS
 from demandcast.runtime import materialize, spread
 
-_MEASURES = {
-    name: measure
-    for name, measure in DAILY_MEASURES.items()
-    if name in FEATURE_TABLE_COLUMNS and not is_forward_looking(name)
-}
-_PATH = [*AGENCY_KEYS, "origin_date"]
+_MEASURES = {name: each for name, each in DAILY_MEASURES.items() if not is_forward_looking(name)}
+_FORMULAS = {name: sql for name, sql in DAILY_FORMULAS.items() if not is_forward_looking(name)}
+_SUMS = rolling.sums_of(_MEASURES)
+_KNOWN_AHEAD = ("asof_date", *FEATURE_GROUPS["datetime"])
+_PATH = (*AGENCY_KEYS, "origin_date")
+
+# How many whole years before the first origin the measures look back into.
+HISTORY_YEARS = math.ceil(rolling.reach(_MEASURES)[0] / 365)
 
 
 def forecast_ahead(
-    model: Model, agency_daily: DataFrame, is_origin: Column, horizon: int = 7
+    model: Model, agency_daily: DataFrame, is_origin: Callable[[Column], Column], horizon: int = 7
 ) -> DataFrame:
     """Predict the ``horizon`` days after each origin of each agency, beside the actual requests.
 
-    ``agency_daily`` is the gap-free series with its calendar columns. Origins are its rows that
-    meet ``is_origin`` and are followed by ``horizon`` more. All paths advance together, one day
-    per step, and a prediction below 0 is raised to 0 before it is fed back.
+    ``agency_daily`` is the gap-free series with its calendar columns; it may leave out what is
+    over ``HISTORY_YEARS`` before the first origin. Origins are the dates that meet ``is_origin``
+    and are followed by ``horizon`` more. All paths advance together, one day per step, and a
+    prediction below 0 is raised to 0 before it is fed back.
     """
-    series = agency_daily.select(
-        *AGENCY_KEYS, "asof_date", *FEATURE_GROUPS["datetime"], "requests", "complaint_types"
-    )
-    following = Window.partitionBy(*AGENCY_KEYS).orderBy("asof_date").rowsBetween(1, horizon)
-    paths = (
-        series.withColumn("actuals", F.collect_list("requests").over(following))
-        .where(is_origin & (F.size("actuals") == horizon))
-        .selectExpr(
-            *AGENCY_KEYS,
-            "asof_date AS origin_date",
-            "actuals",
-            "complaint_types",
-            "CAST(array() AS ARRAY<DOUBLE>) AS guesses",
-        )
-    )
+    paths = start_paths(agency_daily, is_origin, horizon)
     guesses = F.array_append("guesses", F.greatest(PREDICTION, F.lit(0.0)))
-    for guessed_days in range(horizon):
-        scored = model.predict(path_features(series, paths, guessed_days))
-        paths = materialize(scored.withColumn("guesses", guesses).select(*paths.columns))
+    for _ in range(horizon):
+        scored = model.predict(next_features(materialize(paths), horizon))
+        paths = scored.select(*_PATH, "days", guesses.alias("guesses"))
+    target = F.col("days")[F.col("step") + 1]
     return paths.select("*", F.posexplode("guesses").alias("step", "guess")).select(
         *_PATH,
         (F.col("step") + 1).cast("long").alias("horizon"),
-        F.date_add("origin_date", F.col("step") + 1).alias("target_date"),
-        F.get("actuals", "step").alias("actual_requests"),
+        target["asof_date"].alias("target_date"),
+        target["requests"].alias("actual_requests"),
         F.col("guess").alias("predicted_requests"),
     )
 
 
-def path_features(series: DataFrame, paths: DataFrame, guessed_days: int) -> DataFrame:
-    """The features of the day ``guessed_days`` after each path's origin.
+def start_paths(
+    agency_daily: DataFrame, is_origin: Callable[[Column], Column], horizon: int
+) -> DataFrame:
+    """One row per path, with its ``days`` from the origin on and, as yet, no ``guesses``."""
+    series = agency_daily.select(*AGENCY_KEYS, *_KNOWN_AHEAD, "requests", "complaint_types")
+    days = rolling.with_frame_sums(spread(series, AGENCY_KEYS), AGENCY_KEYS, "asof_date", _SUMS)
+    day = F.struct(*days.drop(*AGENCY_KEYS).columns)
+    origins = F.sequence(F.date_sub("asof_date", horizon), "asof_date")
+    return (
+        days.withColumn("origin_date", F.explode(F.filter(origins, is_origin)))
+        .groupBy(*_PATH)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .where(F.size("days") == horizon + 1)
+        .withColumn("guesses", F.array().cast("array<double>"))
+    )
+
+
+def next_features(paths: DataFrame, horizon: int) -> DataFrame:
+    """Add the features of each path's latest guessed day, or of its origin if there is none.
 
-    Every frame sum is the real sum up to the origin plus the guesses inside the frame, so no
-    history is copied per path and no real count after the origin is read.
+    ``complaint_types`` cannot be guessed, and keeps the origin's value.
     """
-    sums = rolling.sums_of(_MEASURES)
-    real_parts = {each.without_latest(guessed_days) for each in sums} - {None}
-    history = spread(series.drop("complaint_types"), AGENCY_KEYS)
-    days = rolling.with_frame_sums(history, AGENCY_KEYS, "asof_date", sorted(real_parts))
-    origin = F.date_sub("asof_date", guessed_days)
-    joined = days.withColumn("origin_date", origin).join(paths, _PATH)
-    latest = [f"guesses[{day}]" for day in range(guessed_days)]
-    carried = [*paths.columns, "asof_date", *FEATURE_GROUPS["datetime"]]
-    summed = joined.selectExpr(
-        *carried,
-        rolling.POSITION,
-        f"{latest[-1] if latest else 'requests'} AS requests",
-        *[f"{each.with_latest(latest)} AS {each.column}" for each in sums],
+    # What each term gains by the guess made for the day ``age`` days ago, if that day is guessed.
+    gains = {
+        f"_gain_{term}_{age}": "coalesce({} - {}, 0)".format(
+            sql.format(f"get(guesses, size(guesses) - {age + 1})"),
+            sql.format(f"get(days, size(guesses) - {age}).requests"),
+        )
+        for term, sql in rolling.TERMS.items()
+        for age in range(horizon - 1)
+    }
+
+    def swapped(frame_sum: rolling.FrameSum) -> str:
+        ages = [age for age in range(horizon - 1) if -age in frame_sum.frame.offsets]
+        parts = [f"today.{frame_sum.column}", *[f"_gain_{frame_sum.term}_{age}" for age in ages]]
+        return f"{' + '.join(parts)} AS {frame_sum.column}"
+
+    summed = rolling.with_formulas(paths, {"today": "days[size(guesses)]", **gains}).selectExpr(
+        *paths.columns,
+        *[f"today.{name}" for name in (*_KNOWN_AHEAD, rolling.POSITION)],
+        "coalesce(try_element_at(guesses, -1), today.requests) AS requests",
+        "days[0].complaint_types AS complaint_types",
+        *map(swapped, _SUMS),
     )
-    return rolling.select_measures(summed, [*carried, "requests"], _MEASURES)
+    carried = (*paths.columns, *_KNOWN_AHEAD, "requests", "complaint_types")
+    return rolling.with_formulas(rolling.select_measures(summed, carried, _MEASURES), _FORMULAS)

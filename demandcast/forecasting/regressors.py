@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import regression
@@ -15,8 +16,8 @@ from demandcast.forecasting import specs
 from demandcast.forecasting.encoding import VALUES, VECTOR, FeatureEncoder
 from demandcast.forecasting.matrix import HELD_OUT, TrainingMatrix
 from demandcast.forecasting.specs import ModelSpec, SpecError
-from demandcast.operators.accuracy import regression_metrics
-from demandcast.runtime import materialize, stack
+from demandcast.operators.metrics import regression_metrics
+from demandcast.runtime import materialize, side_by_side, stack
 
 PREDICTION = "prediction"
 
@@ -105,26 +106,28 @@ class EncodedMatrix:
         cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(1 + rows // _FEWEST_ROWS_PER_TASK, cores), rows // _MOST_ROWS_PER_TASK)
         # Row sampling depends on row order. Ordering by content makes a fit repeatable.
-        content = F.xxhash64(VALUES, spec.label)
         vectors = (
             encoder.transform(matrix.rows)
-            .repartition(tasks, content)
-            .sortWithinPartitions(content)
             .select(
+                F.xxhash64(VALUES, spec.label).alias("content"),
                 VECTOR,
                 F.col(spec.label).cast("double").alias(_LABEL),
                 weight.alias(_WEIGHT),
                 HELD_OUT,
             )
+            .repartition(tasks, "content")
+            .sortWithinPartitions("content")
         )
         return cls(encoder, materialize(vectors), matrix.held_out_rows > 0)
 
     @property
     def fitted(self) -> DataFrame:
+        """The vectors to learn from."""
         return self.rows.where(~F.col(HELD_OUT))
 
     @property
     def held_out(self) -> DataFrame:
+        """The vectors to be judged on."""
         return self.rows.where(F.col(HELD_OUT))
 
     def held_out_metrics(self, regressors: Sequence[Regressor]) -> list[Row]:
@@ -164,8 +167,12 @@ class Regressor:
         arguments = _arguments(spec, data.has_held_out)
         estimator = FAMILIES[spec.model_type].estimator(**arguments)
         model = estimator.fit(data.rows if "validationIndicatorCol" in arguments else data.fitted)
-        losses = _losses(model, data.fitted)
-        eval_losses = _losses(model, data.held_out) if data.has_held_out else [None] * len(losses)
+        if data.has_held_out:
+            both = [partial(_losses, model, rows) for rows in (data.fitted, data.held_out)]
+            losses, eval_losses = side_by_side(data.rows.sparkSession, both)
+        else:
+            losses = _losses(model, data.fitted)
+            eval_losses = [None] * len(losses)
         rates = model.treeWeights if spec.model_type == specs.BOOSTED_TREES else [None]
         steps = enumerate(zip(losses, eval_losses, rates, strict=True), start=1)
         return cls(data.encoder, model), [Iteration(number, *step) for number, step in steps]
@@ -174,9 +181,10 @@ class Regressor:
         """Add ``prediction`` to a batch or a stream of rows."""
         return self.model.transform(self.encoder.transform(rows)).drop(VALUES, VECTOR)
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the model to ``folder``, and return what ``load`` needs besides."""
-        self.model.write().save(f"{folder}/regressor")
+        self.model.write().session(spark).save(f"{folder}/regressor")
+        self.encoder.keep_means_at(spark, f"{folder}/category_means")
         return asdict(self.encoder)
 
     @classmethod

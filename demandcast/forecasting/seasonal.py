@@ -28,6 +28,7 @@ class SeasonalTerms:
     yearly_harmonics: int
 
     def columns(self) -> dict[str, Column]:
+        """Each term as an expression over a row."""
         terms = {name: F.coalesce(F.col(name).cast("double"), F.lit(0)) for name in self.regressors}
         if self.weekly_seasonality:
             terms.update(weekday_indicators(self.time_column))
@@ -81,7 +82,7 @@ class SeasonalModel:
         keys = self.terms.series_columns
         return predict_per_series(rows, self.coefficients, keys, self.terms.columns(), PREDICTION)
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """What ``load`` needs besides the coefficients, which ``fit`` has already written."""
         return asdict(self.terms)
 

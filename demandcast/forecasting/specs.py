@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import Path
@@ -25,7 +25,8 @@ class Rows:
     """The rows that one step reads.
 
     ``table`` is a stored table, or else any table or view of the session; ``sql`` is a query to
-    use in its place. ``where`` and the inclusive years then narrow the rows down.
+    use in its place, in which ``:name`` stands for one of the spec's variables. ``where`` and the
+    inclusive years then narrow the rows down.
     """
 
     table: str | None = None
@@ -74,6 +75,7 @@ class ModelSpec:
     feature_groups: Sequence[str] | None = None
     known_groups: Mapping[str, Sequence[str]] = field(default_factory=FEATURE_GROUPS.copy)
     allow_forward_looking: bool = False
+    variables: Mapping[str, object] = field(default_factory=dict)
     validation: Rows | None = None
     scoring: Scoring | None = None
     include_in_run: bool = True
@@ -81,17 +83,14 @@ class ModelSpec:
 
     @property
     def model_id(self) -> str:
+        """The name under which the model is saved and logged."""
         return f"{self.name}_{self.version.replace('.', '_')}"
 
     @property
     def output_table(self) -> str:
+        """The table that scoring replaces."""
         return self.checked_scoring().output_table or f"predictions_{self.model_id}"
 
-    @property
-    def input_tables(self) -> set[str]:
-        inputs = (self.train, self.validation, self.scoring and self.scoring.rows)
-        return {rows.table for rows in inputs if rows and rows.table}
-
     def features(self, available: Sequence[str]) -> list[str]:
         """The feature columns, each once and in the order named.
 
@@ -124,10 +123,27 @@ class ModelSpec:
             raise SpecError(f"{self.name}: scoring needs {', '.join(missing)}")
         return scoring
 
-    def with_parameters(self, **changes: object) -> ModelSpec:
+    def tuned(self, changes: Mapping[str, object]) -> ModelSpec:
         """A copy with some parameters changed."""
         return replace(self, parameters={**self.parameters, **changes})
 
+    def scoring_from(self, first_year: int | None) -> ModelSpec:
+        """A copy that scores from another year on; None keeps the spec's own."""
+        if first_year is None or not (self.scoring and self.scoring.rows):
+            return self
+        rows = replace(self.scoring.rows, first_year=first_year)
+        return replace(self, scoring=replace(self.scoring, rows=rows))
+
+
+def first_years(specs: Sequence[ModelSpec]) -> dict[str, int | None]:
+    """The earliest year that ``specs`` read of each table, or None if they read all of it."""
+    years = defaultdict(set)
+    for spec in specs:
+        for rows in (spec.train, spec.validation, spec.scoring and spec.scoring.rows):
+            if rows and rows.table:
+                years[rows.table].add(rows.first_year)
+    return {table: None if None in read else min(read) for table, read in years.items()}
+
 
 def select_specs(
     specs: Sequence[ModelSpec], name: str | None = None, lifecycle: str | None = None

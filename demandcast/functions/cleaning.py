@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The enforcement office's name, as a LIKE pattern: its apostrophe arrives in many encodings.
-ENFORCEMENT_OFFICE_PATTERN = "M%S OFFICE OF SPECIAL ENFORCEMENT"
-ENFORCEMENT_OFFICE_CODE = "MOSE"
+ENFORCEMENT_OFFICE = "M%S OFFICE OF SPECIAL ENFORCEMENT"
 
-# The call centre's raw name and its code.
-CALL_CENTRE_NAME = "3-1-1"
-CALL_CENTRE_CODE = "CITY311"
+# Raw agency names, as LIKE patterns, and the codes that replace them.
+AGENCY_CODES = {ENFORCEMENT_OFFICE: "MOSE", "3-1-1": "CITY311"}
 
 # Low-volume agencies that reports show as one group, together with the enforcement office.
 MINOR_AGENCIES = (
@@ -31,32 +31,43 @@ MINOR_AGENCIES = (
 )
 MINOR_GROUP_CODE = "OTHER"
 
+# A whole value of five ASCII digits.
+FIVE_DIGITS = r"\A\d{5}\z"
+
 
-def agency_code(agency: Column) -> Column:
-    """The canonical code of a raw agency name. Matching is exact: no trimming or case folding."""
-    return (
-        F.when(agency.like(ENFORCEMENT_OFFICE_PATTERN), ENFORCEMENT_OFFICE_CODE)
-        .when(agency == CALL_CENTRE_NAME, CALL_CENTRE_CODE)
-        .otherwise(agency)
-    )
+def agency_code(agency: Column, codes: Mapping[str, str] = AGENCY_CODES) -> Column:
+    """The code of the first LIKE pattern that a raw agency name matches, or else the name itself.
+
+    Nothing is trimmed, and case matters.
+    """
+    code = agency
+    for pattern, replacement in reversed(codes.items()):
+        code = F.when(agency.like(pattern), replacement).otherwise(code)
+    return code
 
 
-def agency_group_code(agency: Column) -> Column:
+def agency_group_code(
+    agency: Column,
+    names: Sequence[str] = MINOR_AGENCIES,
+    patterns: Sequence[str] = (ENFORCEMENT_OFFICE,),
+) -> Column:
     """The reporting group of a raw agency name: the agency itself unless it is a minor one."""
-    minor = agency.like(ENFORCEMENT_OFFICE_PATTERN) | agency.isin(*MINOR_AGENCIES)
-    return F.when(minor, MINOR_GROUP_CODE).otherwise(agency)
+    by_pattern = agency_code(agency, dict.fromkeys(patterns, MINOR_GROUP_CODE))
+    return F.when(agency.isin(*names), MINOR_GROUP_CODE).otherwise(by_pattern)
 
 
 def complaint_slug(code: Column, complaint_type: Column) -> Column:
     """One key for all spellings of an agency's complaint type; null if either part is.
 
-    ``TAX`` and ``Café - Late`` give ``tax-caf--late``.
+    Of the type, only ASCII letters, digits and spaces remain: ``TAX`` and ``Café - Late`` give
+    ``tax-caf--late``.
     """
-    plain = F.regexp_replace(F.lower(complaint_type), "[^a-z0-9 ]+", "")
+    # Java tests this named ASCII class several times faster than a list of ranges.
+    plain = F.regexp_replace(F.lower(complaint_type), r"[^\p{Alnum} ]", "")
     return F.concat(F.lower(code), F.lit("-"), F.replace(plain, F.lit(" "), F.lit("-")))
 
 
-def five_digit_zip(raw_zip: Column | str) -> Column:
+def five_digit_zip(raw_zip: Column) -> Column:
     """The five digits of a ZIP or ZIP+4 code that may be padded with spaces; otherwise null."""
-    digits = F.regexp_extract(raw_zip, r"\A *([0-9]{5})(?:-[0-9]{4})? *\z", 1)
-    return F.nullif(digits, F.lit(""))
+    bare = F.trim(raw_zip)
+    return F.when(bare.rlike(r"\A\d{5}(?:-\d{4})?\z"), F.substring(bare, 1, 5))

@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-_OPENS_ARRAY = r"\A[ \t\r\n]*\["
+_OPENS_OBJECT = r"\A\s*\{"
+_OPENS_ARRAY = r"\A\s*\["
+_STRING_OPENS_WITH_BRACE = r'"(\{|\\u007[bB])'
 
 
 def to_json_with_nulls(value: Column) -> Column:
@@ -35,12 +36,19 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.when(text.rlike(_OPENS_OBJECT), value)
 
 
-def array_elements(text: Column) -> Column:
-    """The text of each element of a JSON array; null unless ``text`` is exactly one array."""
+def parse_objects(text: Column, fields: str) -> Column:
+    """The numeric ``fields`` of each object in a JSON array; null unless ``text`` is one array.
+
+    Elements of any other kind are left out.
+    """
+    # Elements come back as text. A space keeps a string that holds JSON from passing as an object.
+    marked = F.regexp_replace(text, _STRING_OPENS_WITH_BRACE, '" $1')
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
+    sealed = F.concat(F.lit("["), marked, F.lit(",["), seal, F.lit("]]"))
     pair = F.from_json(sealed, "array<array<string>>", _STRICT)
-    return F.when(text.rlike(_OPENS_ARRAY), _unseal(pair, lambda last: F.get(last, 0) == seal))
+    elements = F.when(text.rlike(_OPENS_ARRAY), _unseal(pair, lambda last: F.get(last, 0) == seal))
+    objects = F.filter(elements, lambda element: element.startswith("{"))
+    return F.transform(objects, lambda element: F.from_json(element, fields, _STRICT))
 
 
 def _unseal(pair: Column, is_seal: Callable[[Column], Column]) -> Column:

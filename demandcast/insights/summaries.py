@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from demandcast.insights.generation import TextService, generate_text
 from demandcast.insights.prompts import month_id
 from demandcast.runtime import materialize
-from demandcast.sources.warehouse import StoredTable
+from demandcast.sources.warehouse import StoredTable, key_buckets
+
+_ANSWER_BUCKETS = 65_536
+_BUCKETS_PER_FOLDER = 8_192
 
 
 def summarize_city(prompts: DataFrame, service: TextService, generated_at: datetime) -> DataFrame:
@@ -28,19 +31,18 @@ def summarize_city(prompts: DataFrame, service: TextService, generated_at: datet
 def answer_missing(
     prompts: DataFrame, answers: StoredTable, service: TextService, calls_per_save: int = 20_000
 ) -> None:
-    """Store an answer for each prompt whose ``insight_id`` has none yet, or only a failure.
+    """Store an answer for each prompt that has none yet, or only a failure.
 
-    The calls are made in instalments that are stored one by one, so a job that stops loses at
-    most about ``calls_per_save`` paid answers.
+    A month whose figures have changed has a new prompt, and is asked about again. The calls are
+    made in instalments that are stored one by one, so a job that stops loses at most about
+    ``calls_per_save`` paid answers.
     """
-
-    def answered(rows: DataFrame) -> DataFrame:
-        return generate_text(rows, service).drop("prompt_text")
-
-    answers.ensure(answered(prompts).schema)
+    # An instalment is a run of the table's buckets, so storing it rewrites few of its folders.
+    bucket = key_buckets("insight_id", _ANSWER_BUCKETS)
+    answers.ensure(generate_text(prompts, service).schema, f"{bucket} DIV {_BUCKETS_PER_FOLDER}")
     finished = answers.read().where(F.col("error").isNull())
-    pending = materialize(prompts.join(finished, "insight_id", "left_anti"))
-    instalments = math.ceil(pending.count() / calls_per_save)
+    pending = materialize(prompts.join(finished, ["insight_id", "prompt_text"], "left_anti"))
+    instalments = min(math.ceil(pending.count() / calls_per_save), _ANSWER_BUCKETS)
     for instalment in range(instalments):
-        due = pending.where(F.pmod(F.xxhash64("insight_id"), F.lit(instalments)) == instalment)
-        answers.replace_by_key(materialize(answered(due)), ["insight_id"])
+        due = pending.where(f"{bucket} * {instalments} DIV {_ANSWER_BUCKETS} = {instalment}")
+        answers.replace_by_key(materialize(generate_text(due, service)), ["insight_id"])

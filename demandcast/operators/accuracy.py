@@ -2,65 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import in_years, week_start
 from demandcast.operators.comparison import BASELINE, newest_predictions
-from demandcast.operators.ranking import median, value_distribution
-from demandcast.runtime import materialize
+from demandcast.operators.metrics import regression_metrics
 
 AGENCY_DAY = ["agency_code", "asof_date"]
 PREDICTED = "predicted_requests_next_1day"
-REGRESSION_METRICS = (
-    "mean_absolute_error",
-    "mean_squared_error",
-    "mean_squared_log_error",
-    "median_absolute_error",
-    "r2_score",
-    "explained_variance",
-)
-
-
-def regression_metrics(
-    scored: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    prediction: str,
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group: ``extra`` aggregates, the labels' count, mean and variance, and six metrics.
-
-    ``scored`` should hold no other columns than these need. Variances are population variances,
-    the median is exact, and both scores are null where all labels are equal.
-    """
-    actual, predicted = F.col(label).cast("double"), F.col(prediction)
-    error = actual - predicted
-    pairs = materialize(scored.where(error.isNotNull())).withColumn("miss", F.abs(error))
-    log_error = F.log1p(actual) - F.log1p(F.greatest(predicted, F.lit(0.0)))
-    variance = F.when(F.min(actual) < F.max(actual), F.var_pop(actual)).otherwise(0.0)
-    moments = pairs.groupBy(*keys).agg(
-        *extra,
-        F.count("*").alias("row_count"),
-        F.avg(actual).alias("label_mean"),
-        variance.alias("label_variance"),
-        F.avg("miss").alias("mean_absolute_error"),
-        F.avg(error * error).alias("mean_squared_error"),
-        F.avg(log_error * log_error).alias("mean_squared_log_error"),
-        (1 - F.try_divide(F.avg(error * error), variance)).alias("r2_score"),
-        (1 - F.try_divide(F.least(F.var_pop(error), F.avg(error * error)), variance)).alias(
-            "explained_variance"
-        ),
-    )
-    medians = (
-        value_distribution(pairs, keys, "miss")
-        .groupBy(*keys)
-        .agg(median("miss").alias("median_absolute_error"))
-    )
-    leading = [name for name in moments.columns if name not in REGRESSION_METRICS]
-    return moments.join(medians, list(keys)).select(*leading, *REGRESSION_METRICS)
 
 
 def run_metrics(predictions: DataFrame, agency_metrics: DataFrame) -> DataFrame:

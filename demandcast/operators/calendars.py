@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,7 @@ from demandcast.operators.ranking import first_per_group
 
 NO_HOLIDAY = "none"
 
-# Wider than the distance between any two dates, and safe to add to one.
-_WIDEST_WINDOW = 2**32
+_HOLIDAY_COLUMNS = ("region", "holiday_name", "primary_date", "preholiday_days", "postholiday_days")
 # 1970-01-01 was a Thursday, four days after a Sunday.
 _EPOCH_WEEKDAY = 4
 
@@ -24,9 +24,9 @@ class DateSpan(NamedTuple):
     last: int = -1
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str = "asof_date") -> DateSpan:
+    def of(cls, rows: DataFrame, day: Column | str = "asof_date") -> DateSpan:
         """From the earliest to the latest date in a column."""
-        first, last = rows.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+        first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
         return cls() if first is None else cls(first, last)
 
     @property
@@ -56,36 +56,26 @@ class DateSpan(NamedTuple):
 def date_spine(spark: SparkSession, span: DateSpan) -> DataFrame:
     """One ``asof_date`` row per date of the span."""
     days = spark.range(span.first, span.first + span.days, numPartitions=1 + span.days // 100_000)
-    return days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("asof_date"))
+    return days.selectExpr("date_from_unix_date(int(id)) AS asof_date")
 
 
 def nearest_holidays(holidays: DataFrame, span: DateSpan) -> DataFrame:
     """For each date of the span inside a holiday window, the nearest such holiday.
 
     Windows are clipped to the span and unrolled into dates, which turns an interval join into
-    an equi-join. Of two holidays equally near, the earlier wins.
+    an equi-join. A null width counts as 0. Of two holidays equally near, the earlier wins.
     """
-
-    def width(column: str) -> Column:
-        return F.greatest(F.least(F.col(column), F.lit(_WIDEST_WINDOW)), F.lit(-_WIDEST_WINDOW))
-
-    holiday = F.unix_date("primary_date")
-    opens = F.greatest(holiday - width("preholiday_days"), F.lit(span.first))
-    closes = F.least(holiday + width("postholiday_days"), F.lit(span.last))
+    # As doubles, even absurd widths cannot overflow before they are clipped.
+    opens = f"greatest(unix_date(primary_date) - double(preholiday_days), {span.first})"
+    closes = f"least(unix_date(primary_date) + double(postholiday_days), {span.last})"
     covered = (
         holidays.fillna(0, ["preholiday_days", "postholiday_days"])
-        .where(holiday.isNotNull() & (opens <= closes))
-        .select(
-            F.explode(F.sequence(opens.cast("int"), closes.cast("int"))).alias("day"),
-            "region",
-            "holiday_name",
-            "primary_date",
-            "preholiday_days",
-            "postholiday_days",
-        )
+        .where(f"primary_date IS NOT NULL AND {opens} <= {closes}")
+        .selectExpr(f"explode(sequence(int({opens}), int({closes}))) AS day", *_HOLIDAY_COLUMNS)
+        .selectExpr("date_from_unix_date(day) AS asof_date", *_HOLIDAY_COLUMNS)
     )
-    nearest = first_per_group(covered, ["day"], [F.abs(F.col("day") - holiday), holiday])
-    return nearest.withColumn("asof_date", F.date_from_unix_date("day")).drop("day")
+    nearness = [F.expr("abs(datediff(asof_date, primary_date))"), F.col("primary_date")]
+    return first_per_group(covered, ["asof_date"], nearness)
 
 
 def build_calendar(span: DateSpan, holidays: DataFrame) -> DataFrame:
@@ -94,28 +84,25 @@ def build_calendar(span: DateSpan, holidays: DataFrame) -> DataFrame:
     ``holidays`` holds one row per date. ``month_number`` and ``day_number`` count 30-day months
     and 360-day years, and the waves take those numbers as radians.
     """
-    offset = F.datediff("asof_date", "primary_date").cast("long")
-    day, month, year = (part("asof_date").cast("long") for part in (F.day, F.month, F.year))
-    ordinals = {"month_number": 12 * year + month, "day_number": 360 * year + 30 * month + day}
-    dated = date_spine(holidays.sparkSession, span).join(
-        nearest_holidays(holidays, span), "asof_date", "left"
-    )
-    return dated.fillna(
-        {"holiday_name": NO_HOLIDAY, "preholiday_days": 0, "postholiday_days": 0}
-    ).withColumns(
-        {
-            "is_holiday": offset.eqNullSafe(0),
-            "asof_dayofweek": F.dayofweek("asof_date").cast("long"),
-            "asof_day": day,
-            "asof_month": month,
-            "asof_year": year,
-            "days_since_holiday": F.coalesce(offset, F.lit(0)),
-            "has_days_since_holiday": offset.isNotNull(),
-            **ordinals,
-            **{
-                f"{prefix}_{name}": wave(ordinal)
-                for name, ordinal in ordinals.items()
-                for prefix, wave in (("sin", F.sin), ("cos", F.cos))
-            },
-        }
+    parts = ("dayofweek", "day", "month", "year")
+    waves = product(("month_number", "day_number"), ("sin", "cos"))
+    return (
+        date_spine(holidays.sparkSession, span)
+        .join(nearest_holidays(holidays, span), "asof_date", "left")
+        .fillna({"holiday_name": NO_HOLIDAY, "preholiday_days": 0, "postholiday_days": 0})
+        .selectExpr(
+            "*",
+            "asof_date <=> primary_date AS is_holiday",
+            *[f"bigint({part}(asof_date)) AS asof_{part}" for part in parts],
+            "coalesce(datediff(asof_date, primary_date), 0L) AS days_since_holiday",
+            "primary_date IS NOT NULL AS has_days_since_holiday",
+        )
+        .selectExpr("*", "12 * asof_year + asof_month AS month_number")
+        .selectExpr("*", "30 * month_number + asof_day AS day_number")
+        .selectExpr("*", *[f"{wave}({ordinal}) AS {wave}_{ordinal}" for ordinal, wave in waves])
     )
+
+
+def without_holidays(daily: DataFrame) -> DataFrame:
+    """Mark every date as ordinary, for rollups of which only the totals are wanted."""
+    return daily.withColumn("holiday_name", F.lit(NO_HOLIDAY))

@@ -6,30 +6,13 @@ read. A view made from a DataFrame would keep showing the files that it first sa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from demandcast.functions.dates import month_start, week_start
+from pyspark.sql import DataFrame
 
 FORECAST_VIEW = "agency_daily_forecast"
 ACTUALS_VIEW = "agency_daily_actuals"
 BASELINE = "avg_requests_last_28day_dow"
 REQUIRED_MEASURES = ("requests_next_1day", BASELINE)
 
-
-def _errors(day: str) -> str:
-    miss, actual = f"predicted_requests_{day} - requests_{day}", f"requests_{day}"
-    return ", ".join(
-        f"{formula} AS {kind}_{day}"
-        for kind, formula in (
-            ("error", miss),
-            ("abs_error", f"abs({miss})"),
-            ("pct_error", f"try_divide({miss}, {actual})"),
-            ("abs_pct_error", f"try_divide(abs({miss}), {actual})"),
-        )
-    )
-
-
 _NEWEST = """
     SELECT * EXCEPT (age)
     FROM (
@@ -44,6 +27,30 @@ _NEWEST = """
     WHERE age = 1
 """
 
+_ACTUALS = f"""
+    SELECT agency_code, asof_date,
+           date_sub(asof_date, dayofweek(asof_date) - 1) AS week_date,
+           trunc(asof_date, 'month') AS month_date,
+           requests AS requests_today,
+           {BASELINE} AS baseline_today,
+           lead({BASELINE}) OVER calendar_days AS baseline_tomorrow,
+           requests_next_1day AS requests_tomorrow
+    FROM {{metrics}}
+    WINDOW calendar_days AS (PARTITION BY agency_code ORDER BY asof_date)
+"""
+
+
+def _errors(day: str) -> str:
+    miss, actual = f"predicted_requests_{day} - requests_{day}", f"requests_{day}"
+    formulas = {
+        "error": miss,
+        "abs_error": f"abs({miss})",
+        "pct_error": f"try_divide({miss}, {actual})",
+        "abs_pct_error": f"try_divide(abs({miss}), {actual})",
+    }
+    return ", ".join(f"{formula} AS {kind}_{day}" for kind, formula in formulas.items())
+
+
 _COMPARISON = f"""
     SELECT *, {_errors("today")}, {_errors("tomorrow")}
     FROM (
@@ -51,7 +58,7 @@ _COMPARISON = f"""
                lag(predicted_requests_next_1day) OVER scored_days AS predicted_requests_today,
                predicted_requests_next_1day AS predicted_requests_tomorrow,
                baseline_tomorrow, requests_tomorrow
-        FROM ({_NEWEST}) JOIN {{actuals}} USING (agency_code, asof_date)
+        FROM ({_NEWEST}) JOIN ({_ACTUALS}) USING (agency_code, asof_date)
         WINDOW scored_days AS (PARTITION BY agency_code ORDER BY asof_date)
     )
 """
@@ -62,37 +69,26 @@ def newest_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.sparkSession.sql(_NEWEST, predictions=predictions)
 
 
-def daily_actuals(agency_metrics: DataFrame) -> DataFrame:
-    """Today's and tomorrow's requests and same-weekday baseline, per agency and day."""
-    series = Window.partitionBy("agency_code").orderBy("asof_date")
-    return agency_metrics.select(
-        "agency_code",
-        "asof_date",
-        week_start("asof_date").alias("week_date"),
-        month_start("asof_date").alias("month_date"),
-        F.col("requests").alias("requests_today"),
-        F.col(BASELINE).alias("baseline_today"),
-        F.lead(BASELINE).over(series).alias("baseline_tomorrow"),
-        F.col("requests_next_1day").alias("requests_tomorrow"),
-    )
-
-
 def compare_with_actuals(predictions: DataFrame, agency_metrics: DataFrame) -> DataFrame:
     """The newest prediction of every known agency and day, with actuals, baselines and errors.
 
     ``predicted_requests_today`` comes from the agency's previous scored row, even across a gap.
     Errors are predicted minus actual, and the ``pct_`` ones are fractions of the actual.
     """
-    actuals = daily_actuals(agency_metrics)
-    return predictions.sparkSession.sql(_COMPARISON, predictions=predictions, actuals=actuals)
+    spark = predictions.sparkSession
+    return spark.sql(_COMPARISON, predictions=predictions, metrics=agency_metrics)
+
+
+def comparison_sql(predictions: str, agency_metrics: str) -> str:
+    """The comparison of two SQL relations, ordered by agency and date."""
+    query = _COMPARISON.format(predictions=predictions, metrics=agency_metrics)
+    return f"{query} ORDER BY agency_code, asof_date"
 
 
 def publish_comparison(predictions: str, agency_metrics: DataFrame) -> DataFrame:
     """Publish the comparison as a session view over the SQL relation ``predictions``."""
     spark = agency_metrics.sparkSession
-    daily_actuals(agency_metrics).createOrReplaceTempView(ACTUALS_VIEW)
-    query = _COMPARISON.format(predictions=predictions, actuals=ACTUALS_VIEW)
-    spark.sql(
-        f"CREATE OR REPLACE TEMP VIEW {FORECAST_VIEW} AS {query} ORDER BY agency_code, asof_date"
-    )
+    agency_metrics.createOrReplaceTempView(ACTUALS_VIEW)
+    query = comparison_sql(predictions, ACTUALS_VIEW)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {FORECAST_VIEW} AS {query}")
     return spark.table(FORECAST_VIEW)

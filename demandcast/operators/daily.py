@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from demandcast.operators import rolling, series
 from demandcast.operators.calendars import DateSpan
-from demandcast.operators.rolling import WEEKLY, Measure, ahead, preceding_inclusive, trailing
+from demandcast.operators.rolling import (
+    WEEKLY,
+    Measure,
+    active_periods,
+    ahead,
+    changes,
+    family,
+    mean,
+    preceding_inclusive,
+    ratios,
+    stddev,
+    total,
+    trailing,
+)
 from demandcast.runtime import broadcast_if_small
 
 # Frame lengths of the labels and measures, in days; for same-weekday means, in weeks.
@@ -18,56 +32,46 @@ WEEKDAY_SPANS = (7, 14, 28)
 
 WAVE_COLUMNS = ("sin_month_number", "cos_month_number", "sin_day_number", "cos_day_number")
 
+_trailing_weekdays = partial(trailing, stride=WEEKLY)
+_preceding_weekdays = partial(preceding_inclusive, stride=WEEKLY)
+
+LABELS = family("requests_next_{}day", total, ahead, LABEL_SPANS)
+DAILY_MEASURES = {
+    **LABELS,
+    **family("requests_last_{}day", total, trailing, DAY_SPANS),
+    **family("avg_requests_last_{}day", mean, trailing, DAY_SPANS),
+    **family("avg_requests_prev_{}day", mean, preceding_inclusive, DAY_SPANS),
+    **family("avg_requests_last_{}day_dow", mean, _trailing_weekdays, WEEKDAY_SPANS),
+    **family("avg_requests_prev_{}day_dow", mean, _preceding_weekdays, WEEKDAY_SPANS),
+    **family("stddev_requests_last_{}day", stddev, trailing, DAY_SPANS),
+    **family("request_days_last_{}day", active_periods, trailing, DAY_SPANS),
+}
+# The columns that follow from a row's own measures.
+DAILY_FORMULAS = {
+    **ratios(
+        "cv_requests_last_{}day", "stddev_requests_last_{}day", "avg_requests_last_{}day", DAY_SPANS
+    ),
+    **changes(
+        "requests_pop_{}day", "avg_requests_last_{}day", "avg_requests_prev_{}day", DAY_SPANS
+    ),
+    **changes(
+        "requests_pop_{}day_dow",
+        "avg_requests_last_{}day_dow",
+        "avg_requests_prev_{}day_dow",
+        WEEKDAY_SPANS,
+    ),
+    **{f"has_{label}": f"{label} IS NOT NULL" for label in LABELS},
+}
 
-def per_span(
-    name: str, spans: Sequence[int], measure: Callable[[int], Measure]
-) -> dict[str, Measure]:
-    """One measure per span, named by putting the span into ``name``."""
-    return {name.format(span): measure(span) for span in spans}
-
-
-def _recent_mean(span: int, stride: int = 1) -> Measure:
-    return rolling.mean(trailing(span, stride))
-
-
-def _earlier_mean(span: int, stride: int = 1) -> Measure:
-    return rolling.mean(preceding_inclusive(span, stride))
-
-
-def _variation(span: int) -> Measure:
-    return rolling.ratio(rolling.stddev(trailing(span)), _recent_mean(span))
-
-
-def _growth(span: int, stride: int = 1) -> Measure:
-    return rolling.change(_recent_mean(span, stride), _earlier_mean(span, stride))
-
-
-def _label(span: int) -> Measure:
-    return rolling.total(ahead(span))
 
+def daily_measures(names: Iterable[str]) -> dict[str, Measure]:
+    """The definitions of some of the daily measures."""
+    return {name: DAILY_MEASURES[name] for name in names}
 
-DAILY_MEASURES: dict[str, Measure] = {
-    **per_span("requests_next_{}day", LABEL_SPANS, _label),
-    **per_span("requests_last_{}day", DAY_SPANS, lambda n: rolling.total(trailing(n))),
-    **per_span("avg_requests_last_{}day", DAY_SPANS, _recent_mean),
-    **per_span("avg_requests_prev_{}day", DAY_SPANS, _earlier_mean),
-    **per_span("avg_requests_last_{}day_dow", WEEKDAY_SPANS, lambda n: _recent_mean(n, WEEKLY)),
-    **per_span("avg_requests_prev_{}day_dow", WEEKDAY_SPANS, lambda n: _earlier_mean(n, WEEKLY)),
-    **per_span("stddev_requests_last_{}day", DAY_SPANS, lambda n: rolling.stddev(trailing(n))),
-    **per_span("request_days_last_{}day", DAY_SPANS, lambda n: rolling.active_periods(trailing(n))),
-    **per_span("cv_requests_last_{}day", DAY_SPANS, _variation),
-    **per_span("requests_pop_{}day", DAY_SPANS, _growth),
-    **per_span("requests_pop_{}day_dow", WEEKDAY_SPANS, lambda n: _growth(n, WEEKLY)),
-    **per_span("has_requests_next_{}day", LABEL_SPANS, lambda n: rolling.is_known(_label(n))),
-}
 
-
-def with_daily_measures(
-    daily: DataFrame, keys: Sequence[str], names: Sequence[str] = tuple(DAILY_MEASURES)
-) -> DataFrame:
-    """Add the named daily measures, by default all of them, to gap-free daily series."""
-    measures = {name: DAILY_MEASURES[name] for name in names}
-    return rolling.with_measures(daily, keys, "asof_date", measures)
+def with_daily_measures(daily: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """Add the named measures to gap-free daily series."""
+    return rolling.with_measures(daily, keys, "asof_date", daily_measures(names))
 
 
 def with_calendar(
@@ -82,28 +86,33 @@ def with_calendar(
 
 def city_metrics(complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan) -> DataFrame:
     """The city's daily series with its calendar, labels and measures."""
-    measured = with_daily_measures(series.city_series(complaint_counts, span), ())
-    return with_calendar(measured, (), calendar, span)
+    return _metrics(series.city_series(complaint_counts, span), (), calendar, span)
 
 
 def agency_metrics(complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan) -> DataFrame:
     """Every agency's daily series with its calendar, labels and measures."""
-    keys = series.AGENCY_KEYS
-    measured = with_daily_measures(series.agency_series(complaint_counts, span), keys)
-    return with_calendar(measured, keys, calendar, span)
+    daily = series.agency_series(complaint_counts, span)
+    return _metrics(daily, series.AGENCY_KEYS, calendar, span)
 
 
 def complaint_metrics(
     complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan
 ) -> DataFrame:
     """Every complaint type's daily series with its calendar, labels and measures."""
-    keys = series.COMPLAINT_KEYS
-    measured = with_daily_measures(series.complaint_series(complaint_counts, span), keys)
-    return with_calendar(measured, keys, calendar.drop(*WAVE_COLUMNS), span)
+    daily = series.complaint_series(complaint_counts, span)
+    return _metrics(daily, series.COMPLAINT_KEYS, calendar.drop(*WAVE_COLUMNS), span)
 
 
 def headline_columns(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A daily metric table without its calendar columns and coefficients of variation."""
     counts = [name for name in ("requests", "complaint_types") if name in metrics.columns]
-    measures = [name for name in DAILY_MEASURES if not name.startswith("cv_")]
-    return metrics.selectExpr(*keys, "asof_date", *counts, *measures)
+    derived = [name for name in DAILY_FORMULAS if not name.startswith("cv_")]
+    return metrics.selectExpr(*keys, "asof_date", *counts, *DAILY_MEASURES, *derived)
+
+
+def _metrics(
+    daily: DataFrame, keys: Sequence[str], calendar: DataFrame, span: DateSpan
+) -> DataFrame:
+    measured = with_daily_measures(daily, keys, DAILY_MEASURES)
+    # The calendar comes last, so that the sort and the windows carry only a few columns.
+    return with_calendar(rolling.with_formulas(measured, DAILY_FORMULAS), keys, calendar, span)

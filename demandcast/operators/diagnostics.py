@@ -1,18 +1,31 @@
-"""Screening of a feature table: what has drifted, and what predicts or leaks the label."""
+"""Screening of a feature table: what has drifted, and what predicts or leaks the label.
 
-from __future__ import annotations
+Both need several statistics of each of some fifty columns. As SQL that is hundreds of aggregates
+or fifty times the rows, so each agency's block of numbers goes to numpy instead. An agency has
+one row per date, whatever the size of the log.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from demandcast.operators.features import is_forward_looking
+from demandcast.runtime import small_frame
 
 # How far outside the training range a value must lie to count as outside.
 _RANGE_MARGIN = 1e-6
 
+_DRIFT_SCHEMA = (
+    "agency_code string, feature string, train_mean double, train_stddev double, "
+    "score_mean double, score_stddev double, outside_share double"
+)
+# Of a feature x and the label y: their means, and the sums of products of their deviations.
+_MOMENTS_SCHEMA = "feature string, rows long, x double, y double, xx double, yy double, xy double"
+
 
 def numeric_columns(features: DataFrame) -> list[str]:
     """The names of the numeric columns."""
@@ -26,31 +39,24 @@ def drift(features: DataFrame, is_training: Column, is_scoring: Column) -> DataF
     of scoring values beyond the training range, where trees can only repeat their last leaf.
     """
     names = [name for name in numeric_columns(features) if not is_forward_looking(name)]
-    flagged = features.withColumns({"training": is_training, "scoring": is_scoring})
-    values = _unpivot(flagged, ["agency_code", "training", "scoring"], names)
-    trained = F.when(F.col("training"), F.col("value"))
-    scored = F.when(F.col("scoring"), F.col("value"))
-    # An agency has one value per feature and date, so the calendar bounds each list.
-    summary = values.groupBy("agency_code", "slot").agg(
-        F.avg(trained).alias("train_mean"),
-        _deviation(trained).alias("train_stddev"),
-        F.avg(scored).alias("score_mean"),
-        _deviation(scored).alias("score_stddev"),
-        (F.min(trained) - _RANGE_MARGIN).alias("low"),
-        (F.max(trained) + _RANGE_MARGIN).alias("high"),
-        F.collect_list(scored).alias("scored"),
-    )
-    outside = F.filter("scored", lambda value: ~value.between(F.col("low"), F.col("high")))
-    share = F.when(F.col("low").isNotNull(), F.try_divide(F.size(outside), F.size("scored")))
-    return summary.select(
-        "agency_code",
-        F.lit(names)[F.col("slot")].alias("feature"),
-        "train_mean",
-        "train_stddev",
-        "score_mean",
-        "score_stddev",
-        share.alias("outside_share"),
-        F.try_divide(F.col("score_mean") - F.col("train_mean"), "train_stddev").alias("shift"),
+
+    def compare(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        values = days[names].to_numpy(float)
+        trained, scored = values[days["training"]], values[days["scoring"]]
+        summary = {"agency_code": key[0], "feature": names, "outside_share": np.nan}
+        summary["train_mean"], summary["train_stddev"] = _mean_and_deviation(trained)
+        summary["score_mean"], summary["score_stddev"] = _mean_and_deviation(scored)
+        if len(trained) and len(scored):
+            low, high = trained.min(axis=0) - _RANGE_MARGIN, trained.max(axis=0) + _RANGE_MARGIN
+            summary["outside_share"] = ((scored < low) | (scored > high)).mean(axis=0)
+        return pd.DataFrame(summary)
+
+    return (
+        features.withColumns({"training": is_training, "scoring": is_scoring})
+        .selectExpr("agency_code", "training", "scoring", *names)
+        .groupBy("agency_code")
+        .applyInPandas(compare, _DRIFT_SCHEMA)
+        .withColumn("shift", F.expr("try_divide(score_mean - train_mean, train_stddev)"))
     )
 
 
@@ -58,54 +64,55 @@ def label_correlations(features: DataFrame, label: str) -> DataFrame:
     """Each numeric feature's Pearson correlation with the label, overall and within agencies.
 
     The overall figure mostly reflects that agencies differ in size; the other one is left after
-    each agency's own means are taken out.
+    each agency's own means are taken out. All agencies must cover the same dates.
     """
     names = [name for name in numeric_columns(features) if name != label]
-    values = _unpivot(features, ["agency_code", label], names)
-    x, y = F.col("value"), F.col(label).cast("double")
-    moments = values.groupingSets([["slot", "agency_code"], ["slot"]], "slot", "agency_code").agg(
-        (F.grouping("agency_code") == 1).alias("overall"),
-        F.count("*").alias("rows"),
-        F.when(_varies(x), F.var_pop(x)).alias("xx"),
-        F.when(_varies(y), F.var_pop(y)).alias("yy"),
-        F.covar_pop(x, y).alias("xy"),
-    )
-
-    def pooled(groups: Column) -> Column:
-        xx, yy, xy = (F.sum(F.when(groups, F.col("rows") * F.col(m))) for m in ("xx", "yy", "xy"))
-        r = F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))
-        return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
-    overall = F.col("overall")
-    slots = features.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id) slot")
-    return (
-        moments.unionByName(slots, allowMissingColumns=True)
-        .groupBy("slot")
+    def moments(days: pd.DataFrame) -> pd.DataFrame:
+        x, dx = _centred(days[names].to_numpy(float))
+        y, dy = _centred(days[label].to_numpy(float))
+        sums = {"xx": (dx * dx).sum(axis=0), "yy": dy @ dy, "xy": dy @ dx}
+        return pd.DataFrame({"feature": names, "rows": len(days), "x": x, "y": y, **sums})
+
+    # The overall scatter is that within the agencies plus that between their means.
+    within = {pair: F.sum(pair) for pair in ("xx", "yy", "xy")}
+    between = {pair: F.sum("rows") * F.covar_pop(*pair) for pair in within}
+    overall = {pair: within[pair] + between[pair] for pair in within}
+    pooled = (
+        features.selectExpr("agency_code", label, *names)
+        .groupBy("agency_code")
+        .applyInPandas(moments, _MOMENTS_SCHEMA)
+        .groupBy("feature")
         .agg(
-            F.coalesce(F.max(F.when(overall, F.col("rows"))), F.lit(0)).alias("row_count"),
-            pooled(overall).alias("correlation"),
-            pooled(~overall).alias("within_agency_correlation"),
-        )
-        .select(
-            F.lit(names)[F.col("slot")].alias("feature"),
-            "row_count",
-            "correlation",
-            "within_agency_correlation",
-            F.lit(list(map(is_forward_looking, names)))[F.col("slot")].alias("forward_looking"),
+            F.sum("rows").alias("row_count"),
+            _correlation(**overall).alias("correlation"),
+            _correlation(**within).alias("within_agency_correlation"),
         )
     )
+    listed = small_frame(
+        features.sparkSession,
+        [(name, is_forward_looking(name)) for name in names],
+        "feature string, forward_looking boolean",
+    )
+    screened = listed.join(pooled, "feature", "left").fillna({"row_count": 0})
+    return screened.select(*pooled.columns, "forward_looking")
 
 
-def _unpivot(features: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per feature value. ``slot``, its place in ``names``, is cheaper to group by."""
-    values = ", ".join(f"double({name})" for name in names)
-    return features.selectExpr(*kept, f"posexplode(array({values})) AS (slot, value)")
+def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The column means and the deviations from them, which are exactly 0 for equal values."""
+    shifted = values - values[0]
+    offset = shifted.mean(axis=0)
+    return values[0] + offset, shifted - offset
 
 
-def _varies(value: Column) -> Column:
-    return F.min(value) < F.max(value)
+def _mean_and_deviation(values: np.ndarray) -> tuple[np.ndarray | float, np.ndarray | float]:
+    """The mean and sample deviation of each column; NaN where there are too few rows."""
+    if not len(values):
+        return np.nan, np.nan
+    mean, deviations = _centred(values)
+    return mean, deviations.std(axis=0, ddof=1) if len(values) > 1 else np.nan
 
 
-def _deviation(value: Column) -> Column:
-    """The sample deviation, and exactly 0 for equal values, which merged moments can miss."""
-    return F.stddev_samp(value) * _varies(value).cast("int")
+def _correlation(xx: Column, yy: Column, xy: Column) -> Column:
+    r = F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)

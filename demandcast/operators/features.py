@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from demandcast.operators.daily import (
+    DAILY_FORMULAS,
     DAILY_MEASURES,
     DAY_SPANS,
     LABEL_SPANS,
@@ -72,7 +73,7 @@ def feature_table(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     columns = [
         f"coalesce({name}, 0) AS {name}"
-        if name in DAILY_MEASURES and not name.startswith("has_")
+        if name in DAILY_MEASURES | DAILY_FORMULAS and not name.startswith("has_")
         else name
         for name in FEATURE_TABLE_COLUMNS
     ]

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.json_text import parse_object
+from demandcast.runtime import use_all_cores
 
 TIME_FIELDS = ("created_date", "closed_date")
 STATE_FIELDS = (*TIME_FIELDS, "agency", "complaint_type")
 ENVELOPE = ("message_id", "unique_key", "sent_at")
 
-_UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
 
     fields = ", ".join(f"{name} string" for name in STATE_FIELDS)
     body = F.col("body")
-    typed = feed.withColumn("body", parse_object(F.col("payload"), fields)).withColumns(
+    opened = use_all_cores(feed).withColumn("body", parse_object(F.col("payload"), fields))
+    typed = opened.withColumns(
         {name: instant(body[name]) if name in TIME_FIELDS else body[name] for name in STATE_FIELDS}
     )
     bad_opening, bad_closing = (
@@ -88,6 +90,7 @@ def apply_states(log: DataFrame, states: DataFrame) -> DataFrame:
     known = (
         log.where(F.col("origin") != "inserted")
         .select("unique_key")
+        .join(changed, "unique_key", "left_semi")
         .distinct()
         .withColumn("origin", F.lit("updated"))
     )

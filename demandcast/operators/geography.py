@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.cleaning import five_digit_zip
+from demandcast.functions.cleaning import FIVE_DIGITS, five_digit_zip
 from demandcast.functions.dates import utc_date
 from demandcast.operators.ranking import quantile
 from demandcast.operators.service import MEDIAN, closing_histogram
@@ -36,7 +36,7 @@ def yearly_zip_rates(requests: DataFrame, census: DataFrame) -> DataFrame:
         with_agency_code(by_raw_text)
         .join(
             broadcast_if_small(residents, MOST_ZIP_CODES),
-            five_digit_zip("incident_zip") == F.col("zip_code"),
+            _same_zip(),
             "left",
         )
         .groupBy(*keys, "agency_code")
@@ -64,7 +64,7 @@ def income_bands(requests: DataFrame, census: DataFrame, bands: int = 5) -> Data
     served = (
         _matchable(census)
         .where(F.col("median_income").isNotNull() & (F.col("population") > 0))
-        .join(spellings, five_digit_zip("incident_zip") == F.col("zip_code"), "left_semi")
+        .join(spellings, _same_zip(), "left_semi")
     )
     # One window over at most MOST_ZIP_CODES rows.
     by_income = Window.orderBy("median_income", "zip_code")
@@ -83,7 +83,7 @@ def service_by_income(requests: DataFrame, census: DataFrame) -> DataFrame:
     # A left join, so that the ZIP pattern is not run a second time as a filter on the log.
     banded = with_agency_group(requests.dropna(subset="agency")).join(
         broadcast_if_small(zips.drop("population"), MOST_ZIP_CODES),
-        five_digit_zip("incident_zip") == F.col("zip_code"),
+        _same_zip(),
         "left",
     )
     service = (
@@ -107,4 +107,8 @@ def service_by_income(requests: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def _matchable(census: DataFrame) -> DataFrame:
-    return census.where(F.col("zip_code").rlike(r"\A[0-9]{5}\z"))
+    return census.where(F.col("zip_code").rlike(FIVE_DIGITS))
+
+
+def _same_zip() -> Column:
+    return five_digit_zip(F.col("incident_zip")) == F.col("zip_code")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.json_text import array_elements, parse_object, to_json_with_nulls
-from demandcast.operators.accuracy import REGRESSION_METRICS
+from demandcast.functions.json_text import parse_object, parse_objects, to_json_with_nulls
+from demandcast.operators.metrics import REGRESSION_METRICS
 from demandcast.operators.ranking import first_per_group, value_distribution
-from demandcast.runtime import Run, materialize
+from demandcast.runtime import Run, materialize, use_all_cores
 from demandcast.sources.schemas import TRAINING_FACTS, TRAINING_ITERATIONS, VALIDATION_FACTS
 
 TRAINING = ["model_run_id", "model_id"]
@@ -85,14 +85,12 @@ def unpack_histories(facts: DataFrame) -> DataFrame:
     """One row per object in each training fact's JSON history. Unreadable values are null."""
     fields = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in _STEP_FIELDS)
     settings = parse_object(F.col("parameters"), "max_iterations bigint")
-    steps = F.transform(
-        array_elements(F.col("training_info")), lambda element: parse_object(element, fields)
-    )
+    steps = parse_objects(F.col("training_info"), fields)
     fact = [*TRAINING, "trained_at", "max_iterations"]
     return (
-        facts.withColumn("max_iterations", settings["max_iterations"])
+        use_all_cores(facts)
+        .withColumn("max_iterations", settings["max_iterations"])
         .select(*fact, F.explode(steps).alias("step"))
-        .where(F.col("step").isNotNull())
         .select(*fact, *[f"step.{column.name}" for column in _STEP_FIELDS])
     )
 

@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.cleaning import complaint_slug
+from demandcast.functions.cleaning import FIVE_DIGITS, complaint_slug
 from demandcast.functions.dates import month_start, utc_date
-from demandcast.operators.calendars import DateSpan
 from demandcast.operators.daily import with_daily_measures
-from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, fill_gaps
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, fill_gaps, log_span
 from demandcast.operators.staging import with_agency_code
-from demandcast.runtime import materialize, stack
+from demandcast.runtime import stack
 
 # The counts that are rebuilt as they were known at the time, and the days that each covers.
 _KNOWN_SPANS = {"known_requests": 1, "known_last_7day": 7, "known_last_28day": 28}
@@ -35,7 +34,7 @@ def fault_profile(requests: DataFrame) -> DataFrame:
         "blank_types": F.coalesce(F.trim("complaint_type"), F.lit("")) == "",
         "closed_before_created": closed < F.col("created_date"),
         "closed_after_load": closed > F.col("loaded_at"),
-        "odd_zips": ~F.col("incident_zip").rlike(r"\A[0-9]{5}\z"),
+        "odd_zips": ~F.col("incident_zip").rlike(FIVE_DIGITS),
     }
     counted = requests.groupBy("agency").agg(
         *[F.count_if(fault).alias(name) for name, fault in faults.items()]
@@ -132,13 +131,11 @@ def counts_as_known(requests: DataFrame) -> DataFrame:
     """
     created = utc_date("created_date")
     days_late = F.greatest(F.datediff(utc_date("loaded_at"), created) - 1, F.lit(0))
-    arrivals = materialize(
-        requests.groupBy(
-            "agency",
-            created.alias("created"),
-            F.least(days_late, F.lit(max(_KNOWN_SPANS.values()))).alias("days_late"),
-        ).agg(F.count("*").alias("rows"))
-    )
+    arrivals = requests.groupBy(
+        "agency",
+        created.alias("created"),
+        F.least(days_late, F.lit(max(_KNOWN_SPANS.values()))).alias("days_late"),
+    ).agg(F.count("*").alias("rows"))
     values = ["requests", *_KNOWN_SPANS]
 
     def step(days_after: int | str, changes: Mapping[str, Column]) -> Column:
@@ -157,10 +154,13 @@ def counts_as_known(requests: DataFrame) -> DataFrame:
         step("days_late", in_time),
         *[step(days, {name: -in_time[name]}) for name, days in _KNOWN_SPANS.items()],
     ]
-    changes = with_agency_code(arrivals.dropna(subset="agency")).select(
-        *AGENCY_KEYS, F.inline(F.array(*steps))
+    changes = (
+        with_agency_code(arrivals.where(F.col("agency").isNotNull()))
+        .select(*AGENCY_KEYS, F.inline(F.array(*steps)))
+        .groupBy(*AGENCY_KEYS, "asof_date")
+        .agg(*[F.sum(name).alias(name) for name in values])
     )
-    daily = fill_gaps(changes, AGENCY_KEYS, DateSpan.of(arrivals, "created"), values)
+    daily = fill_gaps(changes, AGENCY_KEYS, log_span(requests), values)
     finals = ("requests_last_7day", "requests_last_28day")
     so_far = (
         Window.partitionBy(*AGENCY_KEYS)

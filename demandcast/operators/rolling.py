@@ -4,12 +4,15 @@ Spark aggregates a sliding frame afresh for every row, which is slow for frames
 year. Here each series gets running sums once, and the sum over any backward frame is the
 difference of two of them. Counts are whole numbers, so those differences are exact.
 
-A window partition is one series, whose length depends on the calendar and not on the log.
+However many measures are asked for, they share one sort and two window operators. A window
+partition is one series, whose length depends on the calendar and not on the log::
+
+    with_measures(series, ["agency_code"], "asof_date", {"weekly_mean": mean(trailing(7))})
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,59 +20,52 @@ from pyspark.sql import DataFrame
 WEEKLY = 7
 POSITION = "_position"
 
-# What can be summed over a frame, as SQL over the series' value. Squares outgrow 64 bits.
-_TERMS = {
-    "value": "{0}",
-    "square": "CAST({0} AS DECIMAL(19)) * {0}",
-    "active": "CAST({0} > 0 AS INT)",
+# What can be summed over a frame, as SQL over the series' value.
+TERMS = {"value": "{0}", "active": "int({0} > 0)", "square": "double({0}) * {0}"}
+
+# Years of squares outgrow both a long and the exact range of a double. They are therefore summed
+# in two parts that stay exact: the nearest multiple of 2**32, and what is left.
+_COARSE_SQUARE = f"rint({TERMS['square']} / {2**32}D) * {2**32}D"
+_PARTS = {
+    "value": (TERMS["value"],),
+    "active": (TERMS["active"],),
+    "square": (_COARSE_SQUARE, f"{TERMS['square']} - {_COARSE_SQUARE}"),
 }
-_FRACTIONAL_TERMS = {**_TERMS, "square": "{0} * {0}"}
 
 
 class Frame(NamedTuple):
-    """Inclusive offsets from the current row, counted in steps of ``stride`` rows."""
+    """Inclusive offsets from the current row, counted in steps of ``stride`` rows.
+
+    A frame with a stride looks backward over a daily series; ``WEEKLY`` means the same weekday.
+    """
 
     first: int
     last: int
     stride: int = 1
 
+    @property
+    def offsets(self) -> range:
+        """The offsets of the frame's rows, counted in rows."""
+        return range(self.first * self.stride, self.last * self.stride + 1, self.stride)
+
     @property
     def size(self) -> str:
         """SQL for how many rows of a backward frame lie inside the series, if any do."""
-        steps = f"({POSITION} + {self.stride - 1}) DIV {self.stride}"
-        seen = POSITION if self.stride == 1 else steps
-        return f"least({seen} + {self.last}, {self.last - self.first + 1})"
+        seen = POSITION if self.stride == 1 else f"ceil({POSITION} / {self.stride})"
+        return f"least({seen} + {self.last}D, {len(self.offsets)}D)"
 
 
 class FrameSum(NamedTuple):
-    """The sum of one term over one frame; null where the frame is empty."""
+    """The sum of one of ``TERMS`` over one frame; null where the frame is empty."""
 
     term: str
     frame: Frame
 
     @property
     def column(self) -> str:
+        """The name under which ``with_frame_sums`` adds it."""
         return "_".join(["", self.term, *map(str, self.frame)]).replace("-", "m")
 
-    def without_latest(self, rows: int) -> FrameSum | None:
-        """This backward sum without the series' latest ``rows`` rows; None if nothing is left."""
-        first, last, stride = self.frame
-        last = min(last, -rows // stride)
-        return FrameSum(self.term, Frame(first, last, stride)) if first <= last else None
-
-    def with_latest(self, values: Sequence[str]) -> str:
-        """SQL for this backward sum, had the series' latest rows been the SQL ``values``."""
-        first, last, stride = self.frame
-        offsets = range(first * stride, last * stride + 1, stride)
-        parts = [
-            _FRACTIONAL_TERMS[self.term].format(value)
-            for offset, value in enumerate(values, start=1 - len(values))
-            if offset in offsets
-        ]
-        if rest := self.without_latest(len(values)):
-            parts.append(f"coalesce({rest.column}, 0)" if parts else rest.column)
-        return " + ".join(parts)
-
 
 class Measure(NamedTuple):
     """A SQL expression, and the frame sums that it reads."""
@@ -111,7 +107,7 @@ def active_periods(frame: Frame) -> Measure:
 
 def periods_seen(frame: Frame) -> Measure:
     """How many rows of a backward frame lie inside the series."""
-    return Measure(f"greatest({frame.size}, 0)", ())
+    return Measure(f"bigint(greatest({frame.size}, 0D))", ())
 
 
 def mean(frame: Frame) -> Measure:
@@ -121,28 +117,31 @@ def mean(frame: Frame) -> Measure:
 
 
 def stddev(frame: Frame) -> Measure:
-    """The sample deviation over a backward frame: null for one row, exactly 0 for equal rows."""
+    """The sample deviation over a backward frame: null for one row, and 0 for equal rows."""
     values, squares, n = total(frame), total(frame, "square"), frame.size
-    scatter = f"{n} * {squares.sql} - {values.sql} * CAST(1 AS DECIMAL(1)) * {values.sql}"
-    variance = f"try_divide(greatest(CAST({scatter} AS DOUBLE), 0), {n} * ({n} - 1))"
-    return Measure(f"IF({n} > 1, sqrt({variance}), NULL)", values.sums + squares.sums)
+    scatter = f"abs({n} * {squares.sql} - {TERMS['square'].format(values.sql)})"
+    return Measure(f"sqrt(try_divide({scatter}, {n} * ({n} - 1)))", values.sums + squares.sums)
 
 
-def ratio(numerator: Measure, denominator: Measure) -> Measure:
-    """One measure over another; null where the latter is 0."""
-    sql = f"try_divide({numerator.sql}, {denominator.sql})"
-    return Measure(sql, numerator.sums + denominator.sums)
+def family(
+    name: str,
+    statistic: Callable[[Frame], Measure],
+    frame: Callable[[int], Frame],
+    spans: Iterable[int],
+) -> dict[str, Measure]:
+    """One statistic over frames of several lengths, named by putting the length into ``name``."""
+    return {name.format(span): statistic(frame(span)) for span in spans}
 
 
-def change(current: Measure, previous: Measure) -> Measure:
-    """The relative change from ``previous`` to ``current``, as a fraction."""
-    quotient = ratio(current, previous)
-    return Measure(f"({quotient.sql} - 1)", quotient.sums)
+def ratios(name: str, numerator: str, denominator: str, spans: Iterable[int]) -> dict[str, str]:
+    """Per span, SQL for one column over another; null where the latter is 0."""
+    sql = f"try_divide({numerator}, {denominator})"
+    return {name.format(span): sql.format(span, span) for span in spans}
 
 
-def is_known(measure: Measure) -> Measure:
-    """Whether a measure has a value."""
-    return Measure(f"({measure.sql} IS NOT NULL)", measure.sums)
+def changes(name: str, current: str, previous: str, spans: Iterable[int]) -> dict[str, str]:
+    """Per span, SQL for the relative change from one column to another, as a fraction."""
+    return {name: f"{sql} - 1" for name, sql in ratios(name, current, previous, spans).items()}
 
 
 def sums_of(measures: Mapping[str, Measure]) -> list[FrameSum]:
@@ -152,10 +151,8 @@ def sums_of(measures: Mapping[str, Measure]) -> list[FrameSum]:
 
 def reach(measures: Mapping[str, Measure]) -> tuple[int, int]:
     """How many rows back and how many ahead ``measures`` look."""
-    frames = [frame_sum.frame for frame_sum in sums_of(measures)]
-    back = max(-frame.first * frame.stride for frame in frames)
-    forward = max(frame.last * frame.stride for frame in frames)
-    return max(back, 0), max(forward, 0)
+    offsets = [0, *(offset for each in sums_of(measures) for offset in each.frame.offsets)]
+    return -min(offsets), max(offsets)
 
 
 def with_measures(
@@ -170,6 +167,11 @@ def with_measures(
     return select_measures(summed, series.columns, measures)
 
 
+def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add named SQL expressions, such as those of ``ratios`` and ``changes``."""
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in formulas.items()])
+
+
 def select_measures(
     summed: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
@@ -182,43 +184,45 @@ def with_frame_sums(
     series: DataFrame,
     keys: Sequence[str],
     time: str,
-    sums: Iterable[FrameSum],
+    sums: Sequence[FrameSum],
     value: str = "requests",
 ) -> DataFrame:
-    """Add each row's position in its series and the given frame sums.
-
-    Frames with a stride look backward and need a daily series: a stride of 7 means the same
-    weekday.
-    """
-
-    def window(stride: int = 1, frame: str = "") -> str:
-        groups = [*keys, f"pmod(unix_date({time}), {stride})"] if stride > 1 else keys
-        partitioning = f"PARTITION BY {', '.join(groups)}" if groups else ""
-        return f"OVER ({partitioning} ORDER BY {time} {frame})"
-
-    def frame_sum(term: str, frame: Frame) -> str:
+    """Add each row's position in its series, from 1, and the given frame sums."""
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY {time}" if keys else f"ORDER BY {time}"
+    running = {POSITION: f"row_number() OVER ({order})"}
+    framed = []
+    for frame_sum in sums:
+        term, frame = frame_sum
         if frame.last > 0:
             rows = f"ROWS BETWEEN {frame.first} FOLLOWING AND {frame.last} FOLLOWING"
-            return f"sum({_TERMS[term].format(value)}) {window(frame=rows)}"
-        running = f"_running_{term}_{frame.stride}"
-        through = f"lag({running}, {-frame.last * frame.stride}) {window()}"
-        before = f"lag({running}, {(1 - frame.first) * frame.stride}, 0) {window()}"
-        return f"{through if frame.last else running} - {before}"
-
-    sums = list(sums)
-    backward = sorted({(frame.stride, term) for term, frame in sums if frame.last <= 0})
-    running = series
-    # Strided sums come first, so that all remaining windows share one sort.
-    for stride in sorted({1, *(stride for stride, _ in backward)}, reverse=True):
-        so_far = window(stride, "ROWS UNBOUNDED PRECEDING")
-        columns = [
-            f"sum({_TERMS[term].format(value)}) {so_far} AS _running_{term}_{stride}"
-            for its_stride, term in backward
-            if its_stride == stride
-        ]
-        if stride == 1:
-            columns.append(f"row_number() {window()} AS {POSITION}")
-        running = running.selectExpr("*", *columns)
-    return running.selectExpr(
-        *series.columns, POSITION, *[f"{frame_sum(*each)} AS {each.column}" for each in sums]
-    )
+            sql = f"sum({TERMS[term].format(value)}) OVER ({order} {rows})"
+        else:
+            parts = {
+                f"_running_{term}_{number}_{frame.stride}": _running_sum(
+                    part.format(value), frame.stride, time, order
+                )
+                for number, part in enumerate(_PARTS[term])
+            }
+            running |= parts
+            sql = " + ".join(_difference(part, frame, order) for part in parts)
+        framed.append(f"{sql} AS {frame_sum.column}")
+    return with_formulas(series, running).selectExpr(*series.columns, POSITION, *framed)
+
+
+def _running_sum(term: str, stride: int, time: str, order: str) -> str:
+    """SQL for the sum of ``term`` over this row and every ``stride``-th row before it."""
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    if stride == 1:
+        return f"sum({term}) {so_far}"
+    # One sum per weekday, of which each row takes its own. A window per weekday would need two
+    # more sorts.
+    phase = f"pmod(unix_date({time}), {stride})"
+    cases = (f"WHEN {n} THEN sum(if({phase} = {n}, {term}, 0)) {so_far}" for n in range(stride))
+    return f"CASE {phase} {' '.join(cases)} END"
+
+
+def _difference(running: str, frame: Frame, order: str) -> str:
+    """SQL for what a running sum gains over a backward frame."""
+    through = f"lag({running}, {-frame.offsets[-1]}) OVER ({order})" if frame.last else running
+    before = f"lag({running}, {frame.stride - frame.offsets[0]}, 0) OVER ({order})"
+    return f"({through} - {before})"

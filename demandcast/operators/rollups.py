@@ -6,146 +6,150 @@ includes idle agencies. Requests without an agency appear in none of these table
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import month_start, week_start
-from demandcast.operators.daily import DAY_SPANS, per_span
+from demandcast.operators.daily import DAY_SPANS
 from demandcast.operators.rolling import (
-    Frame,
     Measure,
     ahead,
-    change,
+    changes,
+    family,
     mean,
     preceding,
     preceding_inclusive,
     total,
     trailing,
+    with_formulas,
     with_measures,
 )
 from demandcast.operators.series import AGENCY_KEYS
 
-
-def _family(
-    name: str,
-    statistic: Callable[[Frame], Measure],
-    frame: Callable[[int], Frame],
-    spans: Sequence[int],
-) -> dict[str, Measure]:
-    return per_span(name, spans, lambda span: statistic(frame(span)))
-
-
-def _growth(span: int) -> Measure:
-    return change(total(trailing(span)), total(preceding(span)))
-
-
 # The measures of each table: column name, statistic, kind of frame and frame lengths.
 CITY_WEEKLY_MEASURES = {
-    **_family("requests_next_{}week", total, ahead, (1, 12)),
-    **_family("requests_last_{}week", total, trailing, (3, 6, 12)),
-    **_family("avg_requests_last_{}week", mean, trailing, (3, 6, 12)),
-    **_family("avg_requests_prev_{}week", mean, preceding, (3, 6, 12)),
+    **family("requests_next_{}week", total, ahead, (1, 12)),
+    **family("requests_last_{}week", total, trailing, (3, 6, 12)),
+    **family("avg_requests_last_{}week", mean, trailing, (3, 6, 12)),
+    **family("avg_requests_prev_{}week", mean, preceding, (3, 6, 12)),
 }
 CITY_MONTHLY_MEASURES = {
-    **_family("requests_next_{}month", total, ahead, (1, 12)),
-    **_family("requests_last_{}month", total, trailing, (3, 6, 12)),
-    **_family("avg_requests_prev_{}month", mean, preceding, (3, 6, 12)),
+    **family("requests_next_{}month", total, ahead, (1, 12)),
+    **family("requests_last_{}month", total, trailing, (3, 6, 12)),
+    **family("avg_requests_prev_{}month", mean, preceding, (3, 6, 12)),
 }
 AGENCY_WEEKLY_MEASURES = {
-    **_family("requests_next_{}week", total, ahead, (1, 4)),
-    **_family("requests_last_{}week", total, trailing, (4, 12, 28, 52)),
-    **_family("avg_requests_last_{}week", mean, trailing, (4, 12, 28, 52)),
+    **family("requests_next_{}week", total, ahead, (1, 4)),
+    **family("requests_last_{}week", total, trailing, (4, 12, 28, 52)),
+    **family("avg_requests_last_{}week", mean, trailing, (4, 12, 28, 52)),
     # These frames count weeks. Existing dashboards know the columns by the daily names.
-    **_family("avg_requests_prev_{}day", mean, preceding_inclusive, DAY_SPANS),
+    **family("avg_requests_prev_{}day", mean, preceding_inclusive, DAY_SPANS),
 }
 AGENCY_MONTHLY_MEASURES = {
-    **_family("requests_next_{}month", total, ahead, (1, 12)),
-    **_family("requests_last_{}month", total, trailing, (3, 6, 12)),
-    **_family("avg_requests_last_{}month", mean, trailing, (3, 6, 12)),
-    **_family("requests_prev_{}month", total, preceding, (1, 3, 6, 12)),
-    **per_span("requests_pop_{}month", (1, 3, 6, 12), _growth),
+    **family("requests_next_{}month", total, ahead, (1, 12)),
+    **family("requests_last_{}month", total, trailing, (3, 6, 12)),
+    **family("avg_requests_last_{}month", mean, trailing, (3, 6, 12)),
+    **family("requests_prev_{}month", total, preceding, (1, 3, 6, 12)),
+}
+AGENCY_MONTHLY_GROWTH = {
+    **changes("requests_pop_{}month", "requests", "requests_prev_{}month", (1,)),
+    **changes("requests_pop_{}month", "requests_last_{}month", "requests_prev_{}month", (3, 6, 12)),
 }
 
 
 def agency_weeks(agency_daily: DataFrame) -> DataFrame:
     """Each agency's days and requests per Sunday-to-Saturday week."""
-    return _agency_periods(agency_daily, week_start("asof_date").alias("asof_week"))
+    return _agency_periods(agency_daily, _week())
 
 
 def agency_months(agency_daily: DataFrame) -> DataFrame:
     """Each agency's days and requests per month."""
-    return _agency_periods(agency_daily, month_start("asof_date").alias("asof_month"))
+    return _agency_periods(agency_daily, _month())
 
 
 def agency_weekly(agency_daily: DataFrame) -> DataFrame:
     """Each agency's weeks, with its share of the city and its rolling measures."""
-    weeks = _with_city_shares(agency_weeks(agency_daily), "asof_week").drop("pct_city_request_days")
-    return with_measures(weeks, AGENCY_KEYS, "asof_week", AGENCY_WEEKLY_MEASURES)
+    weeks = _agency_table(agency_daily, _week(), AGENCY_WEEKLY_MEASURES)
+    return weeks.drop("pct_city_request_days")
 
 
 def agency_monthly(agency_daily: DataFrame) -> DataFrame:
     """Each agency's months, with its share of the city, its rolling measures and its growth."""
-    months = _with_city_shares(agency_months(agency_daily), "asof_month")
-    return with_measures(months, AGENCY_KEYS, "asof_month", AGENCY_MONTHLY_MEASURES)
+    months = _agency_table(agency_daily, _month(), AGENCY_MONTHLY_MEASURES)
+    return with_formulas(months, AGENCY_MONTHLY_GROWTH)
 
 
 def city_weekly(agency_daily: DataFrame) -> DataFrame:
     """The city's weeks with their rolling measures."""
-    weeks = _city_periods(
-        agency_daily,
-        week_start("asof_date").alias("asof_week"),
-        F.max("holiday_name").alias("holiday_name"),
-    )
+    weeks = _city_periods(agency_daily, _week()).drop("holiday_count")
     return with_measures(weeks, (), "asof_week", CITY_WEEKLY_MEASURES)
 
 
 def city_monthly(agency_daily: DataFrame) -> DataFrame:
     """The city's months with their rolling measures."""
-    months = _city_periods(
-        agency_daily,
-        month_start("asof_date").alias("asof_month_date"),
-        F.count_distinct("holiday_name").alias("holiday_count"),
-    )
-    numbered = months.select(
-        "asof_month_date",
-        F.month("asof_month_date").cast("long").alias("asof_month"),
-        F.year("asof_month_date").cast("long").alias("asof_year"),
-        *months.columns[1:],
+    months = _city_periods(agency_daily, _month()).select(
+        F.col("asof_month").alias("asof_month_date"),
+        F.month("asof_month").cast("long").alias("asof_month"),
+        F.year("asof_month").cast("long").alias("asof_year"),
+        "agency_count",
+        "holiday_count",
+        "request_days",
+        "requests",
     )
-    return with_measures(numbered, (), "asof_month_date", CITY_MONTHLY_MEASURES)
+    return with_measures(months, (), "asof_month_date", CITY_MONTHLY_MEASURES)
 
 
-def _agency_periods(agency_daily: DataFrame, period: Column) -> DataFrame:
-    """Totals per period and agency, led by the greatest holiday name if the series has those."""
-    has_holidays = "holiday_name" in agency_daily.columns
-    return agency_daily.groupBy(period, *AGENCY_KEYS).agg(
-        *([F.max("holiday_name").alias("holiday_name")] if has_holidays else []),
-        F.count("*").alias("request_days"),
-        F.sum("requests").alias("requests"),
-    )
+def _week() -> Column:
+    return week_start("asof_date").alias("asof_week")
+
 
+def _month() -> Column:
+    return month_start("asof_date").alias("asof_month")
 
-def _with_city_shares(periods: DataFrame, period: str) -> DataFrame:
-    city = periods.groupBy(period).agg(
-        F.sum("requests").alias("city_requests"), F.max("request_days").alias("city_days")
+
+def _agency_periods(agency_daily: DataFrame, period: Column) -> DataFrame:
+    return agency_daily.groupBy(period, *AGENCY_KEYS).agg(
+        F.count("*").alias("request_days"), F.sum("requests").alias("requests")
     )
-    shares = {
-        "pct_city_request_days": F.try_divide("request_days", "city_days"),
-        "pct_city_requests": F.try_divide("requests", "city_requests"),
-    }
-    return periods.join(city, period).withColumns(shares).drop("city_days")
 
 
-def _city_periods(agency_daily: DataFrame, period: Column, holiday_summary: Column) -> DataFrame:
+def _city_periods(agency_daily: DataFrame, period: Column) -> DataFrame:
+    """The city's totals per period. The filler for ordinary days counts like any holiday name."""
     # Every agency has a row on every date, so plain counts stand in for distinct ones.
     days = agency_daily.groupBy("asof_date", "holiday_name").agg(
         F.count("*").alias("agencies"), F.sum("requests").alias("requests")
     )
     return days.groupBy(period).agg(
         F.max("agencies").alias("agency_count"),
-        holiday_summary,
+        F.max("holiday_name").alias("holiday_name"),
+        F.size(F.collect_set("holiday_name")).cast("long").alias("holiday_count"),
         F.count("*").alias("request_days"),
         F.sum("requests").alias("requests"),
     )
+
+
+def _agency_table(
+    agency_daily: DataFrame, period: Column, measures: Mapping[str, Measure]
+) -> DataFrame:
+    periods = _agency_periods(agency_daily, period)
+    time = periods.columns[0]
+    city = _city_periods(agency_daily, period).selectExpr(
+        time, "holiday_name", "request_days AS city_days", "requests AS city_requests"
+    )
+    return (
+        with_measures(periods, AGENCY_KEYS, time, measures)
+        .join(city, time)
+        .selectExpr(
+            time,
+            *AGENCY_KEYS,
+            "holiday_name",
+            "request_days",
+            "requests",
+            "city_requests",
+            "request_days / city_days AS pct_city_request_days",
+            "try_divide(requests, city_requests) AS pct_city_requests",
+            *measures,
+        )
+    )

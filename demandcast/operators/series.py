@@ -1,8 +1,8 @@
 """From the request log to gap-free daily series.
 
-Counting is the only step that reads the log. It combines rows inside each task, so an agency or
-a day with a large share of the requests is no larger than any other after the shuffle. From
-there on, a series has one row per date however many requests it stands for.
+Counting is the only step that shuffles anything of the log's size. It combines rows inside each
+task, so an agency or a day with a large share of the requests is no larger than any other after
+the shuffle. From there on, a series has one row per date however many requests it stands for.
 """
 
 from __future__ import annotations
@@ -15,18 +15,34 @@ from pyspark.sql import functions as F
 from demandcast.functions.dates import utc_date
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.staging import with_agency_code, with_complaint_slug
-from demandcast.runtime import materialize, spread
+from demandcast.runtime import spread
 
 AGENCY_KEYS = ("agency_code",)
 COMPLAINT_KEYS = ("agency_code", "complaint_type_normalized")
 
 
+def log_span(requests: DataFrame) -> DateSpan:
+    """From the UTC date of the earliest request to that of the latest. Reads one column."""
+    return DateSpan.of(requests, utc_date("created_date"))
+
+
+def count_by_agency(requests: DataFrame) -> DataFrame:
+    """Requests per date and agency, nulls included, without reading the complaint types."""
+    return _count_per_day(with_agency_code(requests), AGENCY_KEYS)
+
+
 def count_by_complaint(requests: DataFrame) -> DataFrame:
-    """Requests per date, agency and complaint slug, with the greatest raw spelling of each.
+    """Requests per date, agency and complaint slug.
 
     Null is a value of its own in all three, so the counts add up to the size of the log.
     """
-    spellings = _count_per_day(requests, "agency", "complaint_type")
+    return _count_per_day(with_complaint_slug(requests), COMPLAINT_KEYS)
+
+
+def count_with_display_name(requests: DataFrame) -> DataFrame:
+    """As ``count_by_complaint``, with the greatest raw spelling behind each count."""
+    # Spark must sort to take a maximum of text, so it is given counted spellings and not the log.
+    spellings = _count_per_day(requests, ("agency", "complaint_type"))
     return (
         with_complaint_slug(spellings)
         .groupBy("asof_date", *COMPLAINT_KEYS)
@@ -34,76 +50,72 @@ def count_by_complaint(requests: DataFrame) -> DataFrame:
     )
 
 
-def count_by_agency(requests: DataFrame) -> DataFrame:
-    """Requests per date and agency, nulls included, without reading the complaint types."""
-    return (
-        with_agency_code(_count_per_day(requests, "agency"))
-        .groupBy("asof_date", *AGENCY_KEYS)
-        .agg(F.sum("requests").alias("requests"))
-    )
-
-
 def fill_gaps(
     counts: DataFrame, keys: Sequence[str], span: DateSpan, values: Sequence[str] = ("requests",)
 ) -> DataFrame:
-    """Sum ``values`` per series and ``asof_date``, with a zero row for every other date of the span.
+    """One row per series and date of the span, with zero ``values`` where ``counts`` has none.
 
-    A row without a date, or dated outside the span, adds nothing but still starts its series.
-    Only the sparse counts are shuffled: each then unrolls into the idle days that follow it.
+    ``counts`` holds at most one row per series and ``asof_date``. A row without a date, or dated
+    outside the span, adds nothing but still starts its series. Only these sparse rows are
+    shuffled: each then unrolls into the idle days that follow it.
     """
-    inside = span.contains("asof_date")
-    day = F.when(inside, F.unix_date("asof_date")).otherwise(span.first)
-    sparse = (
-        counts.where(F.lit(span.days > 0))
-        .groupBy(*keys, day.alias("counted_day"))
-        .agg(*[F.sum(F.when(inside, F.col(name)).otherwise(0)).alias(name) for name in values])
-    )
+    counted_day = F.coalesce(F.unix_date("asof_date"), F.lit(span.first - 1))
     series = Window.partitionBy(*keys).orderBy("counted_day")
-    is_first = F.lag("counted_day").over(series).isNull()
-    stretches = spread(sparse, keys).withColumns(
-        {
-            "from_day": F.when(is_first, span.first).otherwise(F.col("counted_day")),
-            "to_day": F.lead("counted_day", 1, span.last + 1).over(series) - 1,
-        }
+    unless_first = F.when(F.lag("counted_day").over(series).isNotNull(), F.col("counted_day"))
+    stretch = {
+        "from_day": F.greatest(unless_first, F.lit(span.first)),
+        "to_day": F.least(F.lead("counted_day").over(series) - 1, F.lit(span.last)),
+    }
+    days = F.when(F.col("from_day") <= F.col("to_day"), F.sequence("from_day", "to_day"))
+    return (
+        spread(counts.withColumn("counted_day", counted_day), keys)
+        .withColumns(stretch)
+        .withColumn("day", F.explode(days))
+        .selectExpr(
+            *keys,
+            "date_from_unix_date(day) AS asof_date",
+            *[f"if(day = counted_day, {name}, 0) AS {name}" for name in values],
+        )
     )
-    counted = F.col("day") == F.col("counted_day")
-    return stretches.withColumn("day", F.explode(F.sequence("from_day", "to_day"))).select(
-        *keys,
-        F.date_from_unix_date("day").alias("asof_date"),
-        *[F.when(counted, F.col(name)).otherwise(0).alias(name) for name in values],
+
+
+def daily_totals(complaint_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Requests and distinct complaint slugs per date, of each agency or (no keys) of the city."""
+    # Within an agency a slug comes once a day; agencies that differ only in case share theirs.
+    distinct = F.count if keys else F.count_distinct
+    return complaint_counts.groupBy(*keys, "asof_date").agg(
+        F.sum("requests").alias("requests"),
+        distinct("complaint_type_normalized").alias("complaint_types"),
     )
 
 
 def city_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
     """Daily requests and distinct complaint types of the whole city, agency or not."""
-    per_day = complaint_counts.groupBy("asof_date").agg(
-        F.sum("requests").alias("requests"),
-        F.count_distinct("complaint_type_normalized").alias("complaint_types"),
-    )
-    return fill_gaps(per_day, (), span, ("requests", "complaint_types"))
+    return fill_gaps(daily_totals(complaint_counts, ()), (), span, ("requests", "complaint_types"))
 
 
 def agency_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
     """Daily requests and distinct complaint types of every agency."""
-    typed = F.col("complaint_type_normalized").isNotNull().cast("long")
-    counts = complaint_counts.dropna(subset="agency_code").withColumn("complaint_types", typed)
-    return fill_gaps(counts, AGENCY_KEYS, span, ("requests", "complaint_types"))
+    totals = daily_totals(_of_agencies(complaint_counts), AGENCY_KEYS)
+    return fill_gaps(totals, AGENCY_KEYS, span, ("requests", "complaint_types"))
+
+
+def agency_demand(agency_counts: DataFrame, span: DateSpan) -> DataFrame:
+    """Daily requests of every agency, from the result of ``count_by_agency``."""
+    return fill_gaps(_of_agencies(agency_counts), AGENCY_KEYS, span)
 
 
 def complaint_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
-    """Daily requests of every agency's complaint types. Untyped requests make an all-zero series."""
+    """Daily requests of every agency's complaint types. Untyped requests give a series of zeros."""
     typed = F.when(F.col("complaint_type_normalized").isNotNull(), F.col("requests")).otherwise(0)
-    counts = complaint_counts.dropna(subset="agency_code").withColumn("requests", typed)
+    counts = _of_agencies(complaint_counts).withColumn("requests", typed)
     return fill_gaps(counts, COMPLAINT_KEYS, span)
 
 
-def agency_demand(requests: DataFrame) -> tuple[DataFrame, DateSpan]:
-    """Every agency's gap-free daily requests, and their span, from two columns of the log."""
-    counts = materialize(with_agency_code(_count_per_day(requests, "agency")).drop("agency"))
-    span = DateSpan.of(counts)
-    return fill_gaps(counts.dropna(subset="agency_code"), AGENCY_KEYS, span), span
+def _of_agencies(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("agency_code").isNotNull())
 
 
-def _count_per_day(requests: DataFrame, *raw_columns: str) -> DataFrame:
+def _count_per_day(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     day = utc_date("created_date").alias("asof_date")
-    return requests.groupBy(day, *raw_columns).agg(F.count("*").alias("requests"))
+    return requests.groupBy(day, *keys).agg(F.count("*").alias("requests"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.cleaning import agency_code, agency_group_code, complaint_slug
+from demandcast.functions.columns import quoted
 from demandcast.functions.dates import elapsed_hours
 from demandcast.operators.ranking import first_per_group
 
@@ -23,11 +24,7 @@ def with_agency_group(rows: DataFrame) -> DataFrame:
 
 
 def with_complaint_slug(rows: DataFrame) -> DataFrame:
-    """Add ``agency_code`` and ``complaint_type_normalized`` to rows that hold the raw text.
-
-    Reports apply this after counting by the raw text, so that the string work is done once per
-    group and not once per request.
-    """
+    """Add ``agency_code`` and ``complaint_type_normalized`` to rows that hold the raw text."""
     slug = complaint_slug(F.col("agency_code"), F.col("complaint_type"))
     return with_agency_code(rows).withColumn("complaint_type_normalized", slug)
 
@@ -38,7 +35,7 @@ def stage_requests(requests: DataFrame) -> DataFrame:
     passed = [name for name in requests.columns if name not in (*derived, "hours_to_close")]
     return with_agency_group(with_complaint_slug(requests)).select(
         *derived,
-        *[f"`{name.replace('`', '``')}`" for name in passed],
+        *map(quoted, passed),
         elapsed_hours("created_date", "closed_date").alias("hours_to_close"),
     )
 

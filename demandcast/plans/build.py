@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from threading import Lock
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,30 @@ from demandcast.insights.generation import TextService
 from demandcast.insights.prompts import city_prompts
 from demandcast.insights.summaries import summarize_city
 from demandcast.operators import daily, rollups
-from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.features import feature_table
-from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_by_complaint
-from demandcast.operators.staging import stage_holidays
-from demandcast.runtime import Run, materialize, run_concurrently
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
+from demandcast.plans.demand import Demand
+from demandcast.runtime import Run, side_by_side
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
 
 
 class TableDefinition(NamedTuple):
-    """How to compute a table during a build, and the order in which it is delivered."""
+    """How to compute a table during a build, and the keys and time column that order its rows."""
 
     derive: Callable[[Build], DataFrame]
-    order: tuple[str, ...]
+    keys: tuple[str, ...] = ()
+    time: str = "asof_date"
+    ordered: bool = True
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which the table is sorted, if it is."""
+        return (*self.keys, self.time) if self.ordered else ()
 
 
 class Build:
-    """One pass from the sources to the warehouse. The log is read once, whatever is built.
+    """One pass from the sources to the warehouse.
 
     A table's inputs are read from storage if this build has stored them, and are otherwise
     computed from the sources. With ``reuse_stored``, any stored input is read as it stands.
@@ -43,45 +49,45 @@ class Build:
         reuse_stored: bool = False,
     ):
         self.sources = sources
+        self.demand = Demand(sources)
         self.warehouse = warehouse
         self.text_service = text_service
         self.run = Run()
         self._readable = {name for name in TABLES if reuse_stored and warehouse.has(name)}
-        self._counting = Lock()
-        self._counted: tuple[DataFrame, DateSpan] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, source: str, target: str | None = None, **options) -> Build:
         """A build between two locations."""
         return cls(Sources(spark, source), Warehouse(spark, target), **options)
 
-    def counts(self) -> tuple[DataFrame, DateSpan]:
-        """Requests per date, agency and complaint type, and the dates that the log spans."""
-        with self._counting:
-            if self._counted is None:
-                counts = count_by_complaint(self.sources.read("service_requests"))
-                counts = materialize(counts.drop("complaint_type"))
-                self._counted = counts, DateSpan.of(counts)
-            return self._counted
-
     def table(self, name: str) -> DataFrame:
         """A table as this build sees it."""
         if name in self._readable:
             return self.warehouse.table(name).read()
         return TABLES[name].derive(self)
 
+    def agency_days(self) -> DataFrame:
+        """The agencies' dated requests: the stored daily table, or just these columns of it."""
+        if "agency_daily_metrics" in self._readable:
+            return self.table("agency_daily_metrics")
+        return self.demand.by_agency_with_calendar()
+
     def store(self, names: Collection[str] | None = None) -> None:
         """Replace the named tables, by default all, layer by layer. Others are left alone."""
         selected = set(TABLES if names is None else names)
         if unknown := sorted(selected - set(TABLES)):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
-        # A daily series has a row for every date of the log, so it cannot use an older calendar.
+        # A daily series has a row for every date of the log, and a stored calendar must keep up.
         if not selected.isdisjoint(_DAILY_SERIES):
             selected |= self._readable.intersection(_CALENDAR)
+        if len(selected.intersection(_DAILY_SERIES)) > 1:
+            self.demand.count_once()
         for layer in LAYERS:
             due = [name for name in layer if name in selected]
-            run_concurrently(self.warehouse.spark, self._replace, due)
+            side_by_side(self.warehouse.spark, [partial(self._replace, name) for name in due])
             self._readable.update(due)
+            if "holiday_calendar" in due:
+                self.demand.calendar = self.table("holiday_calendar")
 
     def deliver(self, name: str) -> DataFrame:
         """Replace one table and read it back in its order."""
@@ -90,32 +96,29 @@ class Build:
         return stored.orderBy(*order) if order else stored
 
     def _replace(self, name: str) -> None:
-        derive, order = TABLES[name]
-        rows = derive(self)
+        rows, order = TABLES[name].derive(self), TABLES[name].order
         self.warehouse.table(name).replace(rows.sortWithinPartitions(*order) if order else rows)
 
 
-def _calendar(build: Build) -> DataFrame:
-    holidays = stage_holidays(build.sources.read("holiday_events"))
-    _, span = build.counts()
-    return build_calendar(span, holidays)
-
-
 def _series(metrics: Callable[..., DataFrame], keys: tuple[str, ...]) -> TableDefinition:
     def derive(build: Build) -> DataFrame:
-        calendar = build.table("holiday_calendar")
-        counts, span = build.counts()
-        return metrics(counts, calendar, span)
+        demand = build.demand
+        return metrics(demand.complaint_counts, demand.calendar, demand.span)
 
-    return TableDefinition(derive, (*keys, "asof_date"))
+    return TableDefinition(derive, keys)
 
 
 def _features(metrics: str, keys: tuple[str, ...]) -> TableDefinition:
-    return TableDefinition(lambda build: feature_table(build.table(metrics), keys), ())
+    def derive(build: Build) -> DataFrame:
+        return feature_table(build.table(metrics), keys)
+
+    return TableDefinition(derive, keys, ordered=False)
 
 
-def _rollup(roll_up: Callable[[DataFrame], DataFrame], *order: str) -> TableDefinition:
-    return TableDefinition(lambda build: roll_up(build.table("agency_daily_metrics")), order)
+def _rollup(
+    roll_up: Callable[[DataFrame], DataFrame], keys: tuple[str, ...], time: str
+) -> TableDefinition:
+    return TableDefinition(lambda build: roll_up(build.agency_days()), keys, time)
 
 
 def _insights(build: Build) -> DataFrame:
@@ -123,7 +126,7 @@ def _insights(build: Build) -> DataFrame:
     return summarize_city(prompts, build.text_service, build.run.time)
 
 
-_CALENDAR = {"holiday_calendar": TableDefinition(_calendar, ("asof_date",))}
+_CALENDAR = {"holiday_calendar": TableDefinition(lambda build: build.demand.calendar)}
 _DAILY_SERIES = {
     "complaint_daily_metrics": _series(daily.complaint_metrics, COMPLAINT_KEYS),
     "agency_daily_metrics": _series(daily.agency_metrics, AGENCY_KEYS),
@@ -132,12 +135,12 @@ _DAILY_SERIES = {
 _MARTS = {
     "agency_daily_features": _features("agency_daily_metrics", AGENCY_KEYS),
     "city_daily_features": _features("city_daily_metrics", ()),
-    "agency_weekly_metrics": _rollup(rollups.agency_weekly, *AGENCY_KEYS, "asof_week"),
-    "agency_monthly_metrics": _rollup(rollups.agency_monthly, *AGENCY_KEYS, "asof_month"),
-    "city_weekly_metrics": _rollup(rollups.city_weekly, "asof_week"),
-    "city_monthly_metrics": _rollup(rollups.city_monthly, "asof_month_date"),
+    "agency_weekly_metrics": _rollup(rollups.agency_weekly, AGENCY_KEYS, "asof_week"),
+    "agency_monthly_metrics": _rollup(rollups.agency_monthly, AGENCY_KEYS, "asof_month"),
+    "city_weekly_metrics": _rollup(rollups.city_weekly, (), "asof_week"),
+    "city_monthly_metrics": _rollup(rollups.city_monthly, (), "asof_month_date"),
 }
-_SUMMARIES = {"monthly_insights": TableDefinition(_insights, ("asof_month_date",))}
+_SUMMARIES = {"monthly_insights": TableDefinition(_insights, time="asof_month_date")}
 
 # A table reads only tables of earlier layers, so those of one layer are built side by side.
 LAYERS = (_CALENDAR, _DAILY_SERIES, _MARTS, _SUMMARIES)

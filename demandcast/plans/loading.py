@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from demandcast.operators import daily, feed, rolling
 from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.series import COMPLAINT_KEYS, count_by_complaint
 from demandcast.operators.staging import stage_holidays
-from demandcast.runtime import materialize, run_concurrently, stack
+from demandcast.runtime import materialize, side_by_side, stack
 from demandcast.sources.incremental import DerivedTable, RunningCounts, day_blocks
 from demandcast.sources.inputs import Sources
 from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
@@ -42,8 +44,8 @@ def feed_ingest(spark: SparkSession, source: str, target: str | None = None) ->
     warehouse = Warehouse(spark, target)
     parsed = materialize(feed.parse_messages(Sources(spark, source).read("request_feed")))
     outputs = {ACCEPTED: feed.accepted_messages(parsed), QUARANTINE: feed.rejected_messages(parsed)}
-    stored = run_concurrently(spark, lambda out: store_messages(warehouse, *out), outputs.items())
-    return stack(stored).drop("payload")
+    writes = [partial(store_messages, warehouse, name, rows) for name, rows in outputs.items()]
+    return stack(side_by_side(spark, writes)).drop("payload")
 
 
 def feed_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Jobs that go from the raw log to trained models, forecasts and studies of them.
+"""Jobs that train, validate and apply the forecasters.
 
-Each first stores the table that its model reads. Jobs that need a trained model use the one
+A model reads its table as stored in ``target``. If the table is not there, the years that the
+model needs are computed from ``source``. Jobs that need a trained model likewise use the one
 saved in ``target``, and train it if there is none.
 """
 
@@ -12,50 +13,56 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.forecasting import catalog, closure, experiments, explain
+from demandcast.forecasting import catalog, closure
 from demandcast.forecasting.catalog import AGENCY_NEXT_DAY, FIRST_SCORING_YEAR, TRAINING_YEARS
-from demandcast.forecasting.forecaster import STEPS, Forecaster, run_specs
-from demandcast.forecasting.recursive import forecast_ahead
+from demandcast.forecasting.forecaster import STEPS, Forecaster, ordered_steps, run_steps
 from demandcast.forecasting.regressors import PREDICTION
-from demandcast.forecasting.specs import ModelSpec, select_specs
+from demandcast.forecasting.specs import ModelSpec, first_years, select_specs
 from demandcast.functions.dates import in_years
-from demandcast.operators import ridge
 from demandcast.operators.accuracy import AGENCY_DAY, PREDICTED
 from demandcast.operators.comparison import publish_comparison
-from demandcast.operators.series import AGENCY_KEYS
 from demandcast.plans.build import TABLES, Build
+from demandcast.runtime import materialize
 from demandcast.sources.inputs import read_requests
-from demandcast.sources.warehouse import Warehouse, publish_view
+from demandcast.sources.warehouse import Warehouse
 
-SEARCH_GRID = {"max_tree_depth": (3, 6), "learn_rate": (0.05, 0.1, 0.3)}
-_SATURDAY = 7
+
+def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> dict[str, DataFrame]:
+    """The years that ``specs`` read of the tables that the warehouse lacks, each computed once."""
+    return {
+        name: materialize(build.table(name).where(in_years(TABLES[name].time, first_year)))
+        for name, first_year in first_years(specs).items()
+        if name in TABLES and not build.warehouse.has(name)
+    }
 
 
-def prepared(build: Build, spec: ModelSpec = AGENCY_NEXT_DAY) -> Forecaster:
-    """The spec's forecaster, with the warehouse tables that it reads freshly stored."""
-    build.store(spec.input_tables & TABLES.keys())
-    return Forecaster(spec, build.warehouse, build.run)
+def prepared(
+    spark: SparkSession, source: str, target: str | None, spec: ModelSpec = AGENCY_NEXT_DAY
+) -> Forecaster:
+    """The spec's forecaster, with every table that it reads at hand."""
+    build = Build.at(spark, source, target, reuse_stored=True)
+    return Forecaster(spec, build.warehouse, build.run, missing_inputs(build, [spec]))
 
 
-def trained(build: Build, spec: ModelSpec = AGENCY_NEXT_DAY) -> Forecaster:
+def trained(
+    spark: SparkSession, source: str, target: str | None, spec: ModelSpec = AGENCY_NEXT_DAY
+) -> Forecaster:
     """As ``prepared``, with a saved model: the existing one, or else a new one."""
-    forecaster = prepared(build, spec)
-    if not forecaster.is_trained():
+    forecaster = prepared(spark, source, target, spec)
+    if not forecaster.slot.is_filled():
         forecaster.train()
     return forecaster
 
 
 def training_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Training rows assembled from named feature groups, with the latest fifth held out."""
-    forecaster = prepared(Build.at(spark, source, target), catalog.AGENCY_BY_GROUPS)
-    return forecaster.training_matrix().rows
+    return prepared(spark, source, target, catalog.AGENCY_BY_GROUPS).training_matrix().rows
 
 
 def train_forecaster(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Train, save and log the next-day agency model; return its held-out predictions."""
-    forecaster = prepared(Build.at(spark, source, target))
-    scored = forecaster.train().model.predict(forecaster.held_out())
-    return scored.select(
+    saved = prepared(spark, source, target).train()
+    return saved.model.predict(saved.held_out()).select(
         *AGENCY_DAY,
         AGENCY_NEXT_DAY.label,
         F.col(PREDICTION).alias(PREDICTED),
@@ -65,7 +72,7 @@ def train_forecaster(spark: SparkSession, source: str, target: str | None = None
 
 def validate_forecaster(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Evaluate the saved forecaster on its held-out rows, and log the metrics."""
-    return trained(Build.at(spark, source, target)).validate()
+    return trained(spark, source, target).validate()
 
 
 def validate_on_supplied_rows(
@@ -73,7 +80,7 @@ def validate_on_supplied_rows(
 ) -> DataFrame:
     """Evaluate the saved forecaster on the scoring years, and log the metrics."""
     spec = replace(AGENCY_NEXT_DAY, validation=AGENCY_NEXT_DAY.scoring.rows)
-    return trained(Build.at(spark, source, target), spec).validate()
+    return trained(spark, source, target, spec).validate()
 
 
 def predict_requests(
@@ -83,7 +90,7 @@ def predict_requests(
     predict_min_year: int = FIRST_SCORING_YEAR,
 ) -> DataFrame:
     """Score every agency and day from a year on, and replace the predictions table."""
-    return trained(Build.at(spark, source, target)).predict(predict_min_year)
+    return trained(spark, source, target, AGENCY_NEXT_DAY.scoring_from(predict_min_year)).predict()
 
 
 def run_model_specs(
@@ -94,95 +101,54 @@ def run_model_specs(
     lifecycle: str | None = "prod",
     steps: Collection[str] = STEPS,
     specs: Sequence[ModelSpec] = catalog.DAILY_RUN,
+    predict_min_year: int | None = None,
 ) -> DataFrame:
-    """Train, validate and score the matching models of the daily run, under one run id."""
-    build = Build.at(spark, source, target)
-    inputs = set().union(*(spec.input_tables for spec in select_specs(specs, name, lifecycle)))
-    build.store(inputs & TABLES.keys())
-    return run_specs(build.warehouse, specs, name, lifecycle, steps)
+    """Train, validate and score the models that match a name or lifecycle, under one run id."""
+    due = ordered_steps(steps)
+    chosen = [spec.scoring_from(predict_min_year) for spec in select_specs(specs, name, lifecycle)]
+    build = Build.at(spark, source, target, reuse_stored=True)
+    supplied = missing_inputs(build, chosen)
+    forecasters = [Forecaster(spec, build.warehouse, build.run, supplied) for spec in chosen]
+    return run_steps(forecasters, due)
 
 
 def forecast_end_to_end(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the features, train, validate and score, and publish the forecast beside actuals."""
+    """Rebuild the features, train, validate and score, and publish the forecast beside actuals."""
     build = Build.at(spark, source, target)
-    build.store(["holiday_calendar", "agency_daily_metrics"])
-    forecaster = prepared(build)
+    build.store(["holiday_calendar", "agency_daily_metrics", "agency_daily_features"])
+    forecaster = Forecaster(AGENCY_NEXT_DAY, build.warehouse, build.run)
     forecaster.train()
     forecaster.validate()
     forecaster.predict()
     return publish_comparison(AGENCY_NEXT_DAY.output_table, build.table("agency_daily_metrics"))
 
 
-def training_curve(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The forecaster's fitted and held-out loss after each boosting iteration."""
-    return explain.loss_curve(trained(Build.at(spark, source, target)))
-
-
-def feature_importance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The forecaster's features, ranked by their contribution to the model."""
-    return explain.feature_ranking(trained(Build.at(spark, source, target)))
-
-
-def prediction_explanations(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
-    """Each forecast as a base value plus the contributions of six groups of features."""
-    forecaster = trained(Build.at(spark, source, target))
-    explained = explain.attribute_predictions(forecaster.load(), forecaster.scoring_rows())
-    themes = [f"from_{theme}" for theme in explain.THEMES]
-    return explained.select(*AGENCY_DAY, F.col(PREDICTION).alias(PREDICTED), "base_value", *themes)
-
-
-def recursive_week_forecast(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
-    """Seven-day forecasts from every Saturday, made by feeding back next-day predictions."""
-    build = Build.at(spark, source, target)
-    model = trained(build).load().model
-    saturdays = in_years("asof_date", FIRST_SCORING_YEAR) & (F.dayofweek("asof_date") == _SATURDAY)
-    return forecast_ahead(model, build.table("agency_daily_features"), saturdays)
-
-
-def rolling_origin_backtest(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
-    """The forecasts that quarterly retraining would have given over the scoring years."""
-    warehouse = prepared(Build.at(spark, source, target)).warehouse
-    return experiments.backtest_quarterly(AGENCY_NEXT_DAY, warehouse)
-
-
-def parameter_search(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Try a grid of depths and learning rates, log every candidate and save the best."""
-    warehouse = prepared(Build.at(spark, source, target)).warehouse
-    return experiments.search_parameters(AGENCY_NEXT_DAY, warehouse, SEARCH_GRID)
-
-
 def city_next_day_forecast(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Train and apply a model of the whole city's requests on the next day."""
-    return _train_and_score(prepared(Build.at(spark, source, target), catalog.CITY_NEXT_DAY))
+    return _train_and_score(prepared(spark, source, target, catalog.CITY_NEXT_DAY))
 
 
 def agency_next_week_forecast(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Train and apply a model of each agency's requests over the next seven days."""
-    return _train_and_score(prepared(Build.at(spark, source, target), catalog.AGENCY_NEXT_WEEK))
+    return _train_and_score(prepared(spark, source, target, catalog.AGENCY_NEXT_WEEK))
 
 
 def complaint_next_day_forecast(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Train one next-day model across all complaint series, and score each of them."""
-    return _train_and_score(prepared(Build.at(spark, source, target), catalog.COMPLAINT_NEXT_DAY))
+    return _train_and_score(prepared(spark, source, target, catalog.COMPLAINT_NEXT_DAY))
 
 
 def agency_four_week_forecast(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Train and apply a weekly model of each agency's next four weeks, for staffing plans."""
-    return _train_and_score(prepared(Build.at(spark, source, target), catalog.AGENCY_FOUR_WEEKS))
+    return _train_and_score(prepared(spark, source, target, catalog.AGENCY_FOUR_WEEKS))
 
 
 def custom_model_spec(
@@ -195,7 +161,7 @@ def custom_model_spec(
 
     Returns the forecasts beside the actuals, with the model's identity and validation error.
     """
-    forecaster = prepared(Build.at(spark, source, target), spec)
+    forecaster = prepared(spark, source, target, spec)
     forecasts = _train_and_score(forecaster)
     summary = {
         "model_id": spec.model_id,
@@ -205,29 +171,14 @@ def custom_model_spec(
     return forecasts.withColumns({name: F.lit(value) for name, value in summary.items()})
 
 
-def per_agency_linear_models(
-    spark: SparkSession, source: str, target: str | None = None, penalty: float = 0.1
-) -> DataFrame:
-    """Fit and store a small ridge model per agency, as a challenger to the shared model."""
-    build, label = Build.at(spark, source, target), AGENCY_NEXT_DAY.label
-    inputs = ("requests", "avg_requests_last_7day", "avg_requests_last_28day", "is_holiday")
-    terms = {**{name: F.col(name) for name in inputs}, **ridge.weekday_indicators("asof_date")}
-    days = build.table("agency_daily_metrics").select(*AGENCY_DAY, label, *inputs)
-    training = days.where(in_years("asof_date", *TRAINING_YEARS))
-    coefficients = build.warehouse.table("agency_linear_coefficients")
-    coefficients.replace(ridge.fit_per_series(training, AGENCY_KEYS, label, terms, penalty))
-    scoring = days.where(in_years("asof_date", FIRST_SCORING_YEAR))
-    scored = ridge.predict_per_series(scoring, coefficients.read(), AGENCY_KEYS, terms, PREDICTED)
-    return scored.select(*AGENCY_DAY, label, PREDICTED).dropna(subset=PREDICTED)
-
-
 def closure_time_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn how long requests take to close, and estimate it for those of the scoring years."""
     spec, requests = catalog.CLOSURE_TIME, read_requests(spark, source)
-    warehouse = Warehouse(spark, target)
-    warehouse.table(spec.train.table).replace(closure.training_cells(requests, *TRAINING_YEARS))
-    publish_view(closure.scoring_rows(requests, FIRST_SCORING_YEAR), spec.scoring.rows.table)
-    forecaster = Forecaster(spec, warehouse)
+    supplied = {
+        spec.train.table: materialize(closure.training_cells(requests, *TRAINING_YEARS)),
+        spec.scoring.rows.table: closure.scoring_rows(requests, FIRST_SCORING_YEAR),
+    }
+    forecaster = Forecaster(spec, Warehouse(spark, target), supplied=supplied)
     forecaster.train()
     return forecaster.predict().select(*spec.scoring.id_fields, spec.scoring.outcome_field)
 

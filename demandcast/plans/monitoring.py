@@ -10,8 +10,9 @@ from demandcast.functions.dates import in_years
 from demandcast.operators import accuracy, comparison, diagnostics, model_facts, series
 from demandcast.operators.daily import with_daily_measures
 from demandcast.plans.build import Build
+from demandcast.plans.demand import Demand
 from demandcast.runtime import Run
-from demandcast.sources.inputs import Sources, read_requests
+from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
 
 
@@ -52,7 +53,7 @@ def prediction_gaps(spark: SparkSession, source: str) -> DataFrame:
 def complaint_forecast_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's forecast split over its complaint types by their recent shares."""
     complaints = with_daily_measures(
-        series.complaint_series(*Build.at(spark, source).counts()),
+        Demand.at(spark, source).by_complaint(),
         series.COMPLAINT_KEYS,
         ("requests_last_28day", "requests_next_1day"),
     )
@@ -120,7 +121,7 @@ def _predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _actuals(spark: SparkSession, source: str) -> DataFrame:
-    demand, _ = series.agency_demand(read_requests(spark, source))
+    demand = Demand.at(spark, source).by_agency()
     return with_daily_measures(demand, series.AGENCY_KEYS, comparison.REQUIRED_MEASURES)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.operators import (
     geography,
@@ -16,10 +15,8 @@ from demandcast.operators import (
     smoothing,
     structure,
 )
-from demandcast.operators.calendars import NO_HOLIDAY, build_calendar
-from demandcast.operators.daily import with_calendar
-from demandcast.operators.staging import stage_holidays
-from demandcast.plans.build import Build
+from demandcast.operators.calendars import without_holidays
+from demandcast.plans.demand import Demand
 from demandcast.sources.inputs import Sources, read_requests
 from demandcast.sources.warehouse import Warehouse
 
@@ -46,10 +43,11 @@ def point_in_time_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def grain_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Monthly totals of the log, the daily series and the monthly table, and what each lost."""
-    counts, span = Build.at(spark, source).counts()
+    demand = Demand.at(spark, source)
+    demand.count_once()
+    counts, span = demand.complaint_counts, demand.span
     agencies = series.agency_series(counts, span)
-    # Holidays name dates but change no total.
-    months = rollups.city_monthly(agencies.withColumn("holiday_name", F.lit(NO_HOLIDAY)))
+    months = rollups.city_monthly(without_holidays(agencies))
     tables = {
         "city_requests": series.city_series(counts, span),
         "agency_requests": agencies,
@@ -117,51 +115,40 @@ def weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def holiday_effects(spark: SparkSession, source: str) -> DataFrame:
     """How each day of each holiday window changes an agency's demand."""
-    return patterns.holiday_demand(_demand_with_calendar(spark, source))
+    return patterns.holiday_demand(Demand.at(spark, source).by_agency_with_calendar())
 
 
 def demand_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Days on which an agency's demand spikes or drops against its recent same weekdays."""
-    return patterns.weekday_anomalies(_demand(spark, source))
+    return patterns.weekday_anomalies(Demand.at(spark, source).by_agency())
 
 
 def monthly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's monthly demand as trend, seasonal index and seasonally adjusted rate."""
-    return patterns.seasonal_decomposition(rollups.agency_months(_demand(spark, source)))
+    return patterns.seasonal_decomposition(rollups.agency_months(Demand.at(spark, source).by_agency()))
 
 
 def smoothed_baselines(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's exponentially smoothed daily and same-weekday levels."""
-    return smoothing.smoothed_levels(_demand(spark, source), series.AGENCY_KEYS)
+    return smoothing.smoothed_levels(Demand.at(spark, source).by_agency(), series.AGENCY_KEYS)
 
 
 def smoothing_weight_fit(spark: SparkSession, source: str) -> DataFrame:
     """The smoothing weight that forecasts each complaint series best, and its next forecast."""
-    complaints = series.complaint_series(*Build.at(spark, source).counts())
+    complaints = Demand.at(spark, source).by_complaint()
     return smoothing.best_smoothing_weights(complaints, series.COMPLAINT_KEYS)
 
 
 def calendar_factor_fit(spark: SparkSession, source: str) -> DataFrame:
     """The demand that year, month, weekday and holidays alone explain, per agency."""
-    return structure.calendar_factors(_demand_with_calendar(spark, source))
+    return structure.calendar_factors(Demand.at(spark, source).by_agency_with_calendar())
 
 
 def level_shift_segments(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's weeks cut at lasting level shifts, which show when old data stops applying."""
-    return structure.level_segments(rollups.agency_weeks(_demand(spark, source)))
+    return structure.level_segments(rollups.agency_weeks(Demand.at(spark, source).by_agency()))
 
 
 def demand_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Complaint series grouped by their weekday and seasonal shape."""
     return structure.cluster_profiles(structure.demand_profiles(read_requests(spark, source)))
-
-
-def _demand(spark: SparkSession, source: str) -> DataFrame:
-    demand, _ = series.agency_demand(read_requests(spark, source))
-    return demand
-
-
-def _demand_with_calendar(spark: SparkSession, source: str) -> DataFrame:
-    holidays = stage_holidays(Sources(spark, source).read("holiday_events"))
-    demand, span = series.agency_demand(read_requests(spark, source))
-    return with_calendar(demand, series.AGENCY_KEYS, build_calendar(span, holidays), span)

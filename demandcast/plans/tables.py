@@ -12,16 +12,13 @@ from demandcast.insights.generation import TextService
 from demandcast.insights.prompts import agency_prompts, city_prompts
 from demandcast.insights.summaries import answer_missing
 from demandcast.operators import comparison, rollups
+from demandcast.operators.calendars import without_holidays
 from demandcast.operators.daily import headline_columns, with_daily_measures
 from demandcast.operators.quality import null_violations
-from demandcast.operators.series import (
-    AGENCY_KEYS,
-    COMPLAINT_KEYS,
-    agency_demand,
-    count_by_complaint,
-)
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_with_display_name
 from demandcast.operators.staging import stage_holidays, stage_requests
 from demandcast.plans.build import TABLES, Build
+from demandcast.plans.demand import Demand
 from demandcast.runtime import stack
 from demandcast.sources.inputs import Sources, read_requests
 from demandcast.sources.warehouse import Warehouse, publish_view
@@ -62,7 +59,7 @@ def staged_zip_codes(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_complaint_counts(spark: SparkSession, source: str) -> DataFrame:
     """Requests per day, agency and complaint slug, with one raw spelling to display."""
-    return count_by_complaint(read_requests(spark, source))
+    return count_with_display_name(read_requests(spark, source))
 
 
 def holiday_calendar(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -125,7 +122,7 @@ def agency_monthly_metrics(
 def agency_daily_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Publish the newest stored predictions beside actual requests and a weekday baseline."""
     sources = Sources(spark, source)
-    demand, _ = agency_demand(sources.read("service_requests"))
+    demand = Demand(sources).by_agency()
     metrics = with_daily_measures(demand, AGENCY_KEYS, comparison.REQUIRED_MEASURES)
     return comparison.publish_comparison(sources.live_relation("agency_predictions"), metrics)
 
@@ -152,10 +149,10 @@ def agency_monthly_insights(
     text_service: TextService = TextService(),
 ) -> DataFrame:
     """Store a summary of every agency's recent months, asking only for those still missing."""
-    demand, _ = agency_demand(read_requests(spark, source))
+    months = rollups.agency_monthly(without_holidays(Demand.at(spark, source).by_agency()))
     answers = Warehouse(spark, target).table("agency_monthly_insights")
-    answer_missing(agency_prompts(rollups.agency_monthly(demand)), answers, text_service)
-    return answers.read().drop("full_response")
+    answer_missing(agency_prompts(months), answers, text_service)
+    return answers.read().drop("prompt_text", "full_response")
 
 
 def rebuild_tables(
@@ -163,9 +160,10 @@ def rebuild_tables(
     warehouse: Warehouse,
     names: Collection[str],
     text_service: TextService = TextService(),
-) -> None:
-    """Replace only the named tables. Their inputs are read as stored, where they are stored."""
+) -> DataFrame:
+    """Replace only the named tables, and list them. Inputs that are stored are read as they are."""
     Build(sources, warehouse, text_service, reuse_stored=True).store(names)
+    return stack(_inventory_row(name, "table", warehouse.table(name).read()) for name in names)
 
 
 def warehouse_build(

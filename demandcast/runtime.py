@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,13 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 CONCURRENT_JOBS = 6
 
+# Settings that change speed but no result.
+TUNING = {
+    # The JVM never compiles a longer method, and the fused code for eighty columns is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Equal stages of different queries then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -41,8 +49,24 @@ def build_session(
     builder = SparkSession.builder.appName("demandcast")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The wide tables need more generated classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording where each column was built costs several calls to the JVM per column.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return tune(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` wherever the session has no value of its own."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -51,11 +75,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and not (current and urlsplit(shared).path.rstrip("/") in current):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="demandcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="demandcast-"))
     return context.getCheckpointDir()
 
 
@@ -71,13 +97,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that is much larger than its input.
+    """Partition by ``keys`` ahead of work that is much larger than its input.
 
     Adaptive execution sizes tasks by shuffled bytes, and would merge such a stage into a few.
+    There is one partition per core, or as many as ``spark.sql.shuffle.partitions`` is set to.
     """
     if not keys:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a source of few files ahead of costly work per row. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
@@ -98,10 +135,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark jobs side by side, and return their results in order."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

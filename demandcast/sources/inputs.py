@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandcast.functions.columns import quoted
+from demandcast.runtime import tune
 from demandcast.sources import schemas
 
 CATALOG_PREFIX = "catalog:"
@@ -36,7 +38,7 @@ class Sources:
     def __init__(
         self, spark: SparkSession, location: str, overrides: Mapping[str, DataFrame] | None = None
     ):
-        self.spark = spark
+        self.spark = tune(spark)
         self.location = str(location).rstrip("/")
         self._overrides = dict(overrides or {})
 
@@ -83,7 +85,7 @@ class Sources:
     def _identifier(self, name: str) -> str:
         if self._in_catalog:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
-        return f"parquet.`{self.location.replace('`', '``')}/{name}.parquet`"
+        return "parquet." + quoted(f"{self.location}/{name}.parquet")
 
 
 def read_requests(spark: SparkSession, source: str) -> DataFrame:

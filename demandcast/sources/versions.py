@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class NotStoredError(LookupError):
+    """A table or model was asked for before any job had stored it."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published the same table or model in the meantime."""
 

@@ -6,6 +6,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandcast.functions.columns import quoted
 from demandcast.runtime import materialize, scratch_folder, small_frame
 from demandcast.sources.schemas import SchemaError
-from demandcast.sources.versions import VersionedFolder
+from demandcast.sources.versions import NotStoredError, VersionedFolder
 
 _PARTITION = "partition_number"
-_ROWS_PER_BUCKET = 5_000_000
+_FEWEST_ROWS_PER_BUCKET = 10_000
 _MOST_BUCKETS = 4_096
 
 
@@ -28,8 +30,9 @@ def key_buckets(key: str, buckets: int) -> str:
 
 
 def sized_buckets(key: str, rows: DataFrame) -> str:
-    """Buckets of ``key``, as many as suit the number of ``rows``."""
-    return key_buckets(key, min(4 + rows.count() // _ROWS_PER_BUCKET, _MOST_BUCKETS))
+    """Buckets of ``key`` to suit ``rows``: their number and their size both grow with the table."""
+    buckets = 1 + math.isqrt(rows.count() // _FEWEST_ROWS_PER_BUCKET)
+    return key_buckets(key, min(buckets, _MOST_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -57,19 +60,38 @@ class StoredTable:
 
     @property
     def version(self) -> int:
+        """How many times the table has been published; 0 if it does not exist."""
         return self._folder.latest_version()
 
     @property
     def notes(self) -> dict:
+        """The notes published with the current rows."""
         return self._state().notes
 
     def exists(self) -> bool:
+        """Whether the table has been stored, even if empty."""
         return self.version > 0
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         return self._read(self._existing_state(), partitions)
 
+    def as_sql(self) -> str:
+        """A query for the current rows that needs nothing but Spark and their files."""
+        state = self._existing_state()
+        relation, written = "VALUES (0) WHERE false", []
+        if state.folders:
+            pattern = self._folder.path("{" + ",".join(state.folders.values()) + "}")
+            relation = f"parquet.{quoted(pattern)} WITH (mergeSchema = true)"
+            written = self.spark.sql(f"SELECT * FROM {relation}").columns
+        columns = [
+            quoted(column.name)
+            if column.name in written
+            else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+            for column in StructType.fromJson(state.schema)
+        ]
+        return f"SELECT {', '.join(columns)} FROM {relation}"
+
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, notes: Mapping | None = None
     ) -> None:
@@ -145,7 +167,7 @@ class StoredTable:
     def _existing_state(self) -> _TableState:
         state = self._state()
         if not state.version:
-            raise LookupError(f"no table has been stored at {self._folder.root}")
+            raise NotStoredError(f"no table has been stored at {self._folder.root}")
         return state
 
     def _read(self, state: _TableState, partitions: Collection[int] | None) -> DataFrame:
@@ -198,10 +220,9 @@ class Warehouse:
         """Whether a table of this name is stored here."""
         return _is_plain(name) and self.table(name).exists()
 
-    def tables(self) -> list[StoredTable]:
-        """Every table stored so far, by name."""
-        names = sorted(VersionedFolder(self.spark, self.root).names("tables/*"))
-        return [table for table in map(self.table, names) if table.exists()]
+    def table_names(self) -> list[str]:
+        """The names of all tables stored so far."""
+        return sorted(filter(self.has, VersionedFolder(self.spark, self.root).names("tables/*")))
 
     def publish_view(self, name: str) -> DataFrame:
         """Point the session view ``name`` at the current version of that table, and return it."""
@@ -216,8 +237,8 @@ class Warehouse:
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a query for the rest of the session without storing it, and read it by that name."""
-    rows.createOrReplaceTempView(f"`{name}`")
-    return rows.sparkSession.table(f"`{name}`")
+    rows.createOrReplaceTempView(quoted(name))
+    return rows.sparkSession.table(quoted(name))
 
 
 def _is_plain(name: str) -> bool:

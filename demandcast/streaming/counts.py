@@ -11,32 +11,33 @@ from demandcast.operators import patterns, rolling
 from demandcast.operators.accuracy import PREDICTED
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.comparison import newest_predictions
-from demandcast.operators.daily import DAILY_MEASURES
+from demandcast.operators.daily import DAILY_FORMULAS, daily_measures
 from demandcast.operators.series import (
     AGENCY_KEYS,
     COMPLAINT_KEYS,
+    agency_demand,
     count_by_agency,
     count_by_complaint,
-    fill_gaps,
+    daily_totals,
 )
 from demandcast.runtime import materialize
 from demandcast.sources.incremental import DerivedTable, RunningCounts
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
-from demandcast.streaming.runner import Pacing, batch_note, for_each_batch, is_applied
+from demandcast.streaming import runner
+from demandcast.streaming.runner import Pacing
 
-LIVE_MEASURES = {
-    name: DAILY_MEASURES[name]
-    for name in (
+LIVE_MEASURES = daily_measures(
+    (
         "requests_next_1day",
         "requests_last_7day",
         "avg_requests_last_7day",
         "avg_requests_last_28day",
         "stddev_requests_last_28day",
         "avg_requests_prev_7day",
-        "requests_pop_7day",
     )
-}
+)
+LIVE_FORMULAS = {"requests_pop_7day": DAILY_FORMULAS["requests_pop_7day"]}
 _COUNTERS = {AGENCY_KEYS: count_by_agency, COMPLAINT_KEYS: count_by_complaint}
 
 
@@ -46,15 +47,7 @@ def stream_agency_daily_counts(
     """Keep each agency's daily requests and distinct complaint types current."""
 
     def derive(counts: DataFrame, _: DateSpan) -> DataFrame:
-        days = [*AGENCY_KEYS, "asof_date"]
-        return (
-            counts.dropna(subset=days)
-            .groupBy(*days)
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.count("complaint_type_normalized").alias("complaint_types"),
-            )
-        )
+        return daily_totals(counts.dropna(subset=["agency_code", "asof_date"]), AGENCY_KEYS)
 
     warehouse = Warehouse(spark, target)
     derived = DerivedTable(warehouse.table("live_agency_daily_counts"), derive)
@@ -67,8 +60,9 @@ def stream_rolling_metrics(
     """Keep each agency's gap-free series and its short rolling measures current."""
 
     def derive(counts: DataFrame, span: DateSpan) -> DataFrame:
-        series = fill_gaps(counts.dropna(subset="agency_code"), AGENCY_KEYS, span)
-        return rolling.with_measures(series, AGENCY_KEYS, "asof_date", LIVE_MEASURES)
+        series = agency_demand(counts, span)
+        measured = rolling.with_measures(series, AGENCY_KEYS, "asof_date", LIVE_MEASURES)
+        return rolling.with_formulas(measured, LIVE_FORMULAS)
 
     def refresh(counts: RunningCounts) -> None:
         # A new agency needs a row on every date.
@@ -147,12 +141,12 @@ def _follow(
     counts = RunningCounts(warehouse.table(f"{name}_state"), keys)
 
     def apply(requests: DataFrame, batch_id: int) -> None:
-        if not is_applied(counts.table, batch_id):
-            counts.add(_COUNTERS[keys](requests), batch_note(batch_id))
+        if not runner.is_applied(counts.table, batch_id):
+            counts.add(_COUNTERS[keys](requests), runner.batch_note(batch_id))
         refresh(counts)
 
     requests = Sources(warehouse.spark, source).stream("service_requests", pacing.files_per_batch)
-    for_each_batch(requests, warehouse, name, apply, pacing)
+    runner.for_each_batch(requests, warehouse, name, apply, pacing)
     # Without new files no batch has run, but the table must still exist and fit its basis.
     refresh(counts)
     return derived.table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,22 @@ FEATURE_INBOX = "features_to_score"
 
 
 def stream_staged_requests(
-    spark: SparkSession, source: str, target: str | None = None, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pacing: Pacing = Pacing(),
+    source_columns: Sequence[str] = CORE_REQUEST_COLUMNS,
 ) -> DataFrame:
     """Append cleaned requests to a table with a folder per month, and return all rows so far.
 
-    Rows without a key or a date go to a quarantine table with their ``reject_reason``.
+    Rows without a key or a date go to a quarantine table with their ``reject_reason``. Both
+    tables hold the ``source_columns`` unchanged, and the columns that cleaning adds.
     """
     warehouse = Warehouse(spark, target)
     requests = Sources(spark, source).stream("service_requests", pacing.files_per_batch)
     reason = F.when(F.isnull("unique_key"), "no_key").when(F.isnull("created_date"), "no_date")
     staged = stage_requests(requests).select(
-        *CORE_REQUEST_COLUMNS,
+        *source_columns,
         "agency_code",
         "agency_group_code",
         "complaint_type_normalized",
@@ -128,7 +135,7 @@ def stream_scoring(
     warehouse = Warehouse(spark, target)
     forecaster = Forecaster(spec, warehouse)
     features = Sources(spark, source).stream(
-        FEATURE_INBOX, pacing.files_per_batch, forecaster.load().feature_schema
+        FEATURE_INBOX, pacing.files_per_batch, forecaster.slot.load().feature_schema
     )
     predictions = forecaster.score(features).withColumn("predicted_at", F.current_timestamp())
     runner.wait_for([runner.start_appending(predictions, warehouse, spec.output_table, pacing)])
