@@ -90,4 +90,6 @@ def _in_order(table: pa.Table) -> pa.Table:
 def _roughly(value: object) -> object:
     if isinstance(value, list):
         return [_roughly(item) for item in value]
-    return pytest.approx(value, rel=1e-9)
+    if isinstance(value, dict):
+        return {name: _roughly(item) for name, item in value.items()}
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
