@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from demandcast.runtime import small_frame
 from demandcast.sources import schemas
-from demandcast.sources.warehouse import StoredTable, Warehouse, key_buckets, sized_buckets
+from demandcast.sources.partitioning import key_buckets, sized_buckets
+from demandcast.sources.warehouse import StoredTable, Warehouse
 
 _NEW_LOG_BUCKETS = 16
 

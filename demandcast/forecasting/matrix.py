@@ -13,6 +13,7 @@ from demandcast.forecasting.specs import ModelSpec, Rows, SpecError
 from demandcast.functions.columns import quoted
 from demandcast.functions.dates import in_years
 from demandcast.operators.calendars import DateSpan
+from demandcast.operators.ranking import running, whole
 from demandcast.sources.warehouse import Warehouse, publish_view
 
 HELD_OUT = "held_out"
@@ -106,8 +107,7 @@ def _sequential_split(rows: DataFrame, time: str, fitted: Fraction) -> tuple[Col
     """
     # One window, over one row per date.
     by_date = Window.orderBy(time)
-    every_date = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through, total = (F.sum("count").over(frame) for frame in (by_date, every_date))
+    through, total = (F.sum("count").over(frame) for frame in (running(by_date), whole(by_date)))
     beyond = through * fitted.denominator > total * fitted.numerator
     dates, late = rows.groupBy(time).count().withColumn("late", beyond), F.col("late")
     cutoff, all_rows, late_rows = dates.agg(

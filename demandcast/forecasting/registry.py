@@ -88,6 +88,8 @@ class ModelSlot:
             "held_out_rows": matrix.held_out_rows,
         }
         self._versions.publish(self._versions.latest_version() + 1, record)
+        # Whoever has just saved a model need not read it back.
+        self.load().model = model
 
     def load(self) -> SavedModel:
         """The current saved model."""

@@ -179,7 +179,15 @@ class Regressor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a batch or a stream of rows."""
-        return self.model.transform(self.encoder.transform(rows)).drop(VALUES, VECTOR)
+        encoded = self.encoder.transform(rows)
+        if isinstance(self.model, regression.LinearRegressionModel):
+            # Plain arithmetic is several times faster than building a vector per row.
+            weights = enumerate(self.model.coefficients.toArray().tolist())
+            terms = [F.col(VALUES)[slot] * weight for slot, weight in weights]
+            scored = encoded.withColumn(PREDICTION, sum(terms, F.lit(self.model.intercept)))
+        else:
+            scored = self.model.transform(encoded)
+        return scored.drop(VALUES, VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the model to ``folder``, and return what ``load`` needs besides."""

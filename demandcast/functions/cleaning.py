@@ -59,12 +59,20 @@ def agency_group_code(
 def complaint_slug(code: Column, complaint_type: Column) -> Column:
     """One key for all spellings of an agency's complaint type; null if either part is.
 
-    Of the type, only ASCII letters, digits and spaces remain: ``TAX`` and ``Café - Late`` give
-    ``tax-caf--late``.
+    ``TAX`` and ``Café - Late`` give ``tax-caf--late``.
     """
+    return joined_slug(code, plain_words(complaint_type))
+
+
+def plain_words(text: Column) -> Column:
+    """Text in lower case, with nothing but its ASCII letters, digits and spaces."""
     # Java tests this named ASCII class several times faster than a list of ranges.
-    plain = F.regexp_replace(F.lower(complaint_type), r"[^\p{Alnum} ]", "")
-    return F.concat(F.lower(code), F.lit("-"), F.replace(plain, F.lit(" "), F.lit("-")))
+    return F.regexp_replace(F.lower(text), r"[^\p{Alnum} ]", "")
+
+
+def joined_slug(code: Column, words: Column) -> Column:
+    """The slug of an agency code and ``plain_words``. Different words give different slugs."""
+    return F.concat(F.lower(code), F.lit("-"), F.replace(words, F.lit(" "), F.lit("-")))
 
 
 def five_digit_zip(raw_zip: Column) -> Column:

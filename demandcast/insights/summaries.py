@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from demandcast.insights.generation import TextService, generate_text
 from demandcast.insights.prompts import month_id
 from demandcast.runtime import materialize
-from demandcast.sources.warehouse import StoredTable, key_buckets
+from demandcast.sources.partitioning import key_buckets
+from demandcast.sources.warehouse import StoredTable
 
 _ANSWER_BUCKETS = 65_536
 _BUCKETS_PER_FOLDER = 8_192

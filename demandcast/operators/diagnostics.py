@@ -53,6 +53,8 @@ def drift(features: DataFrame, is_training: Column, is_scoring: Column) -> DataF
 
     return (
         features.withColumns({"training": is_training, "scoring": is_scoring})
+        # The last day, which has no label, keeps an agency listed that has neither kind of row.
+        .where("training OR scoring OR NOT has_requests_next_1day")
         .selectExpr("agency_code", "training", "scoring", *names)
         .groupBy("agency_code")
         .applyInPandas(compare, _DRIFT_SCHEMA)

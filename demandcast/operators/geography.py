@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.cleaning import FIVE_DIGITS, five_digit_zip
+from demandcast.functions.columns import not_null
 from demandcast.functions.dates import utc_date
-from demandcast.operators.ranking import quantile
+from demandcast.operators.ranking import quantile, whole
 from demandcast.operators.service import MEDIAN, closing_histogram
 from demandcast.operators.staging import with_agency_code, with_agency_group
 from demandcast.runtime import broadcast_if_small, materialize
@@ -23,7 +24,7 @@ def yearly_zip_rates(requests: DataFrame, census: DataFrame) -> DataFrame:
     """
     keys = ["zip_code", "asof_year", "population"]
     by_raw_text = (
-        requests.dropna(subset="created_date")
+        requests.where(not_null("created_date"))
         .groupBy(
             "incident_zip",
             "agency",
@@ -68,8 +69,7 @@ def income_bands(requests: DataFrame, census: DataFrame, bands: int = 5) -> Data
     )
     # One window over at most MOST_ZIP_CODES rows.
     by_income = Window.orderBy("median_income", "zip_code")
-    everyone = by_income.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    band = F.ceil(bands * F.row_number().over(by_income) / F.count("*").over(everyone))
+    band = F.ceil(bands * F.row_number().over(by_income) / F.count("*").over(whole(by_income)))
     return served.select("zip_code", "population", band.alias("income_band"))
 
 
@@ -81,7 +81,7 @@ def service_by_income(requests: DataFrame, census: DataFrame) -> DataFrame:
         F.count("*").alias("zip_codes"), F.sum("population").alias("population")
     )
     # A left join, so that the ZIP pattern is not run a second time as a filter on the log.
-    banded = with_agency_group(requests.dropna(subset="agency")).join(
+    banded = with_agency_group(requests.where(not_null("agency"))).join(
         broadcast_if_small(zips.drop("population"), MOST_ZIP_CODES),
         _same_zip(),
         "left",

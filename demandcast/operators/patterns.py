@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import not_null
 from demandcast.functions.dates import month_start, utc_date, utc_hour
 from demandcast.operators import rolling
 from demandcast.operators.calendars import DateSpan
@@ -111,7 +112,7 @@ def monthly_leaders(requests: DataFrame, top: int = 10) -> DataFrame:
     """
     month = month_start(utc_date("created_date")).alias("asof_month")
     by_spelling = (
-        requests.dropna(subset=["created_date", "agency", "complaint_type"])
+        requests.where(not_null("created_date", "agency", "complaint_type"))
         .groupBy(month, "agency", "complaint_type")
         .agg(F.count("*").alias("requests"))
     )
@@ -165,13 +166,13 @@ def hour_of_week_profile(requests: DataFrame) -> DataFrame:
     day = utc_date("created_date")
     hour_of_week = (F.dayofweek(day) - 1) * 24 + utc_hour("created_date")
     hours = materialize(
-        requests.dropna(subset="created_date")
+        requests.where(not_null("created_date"))
         .groupBy("agency", hour_of_week.alias("hour"))
         .agg(F.count("*").alias("requests"), F.array(F.min(day), F.max(day)).alias("seen"))
     )
     span = DateSpan.of(hours.select(F.explode("seen").alias("asof_date")))
     groups = (
-        with_agency_group(hours.dropna(subset="agency"))
+        with_agency_group(hours.where(not_null("agency")))
         .groupBy("agency_group_code", "hour")
         .agg(F.sum("requests").alias("requests"))
         .groupBy("agency_group_code")

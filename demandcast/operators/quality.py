@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.cleaning import FIVE_DIGITS, complaint_slug
+from demandcast.functions.columns import not_null
 from demandcast.functions.dates import month_start, utc_date
 from demandcast.operators.daily import with_daily_measures
+from demandcast.operators.ranking import running
 from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, fill_gaps, log_span
 from demandcast.operators.staging import with_agency_code
 from demandcast.runtime import stack
 
-# The counts that are rebuilt as they were known at the time, and the days that each covers.
-_KNOWN_SPANS = {"known_requests": 1, "known_last_7day": 7, "known_last_28day": 28}
+# By the days that they cover: each final count, and its name as it was known at the time.
+_KNOWN_COUNTS = {
+    1: ("requests", "known_requests"),
+    7: ("requests_last_7day", "known_last_7day"),
+    28: ("requests_last_28day", "known_last_28day"),
+}
 
 
 def null_violations(rows: DataFrame, column: str) -> DataFrame:
@@ -99,7 +105,7 @@ def current_lifetimes(requests: DataFrame) -> DataFrame:
 def spelling_dictionary(requests: DataFrame) -> DataFrame:
     """Per complaint slug: how many raw spellings it merges, the usual one, and when it was used."""
     spellings = (
-        with_agency_code(requests.dropna(subset=["agency", "complaint_type"]))
+        with_agency_code(requests.where(not_null("agency", "complaint_type")))
         .groupBy("agency_code", "complaint_type")
         .agg(
             F.count("*").alias("requests"),
@@ -126,54 +132,43 @@ def spelling_dictionary(requests: DataFrame) -> DataFrame:
 def counts_as_known(requests: DataFrame) -> DataFrame:
     """Each agency's daily and trailing counts, final and as known the day after.
 
-    A row enters a trailing count on the day it becomes known and leaves when it falls out of the
-    frame. Running sums of those entries and exits give every count without a range join.
+    A late row is missing from a trailing count from the day it is created until it becomes known
+    or falls out of the frame. Running sums of those changes give every count without a range join.
     """
-    created = utc_date("created_date")
+    created, missing = utc_date("created_date"), [f"missing_{days}" for days in _KNOWN_COUNTS]
     days_late = F.greatest(F.datediff(utc_date("loaded_at"), created) - 1, F.lit(0))
-    arrivals = requests.groupBy(
-        "agency",
-        created.alias("created"),
-        F.least(days_late, F.lit(max(_KNOWN_SPANS.values()))).alias("days_late"),
-    ).agg(F.count("*").alias("rows"))
-    values = ["requests", *_KNOWN_SPANS]
-
-    def step(days_after: int | str, changes: Mapping[str, Column]) -> Column:
-        amounts = [F.coalesce(changes.get(name, F.lit(0)), F.lit(0)) for name in values]
-        return F.struct(
-            F.date_add("created", days_after).alias("asof_date"),
-            *[amount.cast("long").alias(name) for name, amount in zip(values, amounts)],
+    arrivals = (
+        with_agency_code(requests.where(not_null("agency")))
+        .groupBy(
+            *AGENCY_KEYS,
+            created.alias("created"),
+            F.least(days_late, F.lit(max(_KNOWN_COUNTS))).alias("days_late"),
         )
-
-    in_time = {
-        name: F.when(F.col("days_late") < days, F.col("rows"))
-        for name, days in _KNOWN_SPANS.items()
-    }
-    steps = [
-        step(0, {"requests": F.col("rows")}),
-        step("days_late", in_time),
-        *[step(days, {name: -in_time[name]}) for name, days in _KNOWN_SPANS.items()],
-    ]
-    changes = (
-        with_agency_code(arrivals.where(F.col("agency").isNotNull()))
-        .select(*AGENCY_KEYS, F.inline(F.array(*steps)))
-        .groupBy(*AGENCY_KEYS, "asof_date")
-        .agg(*[F.sum(name).alias(name) for name in values])
-    )
-    daily = fill_gaps(changes, AGENCY_KEYS, log_span(requests), values)
-    finals = ("requests_last_7day", "requests_last_28day")
-    so_far = (
-        Window.partitionBy(*AGENCY_KEYS)
-        .orderBy("asof_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .agg(F.count("*").alias("rows"))
     )
-    return with_daily_measures(daily, AGENCY_KEYS, finals).select(
-        *AGENCY_KEYS,
-        "asof_date",
-        "requests",
-        *finals,
-        *[F.sum(name).over(so_far).alias(name) for name in _KNOWN_SPANS],
+    # Each late row is noted once as it is created (frame 0), and once for every frame.
+    frames = F.when(F.col("days_late") > 0, F.lit([0, *_KNOWN_COUNTS])).otherwise(F.lit([0]))
+    created_late = "sum(if(frame = 0 AND days_late > 0, rows, 0))"
+    changes = (
+        arrivals.withColumn("frame", F.explode(frames))
+        .groupBy(*AGENCY_KEYS, F.expr("date_add(created, least(days_late, frame)) AS asof_date"))
+        .agg(
+            F.expr("sum(if(frame = 0, rows, 0)) AS requests"),
+            *[
+                F.expr(f"{created_late} - sum(if(frame = {days}, rows, 0)) AS missing_{days}")
+                for days in _KNOWN_COUNTS
+            ],
+        )
     )
+    daily = fill_gaps(changes, AGENCY_KEYS, log_span(requests), ["requests", *missing])
+    finals = [final for final, _ in _KNOWN_COUNTS.values()]
+    so_far = running(Window.partitionBy(*AGENCY_KEYS).orderBy("asof_date"))
+    known = [
+        (F.col(final) - F.sum(f"missing_{days}").over(so_far)).alias(name)
+        for days, (final, name) in _KNOWN_COUNTS.items()
+    ]
+    measured = with_daily_measures(daily, AGENCY_KEYS, finals[1:])
+    return measured.select(*AGENCY_KEYS, "asof_date", *finals, *known)
 
 
 def reconcile_months(complaint_counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

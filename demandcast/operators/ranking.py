@@ -5,12 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandcast.runtime import materialize
 
 
+def running(order: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole(order: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window. It shares its sort with the other frames of that order."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group by ``order``.
 
@@ -27,12 +37,10 @@ def cumulate_histogram(histogram: DataFrame, keys: Sequence[str], value: str) ->
     hours. ``value_distribution`` has no such limit.
     """
     group = Window.partitionBy(*keys).orderBy(value)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {
-            "rows_before": F.sum("rows").over(so_far) - F.col("rows"),
-            "group_rows": F.sum("rows").over(whole),
+            "rows_before": F.sum("rows").over(running(group)) - F.col("rows"),
+            "group_rows": F.sum("rows").over(whole(group)),
         }
     )
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.cleaning import joined_slug, plain_words
 from demandcast.functions.dates import utc_date
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.staging import with_agency_code, with_complaint_slug
@@ -36,7 +37,11 @@ def count_by_complaint(requests: DataFrame) -> DataFrame:
 
     Null is a value of its own in all three, so the counts add up to the size of the log.
     """
-    return _count_per_day(with_complaint_slug(requests), COMPLAINT_KEYS)
+    # Only the part of the slug that merges spellings is worked out for every request.
+    worded = with_agency_code(requests).withColumn("words", plain_words(F.col("complaint_type")))
+    slug = joined_slug(F.col("agency_code"), F.col("words")).alias("complaint_type_normalized")
+    counts = _count_per_day(worded, ("agency_code", "words"))
+    return counts.select("asof_date", "agency_code", slug, "requests")
 
 
 def count_with_display_name(requests: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import not_null
 from demandcast.functions.dates import MICROS_PER_HOUR, elapsed_hours, month_start, utc_date
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.quality import current_lifetimes
-from demandcast.operators.ranking import cumulate_histogram, quantile
-from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, fill_gaps
+from demandcast.operators.ranking import cumulate_histogram, quantile, running
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, fill_gaps, log_span
 from demandcast.operators.staging import with_agency_code, with_agency_group, with_complaint_slug
 from demandcast.runtime import materialize
 
@@ -49,7 +50,7 @@ def closing_histogram(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_closing_times(requests: DataFrame) -> DataFrame:
     """Open, invalid and closed requests and their closing times, per agency group and month."""
     keys = ["agency_group_code", "asof_month"]
-    dated = with_agency_group(requests.dropna(subset=["agency", "created_date"])).withColumn(
+    dated = with_agency_group(requests.where(not_null("agency", "created_date"))).withColumn(
         "asof_month", month_start(utc_date("created_date"))
     )
     summed_hours = F.sum(F.col("hours").cast("double") * F.col("rows"))
@@ -102,6 +103,38 @@ def closing_percentiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def closing_curves(requests: DataFrame, horizons: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """Per agency, the share of requests closed within so many days, and the median of those days.
+
+    Statistics of closed requests flatter an agency that leaves the hard ones open. The estimator
+    of Kaplan and Meier (1958) also counts each open request, for as long as it has been watched:
+    until the log's last date. A closing after that date is a placeholder, and counts as none.
+    """
+    today = F.date_from_unix_date(F.lit(log_span(requests).last))
+    opens, closes = utc_date("created_date"), utc_date("closed_date")
+    watched = F.greatest(F.datediff(F.least(closes, today), opens), F.lit(0)).cast("long")
+    histogram = (
+        with_agency_code(current_lifetimes(requests).where(not_null("agency", "created_date")))
+        .groupBy(*AGENCY_KEYS, watched.alias("days"))
+        .agg(F.count("*").alias("rows"), F.count_if(closes <= today).alias("closings"))
+    )
+    staying = 1 - F.col("closings") / (F.col("group_rows") - F.col("rows_before"))
+    closed_share = 1 - F.product(staying).over(Window.partitionBy(*AGENCY_KEYS).orderBy("days"))
+    within = [f"max(if(days <= {n}, closed_share, 0)) AS closed_within_{n}day" for n in horizons]
+    return (
+        cumulate_histogram(histogram, AGENCY_KEYS, "days")
+        .withColumn("closed_share", closed_share)
+        .groupBy(*AGENCY_KEYS)
+        .agg(
+            F.sum("rows").alias("requests"),
+            F.sum(F.col("rows") - F.col("closings")).alias("still_open"),
+            *map(F.expr, within),
+            # Rounding keeps a share of exactly a half from falling just short.
+            F.expr("min(if(round(closed_share, 9) >= 0.5, days, NULL)) AS median_days"),
+        )
+    )
+
+
 def daily_backlog(requests: DataFrame) -> DataFrame:
     """Each agency's daily openings and closings, its open requests and their mean age.
 
@@ -118,16 +151,12 @@ def daily_backlog(requests: DataFrame) -> DataFrame:
 
     events = F.array(event(opens, 1, 0, 0), event(closes, 0, 1, F.datediff(closes, opens)))
     flows = materialize(
-        with_agency_code(current_lifetimes(requests).dropna(subset=["agency", "created_date"]))
+        with_agency_code(current_lifetimes(requests).where(not_null("agency", "created_date")))
         .select(*AGENCY_KEYS, F.inline(events))
         .groupBy(*AGENCY_KEYS, "asof_date")
         .agg(*[F.sum(name).alias(name) for name in values])
     )
-    so_far = (
-        Window.partitionBy(*AGENCY_KEYS)
-        .orderBy("asof_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = running(Window.partitionBy(*AGENCY_KEYS).orderBy("asof_date"))
     backlog = F.col("backlog")
     open_age = F.sum(backlog - F.col("closed_age")).over(so_far) - backlog
     return (
@@ -145,7 +174,7 @@ def report_episodes(requests: DataFrame) -> DataFrame:
     only days are put in order. The busiest address then has no more to sort than the calendar.
     """
     place = [*COMPLAINT_KEYS, "incident_address"]
-    located = requests.dropna(subset=["created_date", "agency", "complaint_type"]).where(
+    located = requests.where(not_null("created_date", "agency", "complaint_type")).where(
         F.col("incident_address") != ""
     )
     reports = with_complaint_slug(located).withColumns(
@@ -174,11 +203,10 @@ def report_episodes(requests: DataFrame) -> DataFrame:
     previous_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(previous_end)
     opening_day = F.when(pause < 24 * MICROS_PER_HOUR, None).otherwise(F.col("day"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     new_keys = F.when(F.col("last_seen") >= F.col("first_day"), 0).otherwise(F.col("keys"))
     return (
         days.withColumn("opening_day", opening_day)
-        .withColumn("first_day", F.max("opening_day").over(so_far))
+        .withColumn("first_day", F.max("opening_day").over(running(in_order)))
         .groupBy(*place, "first_day")
         .agg(*extent, F.sum(new_keys).alias("distinct_requests"))
         .drop("first_day")

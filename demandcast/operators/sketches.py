@@ -1,10 +1,13 @@
-"""Distinct counts and frequent addresses from small summaries that can be merged."""
+"""Distinct counts from daily sketches that can be merged, and the most frequent addresses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import not_null
 from demandcast.functions.dates import month_start, utc_date, week_start
 from demandcast.operators.staging import with_agency_code
 
@@ -17,7 +20,7 @@ def daily_sketches(requests: DataFrame) -> DataFrame:
     # Sketches skip empty text, which is an address like any other here, so hash it first.
     address = F.when(F.col("incident_address").isNotNull(), F.xxhash64("incident_address"))
     return (
-        with_agency_code(requests.dropna(subset=["agency", "created_date"]))
+        with_agency_code(requests.where(not_null("agency", "created_date")))
         .groupBy("agency_code", utc_date("created_date").alias("asof_date"))
         .agg(
             F.count("*").alias("log_rows"),
@@ -54,7 +57,11 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_addresses(requests: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The addresses behind at least ``min_share`` of a year's located requests."""
+    """The addresses behind at least ``min_share`` of a year's located requests.
+
+    The counts are exact: adding them up spreads over all tasks, where merging one sketch per year
+    would not. Each task then passes on only as many addresses as can reach that share.
+    """
     counts = (
         requests.where(F.col("created_date").isNotNull() & (F.col("incident_address") != ""))
         .groupBy(
@@ -63,6 +70,9 @@ def frequent_addresses(requests: DataFrame, min_share: float = 0.002) -> DataFra
         .agg(F.count("*").alias("estimated_requests"))
     )
     years = counts.groupBy("asof_year").agg(F.sum("estimated_requests").alias("year_requests"))
-    return counts.join(years, "asof_year").where(
+    busiest_first = Window.partitionBy("asof_year").orderBy(F.desc("estimated_requests"))
+    ranked = counts.withColumn("position", F.row_number().over(busiest_first))
+    leading = ranked.where(F.col("position") <= math.ceil(1 / min_share)).drop("position")
+    return leading.join(years, "asof_year").where(
         F.col("estimated_requests") / F.col("year_requests") >= min_share
     )

@@ -1,4 +1,4 @@
-"""Fits that explain the shape of demand: calendar factors, level shifts and similar series.
+"""Fits that explain the shape of demand: calendar factors and level shifts.
 
 Spark reduces the log to a few hundred cells or weeks per agency, and each agency is then fitted
 in its own task.
@@ -12,15 +12,10 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import utc_date
-from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
-from demandcast.operators.staging import with_complaint_slug
-from demandcast.runtime import materialize
+from demandcast.operators.series import AGENCY_KEYS
 
 # The calendar columns, each with the name of its fitted factor.
 _FACTORS = {
@@ -32,7 +27,6 @@ _FACTORS = {
 # The fit has converged once every margin is within this many requests, or this fraction.
 _MARGIN_SLACK, _MARGIN_TOLERANCE = 1e-3, 1e-7
 _MAX_SWEEPS = 200_000
-_CLUSTERING_SEEDS = range(20)
 
 
 def calendar_factors(agency_daily: DataFrame) -> DataFrame:
@@ -120,58 +114,3 @@ def _level_cuts(values: Sequence[int], min_length: int, min_gain: Fraction) -> l
         return [*split(start, best), best, *split(best, stop)]
 
     return split(0, len(values))
-
-
-def demand_profiles(requests: DataFrame, min_requests: int = 28) -> DataFrame:
-    """Per complaint series, the shares of its requests by weekday (7) and then by month (12)."""
-    day = utc_date("created_date")
-    cells = (
-        requests.dropna(subset=["created_date", "agency", "complaint_type"])
-        .groupBy(
-            "agency",
-            "complaint_type",
-            F.dayofweek(day).alias("weekday"),
-            F.month(day).alias("month"),
-        )
-        .agg(F.count("*").alias("rows"))
-    )
-    shares = [
-        F.expr(f"sum(if({part} = {value}, rows, 0)) / sum(rows)")
-        for part, count in (("weekday", 7), ("month", 12))
-        for value in range(1, count + 1)
-    ]
-    return (
-        with_complaint_slug(cells)
-        .groupBy(*COMPLAINT_KEYS)
-        .agg(F.sum("rows").alias("requests"), F.array(*shares).alias("profile"))
-        .where(F.col("requests") >= min_requests)
-    )
-
-
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each ``profile``'s k-means ``cluster``, from 1, and its ``distance`` from the centre."""
-    profiles = materialize(profiles)
-    squares = [
-        F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
-        for centre in sorted(_cluster_centres(profiles, clusters)) or [[0.0]]
-    ]
-    distances = [F.sqrt(F.aggregate(each, F.lit(0.0), lambda a, b: a + b)) for each in squares]
-    nearest = F.array_min("distances")
-    return profiles.withColumn("distances", F.array(*distances)).select(
-        *profiles.columns,
-        F.array_position("distances", nearest).alias("cluster"),
-        nearest.alias("distance"),
-    )
-
-
-def _cluster_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
-    """Converged centres of ``clusters`` non-empty clusters, or the distinct profiles if fewer."""
-    distinct = profiles.select("profile").distinct().take(clusters + 1)
-    if len(distinct) <= clusters:
-        return [row.profile for row in distinct]
-    points = profiles.select(array_to_vector("profile").alias("features"))
-    for seed in _CLUSTERING_SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=1_000).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return [centre.tolist() for centre in model.clusterCenters()]
-    raise ArithmeticError(f"k-means left one of {clusters} clusters empty from every start")

@@ -12,10 +12,11 @@ from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.series import COMPLAINT_KEYS, count_by_complaint
 from demandcast.operators.staging import stage_holidays
 from demandcast.runtime import materialize, side_by_side, stack
-from demandcast.sources.incremental import DerivedTable, RunningCounts, day_blocks
+from demandcast.sources.incremental import DerivedTable, RunningCounts
 from demandcast.sources.inputs import Sources
+from demandcast.sources.partitioning import day_blocks, sized_ranges
 from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
-from demandcast.sources.warehouse import Warehouse, sized_buckets
+from demandcast.sources.warehouse import Warehouse
 
 ACCEPTED = "feed_messages"
 QUARANTINE = "feed_quarantine"
@@ -57,8 +58,8 @@ def feed_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     log = warehouse.table(REQUEST_LOG)
     if not log.exists():
         requests = sources.read("service_requests").select(*CORE_REQUEST_COLUMNS)
-        buckets = sized_buckets("unique_key", requests)
-        log.replace(requests.withColumn("origin", F.lit("kept")), buckets)
+        ranges = sized_ranges("unique_key", requests)
+        log.replace(requests.withColumn("origin", F.lit("kept")), ranges)
     accepted = screen_feed(warehouse, sources.read("request_feed"))
     log.merge(feed.fold_request_states(feed.as_request_states(accepted)), feed.apply_states)
     return log.read()

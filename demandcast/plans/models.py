@@ -47,10 +47,10 @@ def prepared(
 def trained(
     spark: SparkSession, source: str, target: str | None, spec: ModelSpec = AGENCY_NEXT_DAY
 ) -> Forecaster:
-    """As ``prepared``, with a saved model: the existing one, or else a new one."""
+    """As ``prepared``, with a model to load from storage: the existing one, or else a new one."""
     forecaster = prepared(spark, source, target, spec)
     if not forecaster.slot.is_filled():
-        forecaster.train()
+        forecaster.for_spec(spec).train()
     return forecaster
 
 

@@ -45,9 +45,8 @@ def forecast_intervals(spark: SparkSession, source: str) -> DataFrame:
 
 def prediction_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches of days for which an agency has no usable forecast."""
-    return accuracy.unscored_stretches(
-        _predictions(spark, source), _actuals(spark, source), FIRST_SCORING_YEAR
-    )
+    demand = Demand.at(spark, source).by_agency()
+    return accuracy.unscored_stretches(_predictions(spark, source), demand, FIRST_SCORING_YEAR)
 
 
 def complaint_forecast_allocation(spark: SparkSession, source: str) -> DataFrame:
@@ -60,18 +59,20 @@ def complaint_forecast_allocation(spark: SparkSession, source: str) -> DataFrame
     return accuracy.allocate_to_complaints(_predictions(spark, source), complaints)
 
 
-def feature_drift(spark: SparkSession, source: str) -> DataFrame:
+def feature_drift(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How far each agency's features have moved between the training and the scoring years."""
     return diagnostics.drift(
-        Build.at(spark, source).table("agency_daily_features"),
+        _features(spark, source, target),
         is_training=in_years("asof_date", *TRAINING_YEARS),
         is_scoring=in_years("asof_date", FIRST_SCORING_YEAR),
     )
 
 
-def feature_label_correlation(spark: SparkSession, source: str) -> DataFrame:
+def feature_label_correlation(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Each numeric feature's correlation with the next day's requests in the training years."""
-    features = Build.at(spark, source).table("agency_daily_features")
+    features = _features(spark, source, target)
     training = features.where(in_years("asof_date", *TRAINING_YEARS))
     labelled = training.where("has_requests_next_1day")
     return diagnostics.label_correlations(labelled, "requests_next_1day")
@@ -116,6 +117,10 @@ def validation_facts_upsert(
     return VALIDATION_LOG.read(warehouse)
 
 
+def _features(spark: SparkSession, source: str, target: str | None) -> DataFrame:
+    return Build.at(spark, source, target, reuse_stored=True).table("agency_daily_features")
+
+
 def _predictions(spark: SparkSession, source: str) -> DataFrame:
     return Sources(spark, source).read("agency_predictions")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import (
+    clusters,
     geography,
     patterns,
     quality,
@@ -41,22 +42,34 @@ def point_in_time_counts(spark: SparkSession, source: str) -> DataFrame:
     return quality.counts_as_known(read_requests(spark, source))
 
 
-def grain_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly totals of the log, the daily series and the monthly table, and what each lost."""
-    demand = Demand.at(spark, source)
+def grain_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Monthly totals of the log, the daily tables and the monthly table, and what each lost.
+
+    Tables stored in ``target`` are audited as they are. The others' series are computed afresh.
+    """
+    demand, warehouse = Demand.at(spark, source), Warehouse(spark, target)
+
+    def stored_or(name: str, computed: DataFrame) -> DataFrame:
+        return warehouse.table(name).read() if warehouse.has(name) else computed
+
     demand.count_once()
     counts, span = demand.complaint_counts, demand.span
     agencies = series.agency_series(counts, span)
-    months = rollups.city_monthly(without_holidays(agencies))
+    months = stored_or("city_monthly_metrics", rollups.city_monthly(without_holidays(agencies)))
     tables = {
-        "city_requests": series.city_series(counts, span),
-        "agency_requests": agencies,
-        "complaint_requests": series.complaint_series(counts, span),
+        "city_requests": stored_or("city_daily_metrics", series.city_series(counts, span)),
+        "agency_requests": stored_or("agency_daily_metrics", agencies),
+        "complaint_requests": stored_or("complaint_daily_metrics", demand.by_complaint()),
         "mart_requests": months.withColumnRenamed("asof_month_date", "asof_date"),
     }
     return quality.reconcile_months(counts, tables)
 
 
+def closure_survival(spark: SparkSession, source: str) -> DataFrame:
+    """How fast each agency closes its requests, counting those that are still open."""
+    return service.closing_curves(read_requests(spark, source))
+
+
 def closure_time_stats(spark: SparkSession, source: str) -> DataFrame:
     """Exact closing times per agency group and month of opening."""
     return service.monthly_closing_times(read_requests(spark, source))
@@ -151,4 +164,4 @@ def level_shift_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def demand_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Complaint series grouped by their weekday and seasonal shape."""
-    return structure.cluster_profiles(structure.demand_profiles(read_requests(spark, source)))
+    return clusters.cluster_profiles(clusters.demand_profiles(read_requests(spark, source)))

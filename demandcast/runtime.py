@@ -25,7 +25,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 CONCURRENT_JOBS = 6
 
-# Settings that change speed but no result.
+# The settings of a session that the library starts itself.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The wide tables need more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was built costs several calls to the JVM per column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that change speed but no result, and so are also offered to a caller's session.
 TUNING = {
     # The JVM never compiles a longer method, and the fused code for eighty columns is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -49,16 +60,7 @@ def build_session(
     builder = SparkSession.builder.appName("demandcast")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # The wide tables need more generated classes than the default cache of 100 holds.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        # Recording where each column was built costs several calls to the JVM per column.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return tune(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
+    return tune(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

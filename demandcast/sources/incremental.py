@@ -14,17 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.operators.calendars import DateSpan
+from demandcast.sources.partitioning import BLOCK_DAYS, UNDATED, day_blocks
 from demandcast.sources.warehouse import StoredTable
 
-BLOCK_DAYS = 128
-# The partition of rows without a date. It lies before every real date.
-_UNDATED = -(2**31)
-
-
-def day_blocks(day: str, days: int = BLOCK_DAYS) -> str:
-    """A partitioning expression that cuts the SQL date ``day`` into blocks of ``days``."""
-    return f"coalesce(floor(unix_date({day}) / {days}), {_UNDATED})"
-
 
 def _blocks(span: DateSpan) -> set[int]:
     return set(range(span.first // BLOCK_DAYS, span.last // BLOCK_DAYS + 1) if span.days else ())
@@ -60,7 +52,7 @@ class RunningCounts:
 
     def read(self, span: DateSpan) -> DataFrame:
         """The counts of the blocks that overlap ``span``, and the undated row of every series."""
-        return self.table.read(_blocks(span) | {_UNDATED})
+        return self.table.read(_blocks(span) | {UNDATED})
 
     def distinct_values(self, key: str) -> int:
         """How many different non-null values of one series key have been seen."""
@@ -95,7 +87,7 @@ class DerivedTable:
         if same_basis and notes["counts_version"] == version:
             return
         known = DateSpan(*notes.get("span", ()))
-        changed = counts.table.changed_since(notes.get("counts_version", 0)) - {_UNDATED}
+        changed = counts.table.changed_since(notes.get("counts_version", 0)) - {UNDATED}
         outermost = {min(changed), max(changed)} if changed else set()
         span = known.cover(DateSpan.of(counts.table.read(outermost)))
         if span.days and earliest is not None:

@@ -6,7 +6,6 @@ one writer at a time.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -20,19 +19,6 @@ from demandcast.sources.schemas import SchemaError
 from demandcast.sources.versions import NotStoredError, VersionedFolder
 
 _PARTITION = "partition_number"
-_FEWEST_ROWS_PER_BUCKET = 10_000
-_MOST_BUCKETS = 4_096
-
-
-def key_buckets(key: str, buckets: int) -> str:
-    """A partitioning expression that hashes ``key`` into a fixed number of buckets."""
-    return f"pmod(xxhash64({key}), {buckets})"
-
-
-def sized_buckets(key: str, rows: DataFrame) -> str:
-    """Buckets of ``key`` to suit ``rows``: their number and their size both grow with the table."""
-    buckets = 1 + math.isqrt(rows.count() // _FEWEST_ROWS_PER_BUCKET)
-    return key_buckets(key, min(buckets, _MOST_BUCKETS))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import not_null
 from demandcast.operators import patterns, rolling
 from demandcast.operators.accuracy import PREDICTED
 from demandcast.operators.calendars import DateSpan
@@ -47,7 +48,7 @@ def stream_agency_daily_counts(
     """Keep each agency's daily requests and distinct complaint types current."""
 
     def derive(counts: DataFrame, _: DateSpan) -> DataFrame:
-        return daily_totals(counts.dropna(subset=["agency_code", "asof_date"]), AGENCY_KEYS)
+        return daily_totals(counts.where(not_null("agency_code", "asof_date")), AGENCY_KEYS)
 
     warehouse = Warehouse(spark, target)
     derived = DerivedTable(warehouse.table("live_agency_daily_counts"), derive)

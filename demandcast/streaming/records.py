@@ -15,15 +15,17 @@ from demandcast.operators import feed
 from demandcast.operators.comparison import newest_predictions
 from demandcast.operators.staging import stage_requests
 from demandcast.plans.loading import screen_feed
-from demandcast.sources.incremental import day_blocks
 from demandcast.sources.inputs import Sources
+from demandcast.sources.partitioning import day_blocks, key_ranges
 from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
-from demandcast.sources.warehouse import Warehouse, key_buckets
+from demandcast.sources.warehouse import Warehouse
 from demandcast.streaming import runner
 from demandcast.streaming.runner import Pacing
 
 FEATURE_INBOX = "features_to_score"
 
+_KEYS_PER_RUN = 1_000_000
+
 
 def stream_staged_requests(
     spark: SparkSession,
@@ -68,7 +70,7 @@ def stream_request_state(
     source: str,
     target: str | None = None,
     pacing: Pacing = Pacing(),
-    buckets: int = 16,
+    buckets: int = 64,
 ) -> DataFrame:
     """Keep each request's current state from the change feed, whatever order messages come in.
 
@@ -79,7 +81,7 @@ def stream_request_state(
     messages = Sources(spark, source).stream("request_feed", pacing.files_per_batch)
     states = warehouse.table("live_request_states")
     layout = feed.as_request_states(feed.accepted_messages(feed.parse_messages(messages))).schema
-    states.ensure(layout, key_buckets("unique_key", buckets))
+    states.ensure(layout, key_ranges("unique_key", _KEYS_PER_RUN, buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not runner.is_applied(states, batch_id):

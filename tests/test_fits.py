@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from demandcast.operators import structure
+from demandcast.operators import clusters
 from demandcast.plans import reports, studies
 from demandcast.runtime import small_frame
 
@@ -135,7 +135,7 @@ def test_every_profile_is_nearest_to_the_mean_of_its_cluster(spark, odd_source,
 
 def test_few_distinct_profiles_are_their_own_clusters(spark):
     profiles = small_frame(spark, [([0.0, 1.0],), ([1.0, 0.0],)] * 3, "profile array<double>")
-    clustered = structure.cluster_profiles(profiles).select("cluster", "distance").distinct()
+    clustered = clusters.cluster_profiles(profiles).select("cluster", "distance").distinct()
     assert sorted(clustered.collect()) == [(1, 0.0), (2, 0.0)]
 
 
