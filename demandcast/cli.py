@@ -67,9 +67,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    sources = Sources(spark, options.source, {"service_requests": spark.read.parquet(options.path)})
-    requests, holidays = sources.read("service_requests"), sources.read("holiday_events")
-    loading.load_requests(Warehouse(spark, options.target), requests, holidays, options.batch)
+    loading.incremental_daily_metrics(spark, options.source, options.target)
 
 
 def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,6 +104,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.source:
+        tables.publish_staged_views(spark, options.source)
     publishing.publish_to_session(Warehouse(spark, options.target))
     return spark.sql(options.query)
 
@@ -147,9 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--select", nargs="+", choices=TABLES, metavar="TABLE", help="%(choices)s")
     build.add_argument("--stop-on-null-keys", action="store_true", help="run 'check' first")
 
-    load = command("load", _load, "add a batch of requests to the agency daily metrics", *places)
-    load.add_argument("batch", help="the batch's name; a name is applied only once")
-    load.add_argument("path", help="the batch's Parquet file or folder")
+    command("load", _load, "add the newly loaded requests to the agency daily metrics", *places)
 
     for step in STEPS:
         one_step = command(step, _models, f"run one model's {step} step", *places, _model_options)
@@ -168,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "query the stored tables", _target_options)
     sql.add_argument("query")
+    sql.add_argument("--source", help="also offer the staged views of this source")
     command("unused", _unused, "list the folders of replaced table versions", _target_options)
     return parser
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
-from demandcast.forecasting.matrix import SPLIT_SETTINGS, ModelInputs, TrainingMatrix, build_matrix
+from demandcast.forecasting.matrix import (
+    SPLIT_SETTINGS,
+    ModelInputs,
+    Supplied,
+    TrainingMatrix,
+    build_matrix,
+)
 from demandcast.forecasting.registry import ModelSlot, SavedModel, model_class
 from demandcast.forecasting.regressors import PREDICTION, Iteration
 from demandcast.forecasting.specs import ModelSpec, SpecError
@@ -33,8 +38,7 @@ _REPORT_SCHEMA = (
 class Forecaster:
     """The steps of one spec against one warehouse. Everything they write carries ``run``.
 
-    Each step can run in a session of its own, and can be repeated after a stop. DataFrames in
-    ``supplied`` stand in for the tables of their names.
+    Each step can run in a session of its own, and can be repeated after a stop.
     """
 
     def __init__(
@@ -42,7 +46,7 @@ class Forecaster:
         spec: ModelSpec,
         warehouse: Warehouse,
         run: Run | None = None,
-        supplied: Mapping[str, DataFrame] | None = None,
+        supplied: Supplied | None = None,
     ):
         self.spec = spec
         self.warehouse = warehouse

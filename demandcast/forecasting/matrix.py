@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -21,18 +21,22 @@ SPLIT_SETTINGS = ("data_split_method", "data_split_eval_fraction", "data_split_c
 
 _HASH_RANGE = 1_000_000
 
+# Stand-ins for tables, by name: their rows, or a function to call when those are needed.
+Supplied = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class ModelInputs:
     """Where the tables that specs name are found: ``supplied``, stored, or else in the session."""
 
     warehouse: Warehouse
-    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
+    supplied: Supplied = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """All rows of one table."""
         if name in self.supplied:
-            return self.supplied[name]
+            rows = self.supplied[name]
+            return rows() if callable(rows) else rows
         if self.warehouse.has(name):
             return self.warehouse.table(name).read()
         return self.warehouse.spark.table(name)

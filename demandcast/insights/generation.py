@@ -21,9 +21,10 @@ class Answer(NamedTuple):
 
 
 class TextClient(Protocol):
-    """A connection to a language model. A failed call raises."""
+    """A connection to a language model."""
 
-    def generate(self, prompt: str) -> Answer: ...
+    def generate(self, prompt: str) -> Answer:
+        """The answer to one prompt. A failed call raises."""
 
 
 class OfflineClient:
@@ -33,6 +34,7 @@ class OfflineClient:
         self.endpoint = endpoint
 
     def generate(self, prompt: str) -> Answer:
+        """The prompt's last line, in a response that is labelled as coming from a stand-in."""
         text = prompt.rpartition("\n")[2]
         label = {"model": "offline stand-in", "stand_in": True, "endpoint": self.endpoint}
         return Answer(text, {**label, "text": text})

@@ -57,7 +57,8 @@ def city_prompts(
         _month_label("asof_month_date").alias("month_label"),
         to_json_with_nulls(F.struct(*CITY_FIELDS)).alias("metrics_text"),
     )
-    return months.withColumn("prompt_text", F.format_string(template, "month_label", "metrics_text"))
+    prompt = F.format_string(template, "month_label", "metrics_text")
+    return months.withColumn("prompt_text", prompt)
 
 
 def agency_prompts(

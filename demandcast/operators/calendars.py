@@ -31,6 +31,7 @@ class DateSpan(NamedTuple):
 
     @property
     def days(self) -> int:
+        """The number of dates."""
         return max(self.last - self.first + 1, 0)
 
     def dates_per_weekday(self) -> list[int]:

@@ -56,8 +56,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _settle(profiles: DataFrame, clusters: int) -> tuple[Points, Points]:
-    """Centres that divide the profiles into settled, non-empty clusters, and those clusters' means."""
-    distinct = sorted(row.profile for row in profiles.select("profile").distinct().take(clusters + 1))
+    """Centres that divide the profiles into settled, non-empty clusters, and their means."""
+    few = profiles.select("profile").distinct().take(clusters + 1)
+    distinct = sorted(row.profile for row in few)
     if len(distinct) <= clusters:
         return distinct, distinct
     points = profiles.select(array_to_vector("profile").alias("features"))

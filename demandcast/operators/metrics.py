@@ -56,7 +56,8 @@ def regression_metrics(
         (1 - F.try_divide(error_variance, variance)).alias("explained_variance"),
     )
     leading = [name for name in moments.columns if name not in REGRESSION_METRICS]
-    return moments.join(_median_misses(pairs, keys), list(keys)).select(*leading, *REGRESSION_METRICS)
+    medians = _median_misses(pairs, keys)
+    return moments.join(medians, list(keys)).select(*leading, *REGRESSION_METRICS)
 
 
 def _median_misses(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,6 +46,7 @@ def calendar_factors(agency_daily: DataFrame) -> DataFrame:
 def _fit_margins(cells: pd.DataFrame) -> pd.DataFrame:
     levels = {name: pd.factorize(cells[column], sort=True)[0] for column, name in _FACTORS.items()}
     targets = {name: np.bincount(level, cells["requests"]) for name, level in levels.items()}
+    all_targets = np.concatenate(list(targets.values()))
     factors = {name: np.ones(len(target)) for name, target in targets.items()}
     expected = cells["days"].to_numpy(float)
     for _ in range(_MAX_SWEEPS):
@@ -54,10 +55,8 @@ def _fit_margins(cells: pd.DataFrame) -> pd.DataFrame:
             scale = np.divide(targets[name], margin, out=np.zeros_like(margin), where=margin > 0)
             factors[name] *= scale
             expected = expected * scale[level]
-        if all(
-            np.allclose(np.bincount(level, expected), targets[name], _MARGIN_TOLERANCE, _MARGIN_SLACK)
-            for name, level in levels.items()
-        ):
+        margins = np.concatenate([np.bincount(level, expected) for level in levels.values()])
+        if np.allclose(margins, all_targets, _MARGIN_TOLERANCE, _MARGIN_SLACK):
             fitted = {name: factors[name][level] for name, level in levels.items()}
             return cells.assign(**fitted, expected_requests=expected)
     raise ArithmeticError(f"no calendar fit converged for {cells['agency_code'].iloc[0]!r}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import daily, feed, rolling
 from demandcast.operators.calendars import DateSpan, build_calendar
-from demandcast.operators.series import COMPLAINT_KEYS, count_by_complaint
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_by_complaint
 from demandcast.operators.staging import stage_holidays
 from demandcast.runtime import materialize, side_by_side, stack
 from demandcast.sources.incremental import DerivedTable, RunningCounts
-from demandcast.sources.inputs import Sources
+from demandcast.sources.inputs import Sources, read_requests
 from demandcast.sources.partitioning import day_blocks, sized_ranges
 from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
 from demandcast.sources.warehouse import Warehouse
@@ -21,6 +22,7 @@ from demandcast.sources.warehouse import Warehouse
 ACCEPTED = "feed_messages"
 QUARANTINE = "feed_quarantine"
 REQUEST_LOG = "request_log"
+LOADED_COUNTS = "loaded_request_counts"
 
 _WEEK_SENT = day_blocks("date_from_unix_date(int(unix_seconds(sent_at) DIV 86400))", days=7)
 
@@ -65,18 +67,43 @@ def feed_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     return log.read()
 
 
+def incremental_daily_metrics(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Update the agency daily metrics with the rows loaded into the log since the last run.
+
+    The first run takes the whole log. Later runs tell new rows by their ``loaded_at``, so each
+    load must be complete, and stamped later than those before it.
+    """
+    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    requests = read_requests(spark, source, "loaded_at")
+    mark = warehouse.table(LOADED_COUNTS).notes.get("loaded_through")
+    if mark is not None:
+        requests = requests.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    (newest,) = requests.agg(F.unix_micros(F.max("loaded_at"))).first()
+    mark = newest or mark or 0
+    holidays = sources.read("holiday_events")
+    metrics = load_requests(warehouse, requests, holidays, f"to {mark}", {"loaded_through": mark})
+    return daily.headline_columns(metrics, AGENCY_KEYS)
+
+
 def load_requests(
-    warehouse: Warehouse, requests: DataFrame, holidays: DataFrame, batch: str
+    warehouse: Warehouse,
+    requests: DataFrame,
+    holidays: DataFrame,
+    batch: str,
+    notes: Mapping | None = None,
 ) -> DataFrame:
-    """Bring the stored agency daily metrics up to date with one batch of requests.
+    """Make the stored agency daily metrics those of all batches given so far, and return them.
 
-    The batch may hold requests of any age and new agencies. Earlier requests are never read
-    again, and a ``batch`` name that has been applied before adds nothing. Returns the table.
+    The first batch is therefore the log's history. Later ones may hold requests of any age and
+    new agencies. Earlier requests are never read again, and a ``batch`` name that has been
+    applied before adds nothing. ``notes`` are stored in the same step as the batch's counts.
     """
-    counts = RunningCounts(warehouse.table("loaded_request_counts"), COMPLAINT_KEYS)
+    counts = RunningCounts(warehouse.table(LOADED_COUNTS), COMPLAINT_KEYS)
     applied = counts.table.notes.get("batches", [])
     if batch not in applied:
-        counts.add(count_by_complaint(requests), {"batches": [*applied, batch]})
+        counts.add(count_by_complaint(requests), {**(notes or {}), "batches": [*applied, batch]})
 
     def derive(known: DataFrame, span: DateSpan) -> DataFrame:
         return daily.agency_metrics(known, build_calendar(span, stage_holidays(holidays)), span)

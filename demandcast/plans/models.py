@@ -2,13 +2,15 @@
 
 A model reads its table as stored in ``target``. If the table is not there, the years that the
 model needs are computed from ``source``. Jobs that need a trained model likewise use the one
-saved in ``target``, and train it if there is none.
+saved in ``target``, and train it if there is none. A step that the model's spec has paused does
+nothing and returns no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +18,26 @@ from pyspark.sql import functions as F
 from demandcast.forecasting import catalog, closure
 from demandcast.forecasting.catalog import AGENCY_NEXT_DAY, FIRST_SCORING_YEAR, TRAINING_YEARS
 from demandcast.forecasting.forecaster import STEPS, Forecaster, ordered_steps, run_steps
+from demandcast.forecasting.matrix import Supplied
 from demandcast.forecasting.regressors import PREDICTION
-from demandcast.forecasting.specs import ModelSpec, first_years, select_specs
+from demandcast.forecasting.specs import ModelSpec, Rows, first_years, select_specs
 from demandcast.functions.dates import in_years
-from demandcast.operators.accuracy import AGENCY_DAY, PREDICTED
 from demandcast.operators.comparison import publish_comparison
 from demandcast.plans.build import TABLES, Build
-from demandcast.runtime import materialize
+from demandcast.runtime import materialize, small_frame
 from demandcast.sources.inputs import read_requests
 from demandcast.sources.warehouse import Warehouse
 
 
-def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> dict[str, DataFrame]:
-    """The years that ``specs`` read of the tables that the warehouse lacks, each computed once."""
+def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> Supplied:
+    """The years that ``specs`` read of tables that the warehouse lacks, computed on first use."""
+
+    @cache
+    def compute(name: str, first_year: int | None) -> DataFrame:
+        return materialize(build.table(name).where(in_years(TABLES[name].time, first_year)))
+
     return {
-        name: materialize(build.table(name).where(in_years(TABLES[name].time, first_year)))
+        name: partial(compute, name, first_year)
         for name, first_year in first_years(specs).items()
         if name in TABLES and not build.warehouse.has(name)
     }
@@ -59,38 +66,65 @@ def training_matrix(spark: SparkSession, source: str, target: str | None = None)
     return prepared(spark, source, target, catalog.AGENCY_BY_GROUPS).training_matrix().rows
 
 
-def train_forecaster(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Train, save and log the next-day agency model; return its held-out predictions."""
-    saved = prepared(spark, source, target).train()
-    return saved.model.predict(saved.held_out()).select(
-        *AGENCY_DAY,
-        AGENCY_NEXT_DAY.label,
-        F.col(PREDICTION).alias(PREDICTED),
-        F.lit(AGENCY_NEXT_DAY.model_id).alias("model_id"),
+def train_forecaster(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
+    """Train, save and log the named model, and return its predictions for the held-out rows."""
+    (spec,) = select_specs(specs, name)
+    saved = prepared(spark, source, target, spec).train()
+    if not (saved and saved.held_out_rows):
+        return _no_rows(spark)
+    scored = saved.model.predict(saved.held_out())
+    ids = spec.scoring.id_fields if spec.scoring else ()
+    return scored.select(
+        *[field for field in ids if field in scored.columns],
+        spec.label,
+        F.col(PREDICTION).alias(f"predicted_{spec.label}"),
+        F.lit(spec.model_id).alias("model_id"),
     )
 
 
-def validate_forecaster(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Evaluate the saved forecaster on its held-out rows, and log the metrics."""
-    return trained(spark, source, target).validate()
+def validate_forecaster(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
+    """Evaluate the named model, by default on its held-out rows, and log the metrics."""
+    (spec,) = select_specs(specs, name)
+    metrics = trained(spark, source, target, spec).validate()
+    return _no_rows(spark) if metrics is None else metrics
 
 
 def validate_on_supplied_rows(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    rows: Rows = AGENCY_NEXT_DAY.scoring.rows,
 ) -> DataFrame:
-    """Evaluate the saved forecaster on the scoring years, and log the metrics."""
-    spec = replace(AGENCY_NEXT_DAY, validation=AGENCY_NEXT_DAY.scoring.rows)
-    return trained(spark, source, target, spec).validate()
+    """Evaluate the next-day agency model on other rows, by default the scoring years."""
+    spec = replace(AGENCY_NEXT_DAY, validation=rows)
+    return validate_forecaster(spark, source, target, spec.name, [spec])
 
 
 def predict_requests(
     spark: SparkSession,
     source: str,
     target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
     predict_min_year: int = FIRST_SCORING_YEAR,
 ) -> DataFrame:
-    """Score every agency and day from a year on, and replace the predictions table."""
-    return trained(spark, source, target, AGENCY_NEXT_DAY.scoring_from(predict_min_year)).predict()
+    """Score every row from a year on with the named model, and replace its predictions table."""
+    (spec,) = select_specs(specs, name)
+    get_ready = trained if spec.include_in_forecast else prepared
+    predictions = get_ready(spark, source, target, spec.scoring_from(predict_min_year)).predict()
+    return _no_rows(spark) if predictions is None else predictions
 
 
 def run_model_specs(
@@ -190,3 +224,7 @@ def _train_and_score(forecaster: Forecaster) -> DataFrame:
     forecaster.train()
     predictions = forecaster.predict().select(*ids, spec.scoring.outcome_field)
     return forecaster.scoring_rows().select(*ids, spec.label).join(predictions, ids)
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return small_frame(spark, [], "model_id string")

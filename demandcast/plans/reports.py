@@ -24,12 +24,12 @@ from demandcast.sources.warehouse import Warehouse
 
 def source_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """Per agency, the faults in the log that the key test misses."""
-    return quality.fault_profile(read_requests(spark, source))
+    return quality.fault_profile(read_requests(spark, source, "loaded_at", "incident_zip"))
 
 
 def latest_request_versions(spark: SparkSession, source: str) -> DataFrame:
     """The current state of each request, without the copies and earlier states in the log."""
-    return quality.latest_versions(read_requests(spark, source))
+    return quality.latest_versions(read_requests(spark, source, "loaded_at"))
 
 
 def complaint_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +39,7 @@ def complaint_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
 def point_in_time_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's counts as they were known at forecast time, beside the final ones."""
-    return quality.counts_as_known(read_requests(spark, source))
+    return quality.counts_as_known(read_requests(spark, source, "loaded_at"))
 
 
 def grain_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def grain_reconciliation(spark: SparkSession, source: str, target: str | None =
 
 def closure_survival(spark: SparkSession, source: str) -> DataFrame:
     """How fast each agency closes its requests, counting those that are still open."""
-    return service.closing_curves(read_requests(spark, source))
+    return service.closing_curves(read_requests(spark, source, "loaded_at"))
 
 
 def closure_time_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -82,24 +82,24 @@ def approx_closure_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 def open_backlog_daily(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's daily openings, closings and backlog of open requests."""
-    return service.daily_backlog(read_requests(spark, source))
+    return service.daily_backlog(read_requests(spark, source, "loaded_at"))
 
 
 def repeat_request_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Repeated reports of one trouble at one address, grouped into episodes."""
-    return service.report_episodes(read_requests(spark, source))
+    return service.report_episodes(read_requests(spark, source, "incident_address"))
 
 
 def zip_request_rates(spark: SparkSession, source: str) -> DataFrame:
     """Yearly requests per thousand residents of each ZIP code."""
     census = Sources(spark, source).read("zip_census")
-    return geography.yearly_zip_rates(read_requests(spark, source), census)
+    return geography.yearly_zip_rates(read_requests(spark, source, "incident_zip"), census)
 
 
 def income_band_service(spark: SparkSession, source: str) -> DataFrame:
     """Request rates and closing times across five income bands of the ZIP codes served."""
     census = Sources(spark, source).read("zip_census")
-    return geography.service_by_income(read_requests(spark, source), census)
+    return geography.service_by_income(read_requests(spark, source, "incident_zip"), census)
 
 
 def approx_distinct_rollups(
@@ -107,13 +107,13 @@ def approx_distinct_rollups(
 ) -> DataFrame:
     """Store daily sketches, and estimate distinct requests and addresses per period from them."""
     stored = Warehouse(spark, target).table("agency_daily_sketches")
-    stored.replace(sketches.daily_sketches(read_requests(spark, source)))
+    stored.replace(sketches.daily_sketches(read_requests(spark, source, "incident_address")))
     return sketches.roll_up_sketches(stored.read())
 
 
 def approx_address_hotspots(spark: SparkSession, source: str) -> DataFrame:
     """Each year's few addresses that cause a noticeable share of all requests."""
-    return sketches.frequent_addresses(read_requests(spark, source))
+    return sketches.frequent_addresses(read_requests(spark, source, "incident_address"))
 
 
 def top_complaints_monthly(spark: SparkSession, source: str) -> DataFrame:
@@ -138,7 +138,8 @@ def demand_anomalies(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Each agency's monthly demand as trend, seasonal index and seasonally adjusted rate."""
-    return patterns.seasonal_decomposition(rollups.agency_months(Demand.at(spark, source).by_agency()))
+    months = rollups.agency_months(Demand.at(spark, source).by_agency())
+    return patterns.seasonal_decomposition(months)
 
 
 def smoothed_baselines(spark: SparkSession, source: str) -> DataFrame:

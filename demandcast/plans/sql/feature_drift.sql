@@ -1,7 +1,8 @@
 -- How far each agency's features moved between the training and the scoring years.
 WITH sides AS (
     SELECT agency_code, feature,
-           if(year IN (2019, 2020), value, NULL) AS trained, if(year >= 2021, value, NULL) AS scored,
+           if(year IN (2019, 2020), value, NULL) AS trained,
+           if(year >= 2021, value, NULL) AS scored,
            min(trained) OVER series AS low, max(trained) OVER series AS high
     FROM feature_values
     WHERE feature <> 'requests_next_7day'

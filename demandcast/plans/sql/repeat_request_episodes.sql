@@ -8,7 +8,8 @@ WITH reports AS (
         AND incident_address <> ''
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY place ORDER BY created_utc) AS episode
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY place ORDER BY created_utc) AS episode
     FROM reports
 )
 SELECT agency_code, complaint_type_normalized, incident_address,

@@ -2,7 +2,7 @@
 WITH agencies AS (
     SELECT DISTINCT
         agency,
-        starts_with(agency, 'M') AND ends_with(agency, 'S OFFICE OF SPECIAL ENFORCEMENT') AS special,
+        agency[1] = 'M' AND ends_with(agency, 'S OFFICE OF SPECIAL ENFORCEMENT') AS special,
         -- The low-volume agencies.
         agency IN ('3-1-1', 'DCAS', 'ACS', 'TAX', 'DVS', 'DCP', 'DORIS', 'FDNY', 'TAT', 'COIB',
                    'CEO', 'MOC', 'OMB') AS minor,

@@ -1,6 +1,7 @@
 -- The training log after each model's newest finished training has replaced its facts.
 WITH newest AS (
-    SELECT DISTINCT ON (model_id) *, model_name || '_' || replace(model_version, '.', '_') AS model_id
+    SELECT DISTINCT ON (model_id)
+        *, model_name || '_' || replace(model_version, '.', '_') AS model_id
     FROM training_runs
     ORDER BY trained_at DESC, model_run_id DESC, model_name DESC
 )

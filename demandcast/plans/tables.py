@@ -32,7 +32,8 @@ class DataTestError(ValueError):
 
 def request_key_check(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """The request rows without a key. Logs the verdict; with ``strict``, any such row raises."""
-    failing = null_violations(read_requests(spark, source), "unique_key")
+    requests = Sources(spark, source).read("service_requests", required=["unique_key"])
+    failing = null_violations(requests, "unique_key")
     failures = failing.count()
     verdict = f"{'FAIL' if failures else 'PASS'}: {failures} requests have no unique_key"
     if failures and strict:
@@ -57,6 +58,12 @@ def staged_zip_codes(spark: SparkSession, source: str) -> DataFrame:
     return publish_view(Sources(spark, source).read("zip_census"), "staged_zip_codes")
 
 
+def publish_staged_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """Publish the three cleaned sources, and return them by name."""
+    jobs = (staged_requests, staged_holidays, staged_zip_codes)
+    return {job.__name__: job(spark, source) for job in jobs}
+
+
 def daily_complaint_counts(spark: SparkSession, source: str) -> DataFrame:
     """Requests per day, agency and complaint slug, with one raw spelling to display."""
     return count_with_display_name(read_requests(spark, source))
@@ -179,10 +186,7 @@ def warehouse_build(
     """
     build = Build.at(spark, source, target, text_service=text_service)
     predictions = build.sources.live_relation("agency_predictions")
-    views = {
-        job.__name__: job(spark, source)
-        for job in (staged_requests, staged_holidays, staged_zip_codes)
-    }
+    views = publish_staged_views(spark, source)
     request_key_check(spark, source, strict=stop_on_null_keys)
     build.store()
     tables = {name: build.warehouse.publish_view(name) for name in TABLES}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,15 +42,16 @@ class Sources:
         self.location = str(location).rstrip("/")
         self._overrides = dict(overrides or {})
 
-    def read(self, name: str) -> DataFrame:
-        """A source table, after a check of its required columns and their types."""
+    def read(self, name: str, required: Collection[str] | None = None) -> DataFrame:
+        """A source table, after a check of its types and of its usual or ``required`` columns."""
         if name in self._overrides:
             rows = self._overrides[name]
         elif self._in_catalog:
             rows = self.spark.table(self._identifier(name))
         else:
             rows = self.spark.read.parquet(f"{self.location}/{name}.parquet")
-        return schemas.conform(rows, SOURCE_SCHEMAS[name], name, _REQUIRED_COLUMNS.get(name))
+        required = required or _REQUIRED_COLUMNS.get(name)
+        return schemas.conform(rows, SOURCE_SCHEMAS[name], name, required)
 
     def stream(
         self, name: str, files_per_batch: int | None = None, schema: StructType | None = None
@@ -88,6 +89,7 @@ class Sources:
         return "parquet." + quoted(f"{self.location}/{name}.parquet")
 
 
-def read_requests(spark: SparkSession, source: str) -> DataFrame:
-    """The request log at ``source``."""
-    return Sources(spark, source).read("service_requests")
+def read_requests(spark: SparkSession, source: str, *also_required: str) -> DataFrame:
+    """The request log at ``source``, which must have its core columns and any others named."""
+    required = (*schemas.CORE_REQUEST_COLUMNS, *also_required)
+    return Sources(spark, source).read("service_requests", required)

@@ -200,6 +200,7 @@ class Warehouse:
         self.root = str(target).rstrip("/") if target else scratch_folder(spark, "warehouse")
 
     def table(self, name: str) -> StoredTable:
+        """The table of this name, whether or not it has been stored yet."""
         return StoredTable(self.spark, name, self.path("tables", name))
 
     def has(self, name: str) -> bool:

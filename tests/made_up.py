@@ -21,10 +21,14 @@ _AGENCIES = (
     *("PARKS", "PARKS", "parks", "TAX", "TAX ", "3-1-1", "CITY311", "ÉCLUSE", "", None),
     *("MARSHAL'S OFFICE OF SPECIAL ENFORCEMENT", "MARSHALâ€™S OFFICE OF SPECIAL ENFORCEMENT"),
 )
-_TYPES = ("Noise - Loud", "NOISE - LOUD!", "Café", "Kiosk", "a\tb", "  ", "", "😀", "～", None)
+_TYPES = (
+    *("Noise - Loud", "NOISE - LOUD!", "Café", "\N{KELVIN SIGN}iosk"),
+    *("a\tb", "  ", "", "😀", "～", None),
+)
 _ZIPS = ("00501", "10001", " 10002 ", "10003-1234", "10004", "10005", "10006", "10007", "10008")
 _BAD_ZIPS = ("501", "10001\n", "\t10001", "10001-12", "١٠٠٠١", "99999", "N/A", "", None)
 _ADDRESSES = ("1 Main St", "1 MAIN ST", "1 Main St ", "2 Elm St", "", None)
+_DAYS_TO_LOAD = (-3, 1, 2, 7, 8, 29, 500)
 
 
 def at(text: str) -> datetime:
@@ -99,7 +103,7 @@ def _random_requests(chance: random.Random) -> list[dict]:
             incident_address="1 Main St" if hot else chance.choice((*_ADDRESSES, f"{number} Oak")),
             borough=chance.choice(("North", "South", None)),
             channel=chance.choice(("WEB", "PHONE")),
-            loaded_at=chance.choice([None, created + DAY * chance.choice((-3, 1, 2, 7, 8, 29, 500))]),
+            loaded_at=chance.choice([None, created + DAY * chance.choice(_DAYS_TO_LOAD)]),
         )
         rows += [row] * chance.choice([1] * 30 + [2, 5])
     return rows
@@ -169,7 +173,8 @@ def _census() -> list[tuple]:
     populations = (10, 2_000, 0, None, 500, 700, 900, 40, 60, 80)
     incomes = (3.0, 1.0, 2.0, 2.0, None, 3.0, 3.0, 9.0, 0.5, 4.0)
     codes = ["00501", *map(str, range(10_001, 10_010))]
-    return [(code, people, 5, income, 30.0) for code, people, income in zip(codes, populations, incomes)]
+    figures = zip(codes, populations, incomes)
+    return [(code, people, 5, income, 30.0) for code, people, income in figures]
 
 
 def _predictions(chance: random.Random) -> list[tuple]:
@@ -239,4 +244,5 @@ def _validation_facts() -> list[tuple]:
         ("h", '{"mean_absolute_error":9.0}'),
         ("untrained", "{}"),
     ]
-    return [(None, name, "v1.0", f"{name}_v1_0", "T", text, at("2020-06-01")) for name, text in metrics]
+    time = at("2020-06-01")
+    return [(None, name, "v1.0", f"{name}_v1_0", "T", text, time) for name, text in metrics]

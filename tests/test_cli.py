@@ -7,7 +7,8 @@ import pytest
 from demandcast import cli
 from demandcast.jobs import JOBS
 
-SPECS = str(Path(__file__).parents[1] / "examples" / "models.toml")
+ROOT = Path(__file__).parents[1]
+SPECS = str(ROOT / "examples" / "models.toml")
 
 
 @pytest.fixture
@@ -27,6 +28,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == JOBS.keys()
+    documented = (ROOT / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []
 
 
 def test_mistakes_end_with_a_message_and_status_1(run, caplog):
@@ -37,7 +40,8 @@ def test_mistakes_end_with_a_message_and_status_1(run, caplog):
 def test_building_running_models_and_querying(run, spark):
     status, output = run("build", "--select", "city_daily_features")
     assert status == 0 and "city_daily_features" in output
-    status, output = run("run-models", "--specs", SPECS, "--var", "since=2020-12-01", "--database", "bi")
+    options = ("--specs", SPECS, "--var", "since=2020-12-01", "--database", "bi")
+    status, output = run("run-models", *options)
     assert (status, output.count("done")) == (0, 6)
     assert "city_linear_v1_0|train|done|31|" in output.replace(" ", "")
     assert spark.table("bi.ml_fct_validate").count() == 2
@@ -50,7 +54,9 @@ def test_storing_a_job_s_result_and_listing_what_it_replaced(run, warehouse):
     assert run("unused")[1].splitlines() == warehouse.table("faults").unused_folders() != []
 
 
-def test_loading_a_batch(run, odd_source, warehouse, checker):
-    assert run("load", "first", f"{odd_source}/service_requests.parquet")[0] == 0
-    expected = checker(odd_source).table("agency_daily_metrics")
-    assert warehouse.table("agency_daily_metrics").read().count() == expected.num_rows
+def test_loading_and_querying_beside_the_staged_views(run, odd_source):
+    assert run("load")[0] == 0
+    query = """
+        SELECT (SELECT sum(requests) FROM agency_daily_metrics) = count(created_date) AS complete
+        FROM staged_requests WHERE agency_code IS NOT NULL"""
+    assert "true" in run("sql", query, "--source", odd_source)[1]

@@ -121,11 +121,13 @@ def test_every_profile_is_nearest_to_the_mean_of_its_cluster(spark, odd_source,
     keys = ["agency_code", "complaint_type_normalized"]
     found = as_pandas(reports.demand_profile_clusters(spark, odd_source), *keys)
     series = known(
-        f"SELECT {', '.join(keys)}, list(dayofweek(created_on)) || list(6 + month(created_on)) slots "
-        "FROM dated_requests WHERE created_on IS NOT NULL AND complaint_type_normalized IS NOT NULL "
+        f"SELECT {', '.join(keys)}, "
+        "list(dayofweek(created_on)) || list(6 + month(created_on)) AS slots FROM dated_requests "
+        "WHERE created_on IS NOT NULL AND complaint_type_normalized IS NOT NULL "
         "GROUP BY ALL HAVING count(*) >= 28 ORDER BY 1, 2"
     )
-    profiles = np.array([2 * np.bincount(each, minlength=19) / len(each) for each in series["slots"]])
+    counts = np.array([np.bincount(slots, minlength=19) for slots in series["slots"]])
+    profiles = counts / counts[:, :7].sum(axis=1, keepdims=True)
     np.testing.assert_allclose(np.stack(found["profile"]), profiles)
     means = np.array([profiles[found["cluster"] == number].mean(axis=0) for number in (1, 2, 3, 4)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)

@@ -139,16 +139,17 @@ def test_a_week_ahead_starts_with_the_next_day_forecast(trained, run, sql):
 
 
 def test_guessed_days_get_the_features_that_real_ones_would(trained):
-    """With the true counts as guesses, and nonsense stored for those days, the features are true."""
+    """Nonsense is stored for the days after the origin, and the true counts are the guesses."""
     features = trained[0].inputs.table("agency_daily_features")
     origin, day = date(2021, 7, 3), F.col("asof_date")
     future = features.where(F.datediff(day, F.lit(origin)).between(1, 6))
     in_order = F.sort_array(F.collect_list(F.struct(day, "requests")))["requests"]
     truth = future.groupBy("agency_code").agg(in_order.cast("array<double>").alias("guesses"))
-    spoiled = features.withColumn("requests", F.when(day > origin, 999).otherwise(F.col("requests")))
+    nonsense = F.when(day > origin, 999).otherwise(F.col("requests"))
+    spoiled = features.withColumn("requests", nonsense)
     paths = recursive.start_paths(spoiled, lambda each: each == origin, 7).drop("guesses")
     found = recursive.next_features(paths.join(truth, "agency_code"), 7).fillna(0)
-    names = [name for name in AGENCY_NEXT_DAY.features(features.columns) if name != "complaint_types"]
+    names = AGENCY_NEXT_DAY.features(features.drop("complaint_types").columns)
     real = future.where(day == date(2021, 7, 9)).withColumn("requests", F.expr("double(requests)"))
     assert_same_rows(found.select(names), real.select(names))
 

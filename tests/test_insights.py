@@ -58,7 +58,7 @@ def test_each_month_is_asked_once_and_a_failure_keeps_its_row(spark, odd_source,
 def test_the_offline_client_echoes_each_agency_month(spark, odd_source, checker):
     months = checker(odd_source).query("FROM agency_monthly_metrics WHERE year(asof_month) >= 2021")
     expected = {
-        f"{row['asof_month']:%Y-%m}/{row['agency_code']}": {name: row[name] for name in AGENCY_FIELDS}
+        f"{row['asof_month']:%Y-%m}/{row['agency_code']}": {key: row[key] for key in AGENCY_FIELDS}
         for row in months.to_pylist()
     }
     rows = tables.agency_monthly_insights(spark, odd_source).collect()

@@ -8,7 +8,7 @@ from demandcast.plans.build import Build
 from demandcast.sources.incremental import DerivedTable
 from demandcast.sources.inputs import Sources
 from tests.comparing import assert_same_rows
-from tests.made_up import DAY, as_frame, at, request
+from tests.made_up import DAY, as_frame, at, deliver, request, write_tables
 
 # Made-up payloads that lenient JSON readers get wrong, each with its reason for rejection.
 VERDICTS = {
@@ -80,3 +80,15 @@ def test_batches_keep_the_table_equal_to_a_full_build(spark, odd_source, warehou
     version = table.version
     load("late", late)
     assert table.version == version
+
+
+def test_each_run_takes_the_rows_loaded_since_the_last(spark, tmp_path, warehouse):
+    def daily_requests():
+        metrics = loading.incremental_daily_metrics(spark, source, warehouse.root)
+        return [row.requests for row in sorted(metrics.collect())]
+
+    history = [request(1, "2021-01-02"), request(2, "2021-01-02", loaded_at=at("2021-01-03"))]
+    source = write_tables(tmp_path, {"service_requests": history})
+    assert daily_requests() == daily_requests() == [2]
+    deliver(source, "service_requests", [request(3, "2021-01-01", loaded_at=at("2021-01-04"))])
+    assert daily_requests() == [1, 2]

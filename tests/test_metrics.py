@@ -23,13 +23,15 @@ def metrics_by_model(spark, rows):
 def test_a_worked_example(spark):
     rows = [("m", 1, 2.0), ("m", 2, 2.0), ("m", 3, 5.0), ("m", 6, 5.0), ("m", None, 1.0)]
     found = metrics_by_model(spark, [*rows, ("flat", 3, -1.0), ("flat", 3, 2.0), ("flat", 3, None)])
-    assert found["m"][1:] == pytest.approx((4, 3, 3.5, 1, 1.5, 0.088142, 1, 4 / 7, 9 / 14), abs=1e-6)
+    expected = (4, 3, 3.5, 1, 1.5, 0.088142, 1, 4 / 7, 9 / 14)
+    assert found["m"][1:] == pytest.approx(expected, abs=1e-6)
     assert (found["flat"].r2_score, found["flat"].explained_variance) == (None, None)
 
 
 def test_the_median_is_exact_in_groups_of_any_size(spark):
     chance = random.Random(1)
-    groups = {str(n): [chance.expovariate(1) for _ in range(n)] for n in (1, 2, 500, 60_000, 60_001)}
+    sizes = (1, 2, 500, 60_000, 60_001)
+    groups = {str(size): [chance.expovariate(1) for _ in range(size)] for size in sizes}
     groups["tied"] = [1.0] * 5_000 + [3.0] * 5_000
     found = metrics_by_model(spark, [(key, 0, x) for key, misses in groups.items() for x in misses])
     for key, misses in groups.items():

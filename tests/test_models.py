@@ -31,7 +31,8 @@ LABELLED_ROWS = {
         SELECT agency_code, asof_week,
                if(asof_week + 34 IN (FROM log_dates), requests_next_4week, NULL) requests_next_4week
         FROM agency_weekly_metrics WHERE request_days = 7""",
-    "custom_model_spec": "SELECT agency_code, asof_date, requests_next_1day FROM agency_daily_metrics",
+    "custom_model_spec": """
+        SELECT agency_code, asof_date, requests_next_1day FROM agency_daily_metrics""",
 }
 STUDIES = ("rolling_origin_backtest", "parameter_search", "run_model_specs", "closure_time_model")
 
@@ -63,7 +64,8 @@ def planted(spark):
         for day in days
         for working in [day.weekday() < 5]
     ]
-    return {"days": small_frame(spark, rows, "agency string, asof_date date, working boolean, y double")}
+    schema = "agency string, asof_date date, working boolean, y double"
+    return {"days": small_frame(spark, rows, schema)}
 
 
 def logged(log, warehouse):
@@ -105,7 +107,8 @@ def test_the_search_logs_every_candidate_and_saves_the_best(runs, sql):
     )
     assert best.mean_squared_error < best.constant_error == pytest.approx(constant_error)
     assert len(logged(TRAINING_LOG, warehouse)) == len(logged(VALIDATION_LOG, warehouse)) == 6
-    saved = Forecaster(replace(catalog.AGENCY_NEXT_DAY, version=f"v1.0.{best.candidate}"), warehouse)
+    winner = replace(catalog.AGENCY_NEXT_DAY, version=f"v1.0.{best.candidate}")
+    saved = Forecaster(winner, warehouse)
     assert saved.validate().first().mean_squared_error == pytest.approx(best.mean_squared_error)
 
 
@@ -140,7 +143,8 @@ def test_closing_times_are_estimated_better_than_by_a_constant(runs, sql):
     )
     ratio = sql.value(
         "SELECT avg((ln(1 + predicted_hours) - ln(1 + hours_to_close)) ** 2) "
-        f"/ avg(({mean} - ln(1 + hours_to_close)) ** 2) FROM found WHERE closed_date >= created_date",
+        f"/ avg(({mean} - ln(1 + hours_to_close)) ** 2) "
+        "FROM found WHERE closed_date >= created_date",
         found=estimates,
     )
     assert ratio < 0.8
@@ -168,3 +172,11 @@ def test_steps_fail_plainly_without_a_model_or_without_rows(planted, warehouse):
         Forecaster(spec, warehouse).validate()
     with pytest.raises(SpecError, match="no labelled rows to fit"):
         Forecaster(spec, warehouse, supplied=planted).train()
+
+
+@pytest.mark.parametrize("name", ["train_forecaster", "validate_forecaster", "predict_requests"])
+def test_a_paused_model_is_skipped_and_an_unknown_one_fails(name, spark, warehouse):
+    assert JOBS[name](spark, "never read", warehouse.root, "agency_paused").isEmpty()
+    assert warehouse.table_names() == []
+    with pytest.raises(SpecError, match="no model has"):
+        JOBS[name](spark, "never read", warehouse.root, "nonsense")

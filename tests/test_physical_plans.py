@@ -46,7 +46,8 @@ def test_all_daily_measures_share_two_windows_and_no_dense_row_is_shuffled(spark
 
 
 def test_the_key_test_is_pushed_to_the_scan(spark, odd_source, plan):
-    assert "PushedFilters: [IsNull(unique_key)]" in plan(tables.request_key_check(spark, odd_source))
+    text = plan(tables.request_key_check(spark, odd_source))
+    assert "PushedFilters: [IsNull(unique_key)]" in text
 
 
 @pytest.mark.parametrize(

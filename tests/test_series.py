@@ -27,9 +27,9 @@ def measured(spark, values, measures):
 
 
 def test_the_nearest_holiday_wins_and_the_earlier_breaks_a_tie(spark):
-    holidays = [("US", "NewYear", date(2021, 1, 1), 1, 1), ("US", "Fair", date(2021, 1, 3), 1, None)]
+    rows = [("US", "NewYear", date(2021, 1, 1), 1, 1), ("US", "Fair", date(2021, 1, 3), 1, None)]
     first = (date(2020, 12, 31) - EPOCH).days
-    calendar = build_calendar(DateSpan(first, first + 4), as_frame(spark, "holiday_events", holidays))
+    calendar = build_calendar(DateSpan(first, first + 4), as_frame(spark, "holiday_events", rows))
     columns = ("holiday_name", "is_holiday", "days_since_holiday", "asof_dayofweek", "day_number")
     assert calendar.orderBy("asof_date").select(*columns).collect() == [
         ("NewYear", False, -1, 5, 727_591),
@@ -68,7 +68,8 @@ def test_measures_match_brute_force_even_after_billions_a_day(spark, frame):
     values = [chance.randrange(10**9, 10**10) for _ in range(60)]
     values += [chance.choice((0, 0, 1, 5)) for _ in range(60)] + [3] * 40
     kinds = {"total": rolling.total, "mean": rolling.mean, "deviation": rolling.stddev}
-    measures = {name: kind(frame) for name, kind in {**kinds, "active": rolling.active_periods}.items()}
+    kinds["active"] = rolling.active_periods
+    measures = {name: kind(frame) for name, kind in kinds.items()}
     for position, row in enumerate(measured(spark, values, measures)):
         inside = [values[position + offset] for offset in frame.offsets if position + offset >= 0]
         if not inside:

@@ -9,7 +9,14 @@ import pytest
 from demandcast.forecasting import catalog
 from demandcast.forecasting.forecaster import Forecaster, ordered_steps
 from demandcast.forecasting.matrix import ModelInputs, build_matrix
-from demandcast.forecasting.specs import ModelSpec, Rows, Scoring, SpecError, load_specs, select_specs
+from demandcast.forecasting.specs import (
+    ModelSpec,
+    Rows,
+    Scoring,
+    SpecError,
+    load_specs,
+    select_specs,
+)
 from demandcast.runtime import small_frame
 
 SPEC = ModelSpec("m", "requests_next_1day", Rows("days"), version="v2.0.1")
@@ -37,7 +44,8 @@ def test_columns_that_look_ahead_are_features_only_if_allowed():
 
 
 def test_named_features_come_once_in_the_order_named():
-    spec = replace(SPEC, feature_columns=["requests", "asof_date"], feature_groups=["request_counts"])
+    named = ["requests", "asof_date"]
+    spec = replace(SPEC, feature_columns=named, feature_groups=["request_counts"])
     assert spec.features(COLUMNS) == ["requests", "asof_date"]
 
 
@@ -55,7 +63,8 @@ def test_unusable_feature_lists_are_refused(changes, message):
 
 
 def test_choosing_models_and_steps(warehouse):
-    assert [spec.name for spec in select_specs(catalog.DAILY_RUN, lifecycle="dev")] == ["agency_trial"]
+    (trial,) = select_specs(catalog.DAILY_RUN, lifecycle="dev")
+    assert trial.name == "agency_trial"
     assert ordered_steps({"predict", "train"}) == ["train", "predict"]
     with pytest.raises(SpecError, match="no model has"):
         select_specs(catalog.ALL_SPECS, "agency_trial", "prod")

@@ -15,7 +15,11 @@ from tests.comparing import assert_same_rows
 from tests.made_up import deliver, odd_tables, request, write_tables
 
 STREAMS = [name for name in definitions.statements() if name.startswith("stream_")]
-STREAMED = {"stream_request_state": "request_feed", "stream_latest_predictions": "agency_predictions"}
+# The table that a stream follows, unless that is the request log.
+STREAMED = {
+    "stream_request_state": "request_feed",
+    "stream_latest_predictions": "agency_predictions",
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +49,8 @@ def after_restarts(spark, tmp_path_factory):
         tables, streamed = odd_tables(), STREAMED.get(name, "service_requests")
         rows = random.Random(5).sample(tables[streamed], len(tables[streamed]))
         source = write_tables(folder / "source", {**tables, streamed: rows[:5]})
-        job = partial(JOBS[name], spark.newSession(), source, str(folder), Pacing(files_per_batch=1))
+        one_by_one = Pacing(files_per_batch=1)
+        job = partial(JOBS[name], spark.newSession(), source, str(folder), one_by_one)
         deliver(source, streamed, rows[5:-5])
         job()
         deliver(source, streamed, rows[-5:])

@@ -22,7 +22,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, rows):
     table = warehouse.table("things")
     table.replace(rows((1, "old")))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull()))
+        table.replace(spark.range(9).where("assert_true(id < 8, 'stopped midway') IS NULL"))
     assert table.read().collect() == [(1, "old")]
 
 
