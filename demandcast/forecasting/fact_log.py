@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 from demandcast.runtime import small_frame
 from demandcast.sources import schemas
 from demandcast.sources.partitioning import key_buckets, sized_buckets
+from demandcast.sources.versions import ConcurrentWriteError
 from demandcast.sources.warehouse import StoredTable, Warehouse
 
 _NEW_LOG_BUCKETS = 16
+_ATTEMPTS = 5
 
 
 class FactLog(NamedTuple):
@@ -34,8 +36,16 @@ class FactLog(NamedTuple):
             warehouse.table(self.name).replace(facts, sized_buckets("model_id", facts))
 
     def record(self, warehouse: Warehouse, facts: DataFrame) -> None:
-        """Replace the rows of the models in ``facts`` and keep all others, in one step."""
-        self.open(warehouse).replace_by_key(facts, ["model_id"])
+        """Replace the rows of the models in ``facts`` and keep all others, in one step.
+
+        If the job of another model writes first, the facts are merged into its result.
+        """
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                return self.open(warehouse).replace_by_key(facts, ["model_id"])
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
 
     def record_rows(self, warehouse: Warehouse, facts: Iterable[Mapping[str, object]]) -> None:
         """As ``record``, for the few facts of one run."""

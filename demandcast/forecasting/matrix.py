@@ -49,13 +49,14 @@ class ModelInputs:
         if wanted.where:
             rows = rows.where(wanted.where)
         if spec.horizon_days and spec.label in rows.columns:
-            first, last = DateSpan.of(rows, spec.time_column)
-            complete = DateSpan(first, last - spec.horizon_days).contains(spec.time_column)
-            rows = rows.withColumn(spec.label, F.when(complete, F.col(spec.label)))
+            complete = DateSpan.of(rows, spec.time_column).widened(0, -spec.horizon_days)
+            label = F.when(complete.contains(spec.time_column), F.col(spec.label))
+            rows = rows.withColumn(spec.label, label)
         return rows.where(in_years(spec.time_column, wanted.first_year, wanted.last_year))
 
     def _query(self, sql: str, variables: Mapping[str, object]) -> DataFrame:
-        for name in {*self.warehouse.table_names(), *self.supplied}:
+        at_hand = [name for name, rows in self.supplied.items() if not callable(rows)]
+        for name in {*self.warehouse.table_names(), *at_hand}:
             publish_view(self.table(name), name)
         return self.warehouse.spark.sql(sql, args=dict(variables))
 

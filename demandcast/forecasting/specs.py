@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
+from demandcast.operators.calendars import DateSpan
 from demandcast.operators.features import FEATURE_GROUPS, is_forward_looking
 
 BOOSTED_TREES = "BOOSTED_TREE_REGRESSOR"
@@ -127,6 +128,10 @@ class ModelSpec:
         """A copy with some parameters changed."""
         return replace(self, parameters={**self.parameters, **changes})
 
+    def unscored(self) -> ModelSpec:
+        """A copy with scoring paused, for a job that has no use for the rows to score."""
+        return replace(self, include_in_forecast=False)
+
     def scoring_from(self, first_year: int | None) -> ModelSpec:
         """A copy that scores from another year on; None keeps the spec's own."""
         if first_year is None or not (self.scoring and self.scoring.rows):
@@ -135,14 +140,18 @@ class ModelSpec:
         return replace(self, scoring=replace(self.scoring, rows=rows))
 
 
-def first_years(specs: Sequence[ModelSpec]) -> dict[str, int | None]:
-    """The earliest year that ``specs`` read of each table, or None if they read all of it."""
-    years = defaultdict(set)
+def dates_read(specs: Sequence[ModelSpec]) -> dict[str, DateSpan]:
+    """Per table, the dates that the specs' active steps read, or that complete their labels."""
+    spans = defaultdict(DateSpan)
     for spec in specs:
-        for rows in (spec.train, spec.validation, spec.scoring and spec.scoring.rows):
+        inputs = [spec.train, spec.validation] if spec.include_in_run else []
+        if spec.include_in_forecast and spec.scoring:
+            inputs.append(spec.scoring.rows)
+        for rows in inputs:
             if rows and rows.table:
-                years[rows.table].add(rows.first_year)
-    return {table: None if None in read else min(read) for table, read in years.items()}
+                years = DateSpan.of_years(rows.first_year, rows.last_year)
+                spans[rows.table] = spans[rows.table].cover(years.widened(0, spec.horizon_days))
+    return dict(spans)
 
 
 def select_specs(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ NO_HOLIDAY = "none"
 _HOLIDAY_COLUMNS = ("region", "holiday_name", "primary_date", "preholiday_days", "postholiday_days")
 # 1970-01-01 was a Thursday, four days after a Sunday.
 _EPOCH_WEEKDAY = 4
+_EPOCH = date(1970, 1, 1)
+# More days than lie between 1970 and any timestamp.
+_FAR = 2**30
 
 
 class DateSpan(NamedTuple):
@@ -29,6 +33,14 @@ class DateSpan(NamedTuple):
         first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
         return cls() if first is None else cls(first, last)
 
+    @classmethod
+    def of_years(cls, first: int | None = None, last: int | None = None) -> DateSpan:
+        """An inclusive range of years, open where a year is None."""
+        return cls(
+            -_FAR if first is None else (date(first, 1, 1) - _EPOCH).days,
+            _FAR if last is None else (date(last, 12, 31) - _EPOCH).days,
+        )
+
     @property
     def days(self) -> int:
         """The number of dates."""
@@ -43,6 +55,10 @@ class DateSpan(NamedTuple):
         """Whether a date lies in the span."""
         return F.unix_date(day).between(self.first, self.last)
 
+    def widened(self, before: int, after: int) -> DateSpan:
+        """The span with so many more days at each end."""
+        return DateSpan(self.first - before, self.last + after)
+
     def cover(self, other: DateSpan) -> DateSpan:
         """The shortest span that holds this one and ``other``."""
         if not (self.days and other.days):

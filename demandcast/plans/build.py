@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.insights.generation import TextService
 from demandcast.insights.prompts import city_prompts
 from demandcast.insights.summaries import summarize_city
-from demandcast.operators import daily, rollups
+from demandcast.operators import daily, rolling, rollups
+from demandcast.operators.calendars import DateSpan
 from demandcast.operators.features import feature_table
 from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
 from demandcast.plans.demand import Demand
@@ -66,6 +68,18 @@ class Build:
             return self.warehouse.table(name).read()
         return TABLES[name].derive(self)
 
+    def excerpt(self, name: str, dates: DateSpan) -> DataFrame:
+        """A table's rows on ``dates``.
+
+        Spark cannot move a date filter below a window, so a daily table that has to be computed
+        is given just the days that the measures of those rows reach.
+        """
+        narrowed, time = copy(self), TABLES[name].time
+        if time == "asof_date" and name not in self._readable:
+            reached = dates.widened(*rolling.reach(daily.DAILY_MEASURES))
+            narrowed.demand = self.demand.within(reached)
+        return narrowed.table(name).where(dates.contains(time))
+
     def agency_days(self) -> DataFrame:
         """The agencies' dated requests: the stored daily table, or just these columns of it."""
         if "agency_daily_metrics" in self._readable:

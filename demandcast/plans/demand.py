@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandcast.functions.dates import utc_date
 from demandcast.operators import series
 from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.daily import with_calendar
@@ -45,6 +47,14 @@ class Demand:
         """Requests per date, agency and complaint type, without the idle days."""
         return series.count_by_complaint(self.requests)
 
+    def within(self, dates: DateSpan) -> Demand:
+        """The demand on ``dates`` only. Other requests count as undated, so no series is lost."""
+        narrowed = Demand(self.sources)
+        created = F.when(dates.contains(utc_date("created_date")), F.col("created_date"))
+        narrowed.requests = self.requests.withColumn("created_date", created)
+        narrowed.span = self.span.overlap(dates)
+        return narrowed
+
     def count_once(self) -> None:
         """Compute ``complaint_counts`` now, for a job that is about to read them several times."""
         self.complaint_counts = materialize(self.complaint_counts)

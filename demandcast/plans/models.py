@@ -20,8 +20,8 @@ from demandcast.forecasting.catalog import AGENCY_NEXT_DAY, FIRST_SCORING_YEAR,
 from demandcast.forecasting.forecaster import STEPS, Forecaster, ordered_steps, run_steps
 from demandcast.forecasting.matrix import Supplied
 from demandcast.forecasting.regressors import PREDICTION
-from demandcast.forecasting.specs import ModelSpec, Rows, first_years, select_specs
-from demandcast.functions.dates import in_years
+from demandcast.forecasting.specs import ModelSpec, Rows, dates_read, select_specs
+from demandcast.operators.calendars import DateSpan
 from demandcast.operators.comparison import publish_comparison
 from demandcast.plans.build import TABLES, Build
 from demandcast.runtime import materialize, small_frame
@@ -33,12 +33,12 @@ def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> Supplied:
     """The years that ``specs`` read of tables that the warehouse lacks, computed on first use."""
 
     @cache
-    def compute(name: str, first_year: int | None) -> DataFrame:
-        return materialize(build.table(name).where(in_years(TABLES[name].time, first_year)))
+    def compute(name: str, dates: DateSpan) -> DataFrame:
+        return materialize(build.excerpt(name, dates))
 
     return {
-        name: partial(compute, name, first_year)
-        for name, first_year in first_years(specs).items()
+        name: partial(compute, name, dates)
+        for name, dates in dates_read(specs).items()
         if name in TABLES and not build.warehouse.has(name)
     }
 
@@ -63,7 +63,8 @@ def trained(
 
 def training_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Training rows assembled from named feature groups, with the latest fifth held out."""
-    return prepared(spark, source, target, catalog.AGENCY_BY_GROUPS).training_matrix().rows
+    spec = catalog.AGENCY_BY_GROUPS.unscored()
+    return prepared(spark, source, target, spec).training_matrix().rows
 
 
 def train_forecaster(
@@ -75,7 +76,7 @@ def train_forecaster(
 ) -> DataFrame:
     """Train, save and log the named model, and return its predictions for the held-out rows."""
     (spec,) = select_specs(specs, name)
-    saved = prepared(spark, source, target, spec).train()
+    saved = prepared(spark, source, target, spec.unscored()).train()
     if not (saved and saved.held_out_rows):
         return _no_rows(spark)
     scored = saved.model.predict(saved.held_out())
@@ -97,7 +98,7 @@ def validate_forecaster(
 ) -> DataFrame:
     """Evaluate the named model, by default on its held-out rows, and log the metrics."""
     (spec,) = select_specs(specs, name)
-    metrics = trained(spark, source, target, spec).validate()
+    metrics = trained(spark, source, target, spec.unscored()).validate()
     return _no_rows(spark) if metrics is None else metrics
 
 

@@ -1,4 +1,7 @@
-"""Jobs that watch models in service: their accuracy, their inputs and their logs."""
+"""Jobs that watch models in service: their accuracy, their inputs and their logs.
+
+A warehouse that has no training or validation log yet starts from the source's.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from demandcast.forecasting.catalog import FIRST_SCORING_YEAR, TRAINING_YEARS
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
 from demandcast.functions.dates import in_years
 from demandcast.operators import accuracy, comparison, diagnostics, model_facts, series
+from demandcast.operators.calendars import DateSpan
 from demandcast.operators.daily import with_daily_measures
 from demandcast.plans.build import Build
 from demandcast.plans.demand import Demand
@@ -62,7 +66,7 @@ def complaint_forecast_allocation(spark: SparkSession, source: str) -> DataFrame
 def feature_drift(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How far each agency's features have moved between the training and the scoring years."""
     return diagnostics.drift(
-        _features(spark, source, target),
+        Build.at(spark, source, target, reuse_stored=True).table("agency_daily_features"),
         is_training=in_years("asof_date", *TRAINING_YEARS),
         is_scoring=in_years("asof_date", FIRST_SCORING_YEAR),
     )
@@ -72,8 +76,8 @@ def feature_label_correlation(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Each numeric feature's correlation with the next day's requests in the training years."""
-    features = _features(spark, source, target)
-    training = features.where(in_years("asof_date", *TRAINING_YEARS))
+    build = Build.at(spark, source, target, reuse_stored=True)
+    training = build.excerpt("agency_daily_features", DateSpan.of_years(*TRAINING_YEARS))
     labelled = training.where("has_requests_next_1day")
     return diagnostics.label_correlations(labelled, "requests_next_1day")
 
@@ -109,16 +113,17 @@ def validation_facts_upsert(
     spark: SparkSession, source: str, target: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Log the metrics of each model's newest predictions under ``run``; return the whole log."""
-    warehouse, predictions = Warehouse(spark, target), _predictions(spark, source)
-    metrics = accuracy.run_metrics(predictions, _actuals(spark, source))
-    facts = model_facts.validation_facts(metrics, predictions, run or Run())
-    VALIDATION_LOG.adopt(warehouse, Sources(spark, source).read("validation_facts"))
-    VALIDATION_LOG.record(warehouse, facts)
-    return VALIDATION_LOG.read(warehouse)
+    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    VALIDATION_LOG.adopt(warehouse, sources.read("validation_facts"))
+    return log_validations(sources, warehouse, run or Run())
 
 
-def _features(spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    return Build.at(spark, source, target, reuse_stored=True).table("agency_daily_features")
+def log_validations(sources: Sources, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Replace the validation fact of every model with stored predictions; return the whole log."""
+    predictions = sources.read("agency_predictions")
+    metrics = accuracy.run_metrics(predictions, _with_labels(Demand(sources)))
+    VALIDATION_LOG.record(warehouse, model_facts.validation_facts(metrics, predictions, run))
+    return VALIDATION_LOG.read(warehouse)
 
 
 def _predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -126,8 +131,11 @@ def _predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _actuals(spark: SparkSession, source: str) -> DataFrame:
-    demand = Demand.at(spark, source).by_agency()
-    return with_daily_measures(demand, series.AGENCY_KEYS, comparison.REQUIRED_MEASURES)
+    return _with_labels(Demand.at(spark, source))
+
+
+def _with_labels(demand: Demand) -> DataFrame:
+    return with_daily_measures(demand.by_agency(), series.AGENCY_KEYS, comparison.REQUIRED_MEASURES)
 
 
 def _comparison(spark: SparkSession, source: str) -> DataFrame:

@@ -27,12 +27,12 @@ _SATURDAY = 7
 
 def training_curve(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The forecaster's fitted and held-out loss after each boosting iteration."""
-    return explain.loss_curve(trained(spark, source, target))
+    return explain.loss_curve(trained(spark, source, target, AGENCY_NEXT_DAY.unscored()))
 
 
 def feature_importance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The forecaster's features, ranked by their contribution to the model."""
-    return explain.feature_ranking(trained(spark, source, target))
+    return explain.feature_ranking(trained(spark, source, target, AGENCY_NEXT_DAY.unscored()))
 
 
 def prediction_explanations(
@@ -69,7 +69,8 @@ def rolling_origin_backtest(
 
 def parameter_search(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Try a grid of depths and learning rates, log every candidate and save the best."""
-    return experiments.search_parameters(prepared(spark, source, target), SEARCH_GRID)
+    forecaster = prepared(spark, source, target, AGENCY_NEXT_DAY.unscored())
+    return experiments.search_parameters(forecaster, SEARCH_GRID)
 
 
 def per_agency_linear_models(

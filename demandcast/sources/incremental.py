@@ -104,17 +104,13 @@ class DerivedTable:
         self.table.replace_partitions(rows, stale, progress)
 
     def _blocks_that_see(self, changed: set[int]) -> set[int]:
-        seeing = set()
-        for block in changed:
-            first, last = _dates(block, block)
-            seeing |= _blocks(DateSpan(first - self.days_ahead, last + self.days_back))
-        return seeing
+        spans = (_dates(block, block).widened(self.days_ahead, self.days_back) for block in changed)
+        return set().union(*map(_blocks, spans))
 
     def _dates_read_by(self, blocks: set[int]) -> DateSpan:
         if not blocks:
             return DateSpan()
-        first, last = _dates(min(blocks), max(blocks))
-        return DateSpan(first - self.days_back, last + self.days_ahead)
+        return _dates(min(blocks), max(blocks)).widened(self.days_back, self.days_ahead)
 
 
 def _extension(known: DateSpan, span: DateSpan) -> set[int]:

@@ -27,7 +27,11 @@ class Pacing:
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether a micro-batch has already been merged into ``table``."""
-    return batch_id <= table.notes.get(_LAST_BATCH, -1)
+    last = table.notes.get(_LAST_BATCH, -1)
+    # Spark only ever repeats the last batch, so an earlier one means that its checkpoint is gone.
+    if batch_id < last:
+        raise RuntimeError(f"{table.name} is ahead of its stream's checkpoint; use a new target")
+    return batch_id == last
 
 
 def batch_note(batch_id: int) -> dict:

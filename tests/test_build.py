@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 
 from demandcast import definitions
+from demandcast.operators.calendars import DateSpan
 from demandcast.plans import tables
-from demandcast.plans.build import TABLES
+from demandcast.plans.build import TABLES, Build
 from demandcast.runtime import side_by_side
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
@@ -71,6 +72,14 @@ def test_stored_series_also_hold_the_calendar_and_the_variation(builds, odd_sour
     assert_same_rows(stored, expected.select(stored.columns))
 
 
+@pytest.mark.parametrize("years", [(2021, None), (None, 2019), (2030, 2030)])
+def test_an_excerpt_equals_those_rows_of_the_whole_table(years, spark, builds, odd_source):
+    name, dates = "complaint_daily_metrics", DateSpan.of_years(*years)
+    whole = builds[odd_source][0].table(name).read()
+    excerpt = Build.at(spark, odd_source).excerpt(name, dates)
+    assert_same_rows(excerpt, whole.where(dates.contains("asof_date")))
+
+
 def test_an_empty_log_gives_empty_tables_with_all_columns(builds, empty_source):
     _, inventory = builds[empty_source]
     assert {name: row[2:] for name, row in inventory.items()} == {

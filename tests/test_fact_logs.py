@@ -1,10 +1,12 @@
 """The logs of trainings and validations keep one fact per logged model, and everything else."""
 
+from demandcast.forecasting.fact_log import VALIDATION_LOG
 from demandcast.operators.metrics import REGRESSION_METRICS
 from demandcast.plans import monitoring
 from demandcast.runtime import Run
+from demandcast.sources.versions import VersionedFolder
 from tests.comparing import assert_same_rows
-from tests.made_up import at
+from tests.made_up import as_frame, at
 
 
 def test_logging_trainings_twice_changes_nothing(spark, odd_source, warehouse, checker):
@@ -33,3 +35,18 @@ def test_each_model_s_newest_run_replaces_its_validation(spark, odd_source, ware
         run = Run("audit", at("2030-01-01"))
         facts = monitoring.validation_facts_upsert(spark, odd_source, warehouse.root, run)
         assert_same_rows(facts, expected)
+
+
+def test_two_models_logged_at_once_are_both_kept(spark, warehouse, monkeypatch):
+    def log(model):
+        VALIDATION_LOG.record(warehouse, as_frame(spark, "validation_facts", [{"model_id": model}]))
+
+    def overtaken(folder):
+        monkeypatch.undo()
+        log("faster")
+        return folder.new_data_folder()
+
+    monkeypatch.setattr(VersionedFolder, "new_data_folder", overtaken)
+    log("slower")
+    logged = VALIDATION_LOG.read(warehouse).collect()
+    assert sorted(fact.model_id for fact in logged) == ["faster", "slower"]

@@ -72,3 +72,11 @@ def test_an_alert_is_withdrawn_when_late_rows_explain_it(spark, tmp_path, wareho
     assert counts.stream_surge_alerts(spark, source, warehouse.root).count() == 1
     deliver(source, "service_requests", [request(2, f"2021-03-{day:02}") for day in range(1, 29)])
     assert counts.stream_surge_alerts(spark, source, warehouse.root).isEmpty()
+
+
+def test_a_lost_checkpoint_is_noticed(spark, warehouse):
+    table = warehouse.table("counts")
+    table.replace(spark.range(1), notes=runner.batch_note(3))
+    assert runner.is_applied(table, 3) and not runner.is_applied(table, 4)
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        runner.is_applied(table, 0)
