@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,6 @@ from demandcast.runtime import materialize
 from demandcast.sources.partitioning import key_buckets
 from demandcast.sources.warehouse import StoredTable
 
-_ANSWER_BUCKETS = 65_536
-_BUCKETS_PER_FOLDER = 8_192
-
 
 def summarize_city(prompts: DataFrame, service: TextService, generated_at: datetime) -> DataFrame:
     """One summary per city prompt; a failed call leaves its error in ``full_response``."""
@@ -34,16 +30,15 @@ def answer_missing(
 ) -> None:
     """Store an answer for each prompt that has none yet, or only a failure.
 
-    A month whose figures have changed has a new prompt, and is asked about again. The calls are
-    made in instalments that are stored one by one, so a job that stops loses at most about
-    ``calls_per_save`` paid answers.
+    A month whose figures have changed has a new prompt, and is asked about again. A new table
+    gets a bucket per ``calls_per_save`` prompts. The buckets are answered and stored one by one,
+    so a job that stops loses the paid answers of one bucket at most.
     """
-    # An instalment is a run of the table's buckets, so storing it rewrites few of its folders.
-    bucket = key_buckets("insight_id", _ANSWER_BUCKETS)
-    answers.ensure(generate_text(prompts, service).schema, f"{bucket} DIV {_BUCKETS_PER_FOLDER}")
+    prompts = materialize(prompts)
+    buckets = key_buckets("insight_id", 1 + prompts.count() // calls_per_save)
+    answers.ensure(generate_text(prompts, service).schema, buckets)
     finished = answers.read().where(F.col("error").isNull())
     pending = materialize(prompts.join(finished, ["insight_id", "prompt_text"], "left_anti"))
-    instalments = min(math.ceil(pending.count() / calls_per_save), _ANSWER_BUCKETS)
-    for instalment in range(instalments):
-        due = pending.where(f"{bucket} * {instalments} DIV {_ANSWER_BUCKETS} = {instalment}")
+    for bucket in answers.partitions_of(pending):
+        due = pending.where(f"{answers.partition_by} = {bucket}")
         answers.replace_by_key(materialize(generate_text(due, service)), ["insight_id"])

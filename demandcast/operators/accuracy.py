@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import in_years, week_start
+from demandcast.functions.dates import week_start
 from demandcast.operators.comparison import BASELINE, newest_predictions
 from demandcast.operators.metrics import regression_metrics
 
@@ -126,13 +126,9 @@ def error_bands(comparison: DataFrame, history_days: int = 90, min_errors: int =
     )
 
 
-def unscored_stretches(
-    predictions: DataFrame, agency_daily: DataFrame, first_year: int
-) -> DataFrame:
-    """Each agency's unbroken runs of days without a usable forecast, from ``first_year`` on."""
-    missing = agency_daily.where(in_years("asof_date", first_year)).join(
-        _usable_forecasts(predictions), AGENCY_DAY, "left_anti"
-    )
+def unscored_stretches(predictions: DataFrame, agency_daily: DataFrame) -> DataFrame:
+    """Each agency's unbroken runs of days without a usable forecast."""
+    missing = agency_daily.join(_usable_forecasts(predictions), AGENCY_DAY, "left_anti")
     # Along consecutive dates, the date minus its rank stays the same.
     rank = F.row_number().over(Window.partitionBy("agency_code").orderBy("asof_date"))
     return (

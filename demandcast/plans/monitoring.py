@@ -1,66 +1,88 @@
 """Jobs that watch models in service: their accuracy, their inputs and their logs.
 
-A warehouse that has no training or validation log yet starts from the source's.
+They look at the predictions, features and logs stored in ``target``. Whatever is not stored there
+comes from ``source``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.forecasting.catalog import FIRST_SCORING_YEAR, TRAINING_YEARS
+from demandcast.forecasting.catalog import AGENCY_NEXT_DAY, FIRST_SCORING_YEAR, TRAINING_YEARS
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
 from demandcast.functions.dates import in_years
-from demandcast.operators import accuracy, comparison, diagnostics, model_facts, series
+from demandcast.operators import accuracy, comparison, diagnostics, model_facts
 from demandcast.operators.calendars import DateSpan
-from demandcast.operators.daily import with_daily_measures
+from demandcast.operators.daily import daily_measures, with_daily_measures
+from demandcast.operators.rolling import WEEKLY, reach
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
 from demandcast.plans.build import Build
 from demandcast.plans.demand import Demand
 from demandcast.runtime import Run
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
 
+# The source tables that the library also writes itself, and their names in a warehouse.
+_OWN_TABLES = {
+    "agency_predictions": AGENCY_NEXT_DAY.output_table,
+    "training_facts": TRAINING_LOG.name,
+    "validation_facts": VALIDATION_LOG.name,
+}
+
 
-def prediction_run_metrics(spark: SparkSession, source: str) -> DataFrame:
+def prediction_run_metrics(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The six regression metrics of every stored scoring run against actual requests."""
-    return accuracy.run_metrics(_predictions(spark, source), _actuals(spark, source))
+    return accuracy.run_metrics(*_predictions_and_actuals(_watched(spark, source, target)))
 
 
-def forecast_accuracy_monthly(spark: SparkSession, source: str) -> DataFrame:
+def forecast_accuracy_monthly(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Next-day forecast accuracy and bias per agency and month."""
-    return accuracy.monthly_accuracy(_comparison(spark, source))
+    predictions, actuals = _predictions_and_actuals(_watched(spark, source, target))
+    return accuracy.monthly_accuracy(comparison.compare_with_actuals(predictions, actuals))
 
 
-def city_forecast_weekly(spark: SparkSession, source: str) -> DataFrame:
+def city_forecast_weekly(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Agency forecasts added up to city-wide weeks, and the share of demand that they cover."""
-    actuals = _actuals(spark, source)
-    compared = comparison.compare_with_actuals(_predictions(spark, source), actuals)
+    predictions, actuals = _predictions_and_actuals(_watched(spark, source, target))
+    compared = comparison.compare_with_actuals(predictions, actuals)
     return accuracy.weekly_city_forecast(compared, actuals)
 
 
-def forecast_skill(spark: SparkSession, source: str) -> DataFrame:
+def forecast_skill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Per agency, whether the forecasts beat a baseline that was knowable at the time."""
-    return accuracy.skill_against_baseline(_predictions(spark, source), _actuals(spark, source))
+    predictions, actuals = _predictions_and_actuals(_watched(spark, source, target))
+    return accuracy.skill_against_baseline(predictions, actuals)
 
 
-def forecast_intervals(spark: SparkSession, source: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """An 80% band around each stored forecast, from the agency's recent errors."""
-    return accuracy.error_bands(_comparison(spark, source))
+    predictions, actuals = _predictions_and_actuals(_watched(spark, source, target))
+    return accuracy.error_bands(comparison.compare_with_actuals(predictions, actuals))
 
 
-def prediction_gaps(spark: SparkSession, source: str) -> DataFrame:
+def prediction_gaps(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The stretches of days for which an agency has no usable forecast."""
-    demand = Demand.at(spark, source).by_agency()
-    return accuracy.unscored_stretches(_predictions(spark, source), demand, FIRST_SCORING_YEAR)
+    sources = _watched(spark, source, target)
+    demand = Demand(sources).within(DateSpan.of_years(FIRST_SCORING_YEAR)).by_agency()
+    return accuracy.unscored_stretches(sources.read("agency_predictions"), demand)
 
 
-def complaint_forecast_allocation(spark: SparkSession, source: str) -> DataFrame:
+def complaint_forecast_allocation(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Each agency's forecast split over its complaint types by their recent shares."""
-    complaints = with_daily_measures(
-        Demand.at(spark, source).by_complaint(),
-        series.COMPLAINT_KEYS,
-        ("requests_last_28day", "requests_next_1day"),
-    )
-    return accuracy.allocate_to_complaints(_predictions(spark, source), complaints)
+    sources = _watched(spark, source, target)
+    predictions = sources.read("agency_predictions")
+    measures = ("requests_last_28day", "requests_next_1day")
+    demand = _demand_around(sources, predictions, measures).by_complaint()
+    complaints = with_daily_measures(demand, COMPLAINT_KEYS, measures)
+    return accuracy.allocate_to_complaints(predictions, complaints)
 
 
 def feature_drift(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -87,14 +109,16 @@ def training_history_summary(spark: SparkSession, source: str) -> DataFrame:
     return model_facts.summarize_history(Sources(spark, source).read("training_iterations"))
 
 
-def training_facts_iterations(spark: SparkSession, source: str) -> DataFrame:
+def training_facts_iterations(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The training log's JSON histories, unpacked into loss curves."""
-    return model_facts.unpack_histories(Sources(spark, source).read("training_facts"))
+    return model_facts.unpack_histories(_watched(spark, source, target).read("training_facts"))
 
 
-def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Comparable models ranked by their logged error."""
-    sources = Sources(spark, source)
+    sources = _watched(spark, source, target)
     return model_facts.leaderboard(sources.read("training_facts"), sources.read("validation_facts"))
 
 
@@ -113,30 +137,33 @@ def validation_facts_upsert(
     spark: SparkSession, source: str, target: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Log the metrics of each model's newest predictions under ``run``; return the whole log."""
-    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    sources, warehouse = _watched(spark, source, target), Warehouse(spark, target)
     VALIDATION_LOG.adopt(warehouse, sources.read("validation_facts"))
     return log_validations(sources, warehouse, run or Run())
 
 
 def log_validations(sources: Sources, warehouse: Warehouse, run: Run) -> DataFrame:
     """Replace the validation fact of every model with stored predictions; return the whole log."""
-    predictions = sources.read("agency_predictions")
-    metrics = accuracy.run_metrics(predictions, _with_labels(Demand(sources)))
+    predictions, actuals = _predictions_and_actuals(sources)
+    metrics = accuracy.run_metrics(predictions, actuals)
     VALIDATION_LOG.record(warehouse, model_facts.validation_facts(metrics, predictions, run))
     return VALIDATION_LOG.read(warehouse)
 
 
-def _predictions(spark: SparkSession, source: str) -> DataFrame:
-    return Sources(spark, source).read("agency_predictions")
-
-
-def _actuals(spark: SparkSession, source: str) -> DataFrame:
-    return _with_labels(Demand.at(spark, source))
+def _watched(spark: SparkSession, source: str, target: str | None) -> Sources:
+    warehouse = Warehouse(spark, target)
+    stored = {name: own for name, own in _OWN_TABLES.items() if warehouse.has(own)}
+    overrides = {name: warehouse.table(own).read() for name, own in stored.items()}
+    return Sources(spark, source, overrides)
 
 
-def _with_labels(demand: Demand) -> DataFrame:
-    return with_daily_measures(demand.by_agency(), series.AGENCY_KEYS, comparison.REQUIRED_MEASURES)
+def _predictions_and_actuals(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    predictions, measures = sources.read("agency_predictions"), comparison.REQUIRED_MEASURES
+    demand = _demand_around(sources, predictions, measures).by_agency()
+    return predictions, with_daily_measures(demand, AGENCY_KEYS, measures)
 
 
-def _comparison(spark: SparkSession, source: str) -> DataFrame:
-    return comparison.compare_with_actuals(_predictions(spark, source), _actuals(spark, source))
+def _demand_around(sources: Sources, predictions: DataFrame, measures: Sequence[str]) -> Demand:
+    """The demand that ``measures`` need on the predicted dates and for a week on either side."""
+    dates = DateSpan.of(predictions).widened(WEEKLY, WEEKLY)
+    return Demand(sources).within(dates.widened(*reach(daily_measures(measures))))

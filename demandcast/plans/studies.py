@@ -14,7 +14,9 @@ from demandcast.forecasting.regressors import PREDICTION
 from demandcast.functions.dates import in_years
 from demandcast.operators import ridge
 from demandcast.operators.accuracy import AGENCY_DAY, PREDICTED
-from demandcast.operators.daily import with_daily_measures
+from demandcast.operators.calendars import DateSpan
+from demandcast.operators.daily import daily_measures, with_daily_measures
+from demandcast.operators.rolling import reach
 from demandcast.operators.series import AGENCY_KEYS
 from demandcast.plans.demand import Demand
 from demandcast.plans.models import prepared, trained
@@ -80,7 +82,8 @@ def per_agency_linear_models(
     label, means = AGENCY_NEXT_DAY.label, ("avg_requests_last_7day", "avg_requests_last_28day")
     inputs = ("requests", *means, "is_holiday")
     terms = {**{name: F.col(name) for name in inputs}, **ridge.weekday_indicators("asof_date")}
-    demand = Demand.at(spark, source).by_agency_with_calendar()
+    dates = DateSpan.of_years(TRAINING_YEARS[0]).widened(*reach(daily_measures(means)))
+    demand = Demand.at(spark, source).within(dates).by_agency_with_calendar()
     days = materialize(
         with_daily_measures(demand, AGENCY_KEYS, (label, *means))
         .where(in_years("asof_date", TRAINING_YEARS[0]))

@@ -54,6 +54,15 @@ class StoredTable:
         """The notes published with the current rows."""
         return self._state().notes
 
+    @property
+    def partition_by(self) -> str:
+        """The SQL expression that gives each row its partition number."""
+        return self._existing_state().partition_by or "0"
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` fall in."""
+        return [number for (number,) in rows.selectExpr(self.partition_by).distinct().collect()]
+
     def exists(self) -> bool:
         """Whether the table has been stored, even if empty."""
         return self.version > 0
@@ -121,8 +130,7 @@ class StoredTable:
         touched = [0]
         if state.folders and state.partition_by:
             changes = materialize(changes)
-            numbers = changes.select(F.expr(state.partition_by)).distinct()
-            touched = [number for (number,) in numbers.collect()]
+            touched = self.partitions_of(changes)
         self._write(state, combine(self._read(state, touched), changes), touched, notes)
 
     def replace_by_key(self, rows: DataFrame, keys: Sequence[str]) -> None:

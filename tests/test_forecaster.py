@@ -12,7 +12,7 @@ from demandcast.forecasting.catalog import AGENCY_NEXT_DAY
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
 from demandcast.forecasting.forecaster import Forecaster
 from demandcast.operators.metrics import REGRESSION_METRICS
-from demandcast.plans import models, studies
+from demandcast.plans import models, monitoring, studies
 from demandcast.sources.warehouse import Warehouse
 from demandcast.streaming import records
 from tests.comparing import assert_same_rows
@@ -98,6 +98,12 @@ def test_scoring_from_a_later_year_replaces_the_table(trained, run):
     assert_same_rows(stored.select(FORECAST), expected)
 
 
+def test_monitoring_looks_at_the_warehouse_s_own_predictions_and_logs(run):
+    for job in (monitoring.prediction_run_metrics, monitoring.model_leaderboard):
+        (row,) = run(job).collect()
+        assert (row.model_id, row.r2_score > 0) == (AGENCY_NEXT_DAY.model_id, True)
+
+
 def test_unseen_and_null_categories_are_scored(trained):
     forecaster, _ = trained
     strangers = {"agency_code": F.lit("UNSEEN"), "holiday_name": F.lit(None).cast("string")}
@@ -136,6 +142,8 @@ def test_a_week_ahead_starts_with_the_next_day_forecast(trained, run, sql):
         day=trained[1],
     )
     assert difference < 1e-9
+    error = "avg((actual_requests - predicted_requests) ** 2)"
+    assert sql.value(f"SELECT {error} < var_pop(actual_requests) FROM week")
 
 
 def test_guessed_days_get_the_features_that_real_ones_would(trained):

@@ -73,7 +73,7 @@ def test_choosing_models_and_steps(warehouse):
     with pytest.raises(SpecError, match="unknown steps: deploy"):
         ordered_steps(["deploy"])
     with pytest.raises(SpecError, match="model_type must be"):
-        Forecaster(replace(SPEC, model_type="ORACLE"), warehouse)
+        Forecaster(replace(SPEC, model_type="NONSENSE"), warehouse)
 
 
 def test_specs_load_from_toml_and_typos_are_reported(tmp_path):
