@@ -2,7 +2,8 @@
 
 They lie in ``sql`` folders beside the jobs and are written for clarity, not for speed. No job
 runs them: the tests do, and so can anyone who wants a second opinion on an extract of their data.
-A statement reads the source tables, and other statements, by name.
+A statement reads the source tables, and other statements, by name. Where a job fits a model, its
+statement gives the part of the result that does not depend on the fit.
 """
 
 from __future__ import annotations

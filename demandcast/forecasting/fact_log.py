@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from demandcast.sources.warehouse import StoredTable, Warehouse
 
 _NEW_LOG_BUCKETS = 16
 _ATTEMPTS = 5
+_WRITING = Lock()
 
 
 class FactLog(NamedTuple):
@@ -38,11 +40,12 @@ class FactLog(NamedTuple):
     def record(self, warehouse: Warehouse, facts: DataFrame) -> None:
         """Replace the rows of the models in ``facts`` and keep all others, in one step.
 
-        If the job of another model writes first, the facts are merged into its result.
+        Models of one run take turns. If another job writes first, this one merges into its result.
         """
         for attempts_left in reversed(range(_ATTEMPTS)):
             try:
-                return self.open(warehouse).replace_by_key(facts, ["model_id"])
+                with _WRITING:
+                    return self.open(warehouse).replace_by_key(facts, ["model_id"])
             except ConcurrentWriteError:
                 if not attempts_left:
                     raise

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from demandcast.forecasting.registry import ModelSlot, SavedModel, model_class
 from demandcast.forecasting.regressors import PREDICTION, Iteration
 from demandcast.forecasting.specs import ModelSpec, SpecError
 from demandcast.operators.metrics import REGRESSION_METRICS, regression_metrics
-from demandcast.runtime import Run, small_frame
+from demandcast.runtime import Run, side_by_side, small_frame
 from demandcast.sources.schemas import MODEL_IDENTITY
 from demandcast.sources.warehouse import Warehouse
 
@@ -162,15 +164,26 @@ def ordered_steps(steps: Collection[str]) -> list[str]:
     return [step for step in STEPS if step in steps]
 
 
-def run_steps(forecasters: Sequence[Forecaster], steps: Sequence[str]) -> DataFrame:
-    """Take each model through ``steps`` in turn, and report one row per model and step."""
-    report = []
-    for forecaster in forecasters:
+def run_steps(
+    forecasters: Sequence[Forecaster], steps: Sequence[str], independent: bool = False
+) -> DataFrame:
+    """Take each model through ``steps``, and report one row per model and step.
+
+    Models run in the order given, or side by side if they are ``independent`` of each other.
+    """
+
+    def report_on(forecaster: Forecaster) -> list[tuple]:
+        report = []
         for step in steps:
             rows, error = _run_step(forecaster, step)
             status = "skipped" if rows is None else "done"
             report.append((forecaster.spec.model_id, step, status, rows, error, forecaster.run.id))
-    return small_frame(forecasters[0].warehouse.spark, report, _REPORT_SCHEMA)
+        return report
+
+    spark = forecasters[0].warehouse.spark
+    runs = [partial(report_on, forecaster) for forecaster in forecasters]
+    reports = side_by_side(spark, runs) if independent else [run() for run in runs]
+    return small_frame(spark, chain.from_iterable(reports), _REPORT_SCHEMA)
 
 
 def _run_step(forecaster: Forecaster, step: str) -> tuple[int | None, float | None]:

@@ -92,6 +92,14 @@ class ModelSpec:
         """The table that scoring replaces."""
         return self.checked_scoring().output_table or f"predictions_{self.model_id}"
 
+    @property
+    def inputs(self) -> list[Rows]:
+        """The rows that the steps read which are not paused."""
+        wanted = [self.train, self.validation] if self.include_in_run else []
+        if self.include_in_forecast and self.scoring:
+            wanted.append(self.scoring.rows)
+        return [rows for rows in wanted if rows]
+
     def features(self, available: Sequence[str]) -> list[str]:
         """The feature columns, each once and in the order named.
 
@@ -144,11 +152,8 @@ def dates_read(specs: Sequence[ModelSpec]) -> dict[str, DateSpan]:
     """Per table, the dates that the specs' active steps read, or that complete their labels."""
     spans = defaultdict(DateSpan)
     for spec in specs:
-        inputs = [spec.train, spec.validation] if spec.include_in_run else []
-        if spec.include_in_forecast and spec.scoring:
-            inputs.append(spec.scoring.rows)
-        for rows in inputs:
-            if rows and rows.table:
+        for rows in spec.inputs:
+            if rows.table:
                 years = DateSpan.of_years(rows.first_year, rows.last_year)
                 spans[rows.table] = spans[rows.table].cover(years.widened(0, spec.horizon_days))
     return dict(spans)

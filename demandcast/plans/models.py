@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,18 @@ from demandcast.sources.warehouse import Warehouse
 
 def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> Supplied:
     """The years that ``specs`` read of tables that the warehouse lacks, computed on first use."""
+    computing = Lock()
 
     @cache
     def compute(name: str, dates: DateSpan) -> DataFrame:
         return materialize(build.excerpt(name, dates))
 
+    def compute_once(name: str, dates: DateSpan) -> DataFrame:
+        with computing:
+            return compute(name, dates)
+
     return {
-        name: partial(compute, name, dates)
+        name: partial(compute_once, name, dates)
         for name, dates in dates_read(specs).items()
         if name in TABLES and not build.warehouse.has(name)
     }
@@ -144,7 +150,7 @@ def run_model_specs(
     build = Build.at(spark, source, target, reuse_stored=True)
     supplied = missing_inputs(build, chosen)
     forecasters = [Forecaster(spec, build.warehouse, build.run, supplied) for spec in chosen]
-    return run_steps(forecasters, due)
+    return run_steps(forecasters, due, _independent(chosen))
 
 
 def forecast_end_to_end(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -218,6 +224,13 @@ def closure_time_model(spark: SparkSession, source: str, target: str | None = No
     return forecaster.predict().select(*spec.scoring.id_fields, spec.scoring.outcome_field)
 
 
+def _independent(specs: Sequence[ModelSpec]) -> bool:
+    """Whether no model can read or overwrite the predictions of another."""
+    outputs = [spec.scoring.output_table or spec.model_id for spec in specs if spec.scoring]
+    built_inputs = all(not rows.sql and rows.table in TABLES for s in specs for rows in s.inputs)
+    return built_inputs and len(outputs) == len(set(outputs))
+
+
 def _train_and_score(forecaster: Forecaster) -> DataFrame:
     """Train a model, replace its predictions table, and return that beside the known labels."""
     spec = forecaster.spec

@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.forecasting.catalog import AGENCY_NEXT_DAY
 from demandcast.insights.generation import TextService
 from demandcast.insights.prompts import agency_prompts, city_prompts
 from demandcast.insights.summaries import answer_missing
@@ -19,8 +20,9 @@ from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_with_
 from demandcast.operators.staging import stage_holidays, stage_requests
 from demandcast.plans.build import TABLES, Build
 from demandcast.plans.demand import Demand
-from demandcast.runtime import stack
-from demandcast.sources.inputs import Sources, read_requests
+from demandcast.runtime import small_frame, stack
+from demandcast.sources.inputs import MissingTableError, Sources, read_requests
+from demandcast.sources.schemas import AGENCY_PREDICTIONS
 from demandcast.sources.warehouse import Warehouse, publish_view
 
 logger = logging.getLogger(__name__)
@@ -185,7 +187,7 @@ def warehouse_build(
     Each table is replaced in one step, so a build that stops can simply be run again.
     """
     build = Build.at(spark, source, target, text_service=text_service)
-    predictions = build.sources.live_relation("agency_predictions")
+    predictions = _predictions_to_compare(build)
     views = publish_staged_views(spark, source)
     request_key_check(spark, source, strict=stop_on_null_keys)
     build.store()
@@ -200,6 +202,20 @@ def warehouse_build(
     )
 
 
+def _predictions_to_compare(build: Build) -> str:
+    """SQL for the warehouse's own predictions, or the source's. A first build may have neither."""
+    own = AGENCY_NEXT_DAY.output_table
+    if build.warehouse.has(own):
+        build.warehouse.publish_view(own)
+        return own
+    try:
+        return build.sources.live_relation("agency_predictions")
+    except MissingTableError:
+        logger.warning("there are no predictions yet, so the forecast view is empty")
+        publish_view(small_frame(build.warehouse.spark, [], AGENCY_PREDICTIONS), own)
+        return own
+
+
 def _inventory_row(name: str, kind: str, rows: DataFrame) -> DataFrame:
     total = F.sum("requests") if "requests" in rows.columns else F.lit(None)
     return rows.agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,10 @@ SOURCE_SCHEMAS = {
 _REQUIRED_COLUMNS = {"service_requests": schemas.CORE_REQUEST_COLUMNS, "zip_census": ("zip_code",)}
 
 
+class MissingTableError(schemas.SchemaError):
+    """A source lacks a table that a job reads."""
+
+
 class Sources:
     """The source tables at one location.
 
@@ -44,12 +49,7 @@ class Sources:
 
     def read(self, name: str, required: Collection[str] | None = None) -> DataFrame:
         """A source table, after a check of its types and of its usual or ``required`` columns."""
-        if name in self._overrides:
-            rows = self._overrides[name]
-        elif self._in_catalog:
-            rows = self.spark.table(self._identifier(name))
-        else:
-            rows = self.spark.read.parquet(f"{self.location}/{name}.parquet")
+        rows = self._overrides[name] if name in self._overrides else self._load(name)
         required = required or _REQUIRED_COLUMNS.get(name)
         return schemas.conform(rows, SOURCE_SCHEMAS[name], name, required)
 
@@ -79,6 +79,16 @@ class Sources:
         )
         return f"(SELECT {columns} FROM {relation})"
 
+    def _load(self, name: str) -> DataFrame:
+        try:
+            if self._in_catalog:
+                return self.spark.table(self._identifier(name))
+            return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+        except AnalysisException as failure:
+            if failure.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise MissingTableError(f"{self.location} has no table {name}") from None
+            raise
+
     @property
     def _in_catalog(self) -> bool:
         return self.location.startswith(CATALOG_PREFIX)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -183,12 +183,12 @@ class StoredTable:
         if state.partition_by:
             # Rebalancing gives each partition few files, and splits a hot one over many tasks.
             numbered = rows.withColumn(_PARTITION, F.expr(state.partition_by))
-            writer = numbered.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            writer = _writer(numbered.hint("rebalance", _PARTITION)).partitionBy(_PARTITION)
             writer.parquet(self._folder.path(folder))
             for name in self._folder.names(f"{folder}/{_PARTITION}=*"):
                 folders[name.partition("=")[2]] = f"{folder}/{name}"
         else:
-            rows.write.parquet(self._folder.path(folder))
+            _writer(rows).parquet(self._folder.path(folder))
             folders["0"] = folder
         self._publish(replace(state, folders=folders, notes={**state.notes, **(notes or {})}))
 
@@ -236,5 +236,13 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(quoted(name))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Compressing measures as they are is faster than building dictionaries, and about as small."""
+    numbers = [name for name, kind in rows.dtypes if kind in ("bigint", "double")]
+    options = {f"parquet.enable.dictionary#{name}": False for name in numbers}
+    options |= {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+    return rows.write.options(**options)
+
+
 def _is_plain(name: str) -> bool:
     return name.replace("-", "_").isidentifier()

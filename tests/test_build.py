@@ -1,5 +1,6 @@
 """Building all tables, or some of them."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -12,7 +13,7 @@ from demandcast.runtime import side_by_side
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.made_up import deliver, request, write_tables
+from tests.made_up import as_frame, deliver, request, write_tables
 
 COLUMN_COUNTS = {
     "staged_requests": 17,
@@ -92,6 +93,22 @@ def test_a_log_without_dates_has_no_series(spark, tmp_path):
     assert tables.agency_daily_metrics(spark, source).isEmpty()
 
 
+def test_a_first_build_needs_no_predictions_and_a_second_doubles_nothing(spark, tmp_path):
+    def row_counts():
+        inventory = tables.warehouse_build(spark, str(tmp_path), warehouse.root)
+        return dict(inventory.select("table_name", "row_count").collect())
+
+    warehouse = Warehouse(spark)
+    deliver(tmp_path, "service_requests", [request(1, "2021-01-01"), request(2, "2021-01-09")])
+    deliver(tmp_path, "holiday_events", [])
+    deliver(tmp_path, "zip_census", [])
+    first = row_counts()
+    assert (first["agency_daily_metrics"], first["agency_daily_forecast"]) == (9, 0)
+    scored = as_frame(spark, "agency_predictions", [("PARKS", date(2021, 1, 2), 1.0, "run")])
+    warehouse.table("ml_agency_daily_predictions").replace(scored)
+    assert row_counts() == {**first, "agency_daily_forecast": 1}
+
+
 def test_null_keys_can_stop_the_build(spark, odd_source, warehouse):
     with pytest.raises(tables.DataTestError):
         tables.warehouse_build(spark, odd_source, warehouse.root, stop_on_null_keys=True)

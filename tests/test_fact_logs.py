@@ -1,7 +1,6 @@
 """The logs of trainings and validations keep one fact per logged model, and everything else."""
 
 from demandcast.forecasting.fact_log import VALIDATION_LOG
-from demandcast.operators.metrics import REGRESSION_METRICS
 from demandcast.plans import monitoring
 from demandcast.runtime import Run
 from demandcast.sources.versions import VersionedFolder
@@ -17,19 +16,8 @@ def test_logging_trainings_twice_changes_nothing(spark, odd_source, warehouse, c
 
 def test_each_model_s_newest_run_replaces_its_validation(spark, odd_source, warehouse, checker):
     expected = checker(odd_source).query(
-        f"""
-        WITH newest AS (
-            SELECT DISTINCT ON (model_id) * FROM prediction_run_metrics
-            ORDER BY predicted_at DESC, model_run_id DESC
-        )
-        SELECT * FROM validation_facts ANTI JOIN newest USING (model_id)
-        UNION ALL
-        SELECT 'audit', max(model_name), max(model_version), model_id, max(model_type),
-               any_value(to_json(struct_pack({", ".join(REGRESSION_METRICS)}))::VARCHAR),
-               TIMESTAMPTZ '2030-01-01'
-        FROM newest JOIN agency_predictions USING (model_id)
-        GROUP BY model_id
-        """
+        "SELECT * FROM validation_facts ANTI JOIN newest_run_validations USING (model_id) "
+        "UNION ALL SELECT 'audit', *, TIMESTAMPTZ '2030-01-01' FROM newest_run_validations"
     )
     for _ in range(2):
         run = Run("audit", at("2030-01-01"))
@@ -38,15 +26,16 @@ def test_each_model_s_newest_run_replaces_its_validation(spark, odd_source, ware
 
 
 def test_two_models_logged_at_once_are_both_kept(spark, warehouse, monkeypatch):
-    def log(model):
-        VALIDATION_LOG.record(warehouse, as_frame(spark, "validation_facts", [{"model_id": model}]))
+    def fact(model):
+        return as_frame(spark, "validation_facts", [{"model_id": model}])
 
     def overtaken(folder):
+        """Another process publishes just as this one starts to write."""
         monkeypatch.undo()
-        log("faster")
+        VALIDATION_LOG.open(warehouse).replace_by_key(fact("faster"), ["model_id"])
         return folder.new_data_folder()
 
     monkeypatch.setattr(VersionedFolder, "new_data_folder", overtaken)
-    log("slower")
+    VALIDATION_LOG.record(warehouse, fact("slower"))
     logged = VALIDATION_LOG.read(warehouse).collect()
     assert sorted(fact.model_id for fact in logged) == ["faster", "slower"]

@@ -77,11 +77,7 @@ def test_calendar_factors_reproduce_every_margin(spark, odd_source, known):
     columns = ("asof_year", "asof_month", "asof_dayofweek", "is_holiday")
     factors = ["year_factor", "month_factor", "weekday_factor", "holiday_factor"]
     found = as_pandas(reports.calendar_factor_fit(spark, odd_source), "agency_code", *columns)
-    cells = known(
-        f"SELECT agency_code, {', '.join(columns)}, count(*) AS days, "
-        "sum(requests)::BIGINT AS requests "
-        "FROM agency_days JOIN holiday_calendar USING (asof_date) GROUP BY ALL ORDER BY ALL"
-    )
+    cells = known("SELECT * FROM calendar_cells ORDER BY ALL")
     assert found[cells.columns].equals(cells)
     np.testing.assert_allclose(found["expected_requests"], found[["days", *factors]].prod(axis=1))
     for column, factor in zip(columns, factors):

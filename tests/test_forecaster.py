@@ -128,13 +128,7 @@ def test_contributions_add_up_to_the_prediction(run):
 
 def test_a_week_ahead_starts_with_the_next_day_forecast(trained, run, sql):
     week = run(studies.recursive_week_forecast)
-    paths = sql.query(
-        "SELECT agency_code, asof_date - horizon::INTEGER AS origin_date, horizon, "
-        "asof_date AS target_date, requests AS actual_requests "
-        "FROM (SELECT *, dayofweek(asof_date) + 1 AS horizon FROM agency_days) "
-        "WHERE year(origin_date) >= 2021 AND origin_date + 7 IN (FROM log_dates)"
-    )
-    assert_same_rows(week.drop("predicted_requests"), paths)
+    assert_same_rows(week.drop("predicted_requests"), sql.table("week_ahead_actuals"))
     difference = sql.value(
         f"SELECT max(abs(week.predicted_requests - greatest({GUESS}, 0))) FROM week JOIN day "
         "ON week.agency_code = day.agency_code AND origin_date = asof_date AND horizon = 1",

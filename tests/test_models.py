@@ -17,22 +17,13 @@ from demandcast.sources.versions import NotStoredError
 from demandcast.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
-# Each forecast's rows, with the label where all the days or weeks that it covers are known.
+# The definition of each forecast's rows and labels.
 LABELLED_ROWS = {
-    "city_next_day_forecast": "SELECT asof_date, requests_next_1day FROM city_daily_metrics",
-    "agency_next_week_forecast": """
-        SELECT agency_code, asof_date,
-               if(asof_date + 7 IN (FROM log_dates), requests_next_7day, NULL) AS requests_next_7day
-        FROM agency_daily_metrics""",
-    "complaint_next_day_forecast": """
-        SELECT agency_code, complaint_type_normalized, asof_date, requests_next_1day
-        FROM complaint_daily_metrics WHERE complaint_type_normalized IS NOT NULL""",
-    "agency_four_week_forecast": """
-        SELECT agency_code, asof_week,
-               if(asof_week + 34 IN (FROM log_dates), requests_next_4week, NULL) requests_next_4week
-        FROM agency_weekly_metrics WHERE request_days = 7""",
-    "custom_model_spec": """
-        SELECT agency_code, asof_date, requests_next_1day FROM agency_daily_metrics""",
+    "city_next_day_forecast": "city_next_day_labels",
+    "agency_next_week_forecast": "agency_next_week_labels",
+    "complaint_next_day_forecast": "complaint_next_day_labels",
+    "agency_four_week_forecast": "agency_four_week_labels",
+    "custom_model_spec": "agency_next_day_labels",
 }
 STUDIES = ("rolling_origin_backtest", "parameter_search", "run_model_specs", "closure_time_model")
 
@@ -75,8 +66,8 @@ def logged(log, warehouse):
 @pytest.mark.parametrize("name", LABELLED_ROWS)
 def test_a_model_scores_all_its_rows_better_than_a_constant(name, runs, sql):
     forecasts, warehouse = runs[name]
-    *ids, label = sql.query(LABELLED_ROWS[name]).column_names
-    by_year = f"({LABELLED_ROWS[name]}) WHERE year({ids[-1]})"
+    *ids, label = sql.table(LABELLED_ROWS[name]).column_names
+    by_year = f"{LABELLED_ROWS[name]} WHERE year({ids[-1]})"
     assert_same_rows(forecasts.select(*ids, label), sql.query(f"SELECT * FROM {by_year} >= 2021"))
     mean = sql.value(f"SELECT avg({label}) FROM {by_year} IN (2019, 2020)")
     ratio = f"avg(({label} - predicted_{label}) ** 2) / avg(({label} - {mean}) ** 2)"
@@ -114,23 +105,11 @@ def test_the_search_logs_every_candidate_and_saves_the_best(runs, sql):
 
 def test_each_fold_learns_from_the_two_years_before_it(runs, sql):
     backtest, _ = runs["rolling_origin_backtest"]
-    folds = """
-        SELECT fold_start, count(*) AS fitted_rows, avg(next_requests) AS mean FROM (
-            SELECT * FROM (SELECT DISTINCT date_trunc('quarter', asof_date)::DATE AS fold_start
-                           FROM log_dates WHERE year(asof_date) >= 2021)
-            JOIN agency_days ON asof_date >= fold_start - INTERVAL 2 YEAR AND asof_date < fold_start
-            QUALIFY cume_dist() OVER (PARTITION BY fold_start ORDER BY asof_date) <= 0.8
-        ) GROUP BY fold_start"""
-    expected = sql.query(
-        "SELECT agency_code, asof_date, fold_start, fitted_rows, next_requests requests_next_1day "
-        f"FROM agency_days JOIN ({folds}) ON fold_start = date_trunc('quarter', asof_date)"
-    )
+    expected = sql.table("backtest_rows").drop_columns("fitted_mean")
     assert_same_rows(backtest.drop("predicted_requests_next_1day"), expected)
-    assert sql.value(
-        "SELECT avg((requests_next_1day - predicted_requests_next_1day) ** 2) "
-        f"< avg((requests_next_1day - mean) ** 2) FROM found JOIN ({folds}) USING (fold_start)",
-        found=backtest,
-    )
+    error = "SELECT avg((requests_next_1day - {}) ** 2) FROM {}".format
+    model_error = sql.value(error("predicted_requests_next_1day", "found"), found=backtest)
+    assert model_error < sql.value(error("fitted_mean", "backtest_rows"))
 
 
 def test_closing_times_are_estimated_better_than_by_a_constant(runs, sql):

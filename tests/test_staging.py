@@ -63,6 +63,12 @@ def test_all_schema_problems_are_reported_together(spark):
         Sources(spark, "unused", {"service_requests": log}).read("service_requests")
 
 
+@pytest.mark.parametrize("location", ["/no/such/folder", "catalog:default"])
+def test_a_missing_table_is_named(spark, location):
+    with pytest.raises(SchemaError, match="has no table zip_census"):
+        tables.staged_zip_codes(spark, location)
+
+
 def test_narrower_types_are_widened_and_extra_columns_pass(spark):
     log = spark.createDataFrame(
         [(1, datetime(2021, 1, 1, 23), None, "A", "b", "kept")],
