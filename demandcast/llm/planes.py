@@ -22,7 +22,8 @@ ID = np.dtype("<u4")
 BYTE_PLANES, BIT_PLANES = 4, 32
 _MAGIC = b"IDPLANE1"
 # The number of ids, the ids per block, the planes per block, and the magic bytes.
-_TRAILER = struct.Struct("<QII8s")
+_TRAILER = "<QII8s"
+_TRAILER_BYTES = struct.calcsize(_TRAILER)
 
 
 def to_planes(ids: np.ndarray, planes: int) -> np.ndarray:
@@ -64,7 +65,7 @@ class PlaneWriter:
         if len(self._waiting):
             self._write_chunk()
         self._stream.write(np.array(self._offsets, "<u8").tobytes())
-        self._stream.write(_TRAILER.pack(self.count, self._block_ids, self._planes, _MAGIC))
+        self._stream.write(struct.pack(_TRAILER, self.count, self._block_ids, self._planes, _MAGIC))
 
     def _write_chunk(self) -> None:
         block, self._waiting = np.split(self._waiting, [self._block_ids])
@@ -78,11 +79,11 @@ class PlaneReader:
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
-        index_end = file.size() - _TRAILER.size
-        trailer = file.read_at(_TRAILER.size, max(0, index_end))
+        index_end = file.size() - _TRAILER_BYTES
+        trailer = file.read_at(_TRAILER_BYTES, max(0, index_end))
         if not trailer.endswith(_MAGIC):
             raise ValueError("not a complete token file")
-        self.count, self._block_ids, self._planes, _ = _TRAILER.unpack(trailer)
+        self.count, self._block_ids, self._planes, _ = struct.unpack(_TRAILER, trailer)
         chunks = -(-self.count // self._block_ids)
         index_bytes = 8 * (chunks * self._planes + 1)
         self._offsets = np.frombuffer(file.read_at(index_bytes, index_end - index_bytes), "<u8")
