@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,27 @@ def sortable_id(name: str) -> Column:
     return F.coalesce(column(name).cast("long"), F.lit(LAST_ID))
 
 
+def digest(*values: Column | str) -> Column:
+    """A 128-bit hash, which can stand in for long values as the key of a join."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
+def unpack_rows(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``row`` as columns, with ``results`` added or replacing them.
+
+    A caller's columns travel in that struct, where they cannot clash with an operator's own.
+    """
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(quoted(name), value)
+    return packed.select(row.alias("row")).select("row.*")
+
+
+def costly_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """A function of Arrow arrays that the optimiser may not copy into a filter, to run it twice."""
+    return F.arrow_udf(function, returns).asNondeterministic()
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table, of which later passes read only some columns."""
     spark = rows.sparkSession
@@ -41,6 +63,7 @@ def parts_of(rows: DataFrame, part_bytes: int) -> int:
     """How many parts of ``part_bytes`` the tables under ``rows`` make, by their stored sizes."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     nodes = (leaves.apply(index) for index in range(leaves.size()))
-    sizes = (int(str(node.stats().sizeInBytes())) for node in nodes if "Relation" in node.nodeName())
+    tables = (node for node in nodes if "Relation" in node.nodeName())
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
     # A table without statistics reports the largest long.
     return math.ceil(sum(size for size in sizes if size < LAST_ID) / part_bytes)

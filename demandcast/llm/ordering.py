@@ -47,7 +47,8 @@ def with_totals_before(
     share a range, so it should end in a column that tells them apart.
     """
     key = F.struct(*order)
-    bounds = _range_bounds(rows, key)
+    least_ranges = RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    bounds = range_bounds(rows, key, ROWS_PER_RANGE, least_ranges)
     ranged = rows.withColumn("_range", count_up_to(key, bounds, rows.select(*order).schema))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     of_range = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
@@ -61,10 +62,10 @@ def with_totals_before(
     return ranged.withColumns(totals).drop("_range")
 
 
-def _range_bounds(rows: DataFrame, key: Column) -> list[dict]:
+def range_bounds(rows: DataFrame, key: Column, rows_per_range: int, least_ranges: int) -> list:
     """Ascending keys that cut ``rows`` into at most ``MAX_RANGES`` ranges of similar size."""
     count = rows.count()
-    wanted = max(RANGES_PER_TASK * shuffle_width(rows.sparkSession), count // ROWS_PER_RANGE)
+    wanted = max(least_ranges, count // rows_per_range)
     one_in = count // (SAMPLES_PER_RANGE * min(wanted, MAX_RANGES)) + 1
     sample = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)
     ascending = F.sort_array(F.collect_list(key))

@@ -5,20 +5,41 @@ The results carry digests in place of texts and ids, so that two runs are cheap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.embedding_dedup import embedding_groups
 from demandcast.llm.mixing import plan_mix
 from demandcast.llm.packing import pack_along_curve
+from demandcast.llm.segmentation import count_words
 from demandcast.llm.sharding import assign_shards
+from demandcast.llm.simhash import simhash_groups
+from demandcast.llm.substrings import remove_repeated_passages
 from demandcast.llm.token_files import read_token_files, write_token_files
 from demandcast.llm.tokenizing import Vocabulary
-from demandcast.runtime import scratch_folder
-
+from demandcast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from demandcast.llm.url_filter import judge_urls
+from demandcast.llm.vector_search import build_index, top_k
+from demandcast.llm.window_classifier import WindowClassifier
+from demandcast.runtime import scratch_folder, small_frame
+
+WINDOW_WORDS = 20
+NEIGHBOURS, QUERY_EVERY, VECTOR_SCALE = 20, 20, 64
+SIMHASH = {"shingle_words": 3, "max_distance": 2}
+MIN_COSINE = 0.98
+FOLDS = 5
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 SEQUENCE_LENGTH = 2048
 SHARDS, ROW_OVERHEAD_BYTES = 40, 16
 SOURCE_WEIGHTS = (5, 2, 1)
+# Verdict, host and path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -26,17 +47,51 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    cut = remove_repeated_passages(documents, WINDOW_WORDS)
+    return cut.select("doc_id", "n_words", "n_removed", kept)
+
+
+def top_inner_products(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth vector, the others with the largest inner products, in whole numbers."""
+
+    def to_whole(value: Column) -> Column:
+        scaled = value.cast("double") * VECTOR_SCALE
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+
+    embeddings = read_table(spark, source, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", to_whole).alias("embedding"))
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k(build_index(vectors), asked, NEIGHBOURS, exclude_own_id=True)
+
+
+def simhash_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    groups = simhash_groups(read_table(spark, source, "documents"), **SIMHASH)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links to nearly parallel ones of its label, and its group."""
+    embeddings = read_table(spark, source, "embeddings")
+    return embedding_groups(embeddings, MIN_COSINE, label_column="label")
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_digests(read_table(spark, source, "documents"))
+    return pack(read_table(spark, source, "documents")).drop("ids")
 
 
-def piece_digests(documents: DataFrame) -> DataFrame:
-    """Pack ``documents``, and give a checksum of each piece's ids."""
+def pack(documents: DataFrame) -> DataFrame:
+    """The pieces of ``documents``, with their ids and a checksum of them."""
     pieces = pack_along_curve(documents, Vocabulary.load(TOKENIZER_FILE, END_ID), SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     places = ["sequence_id", "offset", "curve_key"]
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *places)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *places, "ids")
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
@@ -67,3 +122,32 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     plan = plan_mix(read_table(spark, source, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def toxicity_model(spark: SparkSession, source: str) -> WindowClassifier:
+    """The classifier that the corpus's labels give, without those of the held-out fold."""
+    labels = read_table(spark, source, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the classifier."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    return score_toxicity(documents, toxicity_model(spark, source)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is allowed, with host words learnt from the pages' own text."""
+    pages = read_table(spark, source, "pages")
+    unigrams = count_words(pages, F.regexp_replace("html", "<[^<>]*>", " "))
+    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(pages.select("page_id", "url"), rules, unigrams).drop("url")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0

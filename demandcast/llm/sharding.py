@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.execution import store
+from demandcast.llm.execution import store, unpack_rows
 from demandcast.llm.ordering import array_literal, count_up_to, with_totals_before
 
 MIN_PAGE_ROWS = 128
@@ -42,11 +42,9 @@ def assign_shards(
     line = _Boundaries(placed, max(MIN_PAGE_ROWS, math.isqrt(placed.count() // shards)))
     cuts = _best_cuts(line, shards)
     first_ranks = array_literal([0, *map(line.rows_before, cuts)])
-    shard = F.col("shard")
-    result = F.col("row").withField("shard", shard)
-    result = result.withField("slot", F.col("rank") - F.get(first_ranks, shard))
     sharded = placed.withColumn("shard", count_up_to(F.col("position"), cuts))
-    return sharded.select(result.alias("row")).select("row.*")
+    slot = F.col("rank") - F.get(first_ranks, F.col("shard"))
+    return unpack_rows(sharded, {"shard": F.col("shard"), "slot": slot})
 
 
 def _lay_end_to_end(rows: DataFrame, size: Column, group: Column, order: Column) -> DataFrame:

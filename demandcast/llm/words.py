@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,12 @@ def small_batches(
             yield batch[rows]
 
 
+def lower_case(separators: str = "") -> bytes:
+    """A table that lower-cases A to Z, and turns the ASCII ``separators`` into spaces."""
+    before, after = ascii_uppercase + separators, ascii_lowercase + " " * len(separators)
+    return bytes.maketrans(before.encode(), after.encode())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each binary value."""
     values = strings.to_numpy(zero_copy_only=False)
