@@ -124,6 +124,17 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def join_hot(
+    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which many may share a key, with a ``lookup`` that was grouped by that key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from the join's own
+    shuffles. The lookup is therefore dealt anew, rather than left where its grouping put it.
+    """
+    return rows.join(lookup.hint("rebalance"), keys, how)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few values already at hand, such as a model's losses per iteration."""
     if isinstance(schema, str):
