@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.execution import store
+from demandcast.runtime import join_hot
 
 LINKS = "node long, root long"
 LINKS_PER_TASK = 1 << 20
@@ -64,7 +65,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         if parts == 1:
             return stars
         above = stars.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        chained = stars.join(above.withColumnRenamed("node", "root"), "root", "left")
+        chained = join_hot(stars, above.withColumnRenamed("node", "root"), "root", "left")
         if above.where("least != most").isEmpty() and chained.where("least IS NOT NULL").isEmpty():
             return stars.distinct()
         links = chained.select("node", F.coalesce("least", "root").alias("root"))
@@ -75,7 +76,7 @@ def with_leaders(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
     rooted = nodes.join(component_roots(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     leaders = rooted.groupBy("root").agg(F.min(value).alias("leader"))
-    return rooted.join(leaders, "root").drop("root")
+    return join_hot(rooted, leaders, "root").drop("root")
 
 
 def _to_stars(links: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from demandcast.llm.arrays import run_bounds, to_lists, to_matrix
 from demandcast.llm.components import Forest, with_leaders
 from demandcast.llm.execution import column, digest, store
 from demandcast.llm.lattice import LatticeHash
-from demandcast.runtime import spread
+from demandcast.runtime import join_hot, spread
 
 _HASHED_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 18
@@ -107,7 +107,8 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_vectors: int) -> DataFra
     )
     parts = F.ceil(F.col("visits") / tile_vectors).alias("parts")
     crowded = cells.where("visits > 1 AND nearest = 0").select("cell", parts)
-    met = visits.join(crowded, "cell").join(nodes.select("node", "copies", "vector", "cells"), "node")
+    details = nodes.select("node", "copies", "vector", "cells")
+    met = join_hot(visits, crowded, "cell").join(details, "node")
     dealt = met.select(
         "*",
         F.pmod(F.xxhash64("node"), "parts").alias("part"),

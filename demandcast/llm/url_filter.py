@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.execution import column, digest, store, unpack_rows
 from demandcast.llm.segmentation import segment_names
-from demandcast.runtime import small_frame
+from demandcast.runtime import join_hot, small_frame
 
 # Words that mark a host as an adult, gambling, drug-selling, spam or piracy site.
 UNWANTED_WORDS = (
@@ -83,7 +83,8 @@ def judge_urls(
     training = words.select("shape", "word").distinct().join(labels, "shape")
     scores = _scores(words, fit_naive_bayes(store(training, "url-examples")))
 
-    judged = urls.join(scores, "shape", "left").join(_rules_by_host(urls, rules), "host", "left")
+    judged = join_hot(urls, scores, "shape", "left")
+    judged = join_hot(judged, _rules_by_host(urls, rules), "host", "left")
     fitting = F.filter("rules", lambda rule: F.startswith("path", rule.path))
     judged = judged.withColumn("rule", F.array_max(fitting)).fillna({"score": 0.0})
     by_model = F.when(F.col("score") > 0.5, "block").otherwise("allow")
