@@ -39,14 +39,20 @@ def logits(network: Parameters, inputs: np.ndarray) -> np.ndarray:
 
 
 def gradients(
-    network: Parameters, inputs: np.ndarray, labels: np.ndarray
+    network: Parameters, inputs: np.ndarray, labels: np.ndarray, flipped: float
 ) -> tuple[Parameters, np.ndarray]:
-    """The gradients of the mean cross-entropy, by the parameters and by the inputs."""
+    """The gradients of the mean log loss, by the parameters and by the inputs.
+
+    The loss allows for a share of ``flipped`` labels, so a hopeless example stops pulling.
+    """
     tapes = ([], [])
     states = _both_directions(network, inputs, tapes)
     log_odds, attention, votes = _pool(network, states)
 
-    by_logit = (sigmoid(log_odds) - labels) / len(labels)
+    sign = 2 * labels - 1
+    right = sigmoid(sign * log_odds)
+    explained = (1 - 2 * flipped) * right + 1e-12
+    by_logit = -sign * (1 - right) * explained / (explained + flipped) / len(labels)
     by_vote = attention * by_logit
     by_attention = by_vote * (votes - (attention * votes).sum(axis=0))
     found = {name: np.zeros_like(values) for name, values in network.items()}

@@ -22,7 +22,11 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's shape and its training schedule."""
+    """The network's shape and its training schedule.
+
+    ``input_noise`` keeps the network from magnifying faint differences between embeddings.
+    ``label_noise`` is the share of labels assumed wrong, which it then need not explain.
+    """
 
     window_words: int = 32
     stride_words: int = 24
@@ -33,7 +37,9 @@ class Settings:
     steps_per_epoch: int = 80
     windows_per_step: int = 128
     network_rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.2
+    input_noise: float = 0.2
+    label_noise: float = 0.03
     seed: int = 0
 
     def __post_init__(self):
@@ -98,7 +104,7 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, settings: Settings) -> W
         examples = _Examples(parts, [_highest_windows(model, part, epoch) for part in parts])
         for _ in range(settings.steps_per_epoch):
             drawn = random.choice(len(labels), settings.windows_per_step, p=chances)
-            _train_step(model, optimiser, *examples.features(drawn), labels[drawn])
+            _train_step(model, optimiser, random, *examples.features(drawn), labels[drawn])
     return model
 
 
@@ -120,9 +126,10 @@ class _Examples:
         features, counts = [], []
         for part, which in zip(parts, chosen):
             words = part.windows(which).T
-            bounds = np.searchsorted(part.owners, np.arange(part.padding + 2))
+            by_word = part.features[np.argsort(part.owners, kind="stable")]
+            bounds = bounds_of(np.bincount(part.owners, minlength=part.padding + 1))
             counts.append(np.diff(bounds)[words])
-            features.append(part.features[ranges(bounds[words].ravel(), counts[-1].ravel())])
+            features.append(by_word[ranges(bounds[words].ravel(), counts[-1].ravel())])
         self._features, self._counts = np.concatenate(features), np.concatenate(counts)
         self._starts = bounds_of(self._counts.ravel())[:-1].reshape(self._counts.shape)
 
@@ -135,16 +142,18 @@ class _Examples:
 def _train_step(
     model: WindowClassifier,
     optimiser: recurrent.Adam,
+    random: np.random.Generator,
     features: np.ndarray,
     places: np.ndarray,
     labels: np.ndarray,
 ) -> None:
-    length = model.settings.window_words
-    vectors = embed(model.embeddings, features, places, length * len(labels))
-    inputs = vectors.reshape(length, len(labels), -1).transpose(0, 2, 1)
-    by_network, by_inputs = recurrent.gradients(model.network, inputs, labels.astype(np.float32))
+    settings, labels = model.settings, labels.astype(np.float32)
+    vectors = embed(model.embeddings, features, places, settings.window_words * len(labels))
+    vectors += settings.input_noise * random.standard_normal(vectors.shape, np.float32)
+    inputs = vectors.reshape(settings.window_words, len(labels), -1).transpose(0, 2, 1)
+    by_network, by_inputs = recurrent.gradients(model.network, inputs, labels, settings.label_noise)
     optimiser.step(by_network)
     by_vectors = by_inputs.transpose(0, 2, 1).reshape(vectors.shape)
     by_embeddings = embed(by_vectors, places, features, len(model.embeddings))
     # Plain descent, since an adaptive rate would let rare features memorise single texts.
-    model.embeddings[:] -= model.settings.embedding_rate * by_embeddings
+    model.embeddings[:] -= settings.embedding_rate * by_embeddings

@@ -1,7 +1,8 @@
 """The word and character inputs of a text classifier, and the overlapping windows it reads.
 
-A word's features are the word itself and each stretch of four of its bytes, with marks for both
-its ends. Its input vector is the sum of the embeddings of those features that the model knows.
+A word's features are the word itself, each stretch of four of its bytes, and its first five to eight
+bytes, which its inflections share. A space marks both its ends. Its input vector is the sum of the
+embeddings of those features that the model knows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from demandcast.llm.recurrent import sigmoid
 from demandcast.llm.words import Words, hash_strings, lower_case
 
 GRAM_BYTES = 4
+STEM_BYTES = (5, 6, 7, 8)
 # Set in the feature of a whole word, and in that of no stretch of bytes.
 _WORD_BIT = 1 << 63
 
@@ -104,12 +106,16 @@ def _summed(counts: pa.Table) -> pa.Table:
 
 
 def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all words in turn, and the index of the word that each belongs to."""
+    """The features of all words, and the index of the word that each belongs to."""
     letters, bounds = from_binary(words)
-    spaced = np.append(np.insert(letters, bounds, ord(" ")), np.zeros(GRAM_BYTES, np.uint8))
-    grams = np.ndarray(len(spaced) - GRAM_BYTES + 1, f"<u{GRAM_BYTES}", spaced, strides=(1,))
-    # Each word gets one slot more than it has stretches, for the word as a whole.
-    slots = np.maximum(np.diff(bounds) + 3 - GRAM_BYTES, 0) + 1
-    features = grams[ranges(bounds[:-1] + np.arange(len(words)), slots)].astype(np.uint64)
-    features[np.cumsum(slots) - 1] = hash_strings(words.cast(pa.binary())) | _WORD_BIT
-    return features, np.repeat(np.arange(len(words), dtype=np.int32), slots)
+    spaced = np.append(np.insert(letters, bounds, ord(" ")), np.zeros(8, np.uint8))
+    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    word = np.arange(len(words), dtype=np.int32)
+    starts, lengths = bounds[:-1] + word, np.diff(bounds) + 2
+
+    features, owners = [hash_strings(words.cast(pa.binary())) | _WORD_BIT], [word]
+    for width in (GRAM_BYTES, *STEM_BYTES):
+        count = np.clip(lengths - width + 1, 0, None if width == GRAM_BYTES else 1)
+        features.append(eight_bytes[ranges(starts, count)] & (min(256**width, _WORD_BIT) - 1))
+        owners.append(np.repeat(word, count))
+    return np.concatenate(features), np.concatenate(owners)

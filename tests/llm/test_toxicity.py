@@ -80,10 +80,10 @@ def test_gradients_agree_with_finite_differences():
     inputs, labels = draw.normal(size=(5, 3, 4)), np.array([0.0, 1, 1, 0])
 
     def loss() -> float:
-        logits = recurrent.logits(network, inputs)
-        return (np.logaddexp(0, logits) - labels * logits).mean()
+        chance = 0.1 + 0.8 * recurrent.sigmoid(recurrent.logits(network, inputs))
+        return -np.log(np.where(labels, chance, 1 - chance)).mean()
 
-    by_network, by_inputs = recurrent.gradients(network, inputs, labels)
+    by_network, by_inputs = recurrent.gradients(network, inputs, labels, flipped=0.1)
     for values, gradient in [(inputs, by_inputs), *zip(network.values(), by_network.values())]:
         for at in np.ndindex(values.shape):
             before = loss()
