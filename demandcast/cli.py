@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.forecasting import catalog
 from demandcast.forecasting.forecaster import STEPS
-from demandcast.forecasting.specs import SpecError, load_specs
+from demandcast.forecasting.specs import ModelSpec, SpecError, load_specs
 from demandcast.insights.generation import OfflineClient, TextService
 from demandcast.jobs import JOBS, summary
 from demandcast.plans import loading, models, publishing, tables
@@ -46,7 +46,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         logger.error("%s", mistake)
         return 1
     if getattr(options, "database", None):
-        publishing.publish_to_catalog(Warehouse(spark, options.target), options.database)
+        warehouse = Warehouse(spark, options.target)
+        publishing.publish_to_catalog(warehouse, options.database, _sources(spark, options))
     if result is not None:
         result.show(options.rows, truncate=40)
     return 0
@@ -70,11 +71,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     loading.incremental_daily_metrics(spark, options.source, options.target)
 
 
-def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    specs = [
+def _specs(options: argparse.Namespace) -> list[ModelSpec]:
+    return [
         replace(spec, variables={**spec.variables, **dict(options.var)})
         for spec in (load_specs(options.specs) if options.specs else catalog.ALL_SPECS)
     ]
+
+
+def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return models.run_model_specs(
         spark,
         options.source,
@@ -82,7 +86,7 @@ def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         name=options.name,
         lifecycle=options.lifecycle,
         steps=options.steps,
-        specs=specs,
+        specs=_specs(options),
         predict_min_year=options.predict_min_year,
     )
 
@@ -91,9 +95,12 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.name]
     offered = {
         "target": options.target,
+        "predict_min_year": options.predict_min_year,
         "text_service": _text_service(options),
-        "pacing": Pacing(options.files_per_batch, options.interval),
+        "pacing": Pacing(options.files_per_batch, options.interval, options.keep_versions),
     }
+    if options.model:
+        offered |= {"name": options.model[0], "names": options.model, "specs": _specs(options)}
     wanted = offered.keys() & inspect.signature(job).parameters.keys()
     result = job(spark, options.source, **{name: offered[name] for name in wanted})
     if not options.store_as:
@@ -104,17 +111,19 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.source:
-        tables.publish_staged_views(spark, options.source)
-    publishing.publish_to_session(Warehouse(spark, options.target))
+    publishing.publish_to_session(Warehouse(spark, options.target), _sources(spark, options))
     return spark.sql(options.query)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.target)
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
-            print(folder)
+        for path in warehouse.table(name).unused_paths(options.keep_versions):
+            print(path)
+
+
+def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources | None:
+    return Sources(spark, options.source) if getattr(options, "source", None) else None
 
 
 def _text_service(options: argparse.Namespace) -> TextService:
@@ -147,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--select", nargs="+", choices=TABLES, metavar="TABLE", help="%(choices)s")
     build.add_argument("--stop-on-null-keys", action="store_true", help="run 'check' first")
 
-    command("load", _load, "add the newly loaded requests to the agency daily metrics", *places)
+    command("load", _load, "add the log's new files to the agency daily metrics", *places)
 
     for step in STEPS:
         one_step = command(step, _models, f"run one model's {step} step", *places, _model_options)
@@ -160,14 +169,20 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("job", _job, "run a report, study or stream by name", *places, _text_options)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see 'jobs'")
+    job.add_argument("--model", nargs="+", metavar="NAME", help="the model(s) for a study")
+    _model_options(job)
     job.add_argument("--store-as", metavar="TABLE", help="replace this table with the result")
     job.add_argument("--files-per-batch", type=int, help="limit a stream's micro-batches")
     job.add_argument("--interval", help="keep a stream running, and look this often for files")
+    job.add_argument(
+        "--keep-versions", type=int, default=Pacing.keep_versions, help="that a stream leaves"
+    )
 
     sql = command("sql", _sql, "query the stored tables", _target_options)
     sql.add_argument("query")
     sql.add_argument("--source", help="also offer the staged views of this source")
-    command("unused", _unused, "list the folders of replaced table versions", _target_options)
+    unused = command("unused", _unused, "list the files of replaced versions", _target_options)
+    unused.add_argument("--keep-versions", type=int, default=1, help="the newest to leave out")
     return parser
 
 
@@ -177,7 +192,7 @@ def _source_option(parser: argparse.ArgumentParser) -> None:
 
 def _target_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="the warehouse folder")
-    parser.add_argument("--database", help="afterwards, publish the tables as views here")
+    parser.add_argument("--database", help="publish lasting views here, kept current from now on")
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from demandcast.forecasting.specs import LINEAR, SEASONAL, ModelSpec, Rows, Scoring
+from demandcast.forecasting.specs import (
+    BOOSTED_CLASSIFIER,
+    LINEAR,
+    SEASONAL,
+    ModelSpec,
+    Rows,
+    Scoring,
+)
 
 TRAINING_YEARS = (2019, 2020)
 FIRST_SCORING_YEAR = 2021
@@ -87,6 +94,7 @@ AGENCY_FOUR_WEEKS = replace(
         where="request_days = 7",
     ),
     interval="week",
+    whole_periods="request_days = 7",
 )
 
 
@@ -112,6 +120,37 @@ DAILY_RUN = (
     _variant("agency_trial", lifecycle="dev"),
 )
 
+# The chance that tomorrow brings over one and a half times the agency's recent daily mean.
+AGENCY_BUSY_DAY = replace(
+    AGENCY_NEXT_DAY,
+    name="agency_busy_day",
+    model_type=BOOSTED_CLASSIFIER,
+    label="busy_tomorrow",
+    derived_columns={
+        # Each side is one rounded quotient of whole numbers, so equal ones compare as equal.
+        "busy_tomorrow": "2 * requests_next_1day / 3 > avg_requests_last_28day",
+        "asof_dayofweek": "dayofweek(asof_date)",
+    },
+    validation=AGENCY_NEXT_DAY.scoring.rows,
+    scoring=Scoring(
+        AGENCY_NEXT_DAY.scoring.rows,
+        "busy_probability",
+        _AGENCY_DAY,
+        more_fields={"predicted_busy_tomorrow": "prediction > 0.5"},
+    ),
+)
+
+# The models whose forecasts are made to add up, by their level.
+HIERARCHY = {"city": CITY_NEXT_DAY, "agency": AGENCY_NEXT_DAY, "complaint": COMPLAINT_NEXT_DAY}
+
+# The models that the model report covers unless it is given others.
+REPORTED = (
+    replace(CITY_NEXT_DAY, name="city"),
+    replace(AGENCY_FOUR_WEEKS, name="weekly"),
+    replace(COMPLAINT_NEXT_DAY, name="complaint"),
+    _variant("weekday", feature_columns=("agency_code",), feature_groups=("requests_dayofweek",)),
+)
+
 # A time-series model per agency, on a longer history and validated on a year of its own.
 AGENCY_SEASONAL = ModelSpec(
     name="agency_seasonal_requests",
@@ -175,6 +214,7 @@ ALL_SPECS = (
     AGENCY_BY_GROUPS,
     AGENCY_NEXT_WEEK,
     AGENCY_FOUR_WEEKS,
+    AGENCY_BUSY_DAY,
     AGENCY_SEASONAL,
     CITY_NEXT_DAY,
     COMPLAINT_NEXT_DAY,

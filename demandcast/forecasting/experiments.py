@@ -31,6 +31,8 @@ def search_parameters(forecaster: Forecaster, grid: Mapping[str, Sequence]) -> D
     with the least held-out error is also saved under that version, beside the spec's own model.
     """
     spec, warehouse = forecaster.spec, forecaster.warehouse
+    if spec.classifies:
+        raise SpecError(f"{spec.name}: a search compares regression models only")
     matrix = forecaster.training_matrix()
     if not (matrix.fitted_rows and matrix.held_out_rows):
         raise SpecError(f"{spec.name}: a search needs both fitted and held-out rows")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from demandcast.forecasting.encoding import VALUES, VECTOR
 from demandcast.forecasting.forecaster import Forecaster
 from demandcast.forecasting.registry import SavedModel
-from demandcast.runtime import small_frame
+from demandcast.forecasting.specs import SpecError
+from demandcast.runtime import small_frame, stack
 
 THEMES = ("agency", "calendar", "counts", "metrics", "weekday", "change")
 
@@ -48,6 +49,8 @@ def loss_curve(forecaster: Forecaster) -> DataFrame:
 def feature_ranking(forecaster: Forecaster) -> DataFrame:
     """Each feature's share of the variance that the saved trees' splits remove."""
     regressor = forecaster.slot.load().model
+    if not hasattr(getattr(regressor, "model", None), "featureImportances"):
+        raise SpecError(f"{forecaster.spec.name}: only tree models rank their features")
     shares = zip(regressor.encoder.features, regressor.model.featureImportances.toArray().tolist())
     ranked = enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
     rows = [(name, forecaster.spec.model_id, share, rank) for rank, (name, share) in ranked]
@@ -55,6 +58,23 @@ def feature_ranking(forecaster: Forecaster) -> DataFrame:
     return small_frame(forecaster.warehouse.spark, rows, schema)
 
 
+def model_report(forecaster: Forecaster) -> DataFrame:
+    """The loss curve and the feature ranking of a saved model, as two sections of one table."""
+    saved = forecaster.slot.load()
+    curve = loss_curve(forecaster).selectExpr(
+        "'curve' AS section", "iteration AS position", "loss", "eval_loss"
+    )
+    ranking = feature_ranking(forecaster).selectExpr(
+        "'importance' AS section", "importance_rank AS position", "feature", "importance"
+    )
+    return stack([curve, ranking]).select(
+        F.lit(forecaster.spec.name).alias("model_name"),
+        "*",
+        F.lit(saved.fitted_rows).cast("long").alias("fitted_rows"),
+        F.lit(saved.held_out_rows).cast("long").alias("held_out_rows"),
+    )
+
+
 class _Tree(NamedTuple):
     """One tree as arrays by node. A leaf is its own child, and values carry the tree's weight."""
 

@@ -22,7 +22,12 @@ from demandcast.forecasting.matrix import (
 from demandcast.forecasting.registry import ModelSlot, SavedModel, model_class
 from demandcast.forecasting.regressors import PREDICTION, Iteration
 from demandcast.forecasting.specs import ModelSpec, SpecError
-from demandcast.operators.metrics import REGRESSION_METRICS, regression_metrics
+from demandcast.operators.metrics import (
+    CLASSIFICATION_METRICS,
+    REGRESSION_METRICS,
+    classification_metrics,
+    regression_metrics,
+)
 from demandcast.runtime import Run, side_by_side, small_frame
 from demandcast.sources.schemas import MODEL_IDENTITY
 from demandcast.sources.warehouse import Warehouse
@@ -78,7 +83,8 @@ class Forecaster:
     def validate(self) -> DataFrame | None:
         """Evaluate the saved model, log its metrics and return them. None if it is paused.
 
-        It is judged on the spec's validation rows, or else on the rows held out at training.
+        It is judged on the spec's validation rows, or else on the rows held out at training, by
+        the metrics that suit its type.
         """
         if self._skips("include_in_run", "validation"):
             return None
@@ -86,7 +92,8 @@ class Forecaster:
         rows = self.inputs.read(spec, spec.validation) if spec.validation else saved.held_out()
         scored = saved.model.predict(rows)
         pairs = scored.select(F.lit(spec.model_id).alias("model_id"), spec.label, PREDICTION)
-        metrics = regression_metrics(pairs, ["model_id"], spec.label, PREDICTION)
+        evaluate = classification_metrics if spec.classifies else regression_metrics
+        metrics = evaluate(pairs, ["model_id"], spec.label, PREDICTION)
         result = metrics.first()
         if result is None:
             raise SpecError(f"{spec.name}: there are no labelled rows to validate on")
@@ -97,9 +104,9 @@ class Forecaster:
         """Score with the saved model, replace the output table and return it. None if paused."""
         if self._skips("include_in_forecast", "scoring"):
             return None
-        predictions = self.score(self.scoring_rows())
-        self.warehouse.table(self.spec.output_table).replace(predictions)
-        return self.warehouse.publish_view(self.spec.output_table)
+        output = self.warehouse.table(self.spec.output_table)
+        output.replace(self.score(self.scoring_rows()))
+        return output.read()
 
     def training_matrix(self) -> TrainingMatrix:
         """The spec's labelled training rows, split into fitted and held-out ones."""
@@ -117,6 +124,7 @@ class Forecaster:
         return scored.select(
             *scoring.id_fields,
             F.expr(scoring.outcome_sql).alias(scoring.outcome_field),
+            *[F.expr(sql).alias(name) for name, sql in scoring.more_fields.items()],
             *[F.lit(value).alias(name) for name, value in stamp.items()],
         )
 
@@ -142,7 +150,8 @@ class Forecaster:
 
     def validation_fact(self, metrics: Row) -> dict:
         """This run's row for the validation log."""
-        values = _compact_json({name: metrics[name] for name in REGRESSION_METRICS})
+        names = CLASSIFICATION_METRICS if self.spec.classifies else REGRESSION_METRICS
+        values = _compact_json({name: metrics[name] for name in names})
         return {**self._identity(), "metrics": values, "evaluated_at": self.run.time}
 
     def _identity(self) -> dict[str, str]:
@@ -191,7 +200,8 @@ def _run_step(forecaster: Forecaster, step: str) -> tuple[int | None, float | No
     if step == "train" and (saved := forecaster.train()):
         return saved.fitted_rows, None
     if step == "validate" and (metrics := forecaster.validate()) is not None:
-        return tuple(metrics.select("row_count", "mean_squared_error").first())
+        found = metrics.first().asDict()
+        return found["row_count"], found.get("mean_squared_error")
     if step == "predict" and (predictions := forecaster.predict()) is not None:
         return predictions.count(), None
     return None, None

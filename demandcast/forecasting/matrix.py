@@ -45,20 +45,22 @@ class ModelInputs:
         """The rows that ``wanted`` describes, with a null label wherever it is incomplete."""
         if not (wanted.sql or wanted.table):
             raise SpecError(f"{spec.name}: rows need a table or a query")
-        rows = self._query(wanted.sql, spec.variables) if wanted.sql else self.table(wanted.table)
-        if wanted.where:
-            rows = rows.where(wanted.where)
+        if wanted.sql:
+            named = wanted.names & {*self.warehouse.table_names(), *self.supplied}
+            tables = [publish_view(self.table(name), name) for name in sorted(named)]
+            rows = self.warehouse.spark.sql(wanted.sql, args=dict(spec.variables))
+        else:
+            tables, rows = [], self.table(wanted.table)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in spec.derived_columns.items()})
         if spec.horizon_days and spec.label in rows.columns:
-            complete = DateSpan.of(rows, spec.time_column).widened(0, -spec.horizon_days)
-            label = F.when(complete.contains(spec.time_column), F.col(spec.label))
-            rows = rows.withColumn(spec.label, label)
-        return rows.where(in_years(spec.time_column, wanted.first_year, wanted.last_year))
-
-    def _query(self, sql: str, variables: Mapping[str, object]) -> DataFrame:
-        at_hand = [name for name, rows in self.supplied.items() if not callable(rows)]
-        for name in {*self.warehouse.table_names(), *at_hand}:
-            publish_view(self.table(name), name)
-        return self.warehouse.spark.sql(sql, args=dict(variables))
+            # It is the end of the label's table that counts, not that of the rows chosen from it.
+            needed = {spec.label, spec.time_column}
+            series = next((table for table in tables if needed <= set(table.columns)), rows)
+            dates = DateSpan.of(series.where(spec.whole_periods or "true"), spec.time_column)
+            complete = dates.widened(0, -spec.horizon_days).contains(spec.time_column)
+            rows = rows.withColumn(spec.label, F.when(complete, F.col(spec.label)))
+        in_range = in_years(spec.time_column, wanted.first_year, wanted.last_year)
+        return rows.where(in_range).where(wanted.where or "true")
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,7 @@
-"""Boosted trees, random forests and linear regression, fitted across the cluster by MLlib."""
+"""Boosted trees, random forests and linear models, fitted across the cluster by MLlib.
+
+All of them estimate the label's mean, which for a classifier is the probability that it is true.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,8 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import regression
+from pyspark.ml import PredictionModel, classification, regression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +20,20 @@ from demandcast.forecasting import specs
 from demandcast.forecasting.encoding import VALUES, VECTOR, FeatureEncoder
 from demandcast.forecasting.matrix import HELD_OUT, TrainingMatrix
 from demandcast.forecasting.specs import ModelSpec, SpecError
-from demandcast.operators.metrics import regression_metrics
+from demandcast.functions.columns import quoted
+from demandcast.operators.metrics import log_loss, regression_metrics
 from demandcast.runtime import materialize, side_by_side, stack
 
 PREDICTION = "prediction"
 
 _LABEL, _WEIGHT = "_label", "_weight"
 # Every level of every tree is a Spark job, so small inputs are kept in few partitions.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _MOST_SMALL_TASKS = 10_000, 500_000, 8
 _COLUMN_SAMPLING = ("colsample_bytree", "colsample_bylevel", "colsample_bynode")
 
 
 class Iteration(NamedTuple):
-    """The mean squared error after one step of a fit, on the fitted and the held-out rows."""
+    """The mean squared error or log loss after one step, on the fitted and the held-out rows."""
 
     iteration: int
     loss: float
@@ -54,37 +59,51 @@ _TREE_NAMES = {
     "seed": "seed",
     **dict.fromkeys(_COLUMN_SAMPLING, "featureSubsetStrategy"),
 }
+_BOOSTING = _Family(
+    regression.GBTRegressor,
+    regression.GBTRegressionModel,
+    {
+        **_TREE_NAMES,
+        "max_iterations": "maxIter",
+        "learn_rate": "stepSize",
+        "min_rel_progress": "validationTol",
+        "early_stop": "validationIndicatorCol",
+    },
+    {"booster_type": "GBTREE", "num_parallel_tree": 1},
+)
+_FOREST = _Family(
+    regression.RandomForestRegressor,
+    regression.RandomForestRegressionModel,
+    {**_TREE_NAMES, "num_parallel_tree": "numTrees"},
+    {},
+)
+_LINEAR = _Family(
+    regression.LinearRegression,
+    regression.LinearRegressionModel,
+    {
+        "max_iterations": "maxIter",
+        "fit_intercept": "fitIntercept",
+        "l1_reg": "regParam",
+        "l2_reg": "regParam",
+    },
+    {},
+)
 FAMILIES = {
-    specs.BOOSTED_TREES: _Family(
-        regression.GBTRegressor,
-        regression.GBTRegressionModel,
-        {
-            **_TREE_NAMES,
-            "max_iterations": "maxIter",
-            "learn_rate": "stepSize",
-            "min_rel_progress": "validationTol",
-            "early_stop": "validationIndicatorCol",
-        },
-        {"booster_type": "GBTREE", "num_parallel_tree": 1},
+    specs.BOOSTED_TREES: _BOOSTING,
+    specs.RANDOM_FOREST: _FOREST,
+    specs.LINEAR: _LINEAR,
+    specs.BOOSTED_CLASSIFIER: _BOOSTING._replace(
+        estimator=classification.GBTClassifier, model=classification.GBTClassificationModel
     ),
-    specs.RANDOM_FOREST: _Family(
-        regression.RandomForestRegressor,
-        regression.RandomForestRegressionModel,
-        {**_TREE_NAMES, "num_parallel_tree": "numTrees"},
-        {},
+    specs.FOREST_CLASSIFIER: _FOREST._replace(
+        estimator=classification.RandomForestClassifier,
+        model=classification.RandomForestClassificationModel,
     ),
-    specs.LINEAR: _Family(
-        regression.LinearRegression,
-        regression.LinearRegressionModel,
-        {
-            "max_iterations": "maxIter",
-            "fit_intercept": "fitIntercept",
-            "l1_reg": "regParam",
-            "l2_reg": "regParam",
-        },
-        {},
+    specs.LOGISTIC: _LINEAR._replace(
+        estimator=classification.LogisticRegression, model=classification.LogisticRegressionModel
     ),
 }
+_BOOSTED = (regression.GBTRegressionModel, classification.GBTClassificationModel)
 
 
 @dataclass(frozen=True)
@@ -103,13 +122,14 @@ class EncodedMatrix:
             matrix.fitted, matrix.features, spec.label, weight, f"{folder}/category_means"
         )
         rows = matrix.fitted_rows
-        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(1 + rows // _FEWEST_ROWS_PER_TASK, cores), rows // _MOST_ROWS_PER_TASK)
-        # Row sampling depends on row order. Ordering by content makes a fit repeatable.
+        small_tasks = min(1 + rows // _FEWEST_ROWS_PER_TASK, _MOST_SMALL_TASKS)
+        tasks = max(small_tasks, rows // _MOST_ROWS_PER_TASK)
+        # MLlib samples by partition and row order. Both follow from the rows alone, so that the
+        # same rows give the same model on any number of cores.
         vectors = (
             encoder.transform(matrix.rows)
             .select(
-                F.xxhash64(VALUES, spec.label).alias("content"),
+                F.xxhash64(*map(quoted, matrix.features), spec.label).alias("content"),
                 VECTOR,
                 F.col(spec.label).cast("double").alias(_LABEL),
                 weight.alias(_WEIGHT),
@@ -133,7 +153,7 @@ class EncodedMatrix:
     def held_out_metrics(self, regressors: Sequence[Regressor]) -> list[Row]:
         """The regression metrics of several models fitted on this matrix, in one job."""
         scored = [
-            each.model.transform(self.held_out).select(
+            _scored(each.model, self.held_out).select(
                 F.lit(number).alias("number"), _LABEL, PREDICTION
             )
             for number, each in enumerate(regressors)
@@ -143,10 +163,10 @@ class EncodedMatrix:
 
 @dataclass(frozen=True)
 class Regressor:
-    """One model shared by all series: a feature encoder and an MLlib regression model."""
+    """One model shared by all series: a feature encoder and an MLlib model."""
 
     encoder: FeatureEncoder
-    model: regression.RegressionModel
+    model: PredictionModel
 
     @staticmethod
     def known_settings(spec: ModelSpec) -> set[str]:
@@ -173,7 +193,7 @@ class Regressor:
         else:
             losses = _losses(model, data.fitted)
             eval_losses = [None] * len(losses)
-        rates = model.treeWeights if spec.model_type == specs.BOOSTED_TREES else [None]
+        rates = model.treeWeights if isinstance(model, _BOOSTED) else [None]
         steps = enumerate(zip(losses, eval_losses, rates, strict=True), start=1)
         return cls(data.encoder, model), [Iteration(number, *step) for number, step in steps]
 
@@ -186,7 +206,7 @@ class Regressor:
             terms = [F.col(VALUES)[slot] * weight for slot, weight in weights]
             scored = encoded.withColumn(PREDICTION, sum(terms, F.lit(self.model.intercept)))
         else:
-            scored = self.model.transform(encoded)
+            scored = _scored(self.model, encoded)
         return scored.drop(VALUES, VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> dict:
@@ -225,9 +245,22 @@ def _arguments(spec: ModelSpec, has_held_out: bool) -> dict[str, object]:
     return arguments
 
 
-def _losses(model: regression.RegressionModel, rows: DataFrame) -> list[float]:
-    """The mean squared error after each boosting step, or once for other models."""
+def _scored(model: PredictionModel, vectors: DataFrame) -> DataFrame:
+    """``vectors`` with the model's ``prediction``."""
+    if not isinstance(model, classification.ClassificationModel):
+        return model.transform(vectors)
+    outputs = {model.probabilityCol: PREDICTION, model.predictionCol: "", model.rawPredictionCol: ""}
+    return model.transform(vectors, outputs).withColumn(PREDICTION, vector_to_array(PREDICTION)[1])
+
+
+def _losses(model: PredictionModel, rows: DataFrame) -> list[float]:
+    """The mean loss after each boosting step, or once for other models."""
     if isinstance(model, regression.GBTRegressionModel):
         return list(model.evaluateEachIteration(rows, "squared"))
-    squared = F.col(_WEIGHT) * (F.col(_LABEL) - F.col(PREDICTION)) ** 2
-    return list(model.transform(rows).agg(F.sum(squared) / F.sum(_WEIGHT)).first())
+    if isinstance(model, classification.GBTClassificationModel):
+        # MLlib gives the deviance, which is twice the log loss.
+        return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+    label, prediction = F.col(_LABEL), F.col(PREDICTION)
+    classifies = isinstance(model, classification.ClassificationModel)
+    loss = log_loss(label == 1, prediction) if classifies else (label - prediction) ** 2
+    return list(_scored(model, rows).agg(F.sum(F.col(_WEIGHT) * loss) / F.sum(_WEIGHT)).first())

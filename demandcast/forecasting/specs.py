@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tomllib
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,11 @@ BOOSTED_TREES = "BOOSTED_TREE_REGRESSOR"
 RANDOM_FOREST = "RANDOM_FOREST_REGRESSOR"
 LINEAR = "LINEAR_REG"
 SEASONAL = "SEASONAL_AUTOREGRESSION"
+BOOSTED_CLASSIFIER = "BOOSTED_TREE_CLASSIFIER"
+FOREST_CLASSIFIER = "RANDOM_FOREST_CLASSIFIER"
+LOGISTIC = "LOGISTIC_REG"
+# The types whose label is true or false, and whose ``prediction`` is the probability of true.
+CLASSIFIERS = (BOOSTED_CLASSIFIER, FOREST_CLASSIFIER, LOGISTIC)
 
 
 class SpecError(ValueError):
@@ -36,12 +42,18 @@ class Rows:
     where: str | None = None
     sql: str | None = None
 
+    @property
+    def names(self) -> set[str]:
+        """The table's name, or every word of the query, among which are the names of its tables."""
+        return set(re.findall(r"\w+", self.sql)) if self.sql else {self.table} - {None}
+
 
 @dataclass(frozen=True)
 class Scoring:
     """Which rows to score and how to store the result.
 
-    ``outcome_sql`` turns the model's ``prediction`` into the stored ``outcome_field``.
+    ``outcome_sql`` turns the model's ``prediction`` into the stored ``outcome_field``, and
+    ``more_fields`` names further columns that SQL makes of it.
     """
 
     rows: Rows | None = None
@@ -49,6 +61,7 @@ class Scoring:
     id_fields: Sequence[str] = ()
     output_table: str | None = None
     outcome_sql: str = "prediction"
+    more_fields: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -56,9 +69,11 @@ class ModelSpec:
     """One model's configuration.
 
     Without ``feature_columns`` and ``feature_groups``, every column of the training rows is a
-    feature. ``horizon_days`` is how far ahead the label looks: within that distance of the end
-    of its table a label is incomplete, and counts as unknown. ``include_in_run`` gates training
-    and validation, and ``include_in_forecast`` gates scoring.
+    feature, the SQL expressions of ``derived_columns`` included. ``horizon_days`` is how far ahead
+    the label looks: within that distance of the end of its table a label is incomplete, and counts
+    as unknown. If a table can end in a partial period, ``whole_periods`` is the condition that the
+    others meet. ``include_in_run`` gates training and validation, and ``include_in_forecast``
+    gates scoring.
     """
 
     name: str
@@ -70,6 +85,8 @@ class ModelSpec:
     interval: str = "day"
     time_column: str = "asof_date"
     horizon_days: int = 0
+    whole_periods: str | None = None
+    derived_columns: Mapping[str, str] = field(default_factory=dict)
     weight_column: str | None = None
     parameters: Mapping[str, object] = field(default_factory=dict)
     feature_columns: Sequence[str] | None = None
@@ -87,6 +104,11 @@ class ModelSpec:
         """The name under which the model is saved and logged."""
         return f"{self.name}_{self.version.replace('.', '_')}"
 
+    @property
+    def classifies(self) -> bool:
+        """Whether the model predicts the probability of a true label, rather than a number."""
+        return self.model_type in CLASSIFIERS
+
     @property
     def output_table(self) -> str:
         """The table that scoring replaces."""
@@ -153,9 +175,10 @@ def dates_read(specs: Sequence[ModelSpec]) -> dict[str, DateSpan]:
     spans = defaultdict(DateSpan)
     for spec in specs:
         for rows in spec.inputs:
-            if rows.table:
-                years = DateSpan.of_years(rows.first_year, rows.last_year)
-                spans[rows.table] = spans[rows.table].cover(years.widened(0, spec.horizon_days))
+            # A query may read any date, whichever years are kept of its result.
+            years = DateSpan.of_years(*(() if rows.sql else (rows.first_year, rows.last_year)))
+            for name in rows.names:
+                spans[name] = spans[name].cover(years.widened(0, spec.horizon_days))
     return dict(spans)
 
 

@@ -1,4 +1,7 @@
-"""Rules that turn the raw text of a request into stable codes."""
+"""Rules that turn the raw text of a request into stable codes.
+
+The rules for codes take and give SQL text, so that a lasting view can hold them too.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandcast.functions.columns import literal
+
 # The enforcement office's name, as a LIKE pattern: its apostrophe arrives in many encodings.
 ENFORCEMENT_OFFICE = "M%S OFFICE OF SPECIAL ENFORCEMENT"
 
@@ -35,28 +40,29 @@ MINOR_GROUP_CODE = "OTHER"
 FIVE_DIGITS = r"\A\d{5}\z"
 
 
-def agency_code(agency: Column, codes: Mapping[str, str] = AGENCY_CODES) -> Column:
+def agency_code(agency: str, codes: Mapping[str, str] = AGENCY_CODES) -> str:
     """The code of the first LIKE pattern that a raw agency name matches, or else the name itself.
 
     Nothing is trimmed, and case matters.
     """
     code = agency
     for pattern, replacement in reversed(codes.items()):
-        code = F.when(agency.like(pattern), replacement).otherwise(code)
+        code = f"if({agency} LIKE {literal(pattern)}, {literal(replacement)}, {code})"
     return code
 
 
 def agency_group_code(
-    agency: Column,
+    agency: str,
     names: Sequence[str] = MINOR_AGENCIES,
     patterns: Sequence[str] = (ENFORCEMENT_OFFICE,),
-) -> Column:
+) -> str:
     """The reporting group of a raw agency name: the agency itself unless it is a minor one."""
     by_pattern = agency_code(agency, dict.fromkeys(patterns, MINOR_GROUP_CODE))
-    return F.when(agency.isin(*names), MINOR_GROUP_CODE).otherwise(by_pattern)
+    minor = f"{agency} IN ({', '.join(map(literal, names)) or 'NULL'})"
+    return f"if({minor}, {literal(MINOR_GROUP_CODE)}, {by_pattern})"
 
 
-def complaint_slug(code: Column, complaint_type: Column) -> Column:
+def complaint_slug(code: str, complaint_type: str) -> str:
     """One key for all spellings of an agency's complaint type; null if either part is.
 
     ``TAX`` and ``Café - Late`` give ``tax-caf--late``.
@@ -64,15 +70,15 @@ def complaint_slug(code: Column, complaint_type: Column) -> Column:
     return joined_slug(code, plain_words(complaint_type))
 
 
-def plain_words(text: Column) -> Column:
+def plain_words(text: str) -> str:
     """Text in lower case, with nothing but its ASCII letters, digits and spaces."""
     # Java tests this named ASCII class several times faster than a list of ranges.
-    return F.regexp_replace(F.lower(text), r"[^\p{Alnum} ]", "")
+    return rf"regexp_replace(lower({text}), r'[^\p{{Alnum}} ]', '')"
 
 
-def joined_slug(code: Column, words: Column) -> Column:
+def joined_slug(code: str, words: str) -> str:
     """The slug of an agency code and ``plain_words``. Different words give different slugs."""
-    return F.concat(F.lower(code), F.lit("-"), F.replace(words, F.lit(" "), F.lit("-")))
+    return f"concat(lower({code}), '-', replace({words}, ' ', '-'))"
 
 
 def five_digit_zip(raw_zip: Column) -> Column:

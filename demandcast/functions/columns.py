@@ -1,4 +1,4 @@
-"""Referring to columns by name."""
+"""Writing names and text in SQL."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def not_null(*names: str) -> Column:
     """Whether all the named columns have a value. Unlike ``dropna``, this reaches the scan."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -22,10 +23,9 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR), F.lit(24))
 
 
-def elapsed_hours(start: Column | str, end: Column | str) -> Column:
-    """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.call_function("div", micros, F.lit(MICROS_PER_HOUR))
+def elapsed_hours(start: str, end: str) -> str:
+    """SQL for the whole hours from ``start`` to ``end``, truncated toward zero."""
+    return f"(unix_micros({end}) - unix_micros({start})) DIV {MICROS_PER_HOUR}"
 
 
 def week_start(day: Column | str) -> Column:

@@ -7,10 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from demandcast.plans import loading, models, monitoring, reports, studies, tables
+from demandcast.plans import loading, models, monitoring, reports, restatement, studies, tables
 from demandcast.streaming import counts, records
 
 Job = Callable[..., DataFrame]
+_MODULES = (tables, models, studies, monitoring, reports, loading, restatement, counts, records)
 
 
 def _is_job(function: object) -> bool:
@@ -24,7 +25,7 @@ def _is_job(function: object) -> bool:
 
 JOBS: dict[str, Job] = {
     name: job
-    for module in (tables, models, studies, monitoring, reports, loading, counts, records)
+    for module in _MODULES
     for name, job in vars(module).items()
     if _is_job(job) and job.__module__ == module.__name__
 }

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.dates import MICROS_PER_DAY
 from demandcast.operators.ranking import first_per_group
 
 NO_HOLIDAY = "none"
@@ -55,6 +56,16 @@ class DateSpan(NamedTuple):
         """Whether a date lies in the span."""
         return F.unix_date(day).between(self.first, self.last)
 
+    def contains_instant(self, time: str) -> Column:
+        """Whether a timestamp's UTC date lies in the span, as a range that reaches the scan."""
+        first, end = (day * MICROS_PER_DAY for day in (self.first, self.last + 1))
+        inside = F.col(time).isNotNull()
+        if first > -(2**63):
+            inside &= F.col(time) >= F.timestamp_micros(F.lit(first))
+        if end < 2**63:
+            inside &= F.col(time) < F.timestamp_micros(F.lit(end))
+        return inside
+
     def widened(self, before: int, after: int) -> DateSpan:
         """The span with so many more days at each end."""
         return DateSpan(self.first - before, self.last + after)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 FORECAST_VIEW = "agency_daily_forecast"
-ACTUALS_VIEW = "agency_daily_actuals"
 BASELINE = "avg_requests_last_28day_dow"
 REQUIRED_MEASURES = ("requests_next_1day", BASELINE)
 
@@ -83,12 +82,3 @@ def comparison_sql(predictions: str, agency_metrics: str) -> str:
     """The comparison of two SQL relations, ordered by agency and date."""
     query = _COMPARISON.format(predictions=predictions, metrics=agency_metrics)
     return f"{query} ORDER BY agency_code, asof_date"
-
-
-def publish_comparison(predictions: str, agency_metrics: DataFrame) -> DataFrame:
-    """Publish the comparison as a session view over the SQL relation ``predictions``."""
-    spark = agency_metrics.sparkSession
-    agency_metrics.createOrReplaceTempView(ACTUALS_VIEW)
-    query = comparison_sql(predictions, ACTUALS_VIEW)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {FORECAST_VIEW} AS {query}")
-    return spark.table(FORECAST_VIEW)

@@ -89,17 +89,19 @@ def city_metrics(complaint_counts: DataFrame, calendar: DataFrame, span: DateSpa
     return _metrics(series.city_series(complaint_counts, span), (), calendar, span)
 
 
-def agency_metrics(complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan) -> DataFrame:
+def agency_metrics(
+    complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan, series_count: int = 0
+) -> DataFrame:
     """Every agency's daily series with its calendar, labels and measures."""
-    daily = series.agency_series(complaint_counts, span)
+    daily = series.agency_series(complaint_counts, span, series_count)
     return _metrics(daily, series.AGENCY_KEYS, calendar, span)
 
 
 def complaint_metrics(
-    complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan
+    complaint_counts: DataFrame, calendar: DataFrame, span: DateSpan, series_count: int = 0
 ) -> DataFrame:
     """Every complaint type's daily series with its calendar, labels and measures."""
-    daily = series.complaint_series(complaint_counts, span)
+    daily = series.complaint_series(complaint_counts, span, series_count)
     return _metrics(daily, series.COMPLAINT_KEYS, calendar.drop(*WAVE_COLUMNS), span)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.json_text import parse_object
-from demandcast.runtime import use_all_cores
+from demandcast.runtime import join_hot, stack, use_all_cores
 
 TIME_FIELDS = ("created_date", "closed_date")
 STATE_FIELDS = (*TIME_FIELDS, "agency", "complaint_type")
 ENVELOPE = ("message_id", "unique_key", "sent_at")
+# Which of two messages is the newer.
+MESSAGE_ORDER = ("sent_at", "message_id")
 
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
@@ -72,7 +74,7 @@ def fold_request_states(states: DataFrame) -> DataFrame:
     """
     ever_closed = F.col("reopened") | F.col("closed_date").isNotNull()
     folded = states.groupBy("unique_key").agg(
-        F.max(F.struct("sent_at", "message_id", *STATE_FIELDS)).alias("newest"),
+        F.max(F.struct(*MESSAGE_ORDER, *STATE_FIELDS)).alias("newest"),
         F.sum("messages").alias("messages"),
         F.bool_or(ever_closed).alias("ever_closed"),
     )
@@ -80,19 +82,38 @@ def fold_request_states(states: DataFrame) -> DataFrame:
     return folded.select("unique_key", "newest.*", "messages", reopened.alias("reopened"))
 
 
+def fold_into(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Folded ``stored`` states with ``changes`` folded in. The other keys are not regrouped."""
+    keys = changes.select("unique_key").distinct()
+    changed = fold_request_states(stored.join(keys, "unique_key", "left_semi").unionByName(changes))
+    return stored.join(keys, "unique_key", "left_anti").unionByName(changed)
+
+
+def as_request_log(requests: DataFrame) -> DataFrame:
+    """Requests as the rows of a log to which no message has been applied yet."""
+    no_message = ("timestamp(NULL) AS sent_at", "bigint(NULL) AS message_id")
+    return requests.selectExpr("unique_key", *STATE_FIELDS, "'kept' AS origin", *no_message)
+
+
 def apply_states(log: DataFrame, states: DataFrame) -> DataFrame:
     """The log with each state in place of all rows of its key, or added if the key is new.
 
-    ``origin`` records what the feed did to a row. A request that the feed inserted stays
-    ``inserted`` when it changes again, so applying the same states twice changes nothing.
+    A row keeps the time and id of the message that wrote it, and yields only to a newer one, so
+    states may be applied in any order and any number of times. ``origin`` records what the feed
+    did to a row; a request that the feed inserted stays ``inserted`` when it changes again.
     """
-    changed = states.select("unique_key")
-    known = (
-        log.where(F.col("origin") != "inserted")
-        .select("unique_key")
-        .join(changed, "unique_key", "left_semi")
-        .distinct()
-        .withColumn("origin", F.lit("updated"))
+    key, message = F.col("unique_key"), F.struct(*MESSAGE_ORDER)
+    keyed = log.where(key.isNotNull())
+    stored = keyed.groupBy(key).agg(
+        F.max("sent_at").alias("sent_at"),
+        F.max("message_id").alias("message_id"),
+        F.bool_or(F.col("origin") != "inserted").alias("known"),
+    )
+    newer = (
+        states.join(stored.select(key, "known", message.alias("stored")), "unique_key", "left")
+        .where(F.isnull("stored") | (message > F.col("stored")))
+        .withColumn("origin", F.when(F.col("known"), "updated").otherwise("inserted"))
     )
-    incoming = states.join(known, "unique_key", "left").fillna({"origin": "inserted"})
-    return log.join(changed, "unique_key", "left_anti").unionByName(incoming.select(*log.columns))
+    kept = join_hot(keyed, newer.select(key), "unique_key", "left_anti")
+    # Rows without a key go around the join, where they would all meet in one task.
+    return stack([kept, log.where(key.isNull()), newer.select(*log.columns)])

@@ -1,4 +1,4 @@
-"""The regression metrics by which models and scoring runs are judged."""
+"""The metrics by which models and scoring runs are judged."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.ranking import cumulate_histogram, median
+from demandcast.operators.ranking import cumulate_histogram, median, value_distribution
 from demandcast.runtime import materialize
 
 REGRESSION_METRICS = (
@@ -18,6 +18,8 @@ REGRESSION_METRICS = (
     "r2_score",
     "explained_variance",
 )
+CLASSIFICATION_METRICS = ("precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc")
+LEAST_PROBABILITY = 1e-15
 
 # Two percentiles that are sure to enclose the median: each is ten rank errors away from it.
 _SKETCH_ACCURACY = 10_000
@@ -60,6 +62,49 @@ def regression_metrics(
     return moments.join(medians, list(keys)).select(*leading, *REGRESSION_METRICS)
 
 
+def log_loss(actual: Column, probability: Column) -> Column:
+    """Minus the logarithm of the probability that was given to what happened."""
+    given = F.when(actual, probability).otherwise(1 - probability)
+    return -F.log(F.greatest(given, F.lit(LEAST_PROBABILITY)))
+
+
+def classification_metrics(
+    scored: DataFrame, keys: Sequence[str], label: str, probability: str
+) -> DataFrame:
+    """Per group: the confusion counts at a probability above one half, and six metrics.
+
+    Rows without a label are left out, and a division by zero gives null. The area under the ROC
+    curve is exact: it follows from the mean rank of the true rows, with ties sharing their ranks.
+    """
+    labelled = scored.where(F.col(label).isNotNull())
+    true_rows = F.count_if(F.col(label).cast("boolean")).alias("true_rows")
+    values = value_distribution(labelled, keys, probability, [true_rows])
+    true, false = F.col("true_rows"), F.col("rows") - F.col("true_rows")
+    chance = F.col(probability)
+    alarm = (chance > 0.5).cast("long")
+    losses = true * log_loss(F.lit(True), chance) + false * log_loss(F.lit(False), chance)
+    totals = values.groupBy(*keys).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(true).alias("positive_rows"),
+        F.sum(true * alarm).alias("true_positives"),
+        F.sum(false * alarm).alias("false_positives"),
+        F.sum(true * (1 - alarm)).alias("false_negatives"),
+        F.sum(false * (1 - alarm)).alias("true_negatives"),
+        F.sum(losses).alias("losses"),
+        F.sum(true * (F.col("rows_before") + F.col("rows") / 2)).alias("ranks"),
+    )
+    return totals.selectExpr(
+        "* EXCEPT (losses, ranks)",
+        "try_divide(true_positives, true_positives + false_positives) AS precision",
+        "try_divide(true_positives, positive_rows) AS recall",
+        "(true_positives + true_negatives) / row_count AS accuracy",
+        "try_divide(2 * true_positives, positive_rows + true_positives + false_positives) AS f1_score",
+        "losses / row_count AS log_loss",
+        "try_divide(try_divide(ranks, positive_rows) - positive_rows / 2, row_count - positive_rows) "
+        "AS roc_auc",
+    )
+
+
 def _median_misses(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact median ``miss`` of each group, without bringing a group together.
 

@@ -114,7 +114,7 @@ def spelling_dictionary(requests: DataFrame) -> DataFrame:
         )
     )
     usual = F.max(F.struct("requests", "complaint_type"))
-    slug = complaint_slug(F.col("agency_code"), F.col("complaint_type"))
+    slug = F.expr(complaint_slug("agency_code", "complaint_type"))
     return (
         spellings.withColumn("complaint_type_normalized", slug)
         .groupBy(*COMPLAINT_KEYS)
@@ -201,6 +201,15 @@ def late_arrivals(agency_daily: DataFrame, older_monthly: DataFrame) -> DataFram
     return rebuilt.join(stale, "asof_month_date", "left").withColumn("late_requests", late)
 
 
+def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The periods whose ``requests`` or ``trailing`` sum differ, or that only one side has."""
+    keys, values = ["grain", "agency_code", "period_start"], ("requests", "trailing")
+    old = before.select(*keys, F.struct(*values).alias("before"))
+    new = after.select(*keys, F.struct(*values).alias("after"))
+    both = [f"{side}.{value} AS {value}_{side}" for value in values for side in ("before", "after")]
+    return old.join(new, keys, "full").where("before IS DISTINCT FROM after").selectExpr(*keys, *both)
+
+
 def _version() -> Column:
     """A request's state, with its fields in the order that decides which state is newer."""
     return F.struct("loaded_at", "closed_date", "created_date", "agency", "complaint_type")

@@ -45,16 +45,19 @@ def cumulate_histogram(histogram: DataFrame, keys: Sequence[str], value: str) ->
     )
 
 
-def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Each distinct non-null value of each group, with ``rows``, ``rows_before``, ``group_rows``.
 
     Ties are counted first. The distinct values are then cut into sorted ranges of about equal
     size, each range is counted on its own, and the totals of the earlier ranges are added.
+    ``extra`` are further aggregates of each value's rows.
     """
     histogram = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("rows"), *extra)
         .repartitionByRange(*keys, value)
         .withColumn("_range", F.struct(*keys, F.spark_partition_id().alias("_number")))
     )
@@ -66,9 +69,8 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     )
     within_range = cumulate_histogram(histogram, ["_range"], value).drop("group_rows")
     rows_before = F.col("_offset") + F.col("rows_before")
-    return within_range.join(offsets, "_range").select(
-        *keys, value, "rows", rows_before.alias("rows_before"), "group_rows"
-    )
+    placed = within_range.join(offsets, "_range").withColumn("rows_before", rows_before)
+    return placed.drop("_range", "_offset")
 
 
 def quantile(value: str, fraction: Fraction) -> Column:

@@ -20,6 +20,10 @@ from demandcast.runtime import spread
 
 AGENCY_KEYS = ("agency_code",)
 COMPLAINT_KEYS = ("agency_code", "complaint_type_normalized")
+# A dense row has about eighty columns, so this is some 300 MB of output.
+DENSE_ROWS_PER_TASK = 500_000
+
+_TOTALS = ("requests", "complaint_types")
 
 
 def log_span(requests: DataFrame) -> DateSpan:
@@ -32,16 +36,33 @@ def count_by_agency(requests: DataFrame) -> DataFrame:
     return _count_per_day(with_agency_code(requests), AGENCY_KEYS)
 
 
-def count_by_complaint(requests: DataFrame) -> DataFrame:
+def count_by_complaint(requests: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Requests per date, agency and complaint slug.
 
     Null is a value of its own in all three, so the counts add up to the size of the log.
     """
     # Only the part of the slug that merges spellings is worked out for every request.
-    worded = with_agency_code(requests).withColumn("words", plain_words(F.col("complaint_type")))
-    slug = joined_slug(F.col("agency_code"), F.col("words")).alias("complaint_type_normalized")
-    counts = _count_per_day(worded, ("agency_code", "words"))
-    return counts.select("asof_date", "agency_code", slug, "requests")
+    worded = with_agency_code(requests).withColumn("words", F.expr(plain_words("complaint_type")))
+    slug = F.expr(joined_slug("agency_code", "words")).alias("complaint_type_normalized")
+    counts = _count_per_day(worded, ("agency_code", "words", *also_by))
+    return counts.select("asof_date", "agency_code", slug, *also_by, "requests")
+
+
+COUNTERS = {AGENCY_KEYS: count_by_agency, COMPLAINT_KEYS: count_by_complaint}
+
+
+def count_within(requests: DataFrame, keys: tuple[str, ...], dates: DateSpan) -> DataFrame:
+    """The counts by ``keys`` on ``dates``, a filter that reaches the scan.
+
+    A plain grouping of the raw names adds each one's first and last date, with a count of zero
+    where that lies outside. So no series is lost, and the counts still show where the log ends.
+    """
+    inside, count = dates.contains_instant("created_date"), COUNTERS[keys]
+    both_ends = F.array(F.min("created_date"), F.max("created_date"))
+    names = requests.groupBy(*("agency", "complaint_type")[: len(keys)])
+    ends = names.agg(F.explode(both_ends).alias("created_date"))
+    outside = count(ends.where(~inside | F.isnull("created_date"))).withColumn("requests", F.lit(0))
+    return count(requests.where(inside)).unionByName(outside)
 
 
 def count_with_display_name(requests: DataFrame) -> DataFrame:
@@ -56,13 +77,18 @@ def count_with_display_name(requests: DataFrame) -> DataFrame:
 
 
 def fill_gaps(
-    counts: DataFrame, keys: Sequence[str], span: DateSpan, values: Sequence[str] = ("requests",)
+    counts: DataFrame,
+    keys: Sequence[str],
+    span: DateSpan,
+    values: Sequence[str] = ("requests",),
+    series_count: int = 0,
 ) -> DataFrame:
     """One row per series and date of the span, with zero ``values`` where ``counts`` has none.
 
     ``counts`` holds at most one row per series and ``asof_date``. A row without a date, or dated
     outside the span, adds nothing but still starts its series. Only these sparse rows are
-    shuffled: each then unrolls into the idle days that follow it.
+    shuffled: each then unrolls into the idle days that follow it. ``series_count``, which may be
+    an estimate, sizes the stage by the rows that this gives.
     """
     counted_day = F.coalesce(F.unix_date("asof_date"), F.lit(span.first - 1))
     series = Window.partitionBy(*keys).orderBy("counted_day")
@@ -72,8 +98,9 @@ def fill_gaps(
         "to_day": F.least(F.lead("counted_day").over(series) - 1, F.lit(span.last)),
     }
     days = F.when(F.col("from_day") <= F.col("to_day"), F.sequence("from_day", "to_day"))
+    tasks = min(series_count, 1 + series_count * span.days // DENSE_ROWS_PER_TASK)
     return (
-        spread(counts.withColumn("counted_day", counted_day), keys)
+        spread(counts.withColumn("counted_day", counted_day), keys, tasks)
         .withColumns(stretch)
         .withColumn("day", F.explode(days))
         .selectExpr(
@@ -96,25 +123,27 @@ def daily_totals(complaint_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def city_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
     """Daily requests and distinct complaint types of the whole city, agency or not."""
-    return fill_gaps(daily_totals(complaint_counts, ()), (), span, ("requests", "complaint_types"))
+    return fill_gaps(daily_totals(complaint_counts, ()), (), span, _TOTALS)
 
 
-def agency_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
+def agency_series(complaint_counts: DataFrame, span: DateSpan, series_count: int = 0) -> DataFrame:
     """Daily requests and distinct complaint types of every agency."""
     totals = daily_totals(_of_agencies(complaint_counts), AGENCY_KEYS)
-    return fill_gaps(totals, AGENCY_KEYS, span, ("requests", "complaint_types"))
+    return fill_gaps(totals, AGENCY_KEYS, span, _TOTALS, series_count)
 
 
-def agency_demand(agency_counts: DataFrame, span: DateSpan) -> DataFrame:
+def agency_demand(agency_counts: DataFrame, span: DateSpan, series_count: int = 0) -> DataFrame:
     """Daily requests of every agency, from the result of ``count_by_agency``."""
-    return fill_gaps(_of_agencies(agency_counts), AGENCY_KEYS, span)
+    return fill_gaps(_of_agencies(agency_counts), AGENCY_KEYS, span, series_count=series_count)
 
 
-def complaint_series(complaint_counts: DataFrame, span: DateSpan) -> DataFrame:
+def complaint_series(
+    complaint_counts: DataFrame, span: DateSpan, series_count: int = 0
+) -> DataFrame:
     """Daily requests of every agency's complaint types. Untyped requests give a series of zeros."""
     typed = F.when(F.col("complaint_type_normalized").isNotNull(), F.col("requests")).otherwise(0)
     counts = _of_agencies(complaint_counts).withColumn("requests", typed)
-    return fill_gaps(counts, COMPLAINT_KEYS, span)
+    return fill_gaps(counts, COMPLAINT_KEYS, span, series_count=series_count)
 
 
 def _of_agencies(counts: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import not_null
-from demandcast.functions.dates import MICROS_PER_HOUR, elapsed_hours, month_start, utc_date
+from demandcast.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    elapsed_hours,
+    month_start,
+    utc_date,
+)
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.quality import current_lifetimes
 from demandcast.operators.ranking import cumulate_histogram, quantile, running
@@ -27,7 +33,7 @@ MEDIAN, P90, P99 = Fraction(1, 2), Fraction(9, 10), Fraction(99, 100)
 def valid_hours() -> Column:
     """Hours to close of a request closed at or after its opening; null for any other."""
     in_order = F.col("closed_date") >= F.col("created_date")
-    return F.when(in_order, elapsed_hours("created_date", "closed_date"))
+    return F.when(in_order, F.expr(elapsed_hours("created_date", "closed_date")))
 
 
 def closing_histogram(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,34 +110,43 @@ def closing_percentiles(requests: DataFrame) -> DataFrame:
 
 
 def closing_curves(requests: DataFrame, horizons: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
-    """Per agency, the share of requests closed within so many days, and the median of those days.
+    """Per agency, the share of requests closed within so many times 24 hours, and the median.
 
     Statistics of closed requests flatter an agency that leaves the hard ones open. The estimator
     of Kaplan and Meier (1958) also counts each open request, for as long as it has been watched:
-    until the log's last date. A closing after that date is a placeholder, and counts as none.
+    until the end of the log's last date. A closing after that is a placeholder, and counts as none.
+    One before the opening is invalid, and its request is counted but left out of the curve.
     """
-    today = F.date_from_unix_date(F.lit(log_span(requests).last))
-    opens, closes = utc_date("created_date"), utc_date("closed_date")
-    watched = F.greatest(F.datediff(F.least(closes, today), opens), F.lit(0)).cast("long")
+    end = (log_span(requests).last + 1) * MICROS_PER_DAY
+    opened, closed = F.unix_micros("created_date"), F.unix_micros("closed_date")
+    # A closing counts at the end of its hour, and an open request through its last whole hour.
+    hours = (
+        F.when(closed < opened, None)
+        .when(closed < end, F.ceil((closed - opened) / MICROS_PER_HOUR))
+        .otherwise(F.floor((end - opened) / MICROS_PER_HOUR))
+    )
+    closings = F.count_if((closed >= opened) & (closed < end)).alias("closings")
     histogram = (
         with_agency_code(current_lifetimes(requests).where(not_null("agency", "created_date")))
-        .groupBy(*AGENCY_KEYS, watched.alias("days"))
-        .agg(F.count("*").alias("rows"), F.count_if(closes <= today).alias("closings"))
+        .groupBy(*AGENCY_KEYS, hours.alias("hours"))
+        .agg(F.count("*").alias("rows"), closings)
     )
+    # Null hours sort first, so the invalid requests have left before any closing.
     staying = 1 - F.col("closings") / (F.col("group_rows") - F.col("rows_before"))
-    closed_share = 1 - F.product(staying).over(Window.partitionBy(*AGENCY_KEYS).orderBy("days"))
-    within = [f"max(if(days <= {n}, closed_share, 0)) AS closed_within_{n}day" for n in horizons]
+    closed_share = 1 - F.product(staying).over(Window.partitionBy(*AGENCY_KEYS).orderBy("hours"))
+    figures = [
+        "sum(rows) AS requests",
+        "sum(if(hours IS NULL, rows, 0)) AS invalid_closings",
+        "sum(if(hours IS NULL, 0, rows - closings)) AS still_open",
+        *[f"max(if(hours <= {24 * n}, closed_share, 0)) AS closed_within_{n}day" for n in horizons],
+        # Rounding keeps a share of exactly a half from falling just short.
+        "min(if(round(closed_share, 9) >= 0.5, hours, NULL)) AS median_hours",
+    ]
     return (
-        cumulate_histogram(histogram, AGENCY_KEYS, "days")
+        cumulate_histogram(histogram, AGENCY_KEYS, "hours")
         .withColumn("closed_share", closed_share)
         .groupBy(*AGENCY_KEYS)
-        .agg(
-            F.sum("rows").alias("requests"),
-            F.sum(F.col("rows") - F.col("closings")).alias("still_open"),
-            *map(F.expr, within),
-            # Rounding keeps a share of exactly a half from falling just short.
-            F.expr("min(if(round(closed_share, 9) >= 0.5, days, NULL)) AS median_days"),
-        )
+        .agg(*map(F.expr, figures))
     )
 
 

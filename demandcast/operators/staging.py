@@ -1,50 +1,74 @@
-"""Cleaning of the raw request log and holiday table."""
+"""Cleaning of the raw request log and holiday table, as DataFrames or as SQL for views."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.cleaning import agency_code, agency_group_code, complaint_slug
-from demandcast.functions.columns import quoted
+from demandcast.functions.columns import literal, quoted
 from demandcast.functions.dates import elapsed_hours
-from demandcast.operators.ranking import first_per_group
 
 HOME_REGION = "US"
 
+_CODES = {
+    "complaint_type_normalized": complaint_slug(agency_code("agency"), "complaint_type"),
+    "agency_code": agency_code("agency"),
+    "agency_group_code": agency_group_code("agency"),
+}
+
 
 def with_agency_code(rows: DataFrame) -> DataFrame:
     """Add ``agency_code`` to rows that hold a raw ``agency``."""
-    return rows.withColumn("agency_code", agency_code(F.col("agency")))
+    return _with_codes(rows, "agency_code")
 
 
 def with_agency_group(rows: DataFrame) -> DataFrame:
     """Add ``agency_group_code`` to rows that hold a raw ``agency``."""
-    return rows.withColumn("agency_group_code", agency_group_code(F.col("agency")))
+    return _with_codes(rows, "agency_group_code")
 
 
 def with_complaint_slug(rows: DataFrame) -> DataFrame:
     """Add ``agency_code`` and ``complaint_type_normalized`` to rows that hold the raw text."""
-    slug = complaint_slug(F.col("agency_code"), F.col("complaint_type"))
-    return with_agency_code(rows).withColumn("complaint_type_normalized", slug)
+    return _with_codes(rows, "agency_code", "complaint_type_normalized")
 
 
 def stage_requests(requests: DataFrame) -> DataFrame:
     """Every request row, unchanged, plus its codes, complaint slug and hours to close."""
-    derived = ("complaint_type_normalized", "agency_code", "agency_group_code")
-    passed = [name for name in requests.columns if name not in (*derived, "hours_to_close")]
-    return with_agency_group(with_complaint_slug(requests)).select(
-        *derived,
-        *map(quoted, passed),
-        elapsed_hours("created_date", "closed_date").alias("hours_to_close"),
-    )
+    return requests.selectExpr(*staged_request_columns(requests.columns))
+
+
+def staged_request_columns(source_columns: Sequence[str]) -> list[str]:
+    """The columns of ``stage_requests``, as SQL."""
+    return [
+        *(f"{rule} AS {name}" for name, rule in _CODES.items()),
+        *(quoted(name) for name in source_columns if name not in (*_CODES, "hours_to_close")),
+        f"{elapsed_hours('created_date', 'closed_date')} AS hours_to_close",
+    ]
 
 
 def stage_holidays(holidays: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """One holiday of ``region`` per date: the longest run-up, then aftermath, then first name."""
-    preference = [
-        F.desc_nulls_last("preholiday_days"),
-        F.desc_nulls_last("postholiday_days"),
-        F.asc_nulls_last("holiday_name"),
-    ]
-    return first_per_group(holidays.where(F.col("region") == region), ["primary_date"], preference)
+    return holidays.sparkSession.sql(staged_holidays_sql("{holidays}", region), holidays=holidays)
+
+
+def staged_holidays_sql(holidays: str, region: str = HOME_REGION) -> str:
+    """The query of ``stage_holidays`` over a SQL relation."""
+    return f"""
+        SELECT * EXCEPT (_preference)
+        FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY primary_date
+                ORDER BY preholiday_days DESC, postholiday_days DESC, holiday_name NULLS LAST
+            ) AS _preference
+            FROM {holidays}
+            WHERE region = {literal(region)}
+        )
+        WHERE _preference = 1
+    """
+
+
+def _with_codes(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(_CODES[name]) for name in names})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from functools import partial
 from typing import NamedTuple
@@ -86,7 +86,15 @@ class Build:
             return self.table("agency_daily_metrics")
         return self.demand.by_agency_with_calendar()
 
-    def store(self, names: Collection[str] | None = None) -> None:
+    def agency_requests(self, dates: DateSpan | None = None) -> DataFrame:
+        """Every agency's gap-free daily requests, on all dates or on some."""
+        return self._daily_requests("agency_daily_metrics", Demand.by_agency, dates)
+
+    def complaint_requests(self, dates: DateSpan | None = None) -> DataFrame:
+        """Every complaint type's gap-free daily requests, on all dates or on some."""
+        return self._daily_requests("complaint_daily_metrics", Demand.by_complaint, dates)
+
+    def store(self, names: Collection[str] | None = None, notes: Mapping | None = None) -> None:
         """Replace the named tables, by default all, layer by layer. Others are left alone."""
         selected = set(TABLES if names is None else names)
         if unknown := sorted(selected - set(TABLES)):
@@ -94,11 +102,11 @@ class Build:
         # A daily series has a row for every date of the log, and a stored calendar must keep up.
         if not selected.isdisjoint(_DAILY_SERIES):
             selected |= self._readable.intersection(_CALENDAR)
-        if len(selected.intersection(_DAILY_SERIES)) > 1:
-            self.demand.count_once()
+            self.demand.counts()
         for layer in LAYERS:
             due = [name for name in layer if name in selected]
-            side_by_side(self.warehouse.spark, [partial(self._replace, name) for name in due])
+            writes = [partial(self._replace, name, notes) for name in due]
+            side_by_side(self.warehouse.spark, writes)
             self._readable.update(due)
             if "holiday_calendar" in due:
                 self.demand.calendar = self.table("holiday_calendar")
@@ -109,17 +117,33 @@ class Build:
         stored, order = self.table(name), TABLES[name].order
         return stored.orderBy(*order) if order else stored
 
-    def _replace(self, name: str) -> None:
+    def _daily_requests(
+        self, name: str, compute: Callable[[Demand], DataFrame], dates: DateSpan | None
+    ) -> DataFrame:
+        if name not in self._readable:
+            return compute(self.demand if dates is None else self.demand.within(dates))
+        stored = self.table(name).select(*TABLES[name].keys, "asof_date", "requests")
+        return stored if dates is None else stored.where(dates.contains("asof_date"))
+
+    def _replace(self, name: str, notes: Mapping | None) -> None:
         rows, order = TABLES[name].derive(self), TABLES[name].order
-        self.warehouse.table(name).replace(rows.sortWithinPartitions(*order) if order else rows)
+        rows = rows.sortWithinPartitions(*order) if order else rows
+        self.warehouse.table(name).replace(rows, notes=notes)
 
 
-def _series(metrics: Callable[..., DataFrame], keys: tuple[str, ...]) -> TableDefinition:
-    def derive(build: Build) -> DataFrame:
-        demand = build.demand
-        return metrics(demand.complaint_counts, demand.calendar, demand.span)
+def _city_metrics(build: Build) -> DataFrame:
+    demand, counts = build.demand, build.demand.counts()
+    return daily.city_metrics(counts.rows, demand.calendar, demand.span)
+
+
+def _agency_metrics(build: Build) -> DataFrame:
+    demand, counts = build.demand, build.demand.counts()
+    return daily.agency_metrics(counts.rows, demand.calendar, demand.span, counts.agencies)
+
 
-    return TableDefinition(derive, keys)
+def _complaint_metrics(build: Build) -> DataFrame:
+    demand, counts = build.demand, build.demand.counts()
+    return daily.complaint_metrics(counts.rows, demand.calendar, demand.span, counts.series)
 
 
 def _features(metrics: str, keys: tuple[str, ...]) -> TableDefinition:
@@ -142,9 +166,9 @@ def _insights(build: Build) -> DataFrame:
 
 _CALENDAR = {"holiday_calendar": TableDefinition(lambda build: build.demand.calendar)}
 _DAILY_SERIES = {
-    "complaint_daily_metrics": _series(daily.complaint_metrics, COMPLAINT_KEYS),
-    "agency_daily_metrics": _series(daily.agency_metrics, AGENCY_KEYS),
-    "city_daily_metrics": _series(daily.city_metrics, ()),
+    "complaint_daily_metrics": TableDefinition(_complaint_metrics, COMPLAINT_KEYS),
+    "agency_daily_metrics": TableDefinition(_agency_metrics, AGENCY_KEYS),
+    "city_daily_metrics": TableDefinition(_city_metrics),
 }
 _MARTS = {
     "agency_daily_features": _features("agency_daily_metrics", AGENCY_KEYS),

@@ -3,70 +3,101 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import utc_date
 from demandcast.operators import series
 from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.daily import with_calendar
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
 from demandcast.operators.staging import stage_holidays
 from demandcast.runtime import materialize
 from demandcast.sources.inputs import Sources
 
 
+class Counts(NamedTuple):
+    """Stored requests per date and series, their dates, and about how many series they hold."""
+
+    rows: DataFrame
+    span: DateSpan
+    agencies: int
+    series: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, keys: tuple[str, ...]) -> Counts:
+        """Compute ``rows`` once, and measure them."""
+        rows = materialize(rows)
+        first, last, *sizes = rows.agg(
+            F.unix_date(F.min("asof_date")),
+            F.unix_date(F.max("asof_date")),
+            *[F.approx_count_distinct(F.xxhash64(*some), 0.2) for some in (AGENCY_KEYS, keys)],
+        ).first()
+        return cls(rows, DateSpan() if first is None else DateSpan(first, last), *sizes)
+
+
 class Demand:
-    """One job's view of the log. Its files are listed once, so all series cover the same rows."""
+    """One job's view of the log. It is counted once, and all series and dates follow from that.
+
+    With ``dates``, requests on other dates are not counted, though their series still exist.
+    """
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, dates: DateSpan | None = None):
         self.sources = sources
+        self._dates = dates
+        self._counts: dict[tuple[str, ...], Counts] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, source: str) -> Demand:
         """The demand in the log at ``source``."""
         return cls(Sources(spark, source))
 
+    def within(self, dates: DateSpan) -> Demand:
+        """The demand in the same log on ``dates`` only."""
+        return Demand(self.sources, dates)
+
     @cached_property
     def requests(self) -> DataFrame:
         """The raw log."""
         return self.sources.read("service_requests")
 
+    def counts(self, keys: tuple[str, ...] = COMPLAINT_KEYS) -> Counts:
+        """Requests per date and agency, or per date and complaint type, without the idle days."""
+        if keys not in self._counts:
+            if self._dates is None:
+                rows = series.COUNTERS[keys](self.requests)
+            else:
+                rows = series.count_within(self.requests, keys, self._dates)
+            self.use_counts(rows, keys)
+        return self._counts[keys]
+
+    def use_counts(self, rows: DataFrame, keys: tuple[str, ...] = COMPLAINT_KEYS) -> None:
+        """Take ``rows`` as the log's counts."""
+        self._counts[keys] = Counts.store(rows, keys)
+
     @cached_property
     def span(self) -> DateSpan:
-        """The dates that the log covers."""
-        return series.log_span(self.requests)
+        """The dates covered. This costs a pass over the log only if nothing has been counted."""
+        counted = [counts.span for counts in self._counts.values()]
+        span = counted[0] if counted else series.log_span(self.requests)
+        return span if self._dates is None else span.overlap(self._dates)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Every date of the log with its holiday window and time encodings."""
         return build_calendar(self.span, stage_holidays(self.sources.read("holiday_events")))
 
-    @cached_property
-    def complaint_counts(self) -> DataFrame:
-        """Requests per date, agency and complaint type, without the idle days."""
-        return series.count_by_complaint(self.requests)
-
-    def within(self, dates: DateSpan) -> Demand:
-        """The demand on ``dates`` only. Other requests count as undated, so no series is lost."""
-        narrowed = Demand(self.sources)
-        created = F.when(dates.contains(utc_date("created_date")), F.col("created_date"))
-        narrowed.requests = self.requests.withColumn("created_date", created)
-        narrowed.span = self.span.overlap(dates)
-        return narrowed
-
-    def count_once(self) -> None:
-        """Compute ``complaint_counts`` now, for a job that is about to read them several times."""
-        self.complaint_counts = materialize(self.complaint_counts)
-
     def by_agency(self) -> DataFrame:
         """Every agency's gap-free daily requests."""
-        return series.agency_demand(series.count_by_agency(self.requests), self.span)
+        counts = self.counts(AGENCY_KEYS)
+        return series.agency_demand(counts.rows, self.span, counts.agencies)
 
     def by_agency_with_calendar(self) -> DataFrame:
         """As ``by_agency``, with each date's calendar columns."""
-        return with_calendar(self.by_agency(), series.AGENCY_KEYS, self.calendar, self.span)
+        return with_calendar(self.by_agency(), AGENCY_KEYS, self.calendar, self.span)
 
     def by_complaint(self) -> DataFrame:
         """Every complaint type's gap-free daily requests."""
-        return series.complaint_series(self.complaint_counts, self.span)
+        counts = self.counts()
+        return series.complaint_series(counts.rows, self.span, counts.series)

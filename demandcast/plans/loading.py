@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,11 @@ from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_by_co
 from demandcast.operators.staging import stage_holidays
 from demandcast.runtime import materialize, side_by_side, stack
 from demandcast.sources.incremental import DerivedTable, RunningCounts
-from demandcast.sources.inputs import Sources, read_requests
+from demandcast.sources.inputs import Sources
 from demandcast.sources.partitioning import day_blocks, sized_ranges
-from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
-from demandcast.sources.warehouse import Warehouse
+from demandcast.sources.warehouse import StoredTable, Warehouse
+from demandcast.streaming import runner
+from demandcast.streaming.runner import Pacing
 
 ACCEPTED = "feed_messages"
 QUARANTINE = "feed_quarantine"
@@ -54,63 +54,91 @@ def feed_ingest(spark: SparkSession, source: str, target: str | None = None) ->
 def feed_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge each request's newest valid message into the stored log, and return that log.
 
-    The first run stores the source's request log as the table to merge into.
+    The first run stores the source's request log as the table to merge into. Each run reads only
+    the feed's files that no earlier run has.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    log = open_request_log(sources, warehouse)
+    merge_new_messages(sources, warehouse)
+    return log.read().drop(*feed.MESSAGE_ORDER)
+
+
+def open_request_log(sources: Sources, warehouse: Warehouse) -> StoredTable:
+    """The stored log, which starts as a copy of the source's."""
     log = warehouse.table(REQUEST_LOG)
     if not log.exists():
-        requests = sources.read("service_requests").select(*CORE_REQUEST_COLUMNS)
-        ranges = sized_ranges("unique_key", requests)
-        log.replace(requests.withColumn("origin", F.lit("kept")), ranges)
-    accepted = screen_feed(warehouse, sources.read("request_feed"))
-    log.merge(feed.fold_request_states(feed.as_request_states(accepted)), feed.apply_states)
-    return log.read()
+        requests = feed.as_request_log(sources.read("service_requests"))
+        log.replace(requests, sized_ranges("unique_key", requests))
+    return log
+
+
+def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Apply one batch of the feed to the stored log. Batches may come again, and in any order."""
+    states = feed.fold_request_states(feed.as_request_states(screen_feed(warehouse, messages)))
+    warehouse.table(REQUEST_LOG).merge(states, feed.apply_states)
+
+
+def merge_new_messages(sources: Sources, warehouse: Warehouse) -> None:
+    """Apply the files of the source's feed that have not been applied to the stored log yet."""
+
+    def apply(messages: DataFrame, _: int) -> None:
+        merge_messages(warehouse, messages)
+
+    runner.for_each_batch(sources.new_files("request_feed"), warehouse, REQUEST_LOG, apply, Pacing())
 
 
 def incremental_daily_metrics(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Update the agency daily metrics with the rows loaded into the log since the last run.
+    """Update the agency daily metrics with the files added to the log since the last run.
 
-    The first run takes the whole log. Later runs tell new rows by their ``loaded_at``, so each
-    load must be complete, and stamped later than those before it.
+    The first run takes the whole log. Every row of a new file counts, whatever its times. A file
+    must not change or move once it has been taken.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
-    requests = read_requests(spark, source, "loaded_at")
-    mark = warehouse.table(LOADED_COUNTS).notes.get("loaded_through")
-    if mark is not None:
-        requests = requests.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-    (newest,) = requests.agg(F.unix_micros(F.max("loaded_at"))).first()
-    mark = newest or mark or 0
-    holidays = sources.read("holiday_events")
-    metrics = load_requests(warehouse, requests, holidays, f"to {mark}", {"loaded_through": mark})
-    return daily.headline_columns(metrics, AGENCY_KEYS)
+    requests, holidays = sources.new_files("service_requests"), sources.read("holiday_events")
+    counts = RunningCounts(warehouse.table(LOADED_COUNTS), COMPLAINT_KEYS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not runner.is_applied(counts.table, batch_id):
+            counts.add(count_by_complaint(batch), runner.batch_note(batch_id))
+
+    runner.for_each_batch(requests, warehouse, LOADED_COUNTS, apply, Pacing())
+    return daily.headline_columns(_current_metrics(warehouse, counts, holidays), AGENCY_KEYS)
 
 
 def load_requests(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    holidays: DataFrame,
-    batch: str,
-    notes: Mapping | None = None,
+    warehouse: Warehouse, requests: DataFrame, holidays: DataFrame, batch: int
 ) -> DataFrame:
     """Make the stored agency daily metrics those of all batches given so far, and return them.
 
-    The first batch is therefore the log's history. Later ones may hold requests of any age and
-    new agencies. Earlier requests are never read again, and a ``batch`` name that has been
-    applied before adds nothing. ``notes`` are stored in the same step as the batch's counts.
+    Batches are numbered from 0, which is therefore the log's history. Later ones may hold requests
+    of any age and new agencies. Earlier requests are never read again, a number that has been
+    applied before adds nothing, and skipping a number is an error.
     """
     counts = RunningCounts(warehouse.table(LOADED_COUNTS), COMPLAINT_KEYS)
-    applied = counts.table.notes.get("batches", [])
-    if batch not in applied:
-        counts.add(count_by_complaint(requests), {**(notes or {}), "batches": [*applied, batch]})
+    due = runner.last_batch(counts.table) + 1
+    if batch > due:
+        raise ValueError(f"batch {due} must be loaded before batch {batch}")
+    if batch == due:
+        counts.add(count_by_complaint(requests), runner.batch_note(batch))
+    return _current_metrics(warehouse, counts, holidays)
+
+
+def holiday_digest(holidays: DataFrame) -> int | None:
+    """A number that changes with the holiday table, and so tells when calendars are stale."""
+    return holidays.agg(F.sum(F.hash(F.to_json(F.struct("*"))))).first()[0]
+
+
+def _current_metrics(warehouse: Warehouse, counts: RunningCounts, holidays: DataFrame) -> DataFrame:
+    agencies = counts.distinct_values("agency_code")
 
     def derive(known: DataFrame, span: DateSpan) -> DataFrame:
-        return daily.agency_metrics(known, build_calendar(span, stage_holidays(holidays)), span)
+        calendar = build_calendar(span, stage_holidays(holidays))
+        return daily.agency_metrics(known, calendar, span, agencies)
 
     metrics = DerivedTable(
         warehouse.table("agency_daily_metrics"), derive, *rolling.reach(daily.DAILY_MEASURES)
     )
-    (holiday_digest,) = holidays.agg(F.sum(F.hash(F.to_json(F.struct("*"))))).first()
-    metrics.refresh(counts, basis=[counts.distinct_values("agency_code"), holiday_digest])
+    metrics.refresh(counts, basis=[agencies, holiday_digest(holidays)])
     return metrics.table.read()

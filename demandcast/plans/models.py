@@ -23,10 +23,13 @@ from demandcast.forecasting.matrix import Supplied
 from demandcast.forecasting.regressors import PREDICTION
 from demandcast.forecasting.specs import ModelSpec, Rows, dates_read, select_specs
 from demandcast.operators.calendars import DateSpan
-from demandcast.operators.comparison import publish_comparison
+from demandcast.operators.reconciliation import reconcile
+from demandcast.operators.series import COMPLAINT_KEYS
 from demandcast.plans.build import TABLES, Build
-from demandcast.runtime import materialize, small_frame
+from demandcast.plans.publishing import publish_forecast
+from demandcast.runtime import materialize, side_by_side, small_frame
 from demandcast.sources.inputs import read_requests
+from demandcast.sources.schemas import MODEL_IDENTITY
 from demandcast.sources.warehouse import Warehouse
 
 
@@ -49,12 +52,20 @@ def missing_inputs(build: Build, specs: Sequence[ModelSpec]) -> Supplied:
     }
 
 
+def all_prepared(
+    spark: SparkSession, source: str, target: str | None, specs: Sequence[ModelSpec]
+) -> list[Forecaster]:
+    """The specs' forecasters, sharing one run and every table that they read."""
+    build = Build.at(spark, source, target, reuse_stored=True)
+    supplied = missing_inputs(build, specs)
+    return [Forecaster(spec, build.warehouse, build.run, supplied) for spec in specs]
+
+
 def prepared(
     spark: SparkSession, source: str, target: str | None, spec: ModelSpec = AGENCY_NEXT_DAY
 ) -> Forecaster:
     """The spec's forecaster, with every table that it reads at hand."""
-    build = Build.at(spark, source, target, reuse_stored=True)
-    return Forecaster(spec, build.warehouse, build.run, missing_inputs(build, [spec]))
+    return all_prepared(spark, source, target, [spec])[0]
 
 
 def trained(
@@ -125,9 +136,12 @@ def predict_requests(
     target: str | None = None,
     name: str = AGENCY_NEXT_DAY.name,
     specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
-    predict_min_year: int = FIRST_SCORING_YEAR,
+    predict_min_year: int | None = None,
 ) -> DataFrame:
-    """Score every row from a year on with the named model, and replace its predictions table."""
+    """Score the named model's rows, and replace its predictions table.
+
+    ``predict_min_year`` takes the place of the first year that the model's spec names.
+    """
     (spec,) = select_specs(specs, name)
     get_ready = trained if spec.include_in_forecast else prepared
     predictions = get_ready(spark, source, target, spec.scoring_from(predict_min_year)).predict()
@@ -147,10 +161,7 @@ def run_model_specs(
     """Train, validate and score the models that match a name or lifecycle, under one run id."""
     due = ordered_steps(steps)
     chosen = [spec.scoring_from(predict_min_year) for spec in select_specs(specs, name, lifecycle)]
-    build = Build.at(spark, source, target, reuse_stored=True)
-    supplied = missing_inputs(build, chosen)
-    forecasters = [Forecaster(spec, build.warehouse, build.run, supplied) for spec in chosen]
-    return run_steps(forecasters, due, _independent(chosen))
+    return run_steps(all_prepared(spark, source, target, chosen), due, _independent(chosen))
 
 
 def forecast_end_to_end(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -161,7 +172,7 @@ def forecast_end_to_end(spark: SparkSession, source: str, target: str | None = N
     forecaster.train()
     forecaster.validate()
     forecaster.predict()
-    return publish_comparison(AGENCY_NEXT_DAY.output_table, build.table("agency_daily_metrics"))
+    return publish_forecast(build.warehouse)
 
 
 def city_next_day_forecast(
@@ -192,6 +203,34 @@ def agency_four_week_forecast(
     return _train_and_score(prepared(spark, source, target, catalog.AGENCY_FOUR_WEEKS))
 
 
+def busy_day_classifier(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Train and apply a classifier of whether each agency's next day will be unusually busy."""
+    return _train_and_score(prepared(spark, source, target, catalog.AGENCY_BUSY_DAY), stamped=True)
+
+
+def validate_classifier(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = catalog.AGENCY_BUSY_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
+    """Evaluate the named classifier on its validation rows, and log its classification metrics."""
+    return validate_forecaster(spark, source, target, name, specs)
+
+
+def coherent_forecasts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Forecast the city, its agencies and their complaint types, and store them made to add up."""
+    forecasters = all_prepared(spark, source, target, list(catalog.HIERARCHY.values()))
+    levels = side_by_side(spark, [partial(_train_and_score, each) for each in forecasters])
+    label, outcome = AGENCY_NEXT_DAY.label, AGENCY_NEXT_DAY.scoring.outcome_field
+    coherent = reconcile(*(rows.withColumnRenamed(outcome, "base_prediction") for rows in levels))
+    figures = ("leaves", label, "base_prediction", "reconciled_prediction")
+    stored = forecasters[0].warehouse.table("coherent_forecasts")
+    stored.replace(coherent.select("level", *COMPLAINT_KEYS, "asof_date", *figures))
+    return stored.read()
+
+
 def custom_model_spec(
     spark: SparkSession,
     source: str,
@@ -203,13 +242,14 @@ def custom_model_spec(
     Returns the forecasts beside the actuals, with the model's identity and validation error.
     """
     forecaster = prepared(spark, source, target, spec)
-    forecasts = _train_and_score(forecaster)
+    forecasts, metrics = _train_and_score(forecaster), forecaster.validate()
+    loss = "log_loss" if spec.classifies else "mean_squared_error"
     summary = {
-        "model_id": spec.model_id,
-        "model_type": spec.model_type,
-        "validation_mean_squared_error": forecaster.validate().first().mean_squared_error,
+        "model_id": F.lit(spec.model_id),
+        "model_type": F.lit(spec.model_type),
+        f"validation_{loss}": F.lit(metrics and metrics.first()[loss]).cast("double"),
     }
-    return forecasts.withColumns({name: F.lit(value) for name, value in summary.items()})
+    return forecasts.withColumns(summary)
 
 
 def closure_time_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -231,12 +271,16 @@ def _independent(specs: Sequence[ModelSpec]) -> bool:
     return built_inputs and len(outputs) == len(set(outputs))
 
 
-def _train_and_score(forecaster: Forecaster) -> DataFrame:
+def _train_and_score(forecaster: Forecaster, stamped: bool = False) -> DataFrame:
     """Train a model, replace its predictions table, and return that beside the known labels."""
     spec = forecaster.spec
     ids = list(spec.checked_scoring().id_fields)
     forecaster.train()
-    predictions = forecaster.predict().select(*ids, spec.scoring.outcome_field)
+    predictions = forecaster.predict()
+    if predictions is None:
+        return _no_rows(forecaster.warehouse.spark)
+    if not stamped:
+        predictions = predictions.drop(*MODEL_IDENTITY, "predicted_at")
     return forecaster.scoring_rows().select(*ids, spec.label).join(predictions, ids)
 
 

@@ -1,7 +1,7 @@
 """Jobs that watch models in service: their accuracy, their inputs and their logs.
 
-They look at the predictions, features and logs stored in ``target``. Whatever is not stored there
-comes from ``source``.
+They look at the predictions, series, features and logs stored in ``target``. Whatever is not
+stored there comes from ``source``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from demandcast.operators.daily import daily_measures, with_daily_measures
 from demandcast.operators.rolling import WEEKLY, reach
 from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
 from demandcast.plans.build import Build
-from demandcast.plans.demand import Demand
 from demandcast.runtime import Run
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
@@ -68,19 +67,19 @@ def forecast_intervals(spark: SparkSession, source: str, target: str | None = No
 
 def prediction_gaps(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The stretches of days for which an agency has no usable forecast."""
-    sources = _watched(spark, source, target)
-    demand = Demand(sources).within(DateSpan.of_years(FIRST_SCORING_YEAR)).by_agency()
-    return accuracy.unscored_stretches(sources.read("agency_predictions"), demand)
+    build = _watched(spark, source, target)
+    demand = build.agency_requests(DateSpan.of_years(FIRST_SCORING_YEAR))
+    return accuracy.unscored_stretches(build.sources.read("agency_predictions"), demand)
 
 
 def complaint_forecast_allocation(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Each agency's forecast split over its complaint types by their recent shares."""
-    sources = _watched(spark, source, target)
-    predictions = sources.read("agency_predictions")
+    build = _watched(spark, source, target)
+    predictions = build.sources.read("agency_predictions")
     measures = ("requests_last_28day", "requests_next_1day")
-    demand = _demand_around(sources, predictions, measures).by_complaint()
+    demand = build.complaint_requests(_dates_around(predictions, measures))
     complaints = with_daily_measures(demand, COMPLAINT_KEYS, measures)
     return accuracy.allocate_to_complaints(predictions, complaints)
 
@@ -113,12 +112,13 @@ def training_facts_iterations(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """The training log's JSON histories, unpacked into loss curves."""
-    return model_facts.unpack_histories(_watched(spark, source, target).read("training_facts"))
+    sources = _watched(spark, source, target).sources
+    return model_facts.unpack_histories(sources.read("training_facts"))
 
 
 def model_leaderboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Comparable models ranked by their logged error."""
-    sources = _watched(spark, source, target)
+    sources = _watched(spark, source, target).sources
     return model_facts.leaderboard(sources.read("training_facts"), sources.read("validation_facts"))
 
 
@@ -137,33 +137,33 @@ def validation_facts_upsert(
     spark: SparkSession, source: str, target: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Log the metrics of each model's newest predictions under ``run``; return the whole log."""
-    sources, warehouse = _watched(spark, source, target), Warehouse(spark, target)
+    sources, warehouse = _watched(spark, source, target).sources, Warehouse(spark, target)
     VALIDATION_LOG.adopt(warehouse, sources.read("validation_facts"))
     return log_validations(sources, warehouse, run or Run())
 
 
 def log_validations(sources: Sources, warehouse: Warehouse, run: Run) -> DataFrame:
     """Replace the validation fact of every model with stored predictions; return the whole log."""
-    predictions, actuals = _predictions_and_actuals(sources)
+    predictions, actuals = _predictions_and_actuals(Build(sources, warehouse, reuse_stored=True))
     metrics = accuracy.run_metrics(predictions, actuals)
     VALIDATION_LOG.record(warehouse, model_facts.validation_facts(metrics, predictions, run))
     return VALIDATION_LOG.read(warehouse)
 
 
-def _watched(spark: SparkSession, source: str, target: str | None) -> Sources:
+def _watched(spark: SparkSession, source: str, target: str | None) -> Build:
     warehouse = Warehouse(spark, target)
     stored = {name: own for name, own in _OWN_TABLES.items() if warehouse.has(own)}
     overrides = {name: warehouse.table(own).read() for name, own in stored.items()}
-    return Sources(spark, source, overrides)
+    return Build(Sources(spark, source, overrides), warehouse, reuse_stored=True)
 
 
-def _predictions_and_actuals(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    predictions, measures = sources.read("agency_predictions"), comparison.REQUIRED_MEASURES
-    demand = _demand_around(sources, predictions, measures).by_agency()
+def _predictions_and_actuals(build: Build) -> tuple[DataFrame, DataFrame]:
+    predictions, measures = build.sources.read("agency_predictions"), comparison.REQUIRED_MEASURES
+    demand = build.agency_requests(_dates_around(predictions, measures))
     return predictions, with_daily_measures(demand, AGENCY_KEYS, measures)
 
 
-def _demand_around(sources: Sources, predictions: DataFrame, measures: Sequence[str]) -> Demand:
-    """The demand that ``measures`` need on the predicted dates and for a week on either side."""
+def _dates_around(predictions: DataFrame, measures: Sequence[str]) -> DateSpan:
+    """The dates that ``measures`` read on the predicted dates and for a week on either side."""
     dates = DateSpan.of(predictions).widened(WEEKLY, WEEKLY)
-    return Demand(sources).within(dates.widened(*reach(daily_measures(measures))))
+    return dates.widened(*reach(daily_measures(measures)))

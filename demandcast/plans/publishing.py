@@ -1,37 +1,108 @@
-"""Making a warehouse's tables, and the forecast comparison over them, available to SQL."""
+"""Making a warehouse available to SQL, through views that stay current.
+
+Every view is SQL text. Those over source folders and stream outputs list their files on each
+read, and those of stored tables are moved to the new version by whoever writes it.
+"""
 
 from __future__ import annotations
 
+import logging
+from contextlib import suppress
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from demandcast.forecasting.catalog import AGENCY_NEXT_DAY
 from demandcast.functions.columns import quoted
 from demandcast.operators.comparison import FORECAST_VIEW, comparison_sql
-from demandcast.sources.warehouse import Warehouse
+from demandcast.operators.staging import staged_holidays_sql, staged_request_columns
+from demandcast.sources.inputs import MissingTableError, Sources
+from demandcast.sources.schemas import AGENCY_PREDICTIONS
+from demandcast.sources.warehouse import Warehouse, publish_query
+
+logger = logging.getLogger(__name__)
+
+# Each staged view, and the source table that it shows.
+STAGED_VIEWS = {
+    "staged_requests": "service_requests",
+    "staged_holidays": "holiday_events",
+    "staged_zip_codes": "zip_census",
+}
+STREAMED_REQUESTS = "streamed_requests"
+_PREDICTIONS, _ACTUALS = AGENCY_NEXT_DAY.output_table, "agency_daily_metrics"
+
+
+def publish_staged(sources: Sources, name: str) -> DataFrame:
+    """Publish one of ``STAGED_VIEWS`` for the rest of the session."""
+    return publish_query(sources.spark, _staged_query(sources, name), name)
+
+
+def publish_forecast(warehouse: Warehouse, sources: Sources | None = None) -> DataFrame:
+    """Publish the stored forecasts beside the stored actuals for the rest of the session.
 
-_COMPARED = (AGENCY_NEXT_DAY.output_table, "agency_daily_metrics")
+    Until the warehouse has predictions of its own, the view shows those of ``sources``, if any.
+    """
+    return publish_query(warehouse.spark, _forecast_query(warehouse, sources), FORECAST_VIEW)
 
 
-def publish_to_session(warehouse: Warehouse) -> None:
-    """Name every stored table for the rest of this session."""
-    names = warehouse.table_names()
-    for name in names:
-        warehouse.publish_view(name)
-    if set(_COMPARED) <= set(names):
-        query = comparison_sql(*_COMPARED)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {FORECAST_VIEW} AS {query}")
+def publish_to_session(warehouse: Warehouse, sources: Sources | None = None) -> None:
+    """Name the warehouse's tables and views, and those of ``sources``, in this session."""
+    tables = {name: f"TABLE {warehouse.live_relation(name)}" for name in warehouse.table_names()}
+    for name, query in (tables | _view_queries(warehouse, sources)).items():
+        publish_query(warehouse.spark, query, name)
 
 
-def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
-    """Point lasting views in ``database`` at the current version of every stored table.
+def publish_to_catalog(warehouse: Warehouse, database: str, sources: Sources | None = None) -> None:
+    """Publish the same as lasting views in ``database``, which later writes keep current.
 
     Dashboards and other sessions that share the catalog can then read them without this library.
     """
+    warehouse.views.add_database(database)
+    for name in warehouse.table_names():
+        warehouse.table(name).update_views()
+    if not warehouse.has(_PREDICTIONS):
+        warehouse.views.define(_PREDICTIONS, _other_predictions(sources), database)
+    for name, query in _view_queries(warehouse, sources).items():
+        warehouse.views.define(name, query, database)
+
+
+def _view_queries(warehouse: Warehouse, sources: Sources | None) -> dict[str, str]:
+    """The views whose inputs exist."""
+    queries = _streamed_queries(warehouse)
+    for name in STAGED_VIEWS if sources else ():
+        with suppress(MissingTableError):
+            queries[name] = _staged_query(sources, name)
+    if warehouse.has(_ACTUALS):
+        queries[FORECAST_VIEW] = _forecast_query(warehouse, sources)
+    return queries
+
+
+def _staged_query(sources: Sources, name: str) -> str:
+    relation = sources.live_relation(STAGED_VIEWS[name])
+    if name == "staged_requests":
+        columns = staged_request_columns(sources.read("service_requests").columns)
+        return f"SELECT {', '.join(columns)} FROM {relation}"
+    return staged_holidays_sql(relation) if name == "staged_holidays" else relation
+
+
+def _forecast_query(warehouse: Warehouse, sources: Sources | None) -> str:
+    predictions = warehouse.live_relation(_PREDICTIONS, partial(_other_predictions, sources))
+    return comparison_sql(predictions, warehouse.live_relation(_ACTUALS))
+
+
+def _other_predictions(sources: Sources | None) -> str:
+    if sources:
+        with suppress(MissingTableError):
+            return sources.live_relation("agency_predictions", AGENCY_PREDICTIONS.names)
+    logger.info("there are no predictions yet, so the forecast view starts empty")
+    nulls = (f"{field.dataType.simpleString()}(NULL) AS {field.name}" for field in AGENCY_PREDICTIONS)
+    return f"SELECT {', '.join(nulls)} WHERE false"
 
-    def in_database(name: str) -> str:
-        return f"{quoted(database)}.{quoted(name)}"
 
-    queries = {name: warehouse.table(name).as_sql() for name in warehouse.table_names()}
-    if set(_COMPARED) <= set(queries):
-        queries[FORECAST_VIEW] = comparison_sql(*map(in_database, _COMPARED))
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name, query in queries.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {in_database(name)} AS {query}")
+def _streamed_queries(warehouse: Warehouse) -> dict[str, str]:
+    """The two tables of the request stream, once it has written rows to take a schema from."""
+    if not warehouse.has_appended(STREAMED_REQUESTS):
+        return {}
+    folder = warehouse.path("appended", STREAMED_REQUESTS)
+    rows = f"SELECT * EXCEPT (outcome) FROM parquet.{quoted(folder)} WHERE outcome ="
+    return {"cleaned_requests": f"{rows} 'cleaned'", "request_quarantine": f"{rows} 'rejected'"}

@@ -1,4 +1,7 @@
-"""Reports on the request log: its quality, its service levels and the patterns of its demand."""
+"""Reports on the request log: its quality, its service levels and the patterns of its demand.
+
+Reports on daily series read them as stored in ``target``, and count the log only if they are not.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,7 @@ from demandcast.operators import (
     structure,
 )
 from demandcast.operators.calendars import without_holidays
+from demandcast.plans.build import Build
 from demandcast.plans.demand import Demand
 from demandcast.sources.inputs import Sources, read_requests
 from demandcast.sources.warehouse import Warehouse
@@ -52,8 +56,7 @@ def grain_reconciliation(spark: SparkSession, source: str, target: str | None =
     def stored_or(name: str, computed: DataFrame) -> DataFrame:
         return warehouse.table(name).read() if warehouse.has(name) else computed
 
-    demand.count_once()
-    counts, span = demand.complaint_counts, demand.span
+    counts, span = demand.counts().rows, demand.span
     agencies = series.agency_series(counts, span)
     months = stored_or("city_monthly_metrics", rollups.city_monthly(without_holidays(agencies)))
     tables = {
@@ -126,43 +129,49 @@ def weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
     return patterns.hour_of_week_profile(read_requests(spark, source))
 
 
-def holiday_effects(spark: SparkSession, source: str) -> DataFrame:
+def holiday_effects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How each day of each holiday window changes an agency's demand."""
-    return patterns.holiday_demand(Demand.at(spark, source).by_agency_with_calendar())
+    return patterns.holiday_demand(_built(spark, source, target).agency_days())
 
 
-def demand_anomalies(spark: SparkSession, source: str) -> DataFrame:
+def demand_anomalies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Days on which an agency's demand spikes or drops against its recent same weekdays."""
-    return patterns.weekday_anomalies(Demand.at(spark, source).by_agency())
+    return patterns.weekday_anomalies(_built(spark, source, target).agency_requests())
 
 
-def monthly_seasonality(spark: SparkSession, source: str) -> DataFrame:
+def monthly_seasonality(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each agency's monthly demand as trend, seasonal index and seasonally adjusted rate."""
-    months = rollups.agency_months(Demand.at(spark, source).by_agency())
+    months = rollups.agency_months(_built(spark, source, target).agency_requests())
     return patterns.seasonal_decomposition(months)
 
 
-def smoothed_baselines(spark: SparkSession, source: str) -> DataFrame:
+def smoothed_baselines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each agency's exponentially smoothed daily and same-weekday levels."""
-    return smoothing.smoothed_levels(Demand.at(spark, source).by_agency(), series.AGENCY_KEYS)
+    agencies = _built(spark, source, target).agency_requests()
+    return smoothing.smoothed_levels(agencies, series.AGENCY_KEYS)
 
 
-def smoothing_weight_fit(spark: SparkSession, source: str) -> DataFrame:
+def smoothing_weight_fit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The smoothing weight that forecasts each complaint series best, and its next forecast."""
-    complaints = Demand.at(spark, source).by_complaint()
+    complaints = _built(spark, source, target).complaint_requests()
     return smoothing.best_smoothing_weights(complaints, series.COMPLAINT_KEYS)
 
 
-def calendar_factor_fit(spark: SparkSession, source: str) -> DataFrame:
+def calendar_factor_fit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The demand that year, month, weekday and holidays alone explain, per agency."""
-    return structure.calendar_factors(Demand.at(spark, source).by_agency_with_calendar())
+    return structure.calendar_factors(_built(spark, source, target).agency_days())
 
 
-def level_shift_segments(spark: SparkSession, source: str) -> DataFrame:
+def level_shift_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each agency's weeks cut at lasting level shifts, which show when old data stops applying."""
-    return structure.level_segments(rollups.agency_weeks(Demand.at(spark, source).by_agency()))
+    weeks = rollups.agency_weeks(_built(spark, source, target).agency_requests())
+    return structure.level_segments(weeks)
 
 
 def demand_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Complaint series grouped by their weekday and seasonal shape."""
     return clusters.cluster_profiles(clusters.demand_profiles(read_requests(spark, source)))
+
+
+def _built(spark: SparkSession, source: str, target: str | None) -> Build:
+    return Build.at(spark, source, target, reuse_stored=True)

@@ -1,16 +1,18 @@
-"""Jobs that examine the next-day agency forecaster: what it learned, and how else it could do."""
+"""Jobs that examine a model, by default the next-day agency one: what it learned, and could do."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.forecasting import experiments, explain
+from demandcast.forecasting import catalog, experiments, explain
 from demandcast.forecasting.catalog import AGENCY_NEXT_DAY, FIRST_SCORING_YEAR, TRAINING_YEARS
 from demandcast.forecasting.recursive import HISTORY_YEARS, forecast_ahead
 from demandcast.forecasting.regressors import PREDICTION
+from demandcast.forecasting.specs import ModelSpec, select_specs
 from demandcast.functions.dates import in_years
 from demandcast.operators import ridge
 from demandcast.operators.accuracy import AGENCY_DAY, PREDICTED
@@ -19,22 +21,51 @@ from demandcast.operators.daily import daily_measures, with_daily_measures
 from demandcast.operators.rolling import reach
 from demandcast.operators.series import AGENCY_KEYS
 from demandcast.plans.demand import Demand
-from demandcast.plans.models import prepared, trained
-from demandcast.runtime import materialize
+from demandcast.plans.models import all_prepared, prepared, trained
+from demandcast.runtime import materialize, side_by_side, stack
 from demandcast.sources.warehouse import Warehouse
 
 SEARCH_GRID = {"max_tree_depth": (3, 6), "learn_rate": (0.05, 0.1, 0.3)}
 _SATURDAY = 7
 
 
-def training_curve(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The forecaster's fitted and held-out loss after each boosting iteration."""
-    return explain.loss_curve(trained(spark, source, target, AGENCY_NEXT_DAY.unscored()))
+def training_curve(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
+    """The named model's fitted and held-out loss after each boosting iteration."""
+    (spec,) = select_specs(specs, name)
+    return explain.loss_curve(trained(spark, source, target, spec.unscored()))
+
+
+def feature_importance(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
+    """The named model's features, ranked by their contribution to its trees."""
+    (spec,) = select_specs(specs, name)
+    return explain.feature_ranking(trained(spark, source, target, spec.unscored()))
 
 
-def feature_importance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The forecaster's features, ranked by their contribution to the model."""
-    return explain.feature_ranking(trained(spark, source, target, AGENCY_NEXT_DAY.unscored()))
+def saved_model_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    names: Collection[str] | None = None,
+    specs: Sequence[ModelSpec] = (*catalog.REPORTED, *catalog.ALL_SPECS),
+) -> DataFrame:
+    """The loss curves and feature rankings of the named tree models, from what they saved."""
+    names = dict.fromkeys(names or (spec.name for spec in catalog.REPORTED))
+    chosen = [select_specs(specs, name)[0].unscored() for name in names]
+    forecasters = all_prepared(spark, source, target, chosen)
+    side_by_side(spark, [each.train for each in forecasters if not each.slot.is_filled()])
+    return stack(map(explain.model_report, forecasters))
 
 
 def prediction_explanations(
@@ -61,17 +92,31 @@ def recursive_week_forecast(
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, source: str, target: str | None = None, years: int = 2
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    years: int = 2,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
 ) -> DataFrame:
     """The forecasts that retraining each quarter on the ``years`` before it would have given."""
-    history = replace(AGENCY_NEXT_DAY.train, first_year=FIRST_SCORING_YEAR - years, last_year=None)
-    forecaster = prepared(spark, source, target, replace(AGENCY_NEXT_DAY, train=history))
+    (spec,) = select_specs(specs, name)
+    first_scored = spec.checked_scoring().rows.first_year
+    history = replace(spec.train, first_year=first_scored and first_scored - years, last_year=None)
+    forecaster = prepared(spark, source, target, replace(spec, train=history))
     return experiments.backtest_quarterly(forecaster, 12 * years)
 
 
-def parameter_search(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def parameter_search(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str = AGENCY_NEXT_DAY.name,
+    specs: Sequence[ModelSpec] = catalog.ALL_SPECS,
+) -> DataFrame:
     """Try a grid of depths and learning rates, log every candidate and save the best."""
-    forecaster = prepared(spark, source, target, AGENCY_NEXT_DAY.unscored())
+    (spec,) = select_specs(specs, name)
+    forecaster = prepared(spark, source, target, spec.unscored())
     return experiments.search_parameters(forecaster, SEARCH_GRID)
 
 

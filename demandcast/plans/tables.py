@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.forecasting.catalog import AGENCY_NEXT_DAY
 from demandcast.insights.generation import TextService
 from demandcast.insights.prompts import agency_prompts, city_prompts
 from demandcast.insights.summaries import answer_missing
@@ -17,13 +17,13 @@ from demandcast.operators.calendars import without_holidays
 from demandcast.operators.daily import headline_columns, with_daily_measures
 from demandcast.operators.quality import null_violations
 from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_with_display_name
-from demandcast.operators.staging import stage_holidays, stage_requests
+from demandcast.plans import publishing
 from demandcast.plans.build import TABLES, Build
 from demandcast.plans.demand import Demand
-from demandcast.runtime import small_frame, stack
+from demandcast.runtime import stack
 from demandcast.sources.inputs import MissingTableError, Sources, read_requests
 from demandcast.sources.schemas import AGENCY_PREDICTIONS
-from demandcast.sources.warehouse import Warehouse, publish_view
+from demandcast.sources.warehouse import Warehouse, publish_query, publish_view
 
 logger = logging.getLogger(__name__)
 
@@ -46,24 +46,17 @@ def request_key_check(spark: SparkSession, source: str, strict: bool = False) ->
 
 def staged_requests(spark: SparkSession, source: str) -> DataFrame:
     """Publish the request log with agency codes, complaint slugs and hours to close."""
-    return publish_view(stage_requests(read_requests(spark, source)), "staged_requests")
+    return publishing.publish_staged(Sources(spark, source), "staged_requests")
 
 
 def staged_holidays(spark: SparkSession, source: str) -> DataFrame:
     """Publish one home-region holiday per date."""
-    holidays = Sources(spark, source).read("holiday_events")
-    return publish_view(stage_holidays(holidays), "staged_holidays")
+    return publishing.publish_staged(Sources(spark, source), "staged_holidays")
 
 
 def staged_zip_codes(spark: SparkSession, source: str) -> DataFrame:
     """Publish the census figures by ZIP code, unchanged, under a stable name."""
-    return publish_view(Sources(spark, source).read("zip_census"), "staged_zip_codes")
-
-
-def publish_staged_views(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """Publish the three cleaned sources, and return them by name."""
-    jobs = (staged_requests, staged_holidays, staged_zip_codes)
-    return {job.__name__: job(spark, source) for job in jobs}
+    return publishing.publish_staged(Sources(spark, source), "staged_zip_codes")
 
 
 def daily_complaint_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -133,7 +126,10 @@ def agency_daily_forecast(spark: SparkSession, source: str) -> DataFrame:
     sources = Sources(spark, source)
     demand = Demand(sources).by_agency()
     metrics = with_daily_measures(demand, AGENCY_KEYS, comparison.REQUIRED_MEASURES)
-    return comparison.publish_comparison(sources.live_relation("agency_predictions"), metrics)
+    publish_view(metrics, "agency_daily_actuals")
+    predictions = sources.live_relation("agency_predictions", AGENCY_PREDICTIONS.names)
+    query = comparison.comparison_sql(predictions, "agency_daily_actuals")
+    return publish_query(spark, query, comparison.FORECAST_VIEW)
 
 
 def monthly_insight_prompts(spark: SparkSession, source: str) -> DataFrame:
@@ -181,41 +177,31 @@ def warehouse_build(
     target: str | None = None,
     text_service: TextService = TextService(),
     stop_on_null_keys: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Check the sources, build every view and table, and list what was published.
 
-    Each table is replaced in one step, so a build that stops can simply be run again.
+    Each table is replaced in one step, so a build that stops can simply be run again. The views
+    belong to the session, and with a ``database`` also to the catalog. They follow later writes.
     """
     build = Build.at(spark, source, target, text_service=text_service)
-    predictions = _predictions_to_compare(build)
-    views = publish_staged_views(spark, source)
+    for name in publishing.STAGED_VIEWS.values():
+        build.sources.read(name)
+    with suppress(MissingTableError):
+        build.sources.read("agency_predictions")
     request_key_check(spark, source, strict=stop_on_null_keys)
     build.store()
-    tables = {name: build.warehouse.publish_view(name) for name in TABLES}
-    views[comparison.FORECAST_VIEW] = comparison.publish_comparison(
-        predictions, tables["agency_daily_metrics"]
-    )
+    if database:
+        publishing.publish_to_catalog(build.warehouse, database, build.sources)
+    publishing.publish_to_session(build.warehouse, build.sources)
+    views = (*publishing.STAGED_VIEWS, comparison.FORECAST_VIEW)
     return stack(
-        _inventory_row(name, kind, rows)
-        for kind, published in (("view", views), ("table", tables))
-        for name, rows in published.items()
+        _inventory_row(name, kind, spark.table(name))
+        for kind, names in (("view", views), ("table", TABLES))
+        for name in names
     )
 
 
-def _predictions_to_compare(build: Build) -> str:
-    """SQL for the warehouse's own predictions, or the source's. A first build may have neither."""
-    own = AGENCY_NEXT_DAY.output_table
-    if build.warehouse.has(own):
-        build.warehouse.publish_view(own)
-        return own
-    try:
-        return build.sources.live_relation("agency_predictions")
-    except MissingTableError:
-        logger.warning("there are no predictions yet, so the forecast view is empty")
-        publish_view(small_frame(build.warehouse.spark, [], AGENCY_PREDICTIONS), own)
-        return own
-
-
 def _inventory_row(name: str, kind: str, rows: DataFrame) -> DataFrame:
     total = F.sum("requests") if "requests" in rows.columns else F.lit(None)
     return rows.agg(

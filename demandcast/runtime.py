@@ -98,17 +98,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], least_tasks: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that is much larger than its input.
 
     Adaptive execution sizes tasks by shuffled bytes, and would merge such a stage into a few.
-    There is one partition per core, or as many as ``spark.sql.shuffle.partitions`` is set to.
+    There are ``least_tasks`` partitions, or more if the session has more cores or has set more
+    ``spark.sql.shuffle.partitions``.
     """
     if not keys:
         return rows
     spark = rows.sparkSession
     chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(least_tasks, chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

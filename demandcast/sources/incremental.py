@@ -83,7 +83,7 @@ class DerivedTable:
         table has rows that far back.
         """
         version, notes = counts.table.version, self.table.notes
-        same_basis = bool(notes) and notes["basis"] == basis
+        same_basis = "basis" in notes and notes["basis"] == basis
         if same_basis and notes["counts_version"] == version:
             return
         known = DateSpan(*notes.get("span", ()))

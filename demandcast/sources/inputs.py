@@ -49,16 +49,16 @@ class Sources:
 
     def read(self, name: str, required: Collection[str] | None = None) -> DataFrame:
         """A source table, after a check of its types and of its usual or ``required`` columns."""
-        rows = self._overrides[name] if name in self._overrides else self._load(name)
         required = required or _REQUIRED_COLUMNS.get(name)
-        return schemas.conform(rows, SOURCE_SCHEMAS[name], name, required)
+        return schemas.conform(self._unchecked(name), SOURCE_SCHEMAS[name], name, required)
 
     def stream(
         self, name: str, files_per_batch: int | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """A table as a stream of its files, with its declared schema unless one is given."""
         schema = schema or SOURCE_SCHEMAS[name]
-        reader = self.spark.readStream
+        # By default Spark would skip a file that is over a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog:
@@ -66,18 +66,27 @@ class Sources:
         # As a pattern, the path may name either a single file or a folder.
         return reader.schema(schema).parquet(f"{self.location}/{{{name}}}.parquet")
 
-    def live_relation(self, name: str) -> str:
-        """SQL for a source table in its declared schema. A view over it sees files added later."""
-        checked = self.read(name)
+    def new_files(self, name: str) -> DataFrame:
+        """As ``stream``, for a table that exists already, with the checks of ``read``."""
+        rows = self.stream(name, schema=self._load(name).schema)
+        return schemas.conform(rows, SOURCE_SCHEMAS[name], name, _REQUIRED_COLUMNS.get(name))
+
+    def live_relation(self, name: str, columns: Collection[str] | None = None) -> str:
+        """SQL for what ``read`` gives, or some ``columns``. A view over it sees later files."""
         relation = self._identifier(name)
         if name in self._overrides:
             relation = f"supplied_{name}"
-            checked.createOrReplaceTempView(relation)
-        columns = ", ".join(
-            f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in SOURCE_SCHEMAS[name]
+            self._overrides[name].createOrReplaceTempView(relation)
+        found = self._unchecked(name).schema
+        widened = schemas.conversions(found, SOURCE_SCHEMAS[name], name, _REQUIRED_COLUMNS.get(name))
+        listed = (
+            f"{widened[column]} AS {column}" if column in widened else quoted(column)
+            for column in columns or found.names
         )
-        return f"(SELECT {columns} FROM {relation})"
+        return f"(SELECT {', '.join(listed)} FROM {relation})"
+
+    def _unchecked(self, name: str) -> DataFrame:
+        return self._overrides[name] if name in self._overrides else self._load(name)
 
     def _load(self, name: str) -> DataFrame:
         try:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ UNDATED = -(2**31)
 
 _FEWEST_ROWS_PER_BUCKET = 10_000
 _MOST_BUCKETS = 4_096
+_QUANTILES = 20
 
 
 def day_blocks(day: str, days: int = BLOCK_DAYS) -> str:
@@ -39,11 +42,17 @@ def sized_buckets(key: str, rows: DataFrame) -> str:
 
 
 def sized_ranges(key: str, rows: DataFrame) -> str:
-    """Ranges of ``key`` to suit ``rows``, with as many buckets again left for future keys."""
-    count, lowest, highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+    """Ranges of ``key`` to suit ``rows``, with as many buckets again left for future keys.
+
+    The width follows the usual distance between quantiles, which neither stray keys nor a hot
+    one can move.
+    """
+    shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    count, quantiles = rows.agg(F.count(key), F.percentile_approx(key, shares)).first()
+    gaps = [high - low for low, high in pairwise(quantiles or ()) if high > low]
     buckets = _bucket_count(count)
-    width = (highest - lowest) // (buckets + 1) if count else 0
-    return key_ranges(key, max(width, _FEWEST_ROWS_PER_BUCKET), 2 * buckets)
+    width = median_low(gaps or [0]) * _QUANTILES // (buckets + 1)
+    return key_ranges(key, min(max(width, _FEWEST_ROWS_PER_BUCKET), 2**62), 2 * buckets)
 
 
 def _bucket_count(rows: int) -> int:

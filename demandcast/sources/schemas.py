@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,31 +117,38 @@ def conform(
     ``required`` names the columns that must be present, by default all. Every problem is
     reported in one ``SchemaError``.
     """
-    found = {column.name: column.dataType for column in rows.schema}
+    widened = conversions(rows.schema, schema, name, required)
+    return rows.withColumns({column: F.expr(sql) for column, sql in widened.items()})
+
+
+def conversions(
+    actual: T.StructType, schema: T.StructType, name: str, required: Collection[str] | None = None
+) -> dict[str, str]:
+    """The check of ``conform``, and the SQL for each column that has to be widened."""
+    found = {column.name: column.dataType for column in actual}
     wanted = schema.names if required is None else required
     problems = [f"{column} is missing" for column in wanted if column not in found]
     widened = {}
     for column in schema:
-        actual = found.get(column.name)
-        if actual is None or type(actual) is type(column.dataType):
+        kind = found.get(column.name)
+        if kind is None or type(kind) is type(column.dataType):
             continue
-        widened[column.name] = _widen(column, actual)
+        widened[column.name] = _widen(column, kind)
         if widened[column.name] is None:
             expected = column.dataType.simpleString()
-            problems.append(f"{column.name} is {actual.simpleString()}, not {expected}")
+            problems.append(f"{column.name} is {kind.simpleString()}, not {expected}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.withColumns(widened) if widened else rows
+    return widened
 
 
-def _widen(declared: T.StructField, actual: T.DataType) -> Column | None:
-    """The column in its declared type, or None if it has no faithful conversion."""
-    column = F.col(declared.name)
+def _widen(declared: T.StructField, actual: T.DataType) -> str | None:
+    """SQL for the column in its declared type, or None if it has no faithful conversion."""
     if declared.dataType == _INSTANT and isinstance(actual, T.TimestampNTZType):
-        epoch = F.lit("1970-01-01").cast(actual)
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column))
+        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {declared.name})"
+        return f"timestamp_micros({micros})"
     if declared.dataType == _LONG and isinstance(actual, T.IntegralType):
-        return column.cast(_LONG)
+        return f"bigint({declared.name})"
     if declared.dataType == _DOUBLE and isinstance(actual, T.NumericType):
-        return column.cast(_DOUBLE)
+        return f"double({declared.name})"
     return None

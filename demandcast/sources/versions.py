@@ -2,16 +2,20 @@
 
 Spark's own overwrite deletes the old files before the new ones exist, so a job that stops
 midway loses the table. Here each write goes to a new folder, and becomes visible when a small
-numbered JSON record that names the folder is renamed into place. Nothing is ever deleted.
+numbered JSON record that names the folder is renamed into place.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_LATEST = "latest"
+
 
 class NotStoredError(LookupError):
     """A table or model was asked for before any job had stored it."""
@@ -21,6 +25,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the same table or model in the meantime."""
 
 
+def record_file(version: int) -> str:
+    """The relative path of a version's record."""
+    return f"versions/{version:08d}.json"
+
+
 class VersionedFolder:
     """A folder on any Hadoop file system, holding ``data/<id>`` and ``versions/<n>.json``."""
 
@@ -28,47 +37,91 @@ class VersionedFolder:
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
         self.root = root
 
+    @property
+    def uri(self) -> str:
+        """The folder's full location, the same however ``root`` spells it."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString()
+
     def path(self, relative: str) -> str:
         """The full path of something inside this folder."""
         return f"{self.root}/{relative}"
 
     def new_data_folder(self) -> str:
         """An unused relative path to write to."""
-        return f"data/{uuid.uuid4().hex}"
+        folder = f"data/{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a relative glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        entries = self._files.globStatus(self._inside(pattern)) or []
+        return [entry.getPath().getName() for entry in entries]
+
+    def has_record(self, version: int) -> bool:
+        """Whether ``version`` has been published, and has not expired."""
+        return self._files.exists(self._inside(record_file(version)))
 
     def latest_version(self) -> int:
-        """The number of the newest published version, counting from 1; 0 if there is none."""
-        return len(self._glob("versions/*.json"))
+        """The number of the newest published version, counting from 1; 0 if there is none.
+
+        A bookmark spares listing all versions. The records decide, since it may lag behind them.
+        """
+        version = self.bookmark(_LATEST)
+        if not (version and self.has_record(version)):
+            numbers = (int(name.removesuffix(".json")) for name in self.names("versions/*.json"))
+            version = max(numbers, default=0)
+        while self.has_record(version + 1):
+            version += 1
+        return version
 
     def record(self, version: int) -> dict:
         """What was published as ``version``."""
-        stream = self._files.open(self._version_path(version))
-        try:
-            io_utils = getattr(self._jvm, "org.apache.commons.io.IOUtils")
-            return json.loads(io_utils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        return json.loads(self._read(record_file(version)))
 
     def publish(self, version: int, record: dict) -> None:
         """Make ``record`` visible as ``version`` in one step."""
-        draft = self._hadoop_path(self.path(f"versions/{uuid.uuid4().hex}.draft"))
-        stream = self._files.create(draft, False)
+        draft, final = f"versions/{uuid.uuid4().hex}.draft", record_file(version)
+        self._write(draft, json.dumps(record))
+        is_next = self.latest_version() < version
+        if not (is_next and self._files.rename(self._inside(draft), self._inside(final))):
+            raise ConcurrentWriteError(f"version {version} of {self.root} already exists")
+        self._made.add(final)
+        self.set_bookmark(_LATEST, version)
+
+    def bookmark(self, name: str) -> int:
+        """The version last noted under ``name``; 0 if there is none, or it is being rewritten."""
+        file = f"versions/{name}"
         try:
-            stream.write(json.dumps(record).encode())
+            return int(self._read(file)) if self._files.exists(self._inside(file)) else 0
+        except (Py4JJavaError, ValueError):
+            return 0
+
+    def set_bookmark(self, name: str, version: int) -> None:
+        """Note a version under ``name``."""
+        self._write(f"versions/{name}", str(version))
+
+    def discard_own(self, needed: Collection[str]) -> None:
+        """Delete the folders and records that this very object made, except the ``needed`` ones."""
+        for relative in sorted(self._made.difference(needed)):
+            self._files.delete(self._inside(relative), True)
+            self._made.remove(relative)
+
+    def _inside(self, relative: str):
+        return self._hadoop_path(self.path(relative))
+
+    def _read(self, relative: str) -> str:
+        stream = self._files.open(self._inside(relative))
+        try:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
-        final = self._version_path(version)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"version {version} of {self.root} already exists")
-
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(self.path(pattern))) or []
 
-    def _version_path(self, version: int):
-        return self._hadoop_path(self.path(f"versions/{version:08d}.json"))
+    def _write(self, relative: str, text: str) -> None:
+        stream = self._files.create(self._inside(relative), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

@@ -8,17 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.functions.columns import quoted
-from demandcast.runtime import materialize, scratch_folder, small_frame
+from demandcast.runtime import materialize, scratch_folder, small_frame, stack
 from demandcast.sources.schemas import SchemaError
-from demandcast.sources.versions import NotStoredError, VersionedFolder
+from demandcast.sources.versions import NotStoredError, VersionedFolder, record_file
+from demandcast.sources.views import SharedViews
 
 _PARTITION = "partition_number"
+# The bookmark of the version that a table's lasting views read.
+_VIEWED = "viewed"
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,10 @@ class StoredTable:
     applied. That is what lets a job tell, after a stop, whether its write took effect.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, root: str, views: SharedViews):
         self.spark = spark
         self.name = name
+        self._views = views
         self._folder = VersionedFolder(spark, root)
 
     @property
@@ -127,12 +132,27 @@ class StoredTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``."""
         state = self._existing_state()
-        touched = [0]
+        touched = list(map(int, state.folders))
         if state.folders and state.partition_by:
             changes = materialize(changes)
             touched = self.partitions_of(changes)
         self._write(state, combine(self._read(state, touched), changes), touched, notes)
 
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add ``rows`` to the table, creating or widening it if need be.
+
+        Without partitions, appended folders merge like the digits of a binary counter. After ``n``
+        appends there are at most ``log n`` of them, and no row has been rewritten more often.
+        """
+        self.ensure(rows.schema)
+        state = self._state()
+        if state.partition_by:
+            self.merge(rows, lambda stored, added: stack([stored, added]), notes)
+            return
+        free = next(digit for digit in count(1) if str(digit) not in state.folders)
+        carried = range(1, free)
+        self._write(state, stack([self._read(state, carried), rows]), carried, notes, free)
+
     def replace_by_key(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share their ``keys`` with one of ``rows``; add the rest."""
 
@@ -144,19 +164,39 @@ class StoredTable:
         self.merge(rows, combine)
 
     def changed_since(self, version: int) -> set[int]:
-        """The partitions that were written or emptied after ``version``."""
+        """The partitions written or emptied after ``version``; all, if that has expired."""
         differences = self._state(version).folders.items() ^ self._state().folders.items()
         return {int(partition) for partition, _ in differences}
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, safe to remove while no job is running."""
-        used = {folder.split("/")[1] for folder in self._state().folders.values()}
-        unused = sorted(set(self._folder.names("data/*")) - used)
-        return [self._folder.path(f"data/{name}") for name in unused]
+    def update_views(self) -> None:
+        """Point the table's shared views at its current version. Every write ends with this."""
+        version = self.version
+        if self._views.follow(self.name, self.as_sql):
+            self._folder.set_bookmark(_VIEWED, version)
+
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders and records that neither the newest versions nor a lasting view need.
+
+        They are safe to remove while no job is running.
+        """
+        listed = [f"data/{name}" for name in self._folder.names("data/*")]
+        listed += [f"versions/{name}" for name in self._folder.names("versions/*.json")]
+        return list(map(self._folder.path, sorted(set(listed) - self._needed(keep_versions))))
+
+    def discard_superseded(self, keep_versions: int = 1) -> None:
+        """Delete those unused paths that were written through this object, and no others."""
+        self._folder.discard_own(self._needed(keep_versions))
+
+    def _needed(self, keep_versions: int) -> set[str]:
+        newest = self.version
+        versions = {newest, *range(newest, 0, -1)[:keep_versions], self._folder.bookmark(_VIEWED)}
+        folders = {path for version in versions for path in self._state(version).folders.values()}
+        return {*map(record_file, versions), *("/".join(path.split("/")[:2]) for path in folders)}
 
     def _state(self, version: int | None = None) -> _TableState:
         version = self.version if version is None else version
-        return _TableState(**self._folder.record(version)) if version else _TableState()
+        known = self._folder.has_record(version)
+        return _TableState(**self._folder.record(version)) if known else _TableState()
 
     def _existing_state(self) -> _TableState:
         state = self._state()
@@ -176,7 +216,12 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, state: _TableState, rows: DataFrame, replaced: Collection[int], notes: Mapping | None
+        self,
+        state: _TableState,
+        rows: DataFrame,
+        replaced: Collection[int],
+        notes: Mapping | None,
+        place: int = 0,
     ) -> None:
         folder = self._folder.new_data_folder()
         folders = {key: path for key, path in state.folders.items() if int(key) not in replaced}
@@ -189,12 +234,13 @@ class StoredTable:
                 folders[name.partition("=")[2]] = f"{folder}/{name}"
         else:
             _writer(rows).parquet(self._folder.path(folder))
-            folders["0"] = folder
+            folders[str(place)] = folder
         self._publish(replace(state, folders=folders, notes={**state.notes, **(notes or {})}))
 
     def _publish(self, state: _TableState) -> None:
         following = replace(state, version=state.version + 1)
         self._folder.publish(following.version, asdict(following))
+        self.update_views()
 
 
 class Warehouse:
@@ -206,22 +252,42 @@ class Warehouse:
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.root = str(target).rstrip("/") if target else scratch_folder(spark, "warehouse")
+        self.views = SharedViews(spark, f"{self.root}/catalog")
+        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it has been stored yet."""
-        return StoredTable(self.spark, name, self.path("tables", name))
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, name, self.path("tables", name), self.views)
+        return self._tables[name]
 
     def has(self, name: str) -> bool:
         """Whether a table of this name is stored here."""
         return _is_plain(name) and self.table(name).exists()
 
+    def has_appended(self, name: str) -> bool:
+        """Whether a stream has committed any file to the append-only output of this name."""
+        folder = VersionedFolder(self.spark, self.path("appended", name))
+        reader = self.spark.read.schema("unread int")
+        return bool(folder.names("*") and reader.parquet(folder.root).inputFiles())
+
     def table_names(self) -> list[str]:
         """The names of all tables stored so far."""
         return sorted(filter(self.has, VersionedFolder(self.spark, self.root).names("tables/*")))
 
-    def publish_view(self, name: str) -> DataFrame:
-        """Point the session view ``name`` at the current version of that table, and return it."""
-        return publish_view(self.table(name).read(), name)
+    def live_relation(self, name: str, until_stored: Callable[[], str] | None = None) -> str:
+        """The SQL name of a view that shows the table's newest version, whoever writes that.
+
+        ``until_stored`` gives the query to show for as long as the table does not exist.
+        """
+        table = self.table(name)
+        standing_in = until_stored and not table.exists()
+        return self.views.shared(name, until_stored if standing_in else table.as_sql)
+
+    def discard_superseded(self, keep_versions: int = 1) -> None:
+        """Delete what this run has written and then replaced. Other runs' files are left alone."""
+        for table in list(self._tables.values()):
+            table.discard_superseded(keep_versions)
 
     def path(self, area: str, name: str) -> str:
         """The folder for ``name`` in one area of the warehouse."""
@@ -236,6 +302,12 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(quoted(name))
 
 
+def publish_query(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """As ``publish_view`` for SQL text, whose tables Spark looks up afresh on every read."""
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS {query}")
+    return spark.table(quoted(name))
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Compressing measures as they are is faster than building dictionaries, and about as small."""
     numbers = [name for name, kind in rows.dtypes if kind in ("bigint", "double")]

@@ -16,9 +16,8 @@ from demandcast.operators.daily import DAILY_FORMULAS, daily_measures
 from demandcast.operators.series import (
     AGENCY_KEYS,
     COMPLAINT_KEYS,
+    COUNTERS,
     agency_demand,
-    count_by_agency,
-    count_by_complaint,
     daily_totals,
 )
 from demandcast.runtime import materialize
@@ -39,7 +38,6 @@ LIVE_MEASURES = daily_measures(
     )
 )
 LIVE_FORMULAS = {"requests_pop_7day": DAILY_FORMULAS["requests_pop_7day"]}
-_COUNTERS = {AGENCY_KEYS: count_by_agency, COMPLAINT_KEYS: count_by_complaint}
 
 
 def stream_agency_daily_counts(
@@ -61,7 +59,7 @@ def stream_rolling_metrics(
     """Keep each agency's gap-free series and its short rolling measures current."""
 
     def derive(counts: DataFrame, span: DateSpan) -> DataFrame:
-        series = agency_demand(counts, span)
+        series = agency_demand(counts, span, counts.where(F.isnull("asof_date")).count())
         measured = rolling.with_measures(series, AGENCY_KEYS, "asof_date", LIVE_MEASURES)
         return rolling.with_formulas(measured, LIVE_FORMULAS)
 
@@ -143,7 +141,7 @@ def _follow(
 
     def apply(requests: DataFrame, batch_id: int) -> None:
         if not runner.is_applied(counts.table, batch_id):
-            counts.add(_COUNTERS[keys](requests), runner.batch_note(batch_id))
+            counts.add(COUNTERS[keys](requests), runner.batch_note(batch_id))
         refresh(counts)
 
     requests = Sources(warehouse.spark, source).stream("service_requests", pacing.files_per_batch)

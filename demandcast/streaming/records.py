@@ -15,6 +15,7 @@ from demandcast.operators import feed
 from demandcast.operators.comparison import newest_predictions
 from demandcast.operators.staging import stage_requests
 from demandcast.plans.loading import screen_feed
+from demandcast.plans.publishing import STREAMED_REQUESTS
 from demandcast.sources.inputs import Sources
 from demandcast.sources.partitioning import day_blocks, key_ranges
 from demandcast.sources.schemas import CORE_REQUEST_COLUMNS
@@ -24,7 +25,8 @@ from demandcast.streaming.runner import Pacing
 
 FEATURE_INBOX = "features_to_score"
 
-_KEYS_PER_RUN = 1_000_000
+# Beyond so many, ranges share folders. That bounds the table's record if keys are scattered.
+_MOST_RANGES = 65_536
 
 
 def stream_staged_requests(
@@ -51,18 +53,11 @@ def stream_staged_requests(
         month_start(utc_date("created_date")).alias("created_month"),
         reason.alias("reject_reason"),
     )
-    outputs = {
-        "cleaned_requests": (staged.where(reason.isNull()), ["created_month"]),
-        "request_quarantine": (staged.where(reason.isNotNull()), []),
-    }
-    runner.wait_for(
-        [
-            runner.start_appending(rows, warehouse, name, pacing, folders)
-            for name, (rows, folders) in outputs.items()
-        ]
-    )
-    cleaned, quarantined = (runner.read_appended(staged, warehouse, name) for name in outputs)
-    return cleaned.unionByName(quarantined)
+    # With the two tables as folders of one output, the source is read once and both commit as one.
+    sorted_out = staged.withColumn("outcome", F.expr("nvl2(reject_reason, 'rejected', 'cleaned')"))
+    folders = ["outcome", "created_month"]
+    both = runner.append_to_folders(sorted_out, warehouse, STREAMED_REQUESTS, pacing, folders)
+    return both.drop("outcome")
 
 
 def stream_request_state(
@@ -70,26 +65,23 @@ def stream_request_state(
     source: str,
     target: str | None = None,
     pacing: Pacing = Pacing(),
-    buckets: int = 64,
+    keys_per_range: int = 100_000,
 ) -> DataFrame:
     """Keep each request's current state from the change feed, whatever order messages come in.
 
-    A micro-batch rewrites the ``buckets`` that its keys fall in; their number is fixed by the
-    first run.
+    States are stored by ranges of keys, whose width the first run fixes and whose number grows
+    with the keys. A micro-batch rewrites the ranges that it touches, and folds only its own keys.
     """
     warehouse = Warehouse(spark, target)
     messages = Sources(spark, source).stream("request_feed", pacing.files_per_batch)
     states = warehouse.table("live_request_states")
     layout = feed.as_request_states(feed.accepted_messages(feed.parse_messages(messages))).schema
-    states.ensure(layout, key_ranges("unique_key", _KEYS_PER_RUN, buckets))
+    states.ensure(layout, key_ranges("unique_key", keys_per_range, _MOST_RANGES))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not runner.is_applied(states, batch_id):
-            states.merge(
-                feed.as_request_states(screen_feed(warehouse, batch)),
-                lambda stored, new: feed.fold_request_states(stored.unionByName(new)),
-                runner.batch_note(batch_id),
-            )
+            changes = feed.as_request_states(screen_feed(warehouse, batch))
+            states.merge(changes, feed.fold_into, runner.batch_note(batch_id))
 
     runner.for_each_batch(messages, warehouse, states.name, apply, pacing)
     return stage_requests(states.read()).select(
@@ -129,10 +121,11 @@ def stream_scoring(
     pacing: Pacing = Pacing(),
     spec: ModelSpec = AGENCY_NEXT_DAY,
 ) -> DataFrame:
-    """Score feature rows as they arrive with the model saved in ``target``; return all so far.
+    """Score feature rows as they arrive with the model saved in ``target``.
 
     The rows are the files of ``features_to_score.parquet`` in ``source``, and are read with the
-    schema that the model was trained on.
+    schema that the model was trained on. The scores are appended to the predictions table that
+    batch scoring replaces, so the forecast view and monitoring see them. Returns that table.
     """
     warehouse = Warehouse(spark, target)
     forecaster = Forecaster(spec, warehouse)
@@ -140,5 +133,4 @@ def stream_scoring(
         FEATURE_INBOX, pacing.files_per_batch, forecaster.slot.load().feature_schema
     )
     predictions = forecaster.score(features).withColumn("predicted_at", F.current_timestamp())
-    runner.wait_for([runner.start_appending(predictions, warehouse, spec.output_table, pacing)])
-    return runner.read_appended(predictions, warehouse, spec.output_table)
+    return runner.append_to_table(predictions, warehouse, spec.output_table, pacing)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from demandcast.sources.warehouse import StoredTable, Warehouse
 
@@ -18,16 +18,24 @@ class Pacing:
     """How a stream takes its input.
 
     Without an ``interval`` it works through the files that are there and stops. With one, such
-    as ``"5 minutes"``, it keeps looking for more until it is stopped.
+    as ``"5 minutes"``, it keeps looking for more until it is stopped. Of the table
+    versions that it writes, it deletes all but the newest ``keep_versions``, which should outlast
+    the slowest reader.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int = 12
+
+
+def last_batch(table: StoredTable) -> int:
+    """The number of the last batch that has been merged into ``table``, or -1."""
+    return table.notes.get(_LAST_BATCH, -1)
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether a micro-batch has already been merged into ``table``."""
-    last = table.notes.get(_LAST_BATCH, -1)
+    last = last_batch(table)
     # Spark only ever repeats the last batch, so an earlier one means that its checkpoint is gone.
     if batch_id < last:
         raise RuntimeError(f"{table.name} is ahead of its stream's checkpoint; use a new target")
@@ -47,37 +55,48 @@ def for_each_batch(
     pacing: Pacing,
 ) -> None:
     """Call ``apply(rows, batch_id)`` per micro-batch. After a stop, the last one may come again."""
-    wait_for([_start(stream.writeStream.foreachBatch(apply), warehouse, name, pacing)])
 
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        apply(rows, batch_id)
+        warehouse.discard_superseded(pacing.keep_versions)
 
-def start_appending(
-    stream: DataFrame, warehouse: Warehouse, name: str, pacing: Pacing, folders: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream to Parquet exactly once, with a folder per value of ``folders``."""
-    writer = stream.writeStream.format("parquet").option("path", warehouse.path("appended", name))
-    return _start(writer.partitionBy(*folders) if folders else writer, warehouse, name, pacing)
+    _run(stream.writeStream.foreachBatch(apply_and_tidy), warehouse, name, pacing)
 
 
-def read_appended(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """The rows that ``start_appending`` has committed for this stream."""
-    reader = warehouse.spark.read.schema(stream.schema)
-    return reader.parquet(warehouse.path("appended", name)).select(*stream.columns)
+def append_to_table(
+    stream: DataFrame, warehouse: Warehouse, name: str, pacing: Pacing = Pacing()
+) -> DataFrame:
+    """Append a stream exactly once to a stored table, and return all of that table."""
+    table = warehouse.table(name)
+    table.ensure(stream.schema)
 
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        if not is_applied(table, batch_id):
+            table.append(rows, batch_note(batch_id))
+
+    for_each_batch(stream, warehouse, name, apply, pacing)
+    return table.read()
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Block until all queries end. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
 
+def append_to_folders(
+    stream: DataFrame, warehouse: Warehouse, name: str, pacing: Pacing, folders: Sequence[str]
+) -> DataFrame:
+    """Append a stream exactly once to plain Parquet, and return all rows committed so far.
 
-def _start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, pacing: Pacing
-) -> StreamingQuery:
+    There is a folder per value of ``folders``. Rebalancing gives it one file per batch, or more
+    if its rows are too many for one task.
+    """
+    path = warehouse.path("appended", name)
+    writer = stream.hint("rebalance", *folders).writeStream.partitionBy(*folders)
+    _run(writer.format("parquet").option("path", path), warehouse, name, pacing)
+    return warehouse.spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
+
+
+def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pacing: Pacing) -> None:
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     checkpoint = warehouse.path("checkpoints", name)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

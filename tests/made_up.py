@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from demandcast.sources.inputs import SOURCE_SCHEMAS
+from demandcast.sources.warehouse import Warehouse
 
 DAY, HOUR, TICK = timedelta(days=1), timedelta(hours=1), timedelta(microseconds=1)
 
@@ -69,6 +70,14 @@ def write_tables(source: Path, tables: Mapping[str, Sequence]) -> str:
     return str(source)
 
 
+def forget_last_commit(warehouse: Warehouse, stream: str) -> None:
+    """Leave a stream as if it had stopped after writing its last batch, but before noting so."""
+    commits = Path(warehouse.path("checkpoints", stream).removeprefix("file:"), "commits")
+    last = max(commits.glob("[0-9]")).name
+    for file in commits.glob(f"*{last}*"):
+        file.unlink()
+
+
 def odd_tables() -> dict[str, list]:
     """All source tables, the same on every call."""
     chance = random.Random(7)

@@ -45,13 +45,17 @@ def test_building_running_models_and_querying(run, spark):
     assert (status, output.count("done")) == (0, 6)
     assert "city_linear_v1_0|train|done|31|" in output.replace(" ", "")
     assert spark.table("bi.ml_fct_validate").count() == 2
+    assert spark.table("bi.staged_requests").count() > 0
+    ranking = run("job", "feature_importance", "--model", "agency_small_trees", "--specs", SPECS)
+    assert "agency_small_trees_v2_1" in ranking[1]
     assert "2021-01-01" in run("sql", "SELECT min(asof_date) FROM city_week_ahead")[1]
 
 
 def test_storing_a_job_s_result_and_listing_what_it_replaced(run, warehouse):
     for _ in range(2):
         assert run("job", "source_quality_profile", "--store-as", "faults")[0] == 0
-    assert run("unused")[1].splitlines() == warehouse.table("faults").unused_folders() != []
+    assert run("unused")[1].splitlines() == warehouse.table("faults").unused_paths() != []
+    assert run("unused", "--keep-versions", "2")[1] == ""
 
 
 def test_loading_and_querying_beside_the_staged_views(run, odd_source):

@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from demandcast.forecasting import recursive
@@ -12,10 +13,11 @@ from demandcast.forecasting.catalog import AGENCY_NEXT_DAY
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
 from demandcast.forecasting.forecaster import Forecaster
 from demandcast.operators.metrics import REGRESSION_METRICS
-from demandcast.plans import models, monitoring, studies
+from demandcast.plans import models, monitoring, publishing, studies
 from demandcast.sources.warehouse import Warehouse
 from demandcast.streaming import records
 from tests.comparing import assert_same_rows
+from tests.made_up import forget_last_commit
 
 LABEL, GUESS = "requests_next_1day", "predicted_requests_next_1day"
 FORECAST = ["agency_code", "asof_date", GUESS]
@@ -40,6 +42,11 @@ def sql(checker, larger_source):
     return checker(larger_source)
 
 
+def trees_of(forecaster):
+    """The saved trees as text, without the line that holds the model's random id."""
+    return forecaster.slot.load().model.model.toDebugString.splitlines()[1:]
+
+
 def test_the_forecast_covers_every_day_and_beats_a_constant(trained, sql):
     _, forecast = trained
     days = "SELECT agency_code, asof_date FROM agency_days WHERE year(asof_date) >= 2021"
@@ -59,13 +66,19 @@ def test_facts_and_predictions_share_the_run(trained):
     assert json.loads(training.parameters)["not_applied"] == ["l1_reg", "l2_reg"]
 
 
-def test_training_is_repeatable_and_holds_out_the_latest_rows(spark, larger_source, trained, sql):
-    again = models.train_forecaster(spark, larger_source)
+def test_training_at_another_parallelism_gives_the_same_model_and_holds_out_the_latest_rows(
+    spark, larger_source, trained, sql, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    narrow = Warehouse(spark.newSession())
+    narrow.spark.conf.set("spark.sql.shuffle.partitions", "2")
+    again = models.train_forecaster(narrow.spark, larger_source, narrow.root)
     held_out = f"SELECT agency_code, asof_date, {LABEL} FROM training_matrix WHERE held_out"
     assert_same_rows(again.select("agency_code", "asof_date", LABEL), sql.query(held_out))
     forecaster, _ = trained
     first = forecaster.score(forecaster.slot.load().held_out())
     assert_same_rows(again.select(FORECAST), first.select(FORECAST))
+    assert trees_of(Forecaster(AGENCY_NEXT_DAY, narrow)) == trees_of(forecaster)
 
 
 def test_validation_agrees_with_the_curve_and_with_its_fact(trained, run):
@@ -156,10 +169,16 @@ def test_guessed_days_get_the_features_that_real_ones_would(trained):
     assert_same_rows(found.select(names), real.select(names))
 
 
-def test_a_stream_scores_each_row_once_as_a_batch_would(spark, trained, tmp_path):
+def test_a_stream_that_stops_midway_adds_each_score_once_to_the_forecast(spark, trained, tmp_path):
     forecaster, _ = trained
+    warehouse, output = forecaster.warehouse, AGENCY_NEXT_DAY.output_table
     rows, inbox = forecaster.scoring_rows(), tmp_path / f"{records.FEATURE_INBOX}.parquet"
-    for year in (2022, 2021):
-        rows.where(F.year("asof_date") == year).write.mode("append").parquet(str(inbox))
-        streamed = records.stream_scoring(spark, str(tmp_path), forecaster.warehouse.root)
-    assert_same_rows(streamed.select(FORECAST), forecaster.score(rows).select(FORECAST))
+    part, reader = F.dayofmonth("asof_date") % 3, Warehouse(spark.newSession(), warehouse.root)
+    warehouse.table(output).replace(forecaster.score(rows.where(part == 0)))
+    publishing.publish_forecast(reader)
+    for number in (1, 2):
+        rows.where(part == number).write.mode("append").parquet(str(inbox))
+        streamed = records.stream_scoring(spark, str(tmp_path), warehouse.root)
+        forget_last_commit(warehouse, output)
+    for found in (streamed, reader.spark.table("agency_daily_forecast")):
+        assert_same_rows(found.select(FORECAST), forecaster.score(rows).select(FORECAST))

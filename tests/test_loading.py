@@ -1,12 +1,16 @@
 """Taking in the change feed and batches of requests, also repeatedly and after a stop."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.operators import feed
-from demandcast.plans import loading
+from demandcast.plans import loading, restatement
 from demandcast.plans.build import Build
 from demandcast.sources.incremental import DerivedTable
 from demandcast.sources.inputs import Sources
+from demandcast.sources.partitioning import sized_ranges
 from tests.comparing import assert_same_rows
 from tests.made_up import DAY, as_frame, at, deliver, request, write_tables
 
@@ -52,37 +56,39 @@ def test_batches_keep_the_table_equal_to_a_full_build(spark, odd_source, warehou
     holidays = Sources(spark, odd_source).read("holiday_events")
     table, log = warehouse.table("agency_daily_metrics"), []
 
-    def load(name, rows):
+    def load(number, rows):
         batch = as_frame(spark, "service_requests", rows)
-        return loading.load_requests(warehouse, batch, holidays, name)
+        return loading.load_requests(warehouse, batch, holidays, number)
 
-    def assert_current_after(name, rows):
+    def assert_current_after(number, rows):
         log.extend(rows)
         whole = {"service_requests": as_frame(spark, "service_requests", log)}
         rebuilt = Build(Sources(spark, odd_source, whole), warehouse).table(table.name)
-        assert_same_rows(load(name, rows), rebuilt)
+        assert_same_rows(load(number, rows), rebuilt)
 
     start = at("2016-01-01")
     history = [request(n, start + DAY * (n * n % 1_500), "AB"[n % 2]) for n in range(900)]
-    assert_current_after("history", history)
+    assert_current_after(0, history)
 
     version = table.version
-    assert_current_after("after a pause", [request(1, start + DAY * 1_800, "A")])
+    assert_current_after(1, [request(1, start + DAY * 1_800, "A")])
     assert len(table.changed_since(version)) < len(table.changed_since(0)) / 2
 
     late = [request(2, start - DAY * 200, "B"), request(3, start + DAY, "B", complaint_type="New")]
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(DerivedTable, "refresh", lambda *_, **__: 1 / 0)
-        load("late", late)
-    assert_current_after("late", late)
-    assert_current_after("new agency", [request(4, None, "C")])
+        load(2, late)
+    assert_current_after(2, late)
+    assert_current_after(3, [request(4, None, "C")])
 
     version = table.version
-    load("late", late)
+    load(2, late)
     assert table.version == version
+    with pytest.raises(ValueError, match="batch 4 must be loaded before batch 5"):
+        load(5, late)
 
 
-def test_each_run_takes_the_rows_loaded_since_the_last(spark, tmp_path, warehouse):
+def test_each_run_counts_every_new_row_whatever_its_load_time(spark, tmp_path, warehouse):
     def daily_requests():
         metrics = loading.incremental_daily_metrics(spark, source, warehouse.root)
         return [row.requests for row in sorted(metrics.collect())]
@@ -90,5 +96,49 @@ def test_each_run_takes_the_rows_loaded_since_the_last(spark, tmp_path, warehous
     history = [request(1, "2021-01-02"), request(2, "2021-01-02", loaded_at=at("2021-01-03"))]
     source = write_tables(tmp_path, {"service_requests": history})
     assert daily_requests() == daily_requests() == [2]
-    deliver(source, "service_requests", [request(3, "2021-01-01", loaded_at=at("2021-01-04"))])
-    assert daily_requests() == [1, 2]
+    stamps = (None, at("2021-01-03"), at("2020-01-01"), at("2021-01-04"))
+    deliver(source, "service_requests", [request(3, "2021-01-01", loaded_at=t) for t in stamps])
+    os.utime(tmp_path / "service_requests.parquet" / "001.parquet", (1e9, 1e9))
+    assert daily_requests() == [4, 2]
+    table = warehouse.table("agency_daily_metrics")
+    assert_same_rows(table.read(), Build.at(spark, source).table(table.name))
+
+
+def test_an_older_message_in_a_later_run_changes_nothing(spark, tmp_path, warehouse):
+    def agencies():
+        log = loading.feed_upsert(spark, source, warehouse.root)
+        return sorted(log.select("unique_key", "agency", "origin").collect())
+
+    june = [(5, 1, at("2021-06-01"), '{"agency":"JUNE"}'), (6, 2, at("2021-06-01"), "{}")]
+    source = write_tables(tmp_path, {"service_requests": [request(1, None)], "request_feed": june})
+    assert agencies() == [(1, "JUNE", "updated"), (2, None, "inserted")]
+    later = [(7, 1, at("2021-05-01"), '{"agency":"MAY"}'), (8, 2, at("2021-06-01"), '{"agency":"B"}')]
+    deliver(source, "request_feed", later)
+    assert agencies() == [(1, "JUNE", "updated"), (2, "B", "inserted")]
+
+
+@pytest.mark.parametrize("odd_key", ["if(id = 0, 9000000000000000000, id)", "if(id % 3 = 0, 7, id)"])
+def test_neither_a_stray_key_nor_a_hot_one_unbalances_the_key_ranges(spark, odd_key):
+    keys = spark.range(400_000).selectExpr(f"{odd_key} AS key")
+    sizes = keys.distinct().groupBy(F.expr(sized_ranges("key", keys))).count().collect()
+    assert max(size for _, size in sizes) < 400_000 / 5
+
+
+def test_a_restatement_moves_counts_and_is_completed_after_a_stop(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    log = [request(1, "2021-01-30", "GONE"), request(2, "2021-02-01")]
+    moved = [(1, 1, at("2021-06-01"), '{"agency":"PARKS","created_date":"2021-02-03T00:00:00Z"}')]
+    sources = Sources(spark, write_tables(tmp_path, {"service_requests": log, "request_feed": moved}))
+    restatement.restate(sources, warehouse)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Build, "agency_days", lambda _: 1 / 0)
+        restatement.restate(sources, warehouse, sources.read("request_feed"))
+    restatement.restate(sources, warehouse)
+
+    merged = {"service_requests": warehouse.table(loading.REQUEST_LOG).read()}
+    first_build = Build(Sources(spark, sources.location, merged), warehouse)
+    for name, _ in restatement.GRAINS.values():
+        assert_same_rows(warehouse.table(name).read(), first_build.table(name))
+    daily = warehouse.table("agency_daily_metrics").read()
+    assert [row.requests for row in sorted(daily.collect())] == [1, 0, 1]

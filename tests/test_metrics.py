@@ -4,9 +4,10 @@ import random
 import statistics
 from datetime import date
 
+import numpy as np
 import pytest
 
-from demandcast.operators.metrics import regression_metrics
+from demandcast.operators.metrics import classification_metrics, regression_metrics
 from demandcast.operators.ranking import value_distribution
 from demandcast.plans import tables
 from demandcast.runtime import small_frame
@@ -67,3 +68,22 @@ def test_the_forecast_view_shows_newly_stored_predictions(spark, tmp_path):
         (1.0, None, 0.5),
         (0.5, -0.5, None),
     ]
+
+
+def test_classification_metrics_match_a_comparison_of_all_pairs(spark):
+    draw = np.random.default_rng(2)
+    chance = draw.integers(0, 41, 500) / 40
+    actual = draw.uniform(-0.3, 1.3, 500) < chance
+    rows = [("mixed", *pair) for pair in zip(actual.tolist(), chance.tolist())]
+    rows += [("mixed", None, 0.9), ("one class", False, 0.25)]
+    scored = small_frame(spark, rows, "model string, actual boolean, chance double")
+    mixed, one_class = sorted(classification_metrics(scored, ["model"], "actual", "chance").collect())
+
+    alarm, hits = chance > 0.5, (actual & (chance > 0.5)).sum()
+    given = np.maximum(np.where(actual, chance, 1 - chance), 1e-15)
+    wins = (1 + np.sign(chance[actual, None] - chance[~actual])) / 2
+    assert mixed[1:4] == (500, actual.sum(), hits) and sum(mixed[3:7]) == 500
+    shares = [hits / alarm.sum(), hits / actual.sum(), (alarm == actual).mean()]
+    f1_score = 2 * hits / (alarm.sum() + actual.sum())
+    assert mixed[7:] == pytest.approx([*shares, f1_score, -np.log(given).mean(), wins.mean()])
+    assert one_class[7:] == (None, None, 1, None, pytest.approx(-np.log(0.75)), None)

@@ -1,17 +1,20 @@
 """The other models, the daily run, the parameter search and the backtest."""
 
+import json
 import random
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import numpy as np
 import pytest
 
 from demandcast.forecasting import catalog, specs
 from demandcast.forecasting.fact_log import TRAINING_LOG, VALIDATION_LOG
 from demandcast.forecasting.forecaster import Forecaster
-from demandcast.forecasting.specs import ModelSpec, Rows, SpecError
+from demandcast.forecasting.specs import ModelSpec, Rows, Scoring, SpecError
 from demandcast.jobs import JOBS
+from demandcast.operators.metrics import CLASSIFICATION_METRICS
 from demandcast.runtime import side_by_side, small_frame
 from demandcast.sources.versions import NotStoredError
 from demandcast.sources.warehouse import Warehouse
@@ -25,7 +28,13 @@ LABELLED_ROWS = {
     "agency_four_week_forecast": "agency_four_week_labels",
     "custom_model_spec": "agency_next_day_labels",
 }
-STUDIES = ("rolling_origin_backtest", "parameter_search", "run_model_specs", "closure_time_model")
+STUDIES = (
+    "busy_day_classifier",
+    "rolling_origin_backtest",
+    "parameter_search",
+    "run_model_specs",
+    "closure_time_model",
+)
 
 
 @pytest.fixture(scope="module")
@@ -145,6 +154,83 @@ def test_every_type_of_model_learns_a_planted_signal(model_type, parameters, pla
     assert Forecaster(spec, warehouse).validate().first().r2_score > 0.99
 
 
+@pytest.mark.parametrize("model_type", specs.CLASSIFIERS)
+def test_every_type_of_classifier_learns_a_planted_signal(model_type, planted, warehouse):
+    spec = ModelSpec(
+        "planted",
+        "high",
+        Rows("days"),
+        model_type=model_type,
+        derived_columns={"high": "y > 47"},
+        feature_columns=["agency", "working"],
+        parameters={"max_iterations": 5},
+    )
+    saved = Forecaster(spec, warehouse, supplied=planted).train()
+    metrics = Forecaster(spec, warehouse).validate().first()
+    assert metrics.roc_auc > 0.99 and metrics.accuracy > 0.9
+    assert metrics.log_loss == pytest.approx(saved.history[-1].eval_loss)
+
+
+def test_the_busy_day_classifier_ranks_days_and_logs_its_own_metrics(runs, sql, larger_source):
+    scored, warehouse = runs["busy_day_classifier"]
+    labels = sql.query("FROM agency_busy_day_labels WHERE year(asof_date) >= 2021")
+    assert_same_rows(scored.select(labels.column_names), labels)
+    (metrics,) = JOBS["validate_classifier"](warehouse.spark, larger_source, warehouse.root).collect()
+    counted = "SELECT [count(busy_tomorrow), count_if(busy_tomorrow AND predicted_busy_tomorrow)]"
+    assert [metrics.row_count, metrics.true_positives] == sql.value(f"{counted} FROM s", s=scored)
+    assert metrics.roc_auc >= 0.6
+    (fact,) = VALIDATION_LOG.read(warehouse).collect()
+    assert json.loads(fact.metrics) == {name: metrics[name] for name in CLASSIFICATION_METRICS}
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "features"),
+    [
+        ("city_next_day_forecast", catalog.CITY_NEXT_DAY, 56),
+        ("agency_four_week_forecast", catalog.AGENCY_FOUR_WEEKS, 22),
+        ("complaint_next_day_forecast", catalog.COMPLAINT_NEXT_DAY, 74),
+    ],
+)
+def test_any_saved_model_is_studied_by_name_without_refitting(job, spec, features, runs):
+    _, warehouse = runs[job]
+    places = (warehouse.spark, "never read", warehouse.root)
+    (fact,) = TRAINING_LOG.read(warehouse).collect()
+    losses = [step["loss"] for step in json.loads(fact.training_info)]
+    curve = JOBS["training_curve"](*places, spec.name).collect()
+    ranking = JOBS["feature_importance"](*places, spec.name).collect()
+    report = sorted(JOBS["saved_model_report"](*places, [spec.name]).collect())
+    assert [step.loss for step in curve] == [row.loss for row in report[:-features]] == losses
+    assert [row.feature for row in ranking] == [row.feature for row in report[-features:]]
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+def test_coherent_forecasts_are_the_weighted_least_squares_solution(spark, odd_source):
+    forecasts = JOBS["coherent_forecasts"](spark, odd_source).toPandas()
+    for _, day in list(forecasts.groupby("asof_date"))[::20]:
+        level, agency = day["level"].to_numpy(), day["agency_code"].to_numpy()
+        childless = (level == "agency") & ~np.isin(agency, agency[level == "complaint"])
+        leaves = np.flatnonzero((level == "complaint") | childless)
+        summing = np.eye(len(day), dtype=bool)[:, leaves] | (level == "city")[:, None]
+        summing |= (level == "agency")[:, None] & (agency[:, None] == agency[leaves])
+        assert (summing.sum(axis=1) == day["leaves"]).all()
+        scale = summing.sum(axis=1) ** -0.5
+        best, *_ = np.linalg.lstsq(summing * scale[:, None], day["base_prediction"] * scale)
+        np.testing.assert_allclose(day["reconciled_prediction"], summing @ best, atol=1e-9)
+
+
+def test_a_paused_custom_spec_gives_no_rows(spark, warehouse):
+    paused = replace(catalog.AGENCY_SEASONAL, include_in_run=False, include_in_forecast=False)
+    assert JOBS["custom_model_spec"](spark, "never read", warehouse.root, paused).isEmpty()
+
+
+def test_scoring_keeps_the_spec_s_own_first_year(spark, planted, warehouse):
+    warehouse.table("days").replace(planted["days"])
+    scoring = Scoring(Rows("days", first_year=2019), "guess", ["asof_date"])
+    spec = ModelSpec("early", "y", Rows("days"), model_type=specs.LINEAR, scoring=scoring)
+    scored = JOBS["predict_requests"](spark, "never read", warehouse.root, spec.name, [spec])
+    assert min(row.asof_date for row in scored.collect()) == date(2019, 1, 1)
+
+
 def test_steps_fail_plainly_without_a_model_or_without_rows(planted, warehouse):
     spec = ModelSpec("planted", "y", Rows("days", first_year=2100))
     with pytest.raises(NotStoredError, match="no model has been trained"):

@@ -3,13 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast import runtime
+from demandcast.jobs import JOBS
+from demandcast.operators import feed, series
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.daily import with_calendar
-from demandcast.plans import reports, tables
+from demandcast.plans import demand, reports, tables
 from demandcast.plans.build import TABLES, Build
 from demandcast.plans.demand import Demand
+from demandcast.sources.inputs import Sources
+from demandcast.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows
+from tests.made_up import deliver, odd_tables, request, write_tables
 
 
 @pytest.fixture
@@ -27,15 +34,25 @@ def operators(text, name):
     return len(re.findall(rf"^\(\d+\) {name}$", text, re.MULTILINE))
 
 
+@pytest.fixture
+def unbroken(monkeypatch):
+    """Keeps the counts from being stored, so that one plan shows all steps from the log on."""
+    monkeypatch.setattr(demand, "materialize", lambda rows: rows)
+
+
 @pytest.mark.parametrize("name", [name for name in TABLES if name != "monthly_insights"])
-def test_tables_stay_in_the_jvm_and_read_at_most_three_log_columns(name, spark, odd_source, plan):
+def test_tables_stay_in_the_jvm_and_read_at_most_three_log_columns(
+    name, spark, odd_source, plan, unbroken
+):
     text = plan(Build.at(spark, odd_source).table(name))
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", text)
     for schema in re.findall(r"ReadSchema: struct<(created_date.*)>", text):
         assert set(re.findall(r"(\w+):", schema)) <= {"created_date", "agency", "complaint_type"}
 
 
-def test_all_daily_measures_share_two_windows_and_no_dense_row_is_shuffled(spark, odd_source, plan):
+def test_all_daily_measures_share_two_windows_and_no_dense_row_is_shuffled(
+    spark, odd_source, plan, unbroken
+):
     build = Build.at(spark, odd_source)
     build.store(["holiday_calendar"])
     text = plan(build.table("complaint_daily_metrics"))
@@ -45,6 +62,69 @@ def test_all_daily_measures_share_two_windows_and_no_dense_row_is_shuffled(spark
     assert "partial_count" in text
 
 
+def test_a_daily_table_takes_its_dates_from_the_counts(spark, odd_source, plan, monkeypatch):
+    monkeypatch.delattr(series, "log_span")
+    assert "service_requests" not in plan(Build.at(spark, odd_source).table("agency_daily_metrics"))
+
+
+def test_a_range_of_dates_is_pushed_to_the_scan_and_loses_no_series(spark, tmp_path, plan, unbroken):
+    log = [request(1, "2019-05-05", "EARLY"), request(2, "2020-12-31T23:59:59", "INSIDE")]
+    log += [request(3, "2021-01-01", "LATE"), request(4, None, "UNDATED")]
+    source = write_tables(tmp_path, {"service_requests": log})
+    days = Demand.at(spark, source).within(DateSpan.of_years(2020, 2020)).by_complaint()
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_date.*LessThan\(created", plan(days))
+    totals = days.groupBy("agency_code").agg(F.count("*"), F.sum("requests")).collect()
+    assert sorted(totals) == [("EARLY", 366, 0), ("INSIDE", 366, 1), ("LATE", 366, 0), ("UNDATED", 366, 0)]
+
+
+def test_jobs_with_a_built_target_do_without_the_log(spark, odd_source, tmp_path, checker):
+    build = Build.at(spark, odd_source)
+    build.store(["agency_daily_metrics", "complaint_daily_metrics"])
+    deliver(tmp_path, "agency_predictions", odd_tables()["agency_predictions"])
+    monitors = ("forecast_skill", "prediction_gaps", "complaint_forecast_allocation")
+    for name in (*monitors, "holiday_effects", "demand_anomalies", "monthly_seasonality"):
+        found = JOBS[name](spark, str(tmp_path), build.warehouse.root)
+        assert_same_rows(found, checker(odd_source).table(name))
+
+
+def test_the_dense_stage_grows_with_series_and_days(spark, odd_source, plan):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+
+    def tasks(agencies, days):
+        requests = session.range(agencies).selectExpr(
+            "id AS unique_key",
+            f"timestamp_seconds(id % 2 * {days} * 86400) AS created_date",
+            "created_date AS closed_date",
+            "string(id) AS agency",
+            "'Noise' AS complaint_type",
+        )
+        build = Build(Sources(session, odd_source, {"service_requests": requests}), Warehouse(session))
+        text = plan(build.table("complaint_daily_metrics"))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", text)[1])
+
+    few, more_series, more_days = tasks(10, 1_000), tasks(100_000, 1_000), tasks(100_000, 4_000)
+    assert few == spark.sparkContext.defaultParallelism
+    assert 100 < more_series < 400 and more_days > 3 * more_series
+
+
+def test_a_hot_key_of_the_stored_log_is_split_in_the_merge(spark, plan):
+    session = spark.newSession()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    state = "timestamp_seconds(id) created_date, created_date closed_date, 'A' agency, 'B' complaint_type"
+    log = session.sql(f"SELECT if(id % 3 = 0, id, 7) unique_key, {state} FROM range(0, 60000, 1, 8)")
+    states = session.sql(f"SELECT id unique_key, {state}, now() sent_at, id message_id FROM range(9)")
+    merged = feed.apply_states(feed.as_request_log(log), feed.fold_request_states(feed.as_request_states(states)))
+    assert len(merged.collect()) == 20_000 + 6
+    assert "skew=true" in plan(merged)
+
+
 def test_the_key_test_is_pushed_to_the_scan(spark, odd_source, plan):
     text = plan(tables.request_key_check(spark, odd_source))
     assert "PushedFilters: [IsNull(unique_key)]" in text
@@ -68,7 +148,7 @@ def test_the_log_is_aggregated_before_its_first_shuffle(job, spark, odd_source,
 def test_an_oversized_calendar_is_not_broadcast(spark, odd_source, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    demand = Demand.at(session, odd_source)
-    for span, broadcasts in ((demand.span, 1), (DateSpan(0, runtime.MAX_BROADCAST_ROWS), 0)):
-        joined = with_calendar(demand.by_agency(), ["agency_code"], demand.calendar, span)
+    log = Demand.at(session, odd_source)
+    for span, broadcasts in ((log.span, 1), (DateSpan(0, runtime.MAX_BROADCAST_ROWS), 0)):
+        joined = with_calendar(log.by_agency(), ["agency_code"], log.calendar, span)
         assert operators(plan(joined), "BroadcastExchange") == broadcasts

@@ -106,3 +106,18 @@ def test_a_query_takes_variables_and_incomplete_labels_are_hidden(days, warehous
     wanted = Rows(sql="SELECT * FROM days WHERE requests >= :least", where="requests % 2 = 0")
     rows = ModelInputs(warehouse, {"days": days}).read(spec, wanted).orderBy("asof_date")
     assert [row.requests_next_1day for row in rows.collect()] == [1, 1] + [None] * 7
+
+
+@pytest.mark.parametrize(
+    "wanted",
+    [
+        Rows("days", last_year=2019),
+        Rows("days", where="year(asof_date) <= 2019"),
+        Rows(sql="SELECT * FROM days WHERE year(asof_date) <= 2019"),
+    ],
+)
+def test_labels_are_known_alike_however_the_years_are_chosen(wanted, days, warehouse):
+    around_new_year = days.withColumn("asof_date", days["asof_date"] - 8)
+    inputs = ModelInputs(warehouse, {"days": around_new_year})
+    rows = inputs.read(replace(SPEC, horizon_days=3), wanted).orderBy("asof_date")
+    assert [row.requests_next_1day for row in rows.collect()] == [1] * 14 + [None] * 2

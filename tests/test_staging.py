@@ -41,8 +41,8 @@ def test_hours_are_elapsed_time_cut_toward_zero(spark):
 
 def test_recoding_rules_are_arguments_and_the_first_match_wins(spark):
     names = spark.createDataFrame([("ab",), ("ac",), ("b",)], "name string")
-    code = cleaning.agency_code(F.col("name"), {"_b": "FIRST", "a%": "SECOND"})
-    group = cleaning.agency_group_code(F.col("name"), names=["b"], patterns=["%c"])
+    code = F.expr(cleaning.agency_code("name", {"_b": "FIRST", "a%": "SECOND"}))
+    group = F.expr(cleaning.agency_group_code("name", names=["b"], patterns=["%c"]))
     assert names.select(code, group).collect() == [
         ("FIRST", "ab"),
         ("SECOND", "OTHER"),

@@ -2,17 +2,19 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandcast import definitions
 from demandcast.jobs import JOBS
+from demandcast.plans.publishing import STREAMED_REQUESTS
 from demandcast.runtime import side_by_side
-from demandcast.streaming import counts, runner
+from demandcast.streaming import counts, records, runner
 from demandcast.streaming.runner import Pacing
 from tests.comparing import assert_same_rows
-from tests.made_up import deliver, odd_tables, request, write_tables
+from tests.made_up import at, deliver, forget_last_commit, odd_tables, request, write_tables
 
 STREAMS = [name for name in definitions.statements() if name.startswith("stream_")]
 # The table that a stream follows, unless that is the request log.
@@ -80,3 +82,31 @@ def test_a_lost_checkpoint_is_noticed(spark, warehouse):
     assert runner.is_applied(table, 3) and not runner.is_applied(table, 4)
     with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
         runner.is_applied(table, 0)
+
+
+def test_the_cleaning_stream_stopped_before_its_commit_doubles_nothing(spark, tmp_path, warehouse):
+    source = write_tables(tmp_path, {})
+    for key in range(6):
+        deliver(source, "service_requests", [request(key, f"2021-0{m}-01") for m in (1, 2, 3)])
+    records.stream_staged_requests(spark, source, warehouse.root)
+    forget_last_commit(warehouse, STREAMED_REQUESTS)
+    staged = records.stream_staged_requests(spark, source, warehouse.root)
+    assert (staged.count(), len(staged.inputFiles())) == (18, 3), "one file per month and batch"
+
+
+def test_a_long_stream_rewrites_only_its_keys_ranges_and_keeps_few_versions(
+    spark, tmp_path, warehouse
+):
+    def message(key):
+        return (key, key, at("2021-06-01"), "{}")
+
+    source = write_tables(tmp_path, {"request_feed": [message(key) for key in range(0, 1000, 5)]})
+    follow = partial(records.stream_request_state, spark, source, warehouse.root, keys_per_range=10)
+    follow()
+    states = warehouse.table("live_request_states")
+    version = states.version
+    for key in (995, 1000, 1001):
+        deliver(source, "request_feed", [message(key)])
+    assert follow(Pacing(files_per_batch=1, keep_versions=1)).count() == 202
+    assert (len(states.changed_since(0)), states.changed_since(version)) == (101, {99, 100})
+    assert len(list(Path(warehouse.path("tables", states.name)).glob("versions/*.json"))) == 3

@@ -10,6 +10,7 @@ from demandcast import runtime
 from demandcast.plans.publishing import publish_to_catalog
 from demandcast.sources.schemas import SchemaError
 from demandcast.sources.versions import ConcurrentWriteError, NotStoredError, VersionedFolder
+from demandcast.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(warehouse, rows)
     earlier = table.read()
     table.replace(earlier.withColumn("value", F.lit("new")))
     assert (earlier.collect(), table.read().collect()) == ([(1, "old")], [(1, "new")])
-    (unused,) = table.unused_folders()
+    unused, _ = table.unused_paths()
     assert all(unused in file for file in earlier.inputFiles())
 
 
@@ -72,6 +73,45 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     assert (folder.latest_version(), folder.record(1)) == (1, {"by": "first"})
 
 
+def test_finding_the_newest_version_lists_nothing_and_survives_a_bad_bookmark(
+    spark, tmp_path, monkeypatch
+):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for version in range(1, 6):
+        folder.publish(version, {})
+    with monkeypatch.context() as patched:
+        patched.delattr(VersionedFolder, "names")
+        assert folder.latest_version() == 5
+        folder.set_bookmark("latest", 3)
+        assert folder.latest_version() == 5
+    (tmp_path / "versions" / "latest").write_text("torn on purpose")
+    assert folder.latest_version() == 5
+
+
+def test_a_run_discards_only_what_it_wrote_and_replaced_itself(spark, warehouse, rows):
+    warehouse.table("things").replace(rows((0, "of an earlier run")))
+    later = Warehouse(spark, warehouse.root)
+    table, snapshots = later.table("things"), []
+    for number in range(1, 5):
+        table.replace(rows((number, "x")))
+        snapshots.append(table.read())
+    later.discard_superseded(keep_versions=2)
+    assert len(list(Path(warehouse.root).glob("tables/things/data/*"))) == 3
+    assert [Path(path).name for path in table.unused_paths(2)][1:] == ["00000001.json"]
+    assert (table.version, snapshots[-2].first().key, table.changed_since(2)) == (5, 3, {0})
+
+
+def test_appended_rows_stay_in_few_folders(warehouse, rows):
+    table = warehouse.table("things")
+    table.replace(rows((0, "base")))
+    for number in range(1, 7):
+        table.append(rows((number, "added")))
+    assert sorted(row.key for row in table.read().collect()) == list(range(7))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    table.replace_by_key(rows((6, "new")), ["key"])
+    assert sorted(table.read().collect())[-2:] == [(5, "added"), (6, "new")]
+
+
 def test_missing_tables_and_unsafe_names_are_refused(warehouse):
     with pytest.raises(NotStoredError):
         warehouse.table("absent").read()
