@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import run_bounds, scramble, starts_run, to_binary
+from demandcast.llm.arrays import bounds_of, run_bounds, scramble, starts_run, to_binary
 from demandcast.llm.words import small_batches
 
 # ``name`` and ``check`` say what occurs, ``doc`` and ``tie`` in which document, and ``start`` and
@@ -35,6 +35,8 @@ COVERS, SHARED, LATER = 1, 2, 4
 # Windows that are ``certain`` to repeat earlier ones, or that may equal some others.
 MARK = np.dtype([("start", "<i4"), ("count", "<i4"), ("certain", "?")])
 _HELD_OCCURRENCES = 1 << 20
+_PARCELS = "bucket int, parcel binary"
+_NONE = np.empty(0, OCCURRENCE)
 
 
 def mark_repeats(
@@ -48,34 +50,24 @@ def mark_repeats(
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            first, later = _settle(find(batch))
-            later["name"], later["check"] = 0, 0
-            routes = np.concatenate([first["name"] >> 1, scramble(later["doc"] ^ later["tie"])])
-            bucket = (routes % buckets).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            found, runs = np.concatenate([first, later]).take(order), run_bounds(bucket[order])
-            parcels = pa.array([_pack(found[start:end]) for start, end in pairwise(runs)], "binary")
-            yield pa.record_batch({"bucket": bucket[order[runs[:-1]]], "parcel": parcels})
-
-    parcels = documents.mapInArrow(scatter, "bucket int, parcel binary")
-    by_name = parcels.repartitionById(buckets, F.col("bucket"))
-    marks = by_name.mapInArrow(_compare, "doc long, tie long, marks binary")
-    return marks.groupBy("doc", "tie").agg(F.collect_set("marks").alias("marks"))
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle one bucket. Between parcels it only has to hold one occurrence of each name."""
-    held, added = [np.empty(0, OCCURRENCE)], 0
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            held.append(_unpack(parcel.as_py()))
-            added += len(held[-1])
+            yield _parcels(*_settle(find(batch)), buckets)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Between parcels, a bucket only has to hold one occurrence of each name."""
+        held, added = [_NONE], 0
+        for found in _opened(batches):
+            held.append(found)
+            added += len(found)
             if added > max(_HELD_OCCURRENCES, len(held[0])):
                 first, later = _settle(np.concatenate(held))
                 held, added = [first], 0
-                yield _marks(later)
-    first, later = _settle(np.concatenate(held))
-    yield _marks(np.concatenate([first[first["flags"] == SHARED], later]))
+                yield _parcels(_NONE, later, buckets)
+        first, later = _settle(np.concatenate(held))
+        yield _parcels(_NONE, np.concatenate([first[first["flags"] == SHARED], later]), buckets)
+
+    by_name = documents.mapInArrow(scatter, _PARCELS).repartitionById(buckets, F.col("bucket"))
+    by_document = by_name.mapInArrow(compare, _PARCELS).repartitionById(buckets, F.col("bucket"))
+    return by_document.mapInArrow(_marks, "doc long, tie long, marks binary")
 
 
 def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +91,44 @@ def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.compress(wanted & ~later), found.compress(later)
 
 
-def _marks(found: np.ndarray) -> pa.RecordBatch:
-    found = found.take(np.lexsort([found["start"], found["tie"], found["doc"]]))
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a bucket."""
+    held, added = [_NONE], 0
+    for found in _opened(batches):
+        held.append(found)
+        added += len(found)
+        if added > max(_HELD_OCCURRENCES, len(held[0])):
+            held, added = [_joined(np.concatenate(held))], 0
+    found = _joined(np.concatenate(held))
     marks = np.empty(len(found), MARK)
-    marks["start"], marks["count"] = found["start"], found["count"]
-    marks["certain"] = found["flags"] & COVERS
+    marks["start"], marks["count"], marks["certain"] = found["start"], found["count"], found["flags"]
     runs = run_bounds(found["doc"], found["tie"])
     owners = {key: found[key][runs[:-1]] for key in ("doc", "tie")}
-    return pa.record_batch({**owners, "marks": to_binary(marks, runs)})
+    yield pa.record_batch({**owners, "marks": to_binary(marks, runs)})
+
+
+def _joined(found: np.ndarray) -> np.ndarray:
+    """The same windows in order, with equal and adjoining stretches of one kind made one."""
+    found["flags"] &= COVERS
+    keys = [found[field] for field in ("doc", "tie", "flags", "start", "count")]
+    order = np.lexsort(keys[::-1])
+    order = order[starts_run(*(key[order] for key in keys))]
+    *owner, start, count = (key[order] for key in keys)
+    runs = run_bounds(*owner, start - bounds_of(count)[:-1])
+    joined = found.take(order[runs[:-1]])
+    joined["count"] = np.diff(bounds_of(count)[runs])
+    return joined
+
+
+def _parcels(to_name: np.ndarray, to_document: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Occurrences for the buckets of their names, and settled ones for those of their documents."""
+    to_document["name"], to_document["check"] = 0, 0
+    routes = [to_name["name"] >> 1, scramble(to_document["doc"] ^ to_document["tie"])]
+    bucket = (np.concatenate(routes) % buckets).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    found, runs = np.concatenate([to_name, to_document]).take(order), run_bounds(bucket[order])
+    parcels = pa.array([_pack(found[start:end]) for start, end in pairwise(runs)], "binary")
+    return pa.record_batch({"bucket": bucket[order[runs[:-1]]], "parcel": parcels})
 
 
 def _pack(found: np.ndarray) -> bytes:
@@ -114,6 +136,8 @@ def _pack(found: np.ndarray) -> bytes:
     return zstandard.compress(found.view(np.uint8).reshape(len(found), -1).T.tobytes(), 1)
 
 
-def _unpack(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8)
-    return planes.reshape(OCCURRENCE.itemsize, -1).T.ravel().view(OCCURRENCE)
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            planes = np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8)
+            yield planes.reshape(OCCURRENCE.itemsize, -1).T.ravel().view(OCCURRENCE)

@@ -165,11 +165,10 @@ def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _read_marks(lists: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _read_marks(cells: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the marks start if the documents start at ``firsts``, and the marks themselves."""
-    marks, bounds = from_binary(lists.flatten(), MARK)
-    per_document = np.diff(bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
-    return np.repeat(firsts, per_document) + marks["start"], marks
+    marks, bounds = from_binary(cells, MARK)
+    return np.repeat(firsts, np.diff(bounds)) + marks["start"], marks
 
 
 def _covered(starts: np.ndarray, lengths: np.ndarray, places: int) -> np.ndarray:
