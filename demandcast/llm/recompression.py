@@ -21,6 +21,8 @@ from demandcast.llm.arrays import ranges, run_bounds, scramble
 # Stands before and after each document, and never merges. All other names are odd.
 SEPARATOR = 0
 MAX_WINDOW = (1 << 15) - 1
+# So many words in a row seldom recur by chance.
+RARE_WORDS = 5
 
 
 class Symbols(NamedTuple):
@@ -54,14 +56,16 @@ def recompress(words: np.ndarray) -> Symbols:
 def anchors(words: np.ndarray, formed: Symbols, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at each place: its anchor's name, and a number that tells occurrences apart.
 
-    The anchor is the longest symbol whose whole context lies in the window, or else the first
-    word. That choice depends on the window's words alone, so equal windows have equal anchors.
+    The anchor is a symbol whose whole context lies in the window, or else the first word. Best is
+    one that is long enough to be rare, and whose context fits into many windows. That choice
+    depends on the window's words alone, so equal windows have equal anchors.
     """
     fits = formed.take(np.flatnonzero(formed.high - formed.low <= window))
-    size = (fits.end - fits.start).astype(np.int64)
-    merit = (size << 48) | ((fits.name >> 48).astype(np.int64) << 32)
+    size = np.minimum(fits.end - fits.start, RARE_WORDS).astype(np.int64)
+    room = (window - fits.high + fits.low).astype(np.int64)
+    merit = (size << 56) | (room << 40) | ((fits.name >> 56).astype(np.int64) << 32)
     first_window = np.maximum(fits.high - window, 0)
-    windows = fits.low - first_window + 1
+    windows = np.maximum(fits.low - first_window + 1, 0)
     best = np.arange(len(words))
     entries = merit + np.arange(len(words), len(words) + len(size))
     np.maximum.at(best, ranges(first_window, windows), np.repeat(entries, windows))
@@ -79,8 +83,9 @@ def window_halves(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _rounds(text: Symbols) -> Iterator[Symbols]:
+    words = text.name
     for number in count(1):
-        text, runs = _name_runs(text)
+        text, runs = _name_runs(text, words)
         yield text.take(runs)
         real = text.name != SEPARATOR
         if not (real[1:] & real[:-1]).any():
@@ -89,11 +94,17 @@ def _rounds(text: Symbols) -> Iterator[Symbols]:
         yield text.take(pairs)
 
 
-def _name_runs(text: Symbols) -> tuple[Symbols, np.ndarray]:
+def _name_runs(text: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
     bounds = run_bounds(text.name)
     first, after = bounds[:-1], bounds[1:]
-    # A run is only known to be whole from the symbols on both sides of it.
-    merged = _merge(text, first, after - 1, first - 1, after)
+    start, end = text.start[first], text.end[after - 1]
+    # The one word beyond an end mostly shows that a run stops there. Else it takes the next symbol.
+    may_precede = words[start - 1] == words[end - 1]
+    may_follow = words.take(end, mode="clip") == words[start]
+    merged = _merge(text, first, after - 1, first - may_precede, after - 1 + may_follow)
+    merged = merged._replace(
+        low=np.minimum(merged.low, start - 1), high=np.maximum(merged.high, end + 1)
+    )
     runs = np.flatnonzero((after - first > 1) & (merged.name != SEPARATOR))
     # An even number in the place of the right name keeps runs apart from pairs.
     doubled = 2 * (after[runs] - first[runs]).astype(np.uint64)
