@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import run_bounds, to_lists, to_matrix
 from demandcast.llm.components import Forest, with_leaders
-from demandcast.llm.execution import column, digest, store
+from demandcast.llm.execution import column, digest, parts_of, store
 from demandcast.llm.lattice import LatticeHash
 from demandcast.runtime import join_hot, spread
 
+_NODE_BYTES_PER_TASK = 64 << 20
 _HASHED_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -68,8 +69,9 @@ def embedding_groups(
 
     # Unusable rows go around the join, where their null key would gather them in one task.
     linked = rows.where("content IS NOT NULL").join(groups.drop("vec_id"), "content")
-    n_links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
-    linked = linked.select("vec_id", n_links.alias("n_links"), F.col("leader").alias("component_id"))
+    linked = linked.selectExpr(
+        "vec_id", "coalesce(n, 0) + copies - 1 AS n_links", "leader AS component_id"
+    )
     result = linked.union(rows.where("content IS NULL").select("vec_id", F.lit(0), "vec_id"))
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -116,7 +118,8 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_vectors: int) -> DataFra
     )
     tile = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
     tiles = dealt.withColumn("tile", tile).drop("parts")
-    return spread(tiles, ["cell", "tile"]).sortWithinPartitions("cell", "tile", "part")
+    tasks = parts_of(nodes, _NODE_BYTES_PER_TASK)
+    return spread(tiles, ["cell", "tile"], tasks).sortWithinPartitions("cell", "tile", "part")
 
 
 def _verify_tiles(
@@ -171,9 +174,13 @@ def _close_pairs(
 
 
 def _first_meetings(
-    visitor: np.ndarray, resident: np.ndarray, node: np.ndarray, table: np.ndarray, cells: np.ndarray
+    visitor: np.ndarray,
+    resident: np.ndarray,
+    node: np.ndarray,
+    table: np.ndarray,
+    cells: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that met in no earlier table. If each visits the other, the smaller's visit counts."""
+    """The pairs that met in no earlier table. Of mutual visits, the smaller node's counts."""
 
     def visits(guest: np.ndarray, host: np.ndarray, where: np.ndarray | int) -> np.ndarray:
         return (cells[guest, where] == cells[host, where, :1]).any(axis=1)

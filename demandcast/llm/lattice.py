@@ -56,7 +56,7 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
 
 
 def nearest_steps(residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the 240 steps to neighbouring points, the whole and the half one most along ``residual``."""
+    """Of the 240 steps to neighbours, the whole and the half one most along ``residual``."""
     signs = np.where(residual < 0, -1.0, 1.0)
     rank = np.abs(residual).argsort(axis=-1).argsort(axis=-1)
     odd = signs.prod(axis=-1, keepdims=True) < 0

@@ -78,8 +78,8 @@ def mix_sources(
     """
     key = _document_key(id_column, text_column, source_column)
     draws = _draw(documents, key, text_column, weights, share, max_repeats, seed, block_documents)
-    distinct = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    taken = distinct.join(draws.where("copies > 0").select("key", "copies"), "key")
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    taken = keyed.join(draws.where("copies > 0").select("key", "copies"), "key")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -138,7 +138,8 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if not values or min(values) < 0:
         raise ValueError("there must be weights, and none may be negative")
     if named:
-        given = small_frame(sources.sparkSession, zip(weights, values), "source string, weight double")
+        pairs = zip(weights, values)
+        given = small_frame(sources.sparkSession, pairs, "source string, weight double")
         given = given.select(F.struct("source").alias("stratum"), "weight")
         return sources.join(given, "stratum", "left").fillna({"weight": 0.0})
     ordered = sources.withColumn("last", F.col("stratum.source").isNull())

@@ -100,8 +100,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if added > max(_HELD_OCCURRENCES, len(held[0])):
             held, added = [_joined(np.concatenate(held))], 0
     found = _joined(np.concatenate(held))
-    marks = np.empty(len(found), MARK)
-    marks["start"], marks["count"], marks["certain"] = found["start"], found["count"], found["flags"]
+    marks = found[["start", "count", "flags"]].astype(MARK)
     runs = run_bounds(found["doc"], found["tie"])
     owners = {key: found[key][runs[:-1]] for key in ("doc", "tie")}
     yield pa.record_batch({**owners, "marks": to_binary(marks, runs)})

@@ -5,6 +5,8 @@ The results carry digests in place of texts and ids, so that two runs are cheap
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
 
 
+def definition(name: str) -> str:
+    """DuckDB SQL that states by brute force what the query ``name`` returns."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
     documents = read_table(spark, source, "documents").select("doc_id", "text")

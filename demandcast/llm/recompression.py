@@ -127,7 +127,7 @@ def _name_pairs(text: Symbols, multiplier: np.ndarray) -> tuple[Symbols, np.ndar
 
 
 def _merge(
-    text: Symbols, first: np.ndarray, last: np.ndarray, first_seen: np.ndarray, last_seen: np.ndarray
+    text: Symbols, first: np.ndarray, last: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray
 ) -> Symbols:
-    low, high = text.low.take(first_seen, mode="clip"), text.high.take(last_seen, mode="clip")
+    low, high = text.low.take(seen_from, mode="clip"), text.high.take(seen_to, mode="clip")
     return Symbols(text.name[first], text.start[first], text.end[last], low, high)

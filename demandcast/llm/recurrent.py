@@ -114,7 +114,9 @@ def _pool(network: Parameters, states: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (attention * votes).sum(axis=0) + network["output_bias"], attention, votes
 
 
-def _unwind(weights: np.ndarray, tape: list, by_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unwind(
+    weights: np.ndarray, tape: list, by_states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Back through time: the gradients by the gates' inputs at each step, and by ``weights``."""
     by_gates, by_weights, carried = [], np.zeros_like(weights), 0
     for (before, reset, update, candidate, recalled), direct in zip(tape[::-1], by_states[::-1]):

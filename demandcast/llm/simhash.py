@@ -105,7 +105,7 @@ def hamming_links(
         return forest.stars()
 
     routed = nodes.select("node").mapInArrow(route, "page long, ranks binary")
-    return spread(routed, ["page"]).groupBy("page").applyInArrow(search_page, LINKS)
+    return spread(routed, ["page"], len(pages)).groupBy("page").applyInArrow(search_page, LINKS)
 
 
 def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -155,12 +155,12 @@ def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     cut_bytes = byte_at[end] - byte_at[first]
     kept_bytes = np.delete(words.data, ranges(byte_at[first], cut_bytes))
     kept = to_binary(kept_bytes, words.text_bounds - bounds_of(cut_bytes)[cuts]).view(pa.string())
-    spans = pa.StructArray.from_arrays([first - firsts[owner], end - firsts[owner]], ["start", "end"])
+    spans = pa.record_batch({"start": first - firsts[owner], "end": end - firsts[owner]})
     fields = {
         "text": pc.if_else(texts.is_valid(), kept, None),
         "n_words": words.counts,
         "n_removed": np.diff(bounds_of(end - first)[cuts]),
-        "removed": pa.ListArray.from_arrays(cuts.astype(np.int32), spans),
+        "removed": pa.ListArray.from_arrays(cuts.astype(np.int32), spans.to_struct_array()),
     }
     return pa.record_batch(fields).to_struct_array()
 

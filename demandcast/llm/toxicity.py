@@ -36,7 +36,8 @@ def fit_toxicity(
     known = labels.select(doc_id, column(label_column).cast("int").alias("label"))
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     known = known.join(texts.select("id").distinct(), "id").withColumn("draw", F.xxhash64("id"))
-    drawn = stack(known.where(label == one).orderBy("draw").limit(sample_per_label) for one in (0, 1))
+    by_label = (known.where(label == one).orderBy("draw") for one in (0, 1))
+    drawn = stack(rows.limit(sample_per_label) for rows in by_label)
 
     size = F.octet_length("text")
     sample = texts.join(F.broadcast(drawn), "id").where(size <= sample_bytes_per_label)

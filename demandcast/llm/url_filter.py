@@ -37,9 +37,8 @@ class NaiveBayes:
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """The host with A to Z lower-cased, and the path. Both are empty if there is no ``://``."""
-    host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
-    )
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
@@ -105,9 +104,10 @@ def fit_naive_bayes(words: DataFrame) -> NaiveBayes:
     Each class is smoothed in proportion to its size. Equal smoothing would make every rare word
     look like the smaller class, and so block harmless hosts with unusual names.
     """
-    by_class = [F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")]
+    by_class = [F.expr("count_if(blocked) AS blocked"), F.expr("count_if(NOT blocked) AS allowed")]
     counts = store(words.groupBy("word").agg(*by_class), "word-classes")
-    blocked, allowed = (total or 1 for total in counts.agg(F.sum("blocked"), F.sum("allowed")).first())
+    totals = counts.agg(F.sum("blocked"), F.sum("allowed")).first()
+    blocked, allowed = (total or 1 for total in totals)
     floor = SMOOTHING / (blocked + allowed)
     weight = F.log(F.col("blocked") / blocked + floor) - F.log(F.col("allowed") / allowed + floor)
     shapes = words.select("shape", "blocked").distinct().agg(*by_class).first()
@@ -125,7 +125,7 @@ def _parsed(rows: DataFrame, url_column: str) -> DataFrame:
 
 
 def _with_words(unigrams: DataFrame, words: Collection[str]) -> DataFrame:
-    """The counts with one more of each of ``words``, which are then known if the corpus lacks them."""
+    """The counts with one more of each of ``words``, in case the corpus lacks them."""
     added = small_frame(unigrams.sparkSession, [(word, 1) for word in words], "word string, n long")
     both = unigrams.select("word", "count").union(added)
     return both.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
@@ -135,8 +135,8 @@ def _words_of_shapes(shapes: DataFrame, unigrams: DataFrame) -> DataFrame:
     parts = shapes.select("shape", F.posexplode("names").alias("part", "names"))
     in_host = (F.col("part") == 0).alias("in_host")
     names = parts.select("shape", in_host, F.posexplode("names").alias("position", "name"))
-    segmented = names.join(segment_names(names, unigrams), "name")
-    return segmented.select("shape", "in_host", "position", F.posexplode("words").alias("at", "word"))
+    split = names.join(segment_names(names, unigrams), "name")
+    return split.select("shape", "in_host", "position", F.posexplode("words").alias("at", "word"))
 
 
 def _scores(words: DataFrame, model: NaiveBayes) -> DataFrame:

@@ -10,14 +10,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from demandcast.llm.arrays import bounds_of, to_lists, to_matrix
 from demandcast.llm.execution import column, store
 from demandcast.llm.mtree import Page, Search, Tree, build_tree
-from demandcast.runtime import spread
 
 COMPONENTS_PER_TASK = 1 << 21
 _QUERIES_AT_ONCE = 1024
@@ -78,11 +77,14 @@ def top_k(
     def to_each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    pair = ["tree", "block"]
-    pages = spread(index.withColumn("block", to_each(blocks)), pair).groupBy(pair)
-    asked = asked.withColumnRenamed("part", "block").withColumn("tree", to_each(trees))
+    def by_task(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("task", F.col("tree") * blocks + F.col("part"))
+        return numbered.repartitionById(trees * blocks, F.col("task")).groupBy("task")
+
+    pages = by_task(index.withColumn("part", to_each(blocks)))
+    asked = by_task(asked.withColumn("tree", to_each(trees)))
     schema = f"serial long, query_id long, vec_id long, score {'long' if whole else 'double'}"
-    found = pages.cogroup(spread(asked, pair).groupBy(pair)).applyInArrow(search, schema)
+    found = pages.cogroup(asked).applyInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -58,9 +58,9 @@ class WindowClassifier:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text of valid UTF-8, the highest probability among all its windows."""
-        highest = [np.empty(0)]
+        highest, settings = [np.empty(0)], self.settings
         for rows in text_slices(texts):
-            part = WindowedTexts(texts[rows], self.settings.window_words, self.settings.stride_words)
+            part = WindowedTexts(texts[rows], settings.window_words, settings.stride_words)
             part.look_up(self.vocabulary)
             highest.append(np.maximum.reduceat(self.window_logits(part), part.window_bounds[:-1]))
         return recurrent.sigmoid(np.concatenate(highest))

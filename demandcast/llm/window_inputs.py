@@ -1,8 +1,8 @@
 """The word and character inputs of a text classifier, and the overlapping windows it reads.
 
-A word's features are the word itself, each stretch of four of its bytes, and its first five to eight
-bytes, which its inflections share. A space marks both its ends. Its input vector is the sum of the
-embeddings of those features that the model knows.
+A word's features are the word itself, each stretch of four of its bytes, and its first five to
+eight bytes, which its inflections share. A space marks both its ends. Its input vector is the sum
+of the embeddings of those features that the model knows.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ class WindowedTexts:
         return _summed(pa.table({"feature": self.features, "0": negative, "1": positive}))
 
 
-def embed(embeddings: np.ndarray, features: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` owners, the sum of the rows of ``embeddings`` of its features."""
-    sums = [np.bincount(owners, values[features], size) for values in embeddings.T.copy()]
+def embed(table: np.ndarray, features: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` owners, the sum of the rows of ``table`` of its features."""
+    sums = [np.bincount(owners, values[features], size) for values in table.T.copy()]
     return np.stack(sums, axis=1).astype(np.float32)
 
 

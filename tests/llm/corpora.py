@@ -1,4 +1,4 @@
-"""Small corpora full of odd rows. All their texts, labels and addresses are made up for the tests."""
+"""Small corpora full of odd rows. All texts, labels and addresses are made up for the tests."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}
     ),
     "labels": pa.schema({"doc_id": "int64", "toxic": "int32"}),
     "embeddings": pa.schema(
@@ -66,7 +66,7 @@ def odd_documents() -> list[tuple]:
         (-6, f"{prose(1002, 30)} {passage}\n\n{prose(1003, 3)}"),
         (200, f"  {prose(1004, 7)}\t{passage.replace(' ', chr(10), 9)}  {prose(1005, 50)} "),
         (201, f"{passage} {passage}"),
-        (202, " ".join(passage.split()[40:59])),
+        (202, " ".join(passage.split()[80:99])),
         (203, " ".join(passage.split()[40:60])),
         (204, "ha " * 300),
         (205, "tick tock " * 11),

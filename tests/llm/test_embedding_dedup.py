@@ -20,7 +20,8 @@ def expected_groups(corpus: str) -> Counter:
     usable = [
         (vec_id, vector / np.linalg.norm(vector), label)
         for vec_id, listed, label in rows
-        if np.isfinite(vector := np.array(listed, float)).all() and vector.any() and label is not None
+        if np.isfinite(vector := np.array(listed, float)).all() and vector.any()
+        if label is not None
     ]
     pairs = product(usable, repeat=2)
     links = [(a, b) for (a, u, x), (b, v, y) in pairs if a != b and x == y and u @ v >= 0.98]

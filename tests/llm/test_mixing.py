@@ -51,7 +51,8 @@ def test_the_mix_follows_the_plan_however_the_rows_are_dealt(spark, odd_table, o
 
 def test_a_large_source_flies_in_blocks_and_named_weights_stop_at_the_limit(spark):
     rows = [(at, "word " * (1 + at * at % 97), "large") for at in range(1200)]
-    rows += [(7, "just four small words", None)] * 50 + [(8, "left out", "other"), (9, None, "bare")]
+    rows += [(7, "just four small words", None)] * 50
+    rows += [(8, "left out", "other"), (9, None, "bare")]
     documents = small_frame(spark, rows, "doc_id long, text string, source string")
     plan = plan_mix(documents, {"large": 1, None: 9, "bare": 1}, share=0.5, block_documents=60)
     plan = plan.toPandas().fillna({"source": "null"}).eval("taken = copies * size")
@@ -65,7 +66,8 @@ def test_a_large_source_flies_in_blocks_and_named_weights_stop_at_the_limit(spar
 def test_the_flight_keeps_both_totals_and_each_chance():
     draw = np.random.default_rng(0)
     sizes, chances = draw.choice([0, 5, 5, 5, 80, 9000], 200), draw.uniform(size=200)
-    flights = np.array([cube.fly(chances, sizes, draw.integers(1 << 62, size=200)) for _ in range(600)])
+    seeds = draw.integers(1 << 62, size=(600, 200))
+    flights = np.array([cube.fly(chances, sizes, own) for own in seeds])
     assert all(len(cube.undecided(flight)) <= cube.LANDING_UNITS for flight in flights)
     np.testing.assert_allclose(flights.sum(axis=1), chances.sum())
     np.testing.assert_allclose(flights @ sizes, chances @ sizes)

@@ -50,7 +50,8 @@ def test_documents_on_one_topic_end_up_together(spark, vocabulary):
     topics = ("sail harbour wind tide mast", "oven flour yeast dough salt", "chord tune drum song")
     draw = np.random.default_rng(0)
     rows = [(at, " ".join(draw.choice(topics[at % 3].split(), 200))) for at in range(150)]
-    pieces = pack_along_curve(small_frame(spark, rows, "doc_id long, text string"), vocabulary, 10**6)
+    documents = small_frame(spark, rows, "doc_id long, text string")
+    pieces = pack_along_curve(documents, vocabulary, 10**6)
     order = [piece.doc_id % 3 for piece in sorted(pieces.collect(), key=lambda piece: piece.offset)]
     assert sum(before != after for before, after in pairwise(order)) < 15
 

@@ -68,5 +68,6 @@ def test_cuts_are_optimal_contiguous_and_even(spark, sizes, shards, spread):
 
 
 def test_other_columns_pass_through(odd_table):
-    placed = assign_shards(odd_table("documents"), 3, F.col("n_chars"), F.col("text"), F.col("lang"))
+    size, group, order = F.col("n_chars"), F.col("text"), F.col("lang")
+    placed = assign_shards(odd_table("documents"), 3, size, group, order)
     assert clashing_columns_survive(placed)

@@ -47,7 +47,7 @@ def test_the_query_matches_brute_force(spark, corpus):
 @pytest.mark.parametrize("window", [1, 7, 16])
 def test_texts_of_two_or_three_words_full_of_runs_and_periods(spark, window):
     draw = np.random.default_rng(window)
-    letters = (draw.choice(list("aab" if at % 2 else "abc"), draw.integers(200)) for at in range(150))
+    letters = (draw.choice(list(alphabet), draw.integers(200)) for alphabet in ["abc", "aab"] * 75)
     rows = [(at, " ".join(words)) for at, words in enumerate(letters)]
     cut = remove_repeated_passages(small_frame(spark, rows, "doc_id long, text string"), window)
     kept = kept_words(rows, window)

@@ -52,13 +52,13 @@ def test_the_query_matches_the_tokenizer(spark, corpus, plain_ids):
 def test_a_folder_of_bit_planes_ignores_stray_files_and_is_never_overwritten(
     spark, odd_table, vocabulary, plain_ids, tmp_path
 ):
-    folder = tmp_path / "token ids"
-    write_token_files(odd_table("documents"), str(folder), vocabulary, block_ids=999, bit_planes=True)
+    folder, documents = tmp_path / "token ids", odd_table("documents")
+    write_token_files(documents, str(folder), vocabulary, block_ids=999, bit_planes=True)
     (folder / "ids" / "00000000-lost-attempt.planes").write_bytes(b"half a file")
     expected = [(row[0], np.array(plain_ids(row[1]), ID).tobytes()) for row in odd_documents()]
     assert bag(read_token_files(spark, str(folder)), "doc_id", "ids") == Counter(expected)
     with pytest.raises(AnalysisException):
-        write_token_files(odd_table("documents"), str(folder), vocabulary)
+        write_token_files(documents, str(folder), vocabulary)
 
 
 @settings(deadline=None)

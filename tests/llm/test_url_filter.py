@@ -49,7 +49,8 @@ def test_labelled_examples_carry_over_to_hosts_never_seen(spark):
     assert dict(unigrams.collect())["news"] == 2
     known = {"luckyspin": True, "spinbonus": True, "citynews": False, "librarynews": False}
     examples = [(f"http://{name}.test/", blocked) for name, blocked in known.items()]
-    urls = ["http://BonusLucky.test/", "http://citylibrary.test/", "http://city.test/luckyspinbonus"]
+    places = ("BonusLucky.test/", "citylibrary.test/", "city.test/luckyspinbonus")
+    urls = [f"http://{place}" for place in places]
     judged = judge_urls(
         with_clashing_columns(small_frame(spark, zip(urls), "url string")),
         small_frame(spark, [("allow", None, "/")], RULES),
@@ -71,8 +72,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name):
     def likelihood(words: list[str]) -> float:
         return sum(math.log(counts.get(word, 10.0 ** -len(word)) / 1000) for word in words)
 
-    inner = range(1, len(name))
-    cuts = ((0, *some, len(name)) for size in range(len(name)) for some in combinations(inner, size))
+    size = len(name)
+    cuts = ((0, *some, size) for n in range(size) for some in combinations(range(1, size), n))
     likeliest = max(likelihood([name[start:end] for start, end in pairwise(one)]) for one in cuts)
     words = best_split(name, counts, 1000)
     assert "".join(words) == name and likelihood(words) == pytest.approx(likeliest)

@@ -42,7 +42,8 @@ def test_many_trees_and_blocks_give_the_same_answer(spark):
 
 
 def test_repeated_rows_uneven_lengths_and_products_beyond_doubles(spark):
-    rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1]), (2, [2**30 + 1]), (3, [2**30 + 1, 1, 5]), (4, [])]
+    large = 2**30 + 1
+    rows = [(1, [large, 1]), (2, [large]), (2, [large]), (3, [large, 1, 5]), (4, [])]
     vectors = small_frame(spark, [*rows, (None, [1]), (5, [2**40])], VECTORS)
     found = top_k(build_index(vectors), vectors, 9, exclude_own_id=True)
     assert bag(found) == best(rows, [rows[0], *rows[2:]], 9)
