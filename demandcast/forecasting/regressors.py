@@ -249,8 +249,8 @@ def _scored(model: PredictionModel, vectors: DataFrame) -> DataFrame:
     """``vectors`` with the model's ``prediction``."""
     if not isinstance(model, classification.ClassificationModel):
         return model.transform(vectors)
-    outputs = {model.probabilityCol: PREDICTION, model.predictionCol: "", model.rawPredictionCol: ""}
-    return model.transform(vectors, outputs).withColumn(PREDICTION, vector_to_array(PREDICTION)[1])
+    names = {model.probabilityCol: PREDICTION, model.predictionCol: "", model.rawPredictionCol: ""}
+    return model.transform(vectors, names).withColumn(PREDICTION, vector_to_array(PREDICTION)[1])
 
 
 def _losses(model: PredictionModel, rows: DataFrame) -> list[float]:

@@ -93,15 +93,15 @@ def classification_metrics(
         F.sum(losses).alias("losses"),
         F.sum(true * (F.col("rows_before") + F.col("rows") / 2)).alias("ranks"),
     )
+    alarms, negatives = "true_positives + false_positives", "row_count - positive_rows"
     return totals.selectExpr(
         "* EXCEPT (losses, ranks)",
-        "try_divide(true_positives, true_positives + false_positives) AS precision",
+        f"try_divide(true_positives, {alarms}) AS precision",
         "try_divide(true_positives, positive_rows) AS recall",
         "(true_positives + true_negatives) / row_count AS accuracy",
-        "try_divide(2 * true_positives, positive_rows + true_positives + false_positives) AS f1_score",
+        f"try_divide(2 * true_positives, positive_rows + {alarms}) AS f1_score",
         "losses / row_count AS log_loss",
-        "try_divide(try_divide(ranks, positive_rows) - positive_rows / 2, row_count - positive_rows) "
-        "AS roc_auc",
+        f"try_divide(try_divide(ranks, positive_rows) - positive_rows / 2, {negatives}) AS roc_auc",
     )
 
 

@@ -207,7 +207,8 @@ def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select(*keys, F.struct(*values).alias("before"))
     new = after.select(*keys, F.struct(*values).alias("after"))
     both = [f"{side}.{value} AS {value}_{side}" for value in values for side in ("before", "after")]
-    return old.join(new, keys, "full").where("before IS DISTINCT FROM after").selectExpr(*keys, *both)
+    changed = old.join(new, keys, "full").where("before IS DISTINCT FROM after")
+    return changed.selectExpr(*keys, *both)
 
 
 def _version() -> Column:

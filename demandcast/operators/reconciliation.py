@@ -51,4 +51,5 @@ def reconcile(city: DataFrame, agencies: DataFrame, complaints: DataFrame) -> Da
         *complaints.columns, "1L AS leaves", "base_prediction + gain AS reconciled_prediction"
     )
     levels = {"complaint": bottom, "agency": middle, "city": top}
-    return stack(rows.drop("gain").withColumn("level", F.lit(name)) for name, rows in levels.items())
+    named = (rows.withColumn("level", F.lit(name)) for name, rows in levels.items())
+    return stack(named).drop("gain")

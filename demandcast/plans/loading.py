@@ -84,7 +84,8 @@ def merge_new_messages(sources: Sources, warehouse: Warehouse) -> None:
     def apply(messages: DataFrame, _: int) -> None:
         merge_messages(warehouse, messages)
 
-    runner.for_each_batch(sources.new_files("request_feed"), warehouse, REQUEST_LOG, apply, Pacing())
+    arrivals = sources.new_files("request_feed")
+    runner.for_each_batch(arrivals, warehouse, REQUEST_LOG, apply, Pacing())
 
 
 def incremental_daily_metrics(

@@ -95,7 +95,7 @@ def _other_predictions(sources: Sources | None) -> str:
         with suppress(MissingTableError):
             return sources.live_relation("agency_predictions", AGENCY_PREDICTIONS.names)
     logger.info("there are no predictions yet, so the forecast view starts empty")
-    nulls = (f"{field.dataType.simpleString()}(NULL) AS {field.name}" for field in AGENCY_PREDICTIONS)
+    nulls = (f"{one.dataType.simpleString()}(NULL) AS {one.name}" for one in AGENCY_PREDICTIONS)
     return f"SELECT {', '.join(nulls)} WHERE false"
 
 

@@ -77,8 +77,8 @@ class Sources:
         if name in self._overrides:
             relation = f"supplied_{name}"
             self._overrides[name].createOrReplaceTempView(relation)
-        found = self._unchecked(name).schema
-        widened = schemas.conversions(found, SOURCE_SCHEMAS[name], name, _REQUIRED_COLUMNS.get(name))
+        found, required = self._unchecked(name).schema, _REQUIRED_COLUMNS.get(name)
+        widened = schemas.conversions(found, SOURCE_SCHEMAS[name], name, required)
         listed = (
             f"{widened[column]} AS {column}" if column in widened else quoted(column)
             for column in columns or found.names

@@ -258,7 +258,8 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it has been stored yet."""
         if name not in self._tables:
-            self._tables[name] = StoredTable(self.spark, name, self.path("tables", name), self.views)
+            root = self.path("tables", name)
+            self._tables[name] = StoredTable(self.spark, name, root, self.views)
         return self._tables[name]
 
     def has(self, name: str) -> bool:

@@ -35,7 +35,8 @@ def test_views_follow_stores_streams_and_rebuilds_of_another_session(spark, sour
     publishing.publish_to_session(*published)
 
     def shown(view: str) -> set[int]:
-        return {reader.table(name).count() for name in (view, database and f"{database}.{view}") if name}
+        names = [view, f"{database}.{view}"] if database else [view]
+        return {reader.table(name).count() for name in names}
 
     assert shown("agency_daily_forecast") == {1}, "the source's predictions stand in at first"
     stored = as_frame(writer, "agency_predictions", predictions(2, 3, 20))

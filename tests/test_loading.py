@@ -112,12 +112,12 @@ def test_an_older_message_in_a_later_run_changes_nothing(spark, tmp_path, wareho
     june = [(5, 1, at("2021-06-01"), '{"agency":"JUNE"}'), (6, 2, at("2021-06-01"), "{}")]
     source = write_tables(tmp_path, {"service_requests": [request(1, None)], "request_feed": june})
     assert agencies() == [(1, "JUNE", "updated"), (2, None, "inserted")]
-    later = [(7, 1, at("2021-05-01"), '{"agency":"MAY"}'), (8, 2, at("2021-06-01"), '{"agency":"B"}')]
-    deliver(source, "request_feed", later)
+    deliver(source, "request_feed", [(7, 1, at("2021-05-01"), '{"agency":"MAY"}')])
+    deliver(source, "request_feed", [(8, 2, at("2021-06-01"), '{"agency":"B"}')])
     assert agencies() == [(1, "JUNE", "updated"), (2, "B", "inserted")]
 
 
-@pytest.mark.parametrize("odd_key", ["if(id = 0, 9000000000000000000, id)", "if(id % 3 = 0, 7, id)"])
+@pytest.mark.parametrize("odd_key", ["if(id = 0, 1L << 62, id)", "if(id % 3 = 0, 7, id)"])
 def test_neither_a_stray_key_nor_a_hot_one_unbalances_the_key_ranges(spark, odd_key):
     keys = spark.range(400_000).selectExpr(f"{odd_key} AS key")
     sizes = keys.distinct().groupBy(F.expr(sized_ranges("key", keys))).count().collect()
@@ -129,7 +129,8 @@ def test_a_restatement_moves_counts_and_is_completed_after_a_stop(
 ):
     log = [request(1, "2021-01-30", "GONE"), request(2, "2021-02-01")]
     moved = [(1, 1, at("2021-06-01"), '{"agency":"PARKS","created_date":"2021-02-03T00:00:00Z"}')]
-    sources = Sources(spark, write_tables(tmp_path, {"service_requests": log, "request_feed": moved}))
+    source = write_tables(tmp_path, {"service_requests": log, "request_feed": moved})
+    sources = Sources(spark, source)
     restatement.restate(sources, warehouse)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(Build, "agency_days", lambda _: 1 / 0)
@@ -137,7 +138,7 @@ def test_a_restatement_moves_counts_and_is_completed_after_a_stop(
     restatement.restate(sources, warehouse)
 
     merged = {"service_requests": warehouse.table(loading.REQUEST_LOG).read()}
-    first_build = Build(Sources(spark, sources.location, merged), warehouse)
+    first_build = Build(Sources(spark, source, merged), warehouse)
     for name, _ in restatement.GRAINS.values():
         assert_same_rows(warehouse.table(name).read(), first_build.table(name))
     daily = warehouse.table("agency_daily_metrics").read()

@@ -77,7 +77,8 @@ def test_classification_metrics_match_a_comparison_of_all_pairs(spark):
     rows = [("mixed", *pair) for pair in zip(actual.tolist(), chance.tolist())]
     rows += [("mixed", None, 0.9), ("one class", False, 0.25)]
     scored = small_frame(spark, rows, "model string, actual boolean, chance double")
-    mixed, one_class = sorted(classification_metrics(scored, ["model"], "actual", "chance").collect())
+    metrics = classification_metrics(scored, ["model"], "actual", "chance")
+    mixed, one_class = sorted(metrics.collect())
 
     alarm, hits = chance > 0.5, (actual & (chance > 0.5)).sum()
     given = np.maximum(np.where(actual, chance, 1 - chance), 1e-15)

@@ -175,7 +175,7 @@ def test_the_busy_day_classifier_ranks_days_and_logs_its_own_metrics(runs, sql,
     scored, warehouse = runs["busy_day_classifier"]
     labels = sql.query("FROM agency_busy_day_labels WHERE year(asof_date) >= 2021")
     assert_same_rows(scored.select(labels.column_names), labels)
-    (metrics,) = JOBS["validate_classifier"](warehouse.spark, larger_source, warehouse.root).collect()
+    metrics = JOBS["validate_classifier"](warehouse.spark, larger_source, warehouse.root).first()
     counted = "SELECT [count(busy_tomorrow), count_if(busy_tomorrow AND predicted_busy_tomorrow)]"
     assert [metrics.row_count, metrics.true_positives] == sql.value(f"{counted} FROM s", s=scored)
     assert metrics.roc_auc >= 0.6

@@ -67,14 +67,16 @@ def test_a_daily_table_takes_its_dates_from_the_counts(spark, odd_source, plan,
     assert "service_requests" not in plan(Build.at(spark, odd_source).table("agency_daily_metrics"))
 
 
-def test_a_range_of_dates_is_pushed_to_the_scan_and_loses_no_series(spark, tmp_path, plan, unbroken):
+def test_a_date_range_is_pushed_to_the_scan_and_loses_no_series(spark, tmp_path, plan, unbroken):
     log = [request(1, "2019-05-05", "EARLY"), request(2, "2020-12-31T23:59:59", "INSIDE")]
     log += [request(3, "2021-01-01", "LATE"), request(4, None, "UNDATED")]
     source = write_tables(tmp_path, {"service_requests": log})
     days = Demand.at(spark, source).within(DateSpan.of_years(2020, 2020)).by_complaint()
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_date.*LessThan\(created", plan(days))
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(created_date.*LessThan\(created_date"
+    assert re.search(pushed, plan(days))
     totals = days.groupBy("agency_code").agg(F.count("*"), F.sum("requests")).collect()
-    assert sorted(totals) == [("EARLY", 366, 0), ("INSIDE", 366, 1), ("LATE", 366, 0), ("UNDATED", 366, 0)]
+    expected = [("EARLY", 366, 0), ("INSIDE", 366, 1), ("LATE", 366, 0), ("UNDATED", 366, 0)]
+    assert sorted(totals) == expected
 
 
 def test_jobs_with_a_built_target_do_without_the_log(spark, odd_source, tmp_path, checker):
@@ -99,8 +101,8 @@ def test_the_dense_stage_grows_with_series_and_days(spark, odd_source, plan):
             "string(id) AS agency",
             "'Noise' AS complaint_type",
         )
-        build = Build(Sources(session, odd_source, {"service_requests": requests}), Warehouse(session))
-        text = plan(build.table("complaint_daily_metrics"))
+        sources = Sources(session, odd_source, {"service_requests": requests})
+        text = plan(Build(sources, Warehouse(session)).table("complaint_daily_metrics"))
         return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", text)[1])
 
     few, more_series, more_days = tasks(10, 1_000), tasks(100_000, 1_000), tasks(100_000, 4_000)
@@ -117,10 +119,16 @@ def test_a_hot_key_of_the_stored_log_is_split_in_the_merge(spark, plan):
     }
     for setting, value in settings.items():
         session.conf.set(setting, value)
-    state = "timestamp_seconds(id) created_date, created_date closed_date, 'A' agency, 'B' complaint_type"
-    log = session.sql(f"SELECT if(id % 3 = 0, id, 7) unique_key, {state} FROM range(0, 60000, 1, 8)")
-    states = session.sql(f"SELECT id unique_key, {state}, now() sent_at, id message_id FROM range(9)")
-    merged = feed.apply_states(feed.as_request_log(log), feed.fold_request_states(feed.as_request_states(states)))
+    rows = session.range(60_000, numPartitions=8).selectExpr(
+        "id AS message_id",
+        *[f"timestamp_seconds(id) AS {time}" for time in ("sent_at", *feed.TIME_FIELDS)],
+        "'PARKS' AS agency",
+        "'Noise' AS complaint_type",
+    )
+    log = rows.selectExpr("*", "if(message_id % 3 = 0, message_id, 7) AS unique_key")
+    messages = rows.where("message_id < 9").selectExpr("*", "message_id AS unique_key")
+    states = feed.fold_request_states(feed.as_request_states(messages))
+    merged = feed.apply_states(feed.as_request_log(log), states)
     assert len(merged.collect()) == 20_000 + 6
     assert "skew=true" in plan(merged)
 
