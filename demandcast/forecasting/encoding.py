@@ -38,12 +38,12 @@ class FeatureEncoder:
         """Learn the category means from ``rows`` and write them to ``means_path``."""
         types = dict(rows.dtypes)
         categorical = [name for name in features if types[name] == "string"]
-        weighted = F.sum(weight * F.col(label).cast("double"))
-        (overall_mean,) = rows.agg(weighted / F.sum(weight)).first()
+        weighted, weights = _exact_sum(weight * F.col(label).cast("double")), _exact_sum(weight)
+        (overall_mean,) = rows.agg(weighted / weights).first()
         if categorical:
             categories = F.posexplode(F.array(*map(quoted, categorical)))
             # One imaginary average row per category keeps rare ones from extreme values.
-            shrunk = (weighted + overall_mean) / (F.sum(weight) + 1)
+            shrunk = (weighted + overall_mean) / (weights + 1)
             means = (
                 rows.select("*", categories.alias("_feature", "_category"))
                 .groupBy(F.col("_feature").alias("feature"), F.col("_category").alias("category"))
@@ -77,3 +77,8 @@ class FeatureEncoder:
             lookups += [category, mean]
         packed = rows.selectExpr("*", f"array({', '.join(values.values())}) AS {VALUES}")
         return packed.drop(*lookups).withColumn(VECTOR, array_to_vector(F.col(VALUES)))
+
+
+def _exact_sum(values: Column) -> Column:
+    """A sum to twelve decimals that, unlike one of doubles, does not depend on the rows' order."""
+    return F.sum(values.cast("decimal(38, 12)")).cast("double")
