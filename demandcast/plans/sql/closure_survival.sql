@@ -1,11 +1,11 @@
 -- The product-limit estimate of each agency's share of requests closed within so many days.
 WITH lifetimes AS (
-    SELECT agency_code, (SELECT epoch_us(max(created_on) + 1) FROM dated_requests) AS ends,
-           epoch_us(created_date) AS opens, epoch_us(closed_date) AS closes,
+    SELECT agency_code, ends, epoch_us(created_date) AS opens, epoch_us(closed_date) AS closes,
            ifnull(closes < opens, false) AS invalid,
            ifnull(closes < ends, false) AND NOT invalid AS closed
     FROM latest_request_versions
-    JOIN (SELECT DISTINCT agency, agency_code FROM staged_requests) USING (agency)
+    JOIN (SELECT DISTINCT agency, agency_code FROM staged_requests) USING (agency),
+    (SELECT epoch_us(max(created_on) + 1) AS ends FROM dated_requests)
     WHERE created_date IS NOT NULL
 ),
 queued AS (
