@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.execution import store, unpack_rows
 from demandcast.llm.ordering import array_literal, count_up_to, with_totals_before
+from demandcast.runtime import join_hot
 
 MIN_PAGE_ROWS = 128
 
@@ -60,7 +61,7 @@ def _lay_end_to_end(rows: DataFrame, size: Column, group: Column, order: Column)
     groups = members.groupBy("group").agg(
         F.min(F.struct("order", "serial")).alias("first"), F.sum("size").alias("group_size")
     )
-    ordered = members.join(groups, "group").select(
+    ordered = join_hot(members, groups, "group").select(
         *members.columns,
         F.col("first.order").alias("group_order"),
         F.when(F.col("first.serial") == F.col("serial"), F.col("group_size")).alias("group_size"),
