@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +32,8 @@ def fit_toxicity(
     For each label, whole texts are taken in the order of a hash of their id, up to
     ``sample_per_label`` texts and ``sample_bytes_per_label`` bytes. A text counts once however
     often it occurs, and is toxic if any of its labels says so. Null ids, texts and labels are
-    left out. Without toxic examples the model rejects nothing.
+    left out. Without toxic examples the model rejects nothing. One task trains on the sample, and
+    only the weights are collected.
     """
     doc_id, label = column(id_column).cast("long").alias("id"), F.col("label")
     texts = documents.select(doc_id, _valid_text(text_column).alias("text"))
@@ -44,8 +48,17 @@ def fit_toxicity(
     sample = sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
     so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text"))
     sample = sample.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes_per_label)
-    table = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
-    return fit_classifier(table["text"].combine_chunks(), table["label"].to_numpy(), settings)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("draw", "ascending"), ("text", "ascending")])
+        model = fit_classifier(table["text"].combine_chunks(), table["label"].to_numpy(), settings)
+        weights = (model.vocabulary, model.embeddings, model.network)
+        return pa.table({"weights": [pickle.dumps(weights)]})
+
+    fitted = sample.groupBy(F.lit("sample")).applyInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return fit_classifier(pa.array([], pa.string()), np.empty(0, int), settings)
+    return WindowClassifier(settings, *pickle.loads(fitted[0].weights))
 
 
 def score_toxicity(
