@@ -40,6 +40,14 @@ def unpack_rows(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return packed.select(row.alias("row")).select("row.*")
 
 
+def one_row_per_key(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """``chosen`` with, as the struct ``row``, any one of the ``rows`` that have its ``key``."""
+    # With the very type of the other side's key, dropping repeats and joining share one shuffle.
+    key = key.cast(chosen.schema["key"].dataType)
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(chosen, "key")
+
+
 def costly_udf(function: Callable, returns: str) -> Callable[..., Column]:
     """A function of Arrow arrays that the optimiser may not copy into a filter, to run it twice."""
     return F.arrow_udf(function, returns).asNondeterministic()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm import cube
-from demandcast.llm.execution import column, store
+from demandcast.llm.execution import column, one_row_per_key, store
 from demandcast.llm.ordering import with_totals_before
 from demandcast.llm.words import Words, text_slices
 from demandcast.runtime import broadcast_if_small, materialize, small_frame, stack
@@ -78,8 +78,7 @@ def mix_sources(
     """
     key = _document_key(id_column, text_column, source_column)
     draws = _draw(documents, key, text_column, weights, share, max_repeats, seed, block_documents)
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    taken = keyed.join(draws.where("copies > 0").select("key", "copies"), "key")
+    taken = one_row_per_key(documents, key, draws.where("copies > 0").select("key", "copies"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

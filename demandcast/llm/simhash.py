@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import from_binary, ranges, run_bounds, to_binary
 from demandcast.llm.components import LINKS, Forest, with_leaders
-from demandcast.llm.execution import column, sortable_id, store
+from demandcast.llm.execution import column, one_row_per_key, sortable_id, store
 from demandcast.llm.gray_index import GrayIndex, gray_code, gray_rank
 from demandcast.llm.ordering import count_up_to, range_bounds
 from demandcast.llm.words import Words, lower_case, small_batches
@@ -64,8 +64,7 @@ def drop_near_duplicates(
     """
     prints = _fingerprints(documents, id_column, text_column, shingle_words)
     kept = _leaders(prints, max_distance).where(F.col("key") == F.col("leader")).select("key")
-    keyed = documents.select(_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    return one_row_per_key(documents, _key(id_column, text_column), kept).select("row.*")
 
 
 def hamming_links(

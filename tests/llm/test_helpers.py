@@ -1,4 +1,4 @@
-"""Word splitting, running totals and connected components."""
+"""Word splitting, running totals, fetching rows and connected components."""
 
 from itertools import accumulate, pairwise
 
@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import LINKS, component_roots
+from demandcast.llm.execution import one_row_per_key, store
 from demandcast.llm.ordering import with_totals_before
 from demandcast.llm.words import Words, text_slices
 from demandcast.runtime import small_frame
@@ -36,6 +37,17 @@ def test_running_totals_cross_ranges_with_nulls_and_a_dominant_key(spark):
     assert [row.before for row in totals.orderBy("serial").collect()] == expected
 
 
+def test_fetching_chosen_rows_shuffles_each_side_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.struct(F.xxhash64(F.col("id") % 5).alias("hash"))
+    chosen = store(session.range(3).select(key.alias("key")), "chosen")
+    fetched = one_row_per_key(session.range(50), key, chosen)
+    fetched.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert sorted(found.row.id % 5 for found in fetched.collect()) == [0, 1, 2]
+
+
 def test_components_of_a_graph_that_is_too_large_for_one_task(spark):
     nodes = np.random.default_rng(0).permutation(400).tolist()
     links = [*pairwise(nodes[:60]), *((nodes[100], leaf) for leaf in nodes[100:300])]
