@@ -18,7 +18,7 @@ from demandcast.llm.arrays import bounds_of, from_binary, ranges, scramble, to_b
 from demandcast.llm.execution import column, store
 from demandcast.llm.ordering import with_totals_before
 from demandcast.llm.planes import ID
-from demandcast.llm.tokenizing import ENCODE_BYTES, Encoder, Vocabulary
+from demandcast.llm.tokenizing import ENCODE_BYTES, Vocabulary, encoder_per_worker
 from demandcast.llm.words import small_batches
 from demandcast.runtime import use_all_cores
 
@@ -50,12 +50,11 @@ def pack_along_curve(
     """
     if sequence_length < 1 or not 2 <= dimensions <= KEY_BITS:
         raise ValueError(f"need a positive sequence length and 2 to {KEY_BITS} dimensions")
+    encoder = encoder_per_worker(documents.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, most_bytes=ENCODE_BYTES):
-            encoder = encoder or Encoder(vocabulary)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             bits = KEY_BITS // dimensions
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from demandcast.llm.arrays import bounds_of
@@ -39,7 +41,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes batches of texts within one task.
+    """Encodes batches of texts.
 
     Where the tokenizer drops white space, a text's ids are those of its words in a row. Each
     distinct word is then encoded once, which is several times faster and gives the same ids.
@@ -96,6 +98,19 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, np.array(ids, self.dtype))
 
 
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function for tasks that gives their worker's encoder, with the words it has met so far."""
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        # A Python worker keeps its own copy of a broadcast value from one task to the next.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _strings(cells: pa.Array) -> list[str]:
     """Null is empty, and bytes that are not UTF-8 become the replacement character."""
     values = cells.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
