@@ -9,6 +9,7 @@ pooled and flies again, until one small landing problem per source remains.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,18 @@ from demandcast.llm import cube
 from demandcast.llm.execution import column, one_row_per_key, store
 from demandcast.llm.ordering import with_totals_before
 from demandcast.llm.words import Words, text_slices
-from demandcast.runtime import broadcast_if_small, materialize, small_frame, stack
+from demandcast.runtime import broadcast_if_small, materialize, small_frame, spread, stack
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+class _Draws(NamedTuple):
+    """The distinct ``documents``, and the most rows that any of them stands for."""
+
+    documents: DataFrame
+    most_rows: int
+
+
 def plan_mix(
     documents: DataFrame,
     weights: Weights,
@@ -49,14 +57,14 @@ def plan_mix(
     """
     key = _document_key(id_column, text_column, source_column)
     draws = _draw(documents, key, text_column, weights, share, max_repeats, seed, block_documents)
-    each_row = draws.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    each_row = _repeat(draws.documents, "rows", draws.most_rows, block_documents)
     return each_row.select(
         "key.doc_id",
         "key.source",
         "size",
         "source_size",
         "target",
-        F.expr("(copies + row) DIV rows").alias("copies"),
+        F.expr("(copies + number) DIV rows").alias("copies"),
     )
 
 
@@ -78,8 +86,23 @@ def mix_sources(
     """
     key = _document_key(id_column, text_column, source_column)
     draws = _draw(documents, key, text_column, weights, share, max_repeats, seed, block_documents)
-    taken = one_row_per_key(documents, key, draws.where("copies > 0").select("key", "copies"))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    chosen = draws.documents.where("copies > 0").select("key", "copies")
+    taken = one_row_per_key(documents, key, chosen)
+    return _repeat(taken, "copies", draws.most_rows * max_repeats, block_documents).select("row.*")
+
+
+def _repeat(documents: DataFrame, times: str, most_times: int, block_rows: int) -> DataFrame:
+    """Each document as often as its column ``times`` says, with a ``number`` from 0.
+
+    Repeats that exceed a block are dealt out in blocks, so that no task has to produce them all.
+    """
+    first, end = F.lit(0), F.col(times)
+    if most_times > block_rows:
+        starts = F.sequence(first, end - 1, F.lit(block_rows))
+        blocks = documents.withColumn("first", F.explode(starts))
+        documents = spread(blocks, ["key", "first"], most_times // block_rows)
+        first, end = F.col("first"), F.least(F.col("first") + block_rows, end)
+    return documents.withColumn("number", F.explode(F.sequence(first, end - 1)))
 
 
 def _document_key(id_column: str, text_column: str, source_column: str) -> Column:
@@ -103,7 +126,7 @@ def _draw(
     max_repeats: int,
     seed: int,
     block_documents: int,
-) -> DataFrame:
+) -> _Draws:
     """Each distinct document with its number of ``rows``, and the ``copies`` taken of them all."""
     if block_documents < 2 * cube.LANDING_UNITS:
         raise ValueError(f"a block must hold at least {2 * cube.LANDING_UNITS} documents")
@@ -115,10 +138,13 @@ def _draw(
     sources = units.groupBy("stratum").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"),
         F.ceil(F.count("*") / block_documents).alias("blocks"),
+        F.max("rows").alias("most_rows"),
     )
     sources = materialize(_with_weights(store(sources, "mix-sources"), weights))
-    count, words, blocks = sources.agg(F.count("*"), F.sum("source_size"), F.max("blocks")).first()
-    targets = _with_targets(sources, share * (words or 0), max_repeats)
+    count, words, blocks, most_rows = sources.agg(
+        F.count("*"), F.sum("source_size"), F.max("blocks"), F.max("most_rows")
+    ).first()
+    targets = _with_targets(sources.drop("most_rows"), share * (words or 0), max_repeats)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = F.least(rate, F.lit(max_repeats)) * F.col("rows")
@@ -128,7 +154,8 @@ def _draw(
         "seed": F.xxhash64("key", F.lit(seed)),
     })
     decided = _decide(chances, blocks or 1, block_documents // cube.LANDING_UNITS)
-    return decided.withColumn("copies", F.col("copies") + F.col("chance").cast("long"))
+    copies = F.col("copies") + F.col("chance").cast("long")
+    return _Draws(decided.withColumn("copies", copies), most_rows or 0)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import cube, queries
 from demandcast.llm.mixing import mix_sources, plan_mix
@@ -63,6 +64,16 @@ def test_a_large_source_flies_in_blocks_and_named_weights_stop_at_the_limit(spar
     assert totals.copies["large"] == pytest.approx(1200 * target / totals["size"]["large"], abs=3)
 
 
+@pytest.mark.parametrize("mix, row_count", [(plan_mix, 3000), (mix_sources, 7500)])
+def test_no_task_produces_all_repeats_of_a_dominant_row(spark, mix, row_count):
+    documents = spark.range(3000).selectExpr("7L AS doc_id", "'two words' AS text", "'a' AS source")
+    result = mix(documents, [1], share=2.5, block_documents=70)
+    rows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == row_count
+    assert sum(row.asDict().get("copies", 1) for row in rows) == 7500
+    assert max(Counter(row.task for row in rows).values()) < row_count / 5
+
+
 def test_the_flight_keeps_both_totals_and_each_chance():
     draw = np.random.default_rng(0)
     sizes, chances = draw.choice([0, 5, 5, 5, 80, 9000], 200), draw.uniform(size=200)
