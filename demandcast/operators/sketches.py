@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.columns import not_null
@@ -60,7 +58,7 @@ def frequent_addresses(requests: DataFrame, min_share: float = 0.002) -> DataFra
     """The addresses behind at least ``min_share`` of a year's located requests.
 
     The counts are exact: adding them up spreads over all tasks, where merging one sketch per year
-    would not. Each task then passes on only as many addresses as can reach that share.
+    would not. Each task compares its own counts with the years' totals, so nothing is sorted.
     """
     counts = (
         requests.where(F.col("created_date").isNotNull() & (F.col("incident_address") != ""))
@@ -70,9 +68,7 @@ def frequent_addresses(requests: DataFrame, min_share: float = 0.002) -> DataFra
         .agg(F.count("*").alias("estimated_requests"))
     )
     years = counts.groupBy("asof_year").agg(F.sum("estimated_requests").alias("year_requests"))
-    busiest_first = Window.partitionBy("asof_year").orderBy(F.desc("estimated_requests"))
-    ranked = counts.withColumn("position", F.row_number().over(busiest_first))
-    leading = ranked.where(F.col("position") <= math.ceil(1 / min_share)).drop("position")
-    return leading.join(years, "asof_year").where(
+    # Timestamps span fewer than 600,000 years, which bounds the broadcast.
+    return counts.join(F.broadcast(years), "asof_year").where(
         F.col("estimated_requests") / F.col("year_requests") >= min_share
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcast import runtime
 from demandcast.jobs import JOBS
-from demandcast.operators import feed, series
+from demandcast.operators import feed, series, sketches
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.daily import with_calendar
 from demandcast.plans import demand, reports, tables
@@ -160,3 +160,9 @@ def test_an_oversized_calendar_is_not_broadcast(spark, odd_source, plan):
     for span, broadcasts in ((log.span, 1), (DateSpan(0, runtime.MAX_BROADCAST_ROWS), 0)):
         joined = with_calendar(log.by_agency(), ["agency_code"], log.calendar, span)
         assert operators(plan(joined), "BroadcastExchange") == broadcasts
+
+
+def test_frequent_addresses_never_gather_a_year_however_small_the_share(spark, odd_source, plan):
+    requests = Sources(spark, odd_source).read("service_requests")
+    text = plan(sketches.frequent_addresses(requests, min_share=1e-6))
+    assert operators(text, "BroadcastExchange") == 1 and not re.search("Window|Sort", text)
