@@ -49,8 +49,9 @@ def write_token_files(
 
     A null or empty text gives the end id alone, and a long one may span any number of blocks.
     Null ids come last, equal ids follow the hash of their text, and repeated rows are all
-    written. Other columns are ignored, and no documents give a folder without id files.
-    ``folder`` must be a location that both Spark and ``pyarrow.fs`` can open on every executor.
+    written, to several files if they are many. Other columns are ignored, and no documents give a
+    folder without id files. ``folder`` must be a location that both Spark and ``pyarrow.fs`` can
+    open on every executor.
     """
     spark = documents.sparkSession
     planes = BIT_PLANES if bit_planes else BYTE_PLANES
@@ -79,8 +80,11 @@ def write_token_files(
     texts = documents.select(
         column(id_column).cast("long").alias("doc_id"),
         column(text_column).cast("string").alias("text"),
+        # This lets ranges split the repeats of one row. Unlike a row number, it is the same when
+        # a retried task meets its rows in another order.
+        F.spark_partition_id().alias("origin"),
     )
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("origin")]
     ranges = max(parts_of(texts, input_bytes_per_file), spark.sparkContext.defaultParallelism)
     in_order = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     in_order.mapInArrow(write_range, _DOCUMENT_INDEX).write.parquet(f"{folder}/documents")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from demandcast.llm import queries, tokenizing
+from demandcast.llm.execution import store
 from demandcast.llm.planes import BIT_PLANES, BYTE_PLANES, ID, PlaneReader, PlaneWriter
 from demandcast.llm.token_files import read_token_files, write_token_files
 from demandcast.llm.tokenizing import Encoder, Vocabulary
@@ -61,6 +62,16 @@ def test_a_folder_of_bit_planes_ignores_stray_files_and_is_never_overwritten(
         write_token_files(documents, str(folder), vocabulary)
 
 
+def test_the_repeats_of_a_dominant_row_fill_several_files(spark, vocabulary, plain_ids, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=12).selectExpr("7L AS doc_id", "'two words' AS text")
+    documents, folder = store(rows, "repeats"), str(tmp_path / "ids")
+    write_token_files(documents, folder, vocabulary, input_bytes_per_file=1000)
+    ids = np.array(plain_ids("two words"), ID)
+    expected = [(7, at * len(ids), ids.tobytes()) for at in range(3000)]
+    assert bag(read_token_files(spark, folder), "doc_id", "start", "ids") == Counter(expected)
+    assert spark.read.parquet(f"{folder}/files").count() > documents.rdd.getNumPartitions() / 2
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text("aZΣİ's1. \n\xa0́가"), max_size=4))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, texts):
