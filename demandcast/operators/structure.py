@@ -6,7 +6,7 @@ in its own task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -27,6 +27,9 @@ _FACTORS = {
 # The fit has converged once every margin is within this many requests, or this fraction.
 _MARGIN_SLACK, _MARGIN_TOLERANCE = 1e-3, 1e-7
 _MAX_SWEEPS = 200_000
+# After this many sweeps, their pace shows whether they will arrive.
+_TRIAL_SWEEPS = 1_000
+_MAX_NEWTON_STEPS, _DAMPING = 5_000, 0.01
 
 
 def calendar_factors(agency_daily: DataFrame) -> DataFrame:
@@ -34,6 +37,9 @@ def calendar_factors(agency_daily: DataFrame) -> DataFrame:
 
     Iterative proportional fitting (Deming and Stephan, 1940) scales each factor in turn until
     expected and actual requests agree for every year, month, weekday and kind of day.
+
+    An agency with few requests can have margins that are met only as some cells tend to zero.
+    Scaling then closes the gap no faster than 1 / sweeps, and Newton's method fits it instead.
     """
     cells = agency_daily.groupBy(*AGENCY_KEYS, *_FACTORS).agg(
         F.count("*").alias("days"), F.sum("requests").alias("requests")
@@ -49,7 +55,7 @@ def _fit_margins(cells: pd.DataFrame) -> pd.DataFrame:
     all_targets = np.concatenate(list(targets.values()))
     factors = {name: np.ones(len(target)) for name, target in targets.items()}
     expected = cells["days"].to_numpy(float)
-    for _ in range(_MAX_SWEEPS):
+    for sweep in range(_MAX_SWEEPS):
         for name, level in levels.items():
             margin = np.bincount(level, expected)
             scale = np.divide(targets[name], margin, out=np.zeros_like(margin), where=margin > 0)
@@ -59,6 +65,37 @@ def _fit_margins(cells: pd.DataFrame) -> pd.DataFrame:
         if np.allclose(margins, all_targets, _MARGIN_TOLERANCE, _MARGIN_SLACK):
             fitted = {name: factors[name][level] for name, level in levels.items()}
             return cells.assign(**fitted, expected_requests=expected)
+        if sweep and sweep % _TRIAL_SWEEPS == 0:
+            foreseen = all_targets + (margins - all_targets) * sweep / _MAX_SWEEPS
+            if not np.allclose(foreseen, all_targets, _MARGIN_TOLERANCE, _MARGIN_SLACK):
+                break
+    return _fit_by_newton(cells, levels, targets)
+
+
+def _fit_by_newton(
+    cells: pd.DataFrame, levels: Mapping[str, np.ndarray], targets: Mapping[str, np.ndarray]
+) -> pd.DataFrame:
+    """The same fit as a Poisson regression on the logarithms of the factors."""
+    # A value without requests has the factor 0, and its cells take no part.
+    columns = {name: levels[name][:, None] == np.flatnonzero(targets[name]) for name in levels}
+    wanted = np.concatenate([target[target > 0] for target in targets.values()])
+    design = np.hstack(list(columns.values())).astype(float)
+    days = np.where(design.sum(axis=1) == len(levels), cells["days"], 0)
+    design, days = design[days > 0], days[days > 0]
+    logs = np.full(len(wanted), np.log(cells["requests"].sum() / days.sum()) / len(levels))
+    for _ in range(_MAX_NEWTON_STEPS):
+        expected = days * np.exp(design @ logs)
+        margins = expected @ design
+        if np.allclose(margins, wanted, _MARGIN_TOLERANCE, _MARGIN_SLACK):
+            ends = np.cumsum([members.shape[1] for members in columns.values()])
+            factors = zip(columns.items(), np.split(np.exp(logs), ends))
+            fit = cells.assign(**{name: members @ factor for (name, members), factor in factors})
+            return fit.assign(expected_requests=fit[["days", *levels]].prod(axis=1))
+        # The factors' scaling is open, so the system is singular without a little damping.
+        damping = _DAMPING * np.abs(wanted - margins).max() * np.eye(len(wanted))
+        step = np.linalg.solve((design.T * expected) @ design + damping, wanted - margins)
+        # A step that changes no cell more than e-fold always raises the likelihood.
+        logs += step / max(1, np.abs(design @ step).max())
     raise ArithmeticError(f"no calendar fit converged for {cells['agency_code'].iloc[0]!r}")
 
 

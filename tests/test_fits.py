@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from demandcast.operators import clusters
+from demandcast.operators import clusters, structure
 from demandcast.plans import reports, studies
 from demandcast.runtime import small_frame
 
@@ -87,6 +87,24 @@ def test_calendar_factors_reproduce_every_margin(spark, odd_source, known):
         np.testing.assert_allclose(sums["expected_requests"], sums["requests"], atol=0.01)
 
 
+def test_calendar_factors_converge_where_a_cell_must_tend_to_zero(spark):
+    # January and 2020 have the same total, which leaves nothing for January 2021.
+    requests = {(2020, 1): 3000, (2021, 1): 0, (2021, 2): 2000, (2021, 3): 0}
+    rows = [("PARKS", year, month, 1, False, count) for (year, month), count in requests.items()]
+    schema = (
+        "agency_code string, asof_year long, asof_month long, asof_dayofweek long, "
+        "is_holiday boolean, requests long"
+    )
+    fit = structure.calendar_factors(small_frame(spark, rows, schema))
+    found = as_pandas(fit, "asof_year", "asof_month")
+    factors = found.filter(like="_factor")
+    assert np.isfinite(factors).all(axis=None) and factors.ge(0).all(axis=None)
+    assert found.groupby("asof_year")["year_factor"].nunique().eq(1).all()
+    assert found.groupby("asof_month")["month_factor"].nunique().eq(1).all()
+    np.testing.assert_allclose(found["expected_requests"], found["days"] * factors.prod(axis=1))
+    np.testing.assert_allclose(found["expected_requests"], list(requests.values()), atol=0.01)
+
+
 def test_level_shifts_match_a_plain_binary_segmentation(spark, odd_source, known):
     def cost(values):
         mean = Fraction(sum(values), len(values))
