@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.json_text import parse_object
-from demandcast.runtime import join_hot, stack, use_all_cores
+from demandcast.runtime import join_hot, materialize, stack, use_all_cores
 
 TIME_FIELDS = ("created_date", "closed_date")
 STATE_FIELDS = (*TIME_FIELDS, "agency", "complaint_type")
@@ -104,16 +104,28 @@ def apply_states(log: DataFrame, states: DataFrame) -> DataFrame:
     """
     key, message = F.col("unique_key"), F.struct(*MESSAGE_ORDER)
     keyed = log.where(key.isNotNull())
-    stored = keyed.groupBy(key).agg(
+    # Only the keys of the states are grouped. Matching them by their hash leaves the grouping its
+    # own shuffle, without which Spark would not split a hot key in the join.
+    hashed = F.xxhash64(key).alias("key_hash")
+    named = _sift(keyed.select("*", hashed), states.select(hashed), "left_semi")
+    stored = named.groupBy(key).agg(
         F.max("sent_at").alias("sent_at"),
         F.max("message_id").alias("message_id"),
         F.bool_or(F.col("origin") != "inserted").alias("known"),
     )
-    newer = (
+    newer = materialize(
         states.join(stored.select(key, "known", message.alias("stored")), "unique_key", "left")
         .where(F.isnull("stored") | (message > F.col("stored")))
         .withColumn("origin", F.when(F.col("known"), "updated").otherwise("inserted"))
     )
-    kept = join_hot(keyed, newer.select(key), "unique_key", "left_anti")
+    kept = _sift(keyed, newer.select(key), "left_anti")
     # Rows without a key go around the join, where they would all meet in one task.
     return stack([kept, log.where(key.isNull()), newer.select(*log.columns)])
+
+
+def _sift(log: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which a task holds its share of ``keys`` and the log streams past.
+
+    A merge join would sort the log, which compresses so well that one task gets millions of rows.
+    """
+    return join_hot(log, keys.hint("shuffle_hash"), keys.columns, how)

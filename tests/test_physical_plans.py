@@ -133,6 +133,23 @@ def test_a_hot_key_of_the_stored_log_is_split_in_the_merge(spark, plan):
     assert "skew=true" in plan(merged)
 
 
+def test_the_merge_neither_sorts_nor_groups_the_whole_stored_log(spark, plan, monkeypatch):
+    monkeypatch.setattr(feed, "materialize", lambda rows: rows, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(1000).selectExpr(
+        *[f"id AS {name}" for name in ("unique_key", "message_id")],
+        *[f"timestamp_seconds(id) AS {time}" for time in ("sent_at", *feed.TIME_FIELDS)],
+        "'PARKS' AS agency",
+        "'Noise' AS complaint_type",
+    )
+    log = runtime.materialize(feed.as_request_log(rows))
+    merged = feed.apply_states(log, feed.as_request_states(rows.where("unique_key < 9")))
+    joins = re.findall(r"(\w+Join) (LeftSemi|LeftAnti)", plan(merged))
+    assert set(joins) == {("ShuffledHashJoin", "LeftSemi"), ("ShuffledHashJoin", "LeftAnti")}
+    assert dict(merged.groupBy("origin").count().collect()) == {"kept": 991, "updated": 9}
+
+
 def test_the_key_test_is_pushed_to_the_scan(spark, odd_source, plan):
     text = plan(tables.request_key_check(spark, odd_source))
     assert "PushedFilters: [IsNull(unique_key)]" in text
