@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from demandcast.llm.arrays import bounds_of
+from demandcast.llm.arrays import bounds_of, from_binary, to_binary
+from demandcast.llm.word_cache import WordCache
 from demandcast.llm.words import Words
 
 ENCODE_BYTES = 4 << 20
@@ -23,6 +27,42 @@ _WORDS_PER_CALL = 512
 # A tokenizer that keeps white space, or merges across it, encodes this unlike its words.
 _PROBE = " It's  a\ttest ,\n\nof 12 3 \r\n New York . . ́e \x0b\x0c end "
 
+# The steps before CLIP's model. They make one piece of a run of letters and one of a run of
+# punctuation, and spell each of ``_ALPHABETS`` the same whatever stands beside it.
+_LETTER_RUN_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {
+                    "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+                },
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+# Latin, Greek and Cyrillic letters, but for the one whose lower case ends in a combining mark.
+_ALPHABETS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+_PLAIN_WORD = re.compile(f"([{_ALPHABETS}]*+)([{re.escape(punctuation)}]*+)")
+_IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,8 +83,8 @@ class Vocabulary:
 class Encoder:
     """Encodes batches of texts.
 
-    Where the tokenizer drops white space, a text's ids are those of its words in a row. Each
-    distinct word is then encoded once, which is several times faster and gives the same ids.
+    Where the tokenizer drops white space, a text's ids are those of its words in a row. Only
+    words not met lately are then encoded, which is several times faster and gives the same ids.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -56,13 +96,14 @@ class Encoder:
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         whole, *parts = self._encode_each([_PROBE, *_PROBE.split()])
         self._by_word = whole == list(chain.from_iterable(parts))
-        self._known_words = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
+        self._known = WordCache(MAX_REMEMBERED_WORDS, self.dtype)
+        self._spelling = _plain_spelling(self._tokenizer, vocabulary)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the texts' bounds among them."""
         if self._by_word:
-            ids, bounds = self._encode_by_word(Words(texts))
+            words = Words(self._without_variants(texts) if self._spelling else texts)
+            ids, bounds = self._encode_by_word(words)
         else:
             lists = self._encode_each(_strings(texts))
             ids = np.fromiter(chain.from_iterable(lists), self.dtype)
@@ -72,19 +113,45 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
+    def _without_variants(self, texts: pa.Array) -> pa.Array:
+        """Texts of the same ids but fewer distinct words: "Word," becomes "word ,".
+
+        A text with a combining accent or an added token, to which case can matter, stays as it is.
+        """
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        delicate = "|".join(["[\u0300-\u036f]", *(re.escape(token.content) for token in added)])
+        kept = pc.match_substring_regex(texts, delicate, ignore_case=True).fill_null(False)
+        data, bounds = from_binary(texts)
+        letter = (data | 0x20) - ord("a") < 26
+        if kept.true_count:
+            letter &= ~np.repeat(kept.to_numpy(zero_copy_only=False), np.diff(bounds))
+        after_letters = np.flatnonzero(letter[:-1] & ~letter[1:] & (data[1:] != 0x20)) + 1
+        gaps = after_letters[_IS_PUNCTUATION[data[after_letters]]]
+        spaced = np.insert(data | letter.view(np.uint8) << 5, gaps, 0x20)
+        return to_binary(spaced, bounds + np.searchsorted(gaps, bounds))
+
     def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        distinct, index = words.vocabulary()
-        in_batch = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_words(_strings(new_words))])
-        # Frequent words turn up early, so the first ones are those worth remembering.
-        self._known_ids = known_ids[:MAX_REMEMBERED_WORDS]
-        self._known_words = pa.concat_arrays([self._known_words, new_words])[:MAX_REMEMBERED_WORDS]
-        per_word = known_ids.take(places).take(index)
-        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[words.bounds]
+        ids, bounds = self._known.ids_of(words, self._encode_new_words)
+        return ids, bounds[words.bounds]
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, as the steps before it take most of the time."""
+        if not self._spelling:
+            return self._encode_words(_strings(words))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, bounds, is_plain = [], [0], []
+        for plain in map(_PLAIN_WORD.fullmatch, _strings(words)):
+            is_plain.append(bool(plain))
+            if plain:
+                for piece in filter(None, plain.groups()):
+                    ids += [token.id for token in tokenize(piece.translate(spelling))]
+                bounds.append(len(ids))
+        others = ~np.array(is_plain, bool)
+        both = pa.concat_arrays([
+            pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, self.dtype)),
+            self._encode_words(_strings(words.filter(others))),
+        ])
+        return both.take(np.argsort(np.argsort(others, stable=True)))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         ids, lengths = [], np.zeros(len(words), np.int64)
@@ -111,6 +178,18 @@ def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[
     return encoder
 
 
+def _plain_spelling(tokenizer: Tokenizer, vocabulary: Vocabulary) -> dict[int, str]:
+    """How the model sees each character of a plain word. Empty if that may depend on context."""
+    definition = json.loads(vocabulary.definition)
+    if any(definition.get(name) != step for name, step in _LETTER_RUN_STEPS.items()):
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(_PLAIN_WORD.fullmatch(normalize(token.content)) for token in added):
+        return {}
+    return {ord(sign): split(normalize(sign))[0][0] for sign in _ALPHABETS + punctuation}
+
+
 def _strings(cells: pa.Array) -> list[str]:
     """Null is empty, and bytes that are not UTF-8 become the replacement character."""
     values = cells.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)

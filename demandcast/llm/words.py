@@ -64,10 +64,13 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
+    def lengths(self) -> np.ndarray:
+        """Every word's length in bytes."""
+        return np.flatnonzero(self._in_word & ~self._continues[1:]) + 1 - self.starts
+
     def values(self) -> pa.Array:
         """Every word, as binary."""
-        ends = np.flatnonzero(self._in_word & ~self._continues[1:]) + 1
-        return to_binary(self.data[self._in_word], bounds_of(ends - self.starts))
+        return to_binary(self.data[self._in_word], bounds_of(self.lengths()))
 
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and every word's index among them."""
