@@ -28,6 +28,8 @@ PREDICTION = "prediction"
 _LABEL, _WEIGHT = "_label", "_weight"
 # Every level of every tree is a Spark job, so small inputs are kept in few partitions.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _MOST_SMALL_TASKS = 10_000, 500_000, 8
+# A boosting step reads a task's rows about twice over, so wide vectors get more tasks.
+_MOST_VECTOR_BYTES_PER_TASK = 128 << 20
 _COLUMN_SAMPLING = ("colsample_bytree", "colsample_bylevel", "colsample_bynode")
 
 
@@ -120,9 +122,6 @@ class EncodedMatrix:
         encoder = FeatureEncoder.fit(
             matrix.fitted, matrix.features, spec.label, weight, f"{folder}/category_means"
         )
-        rows = matrix.fitted_rows
-        small_tasks = min(1 + rows // _FEWEST_ROWS_PER_TASK, _MOST_SMALL_TASKS)
-        tasks = max(small_tasks, rows // _MOST_ROWS_PER_TASK)
         # MLlib samples by partition and row order. Both follow from the rows alone, so that the
         # same rows give the same model on any number of cores.
         vectors = (
@@ -134,7 +133,7 @@ class EncodedMatrix:
                 weight.alias(_WEIGHT),
                 HELD_OUT,
             )
-            .repartition(tasks, "content")
+            .repartition(_task_count(matrix), "content")
             .sortWithinPartitions("content")
         )
         return cls(encoder, materialize(vectors), matrix.held_out_rows > 0)
@@ -222,6 +221,15 @@ class Regressor:
         return cls(encoder, model)
 
 
+def _task_count(matrix: TrainingMatrix) -> int:
+    """Enough partitions to bound each one's rows and bytes, the held-out ones included."""
+    rows = matrix.fitted_rows
+    small_tasks = min(1 + rows // _FEWEST_ROWS_PER_TASK, _MOST_SMALL_TASKS)
+    vector_bytes = 8 * len(matrix.features) * (rows + matrix.held_out_rows)
+    by_bytes = math.ceil(vector_bytes / _MOST_VECTOR_BYTES_PER_TASK)
+    return max(small_tasks, rows // _MOST_ROWS_PER_TASK, by_bytes)
+
+
 def _arguments(spec: ModelSpec, has_held_out: bool) -> dict[str, object]:
     """The spec's parameters as MLlib's."""
     family, given = FAMILIES[spec.model_type], spec.parameters
