@@ -35,6 +35,8 @@ COVERS, SHARED, LATER = 1, 2, 4
 # Windows that are ``certain`` to repeat earlier ones, or that may equal some others.
 MARK = np.dtype([("start", "<i4"), ("count", "<i4"), ("certain", "?")])
 _HELD_OCCURRENCES = 1 << 20
+# Buckets multiply as a corpus grows, so batches must grow too, or parcels would shrink to nothing.
+_PARCEL_OCCURRENCES = 1 << 10
 _PARCELS = "bucket int, parcel binary"
 _NONE = np.empty(0, OCCURRENCE)
 
@@ -49,8 +51,9 @@ def mark_repeats(
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield _parcels(*_settle(find(batch)), buckets)
+        wanted = min(_PARCEL_OCCURRENCES * buckets, _HELD_OCCURRENCES)
+        for found in _gathered(map(find, small_batches(batches)), wanted):
+            yield _parcels(*_settle(found), buckets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Between parcels, a bucket only has to hold one occurrence of each name."""
@@ -70,6 +73,19 @@ def mark_repeats(
     return by_document.mapInArrow(_marks, "doc long, tie long, marks binary")
 
 
+def _gathered(parts: Iterator[np.ndarray], least: int) -> Iterator[np.ndarray]:
+    """The same occurrences, at least ``least`` at a time but for the last."""
+    held, size = [], 0
+    for part in filter(len, parts):
+        held.append(part)
+        size += len(part)
+        if size >= least:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def _settle(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flag the occurrences, and split them into the first of each name and the later ones."""
     open_rows = np.flatnonzero(found["flags"] & LATER == 0)

@@ -14,21 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import bounds_of, from_binary, ranges, scramble, to_binary
+from demandcast.llm.arrays import scramble, to_binary
 from demandcast.llm.execution import column, store
 from demandcast.llm.ordering import with_totals_before
 from demandcast.llm.planes import ID
-from demandcast.llm.tokenizing import ENCODE_BYTES, Vocabulary, encoder_per_worker
+from demandcast.llm.tokenizing import ENCODE_BYTES, Encoder, Vocabulary, encoder_per_worker
 from demandcast.llm.words import small_batches
 from demandcast.runtime import use_all_cores
 
 HASHED_FEATURES = 512
 KEY_BITS = 60
 _ENCODED = "doc_id long, tie long, curve_key long, doc_tokens long, ids binary"
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "curve_key long, ids binary"
-)
 
 
 def pack_along_curve(
@@ -54,18 +50,7 @@ def pack_along_curve(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, most_bytes=ENCODE_BYTES):
-            ids, bounds = encoder().encode(batch["text"])
-            bits = KEY_BITS // dimensions
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"],
-                "tie": batch["tie"],
-                "curve_key": hilbert_keys(_grid_points(ids, bounds, dimensions, bits), bits),
-                "doc_tokens": np.diff(bounds),
-                "ids": to_binary(ids, bounds),
-            })
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, sequence_length) for batch in small_batches(batches, "ids"))
+            yield _encoded(batch, encoder(), dimensions)
 
     text = column(text_column).cast("string")
     texts = documents.select(
@@ -77,7 +62,7 @@ def pack_along_curve(
     encoded = store(encoded.withColumn("serial", F.monotonically_increasing_id()), "token-ids")
     order = ["curve_key", "doc_id", "tie", "serial"]
     placed = with_totals_before(encoded, order, {"position": F.col("doc_tokens")})
-    return placed.mapInArrow(cut, _PIECES)
+    return _pieces(placed, sequence_length)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int = 0) -> DataFrame:
@@ -113,6 +98,20 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _encoded(documents: pa.RecordBatch, encoder: Encoder, dimensions: int) -> pa.RecordBatch:
+    """Each row's ids and place on the curve. A text that a mix has repeated is encoded once."""
+    texts = documents["text"].fill_null("").dictionary_encode()
+    ids, bounds = encoder.encode(texts.dictionary)
+    bits, index = KEY_BITS // dimensions, texts.indices.to_numpy()
+    return pa.record_batch({
+        "doc_id": documents["doc_id"],
+        "tie": documents["tie"],
+        "curve_key": hilbert_keys(_grid_points(ids, bounds, dimensions, bits), bits)[index],
+        "doc_tokens": np.diff(bounds)[index],
+        "ids": to_binary(ids.astype(ID), bounds).take(index),
+    })
+
+
 def _grid_points(ids: np.ndarray, bounds: np.ndarray, dimensions: int, bits: int) -> np.ndarray:
     """Each document's hashed vector, projected by random signs and spread over the grid."""
     count = len(bounds) - 1
@@ -129,22 +128,25 @@ def _grid_points(ids: np.ndarray, bounds: np.ndarray, dimensions: int, bits: int
     return (((1 << bits) - 1) / (1 + np.exp(-1.7 * projected))).round().astype(np.int64)
 
 
-def _pieces(documents: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
-    position, size = documents["position"].to_numpy(), documents["doc_tokens"].to_numpy()
-    stored, _ = from_binary(documents["ids"])
-    ids = stored.view(f"<u{len(stored) // size.sum()}").astype(ID)
-    first = position // sequence_length
-    spanned = (position + size - 1) // sequence_length - first + 1
-    owner, sequence = np.repeat(np.arange(len(size)), spanned), ranges(first, spanned)
-    begin = np.maximum(position[owner], sequence * sequence_length)
-    end = np.minimum((position + size)[owner], (sequence + 1) * sequence_length)
-    return pa.record_batch({
-        "doc_id": documents["doc_id"].take(owner),
-        "start": begin - position[owner],
-        "length": end - begin,
-        "doc_tokens": size[owner],
-        "sequence_id": sequence,
-        "offset": begin % sequence_length,
-        "curve_key": documents["curve_key"].take(owner),
-        "ids": to_binary(ids, bounds_of(end - begin)),
-    })
+def _pieces(placed: DataFrame, sequence_length: int) -> DataFrame:
+    """Cut each document wherever a sequence ends.
+
+    This stays in the JVM, as a task that streams all ids to a Python worker and back can stall.
+    """
+    # Measuring the ids here has them read once per document, and not once per piece.
+    last = f"position + octet_length(ids) DIV {ID.itemsize} - 1"
+    spanned = F.expr(f"sequence(position DIV {sequence_length}, ({last}) DIV {sequence_length})")
+    position, opening = F.col("position"), F.col("sequence_id") * sequence_length
+    begin = F.greatest(position, opening)
+    end = F.least(position + F.col("doc_tokens"), opening + sequence_length)
+    start, length = begin - position, end - begin
+    return placed.withColumn("sequence_id", F.explode(spanned)).select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        "doc_tokens",
+        "sequence_id",
+        (begin - opening).alias("offset"),
+        "curve_key",
+        F.substring("ids", start * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
+    )

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from demandcast.llm.arrays import ranges, run_bounds, scramble
+from demandcast.llm.arrays import ranges, scramble, starts_run
 
 # Stands before and after each document, and never merges. All other names are odd.
 SEPARATOR = 0
@@ -95,17 +95,20 @@ def _rounds(text: Symbols) -> Iterator[Symbols]:
 
 
 def _name_runs(text: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
-    bounds = run_bounds(text.name)
+    # Runs are rare, and a mask that keeps nearly everything copies much faster than indexes do.
+    edges = np.append(starts_run(text.name), True)
+    opens, closes, bounds = edges[:-1], edges[1:], np.flatnonzero(edges)
     first, after = bounds[:-1], bounds[1:]
-    start, end = text.start[first], text.end[after - 1]
+    start, end, low, high = text.start[opens], text.end[closes], text.low[opens], text.high[closes]
     # The one word beyond an end mostly shows that a run stops there. Else it takes the next symbol.
-    may_precede = words[start - 1] == words[end - 1]
-    may_follow = words.take(end, mode="clip") == words[start]
-    merged = _merge(text, first, after - 1, first - may_precede, after - 1 + may_follow)
-    merged = merged._replace(
-        low=np.minimum(merged.low, start - 1), high=np.maximum(merged.high, end + 1)
-    )
-    runs = np.flatnonzero((after - first > 1) & (merged.name != SEPARATOR))
+    first_word, last_word = words.take(start), words.take(end - 1)
+    may_precede = np.flatnonzero(last_word[:-1] == last_word[1:]) + 1
+    may_follow = np.flatnonzero(first_word[1:] == first_word[:-1])
+    low[may_precede] = text.low[first[may_precede] - 1]
+    high[may_follow] = text.high[after[may_follow]]
+    context = np.minimum(low, start - 1), np.maximum(high, end + 1)
+    merged = Symbols(text.name[opens], start, end, *context)
+    runs = np.flatnonzero(~closes[opens] & (merged.name != SEPARATOR))
     # An even number in the place of the right name keeps runs apart from pairs.
     doubled = 2 * (after[runs] - first[runs]).astype(np.uint64)
     merged.name[runs] = pair_name(merged.name[runs], doubled)
@@ -119,15 +122,9 @@ def _name_pairs(text: Symbols, multiplier: np.ndarray) -> tuple[Symbols, np.ndar
     bounds = np.flatnonzero(~closes)
     first, last = bounds[:-1], bounds[1:] - 1
     # A left symbol looks at the next for its partner, and a right one at the previous.
-    looked_at = first - is_right[first]
-    merged = _merge(text, first, last, looked_at, looked_at + 1)
+    looked_at = first - is_right.take(first)
+    context = text.low.take(looked_at, mode="clip"), text.high.take(looked_at + 1, mode="clip")
+    merged = Symbols(text.name.take(first), text.start.take(first), text.end.take(last), *context)
     pairs = np.flatnonzero(last > first)
     merged.name[pairs] = pair_name(merged.name[pairs], text.name[last[pairs]])
     return merged, pairs
-
-
-def _merge(
-    text: Symbols, first: np.ndarray, last: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray
-) -> Symbols:
-    low, high = text.low.take(seen_from, mode="clip"), text.high.take(seen_to, mode="clip")
-    return Symbols(text.name[first], text.start[first], text.end[last], low, high)

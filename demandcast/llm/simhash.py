@@ -9,11 +9,9 @@ task builds the lower levels. The search is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from demandcast.llm.arrays import from_binary, ranges, run_bounds, to_binary
 from demandcast.llm.components import LINKS, Forest, with_leaders
 from demandcast.llm.execution import column, one_row_per_key, sortable_id, store
 from demandcast.llm.gray_index import GrayIndex, gray_code, gray_rank
+from demandcast.llm.hashing import hash_stretches
 from demandcast.llm.ordering import count_up_to, range_bounds
 from demandcast.llm.words import Words, lower_case, small_batches
 from demandcast.runtime import spread, use_all_cores
@@ -110,16 +109,13 @@ def hamming_links(
 def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Each text's fingerprint: the bits that are set in over half of its shingles' hashes."""
     words = Words(texts, lower_case())
-    letters, offsets = from_binary(words.values())
-    spaced = np.insert(letters, offsets[1:], ord(" ")).tobytes()
-    starts = offsets + np.arange(len(offsets))
+    spaced, starts = words.single_spaced()
 
     width = np.minimum(words.counts, shingle_words)
     shingles = np.where(width > 0, words.counts - width + 1, 0)
     first = ranges(words.bounds[:-1], shingles)
-    ends = starts[first + np.repeat(width, shingles)] - 1
-    pieces = map(spaced.__getitem__, map(slice, starts[first].data, ends.data))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(SHINGLE_SEED)), "<u8")
+    begins, ends = starts[first], starts[first + np.repeat(width, shingles)] - 1
+    hashes = hash_stretches(spaced, begins, ends - begins, SHINGLE_SEED)
 
     # Counting each byte's values per text is much cheaper than unpacking every hash into bits.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)

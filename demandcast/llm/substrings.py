@@ -88,15 +88,24 @@ def _tie_breaker(documents: DataFrame, id_column: str, text_column: str) -> Colu
 
 
 class _Batch:
-    """The names of a batch's words in one sequence, with separators around the documents."""
+    """A batch's words as places in one sequence, with separators around the documents."""
 
     def __init__(self, batch: pa.RecordBatch):
         words = Words(batch["text"])
-        self._batch = batch
-        self.names = np.insert(words.hashes() | 1, words.bounds, recompression.SEPARATOR)
+        self._batch, self._words = batch, words
+        self.size = len(words.starts) + len(words.bounds)
         self.firsts = words.bounds[:-1] + np.arange(1, batch.num_rows + 1)
         self.counts = words.counts
 
+    def names(self) -> np.ndarray:
+        """The name at every place."""
+        return np.insert(self._words.hashes() | 1, self._words.bounds, recompression.SEPARATOR)
+
+    def names_within(self, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The names in some stretches of places, each of which lies inside one document."""
+        separators = np.searchsorted(self.firsts, firsts, "right")
+        return self._words.hashes(ranges(firsts - separators, lengths)) | 1
+
     def occurrences(self, places: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
         """Occurrences that speak for the windows from each of ``places`` on."""
         owner = np.searchsorted(self.firsts, places, "right") - 1
@@ -112,11 +121,12 @@ class _Batch:
 def _high_symbols(rows: pa.RecordBatch, window: int) -> np.ndarray:
     """The long symbols, and each anchor with the consecutive windows that have it."""
     batch = _Batch(rows)
-    formed = recompression.recompress(batch.names)
+    words = batch.names()
+    formed = recompression.recompress(words)
     long = formed.take(np.flatnonzero(formed.end - formed.start >= LONG_SYMBOL_WINDOWS * window))
     inside = long.end - long.start - window + 1
 
-    names, occurrence = recompression.anchors(batch.names, formed, window)
+    names, occurrence = recompression.anchors(words, formed, window)
     places = ranges(batch.firsts, np.maximum(batch.counts - window + 1, 0))
     runs = run_bounds(occurrence[places])
     places = places[runs[:-1]]
@@ -131,9 +141,14 @@ def _doubtful_windows(rows: pa.RecordBatch, window: int) -> np.ndarray:
     batch = _Batch(rows)
     starts, marks = _read_marks(rows["marks"], batch.firsts)
     certain = marks["certain"]
-    proven = _covered(starts[certain], marks["count"][certain], len(batch.names))
-    places = np.flatnonzero(_covered(starts, marks["count"], len(batch.names)) & ~proven)
-    head, tail = (half[places] for half in recompression.window_halves(batch.names, window))
+    proven = _covered(starts[certain], marks["count"][certain], batch.size)
+    places = np.flatnonzero(_covered(starts, marks["count"], batch.size) & ~proven)
+    # Only the words under these windows are named.
+    low, high = _union(places, places + window)
+    stretch = np.searchsorted(low, places, "right") - 1
+    among_named = places + (bounds_of(high - low)[:-1] - low)[stretch]
+    halves = recompression.window_halves(batch.names_within(low, high - low), window)
+    head, tail = (half[among_named] for half in halves)
     name = recompression.pair_name(head, tail)
     first, end = _stretches(proven)
     return np.concatenate([
@@ -147,7 +162,7 @@ def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     # One spare place after each document keeps the cuts of neighbours apart.
     firsts = words.bounds + np.arange(len(texts) + 1)
     starts, marks = _read_marks(marks, firsts[:-1])
-    first, end = _stretches(_covered(starts, marks["count"] + window - 1, firsts[-1]))
+    first, end = _union(starts, starts + marks["count"] + window - 1)
     cuts = np.searchsorted(first, firsts)
     owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
 
@@ -173,8 +188,16 @@ def _read_marks(cells: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _covered(starts: np.ndarray, lengths: np.ndarray, places: int) -> np.ndarray:
     """Whether each place lies in any of the stretches, which may overlap."""
-    opened = np.bincount(starts, minlength=places + 1)
-    return np.cumsum(opened - np.bincount(starts + lengths, minlength=places + 1))[:-1] > 0
+    edges = np.column_stack(_union(starts, starts + lengths)).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=places))
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends that are left once stretches that overlap or adjoin are made one."""
+    starts, ends = np.sort(starts, kind="stable"), np.sort(ends, kind="stable")
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return starts[apart[:-1]], ends[apart[1:]]
 
 
 def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

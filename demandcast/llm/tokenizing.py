@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from demandcast.llm.arrays import bounds_of, from_binary, to_binary
+from demandcast.llm.arrays import bounds_of, from_binary, starts_run, to_binary
 from demandcast.llm.word_cache import WordCache
 from demandcast.llm.words import Words
 
@@ -60,7 +60,7 @@ _LETTER_RUN_STEPS = {
 }
 # Latin, Greek and Cyrillic letters, but for the one whose lower case ends in a combining mark.
 _ALPHABETS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
-_PLAIN_WORD = re.compile(f"([{_ALPHABETS}]*+)([{re.escape(punctuation)}]*+)")
+_PLAIN_WORD = re.compile(f"[{_ALPHABETS}]*[{re.escape(punctuation)}]*")
 _IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
 
 
@@ -138,21 +138,30 @@ class Encoder:
         """Plain words go straight to the model, as the steps before it take most of the time."""
         if not self._spelling:
             return self._encode_words(_strings(words))
-        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        ids, bounds, is_plain = [], [0], []
-        for plain in map(_PLAIN_WORD.fullmatch, _strings(words)):
-            is_plain.append(bool(plain))
-            if plain:
-                for piece in filter(None, plain.groups()):
-                    ids += [token.id for token in tokenize(piece.translate(spelling))]
-                bounds.append(len(ids))
-        others = ~np.array(is_plain, bool)
+        plain = pc.match_substring_regex(words.view(pa.string()), f"^{_PLAIN_WORD.pattern}$")
+        others = ~plain.to_numpy(zero_copy_only=False)
         both = pa.concat_arrays([
-            pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, self.dtype)),
+            self._encode_plain_words(words.filter(plain).view(pa.string())),
             self._encode_words(_strings(words.filter(others))),
         ])
         return both.take(np.argsort(np.argsort(others, stable=True)))
 
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """A word's letters are one piece for the model, and its punctuation another."""
+        data, bounds = from_binary(words)
+        letters = pc.binary_length(pc.ascii_rtrim(words, punctuation)).to_numpy()
+        cuts = np.insert(bounds, np.arange(1, len(bounds)), bounds[:-1] + letters)
+        cuts = cuts[starts_run(cuts)]
+        pieces = pc.ascii_lower(to_binary(data, cuts).view(pa.string()))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, ends = [], [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            for token in tokenize(piece if piece.isascii() else piece.translate(spelling)):
+                ids.append(token.id)
+            ends.append(len(ids))
+        offsets = np.array(ends, np.int32)[np.searchsorted(cuts, bounds)]
+        return pa.ListArray.from_arrays(offsets, np.array(ids, self.dtype))
+
     def _encode_words(self, words: list[str]) -> pa.Array:
         ids, lengths = [], np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from demandcast.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
+from demandcast.llm.hashing import hash_stretches
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
@@ -72,12 +73,20 @@ class Words:
         """Every word, as binary."""
         return to_binary(self.data[self._in_word], bounds_of(self.lengths()))
 
+    def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words, each followed by one space, and the words' bounds among them."""
+        # With a spare byte after each text, every word has one after it that can become its space.
+        data, kept = (np.insert(one, self.text_bounds[1:], 0) for one in (self.data, self._in_word))
+        kept[1:] |= kept[:-1]
+        spaced, bounds = data[kept], bounds_of(self.lengths() + 1)
+        spaced[bounds[1:] - 1] = 0x20
+        return spaced, bounds
+
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and every word's index among them."""
         encoded = self.values().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        distinct, index = self.vocabulary()
-        return hash_strings(distinct)[index]
+    def hashes(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of every word, or of the chosen ones."""
+        return hash_stretches(self.data, self.starts[which], self.lengths()[which])

@@ -1,5 +1,6 @@
 """Packed pieces hold every id once, fill their sequences, and follow a true Hilbert curve."""
 
+import re
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -46,6 +47,17 @@ def test_only_the_last_assembled_sequence_is_padded(odd_table, vocabulary, plain
     assert len(ids) - total < 500 and all(sequence.offsets[0] == 0 for sequence in sequences)
 
 
+def test_stored_ids_are_cut_without_passing_through_python(spark, vocabulary, plain_ids, capsys):
+    text = "sail harbour wind tide mast " * 5
+    documents = small_frame(spark, [(1, text)], "doc_id long, text string")
+    pieces = pack_along_curve(documents, vocabulary, 4)
+    pieces.explain()
+    assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
+    ids = plain_ids(text)
+    found = [np.frombuffer(piece.ids, ID).tolist() for piece in sorted(pieces.collect())]
+    assert found == [ids[start : start + 4] for start in range(0, len(ids), 4)]
+
+
 def test_documents_on_one_topic_end_up_together(spark, vocabulary):
     topics = ("sail harbour wind tide mast", "oven flour yeast dough salt", "chord tune drum song")
     draw = np.random.default_rng(0)
