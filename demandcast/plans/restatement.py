@@ -14,11 +14,12 @@ from demandcast.operators.quality import changed_counts
 from demandcast.operators.series import COMPLAINT_KEYS, count_by_complaint
 from demandcast.plans import loading
 from demandcast.plans.build import TABLES, Build
-from demandcast.runtime import stack
+from demandcast.runtime import spread, stack
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import StoredTable, Warehouse
 
 LOG_COUNTS = "request_log_counts"
+COUNTS_PER_TASK = 500_000
 # Per grain: its table, and the trailing sum that is reported beside its requests.
 GRAINS = {
     "day": ("agency_daily_metrics", "requests_last_28day"),
@@ -69,5 +70,15 @@ def _recount(log: StoredTable, counts: StoredTable) -> DataFrame:
     recounted = count_by_complaint(rows, also_by=["key_range"])
     counts.ensure(recounted.schema, "key_range")
     counts.replace_partitions(recounted, changed, {"log_version": version})
-    total = F.sum("requests").alias("requests")
-    return counts.read().groupBy("asof_date", *COMPLAINT_KEYS).agg(total)
+    return _over_all_ranges(counts.read())
+
+
+def _over_all_ranges(counts: DataFrame) -> DataFrame:
+    """Add up the stored counts of all key ranges, in tasks sized by their rows.
+
+    Counts compress so well that a task which grouped them as it read them would hold millions.
+    A group has at most one row per range, so none is hot and they can be dealt out first.
+    """
+    keys = ["asof_date", *COMPLAINT_KEYS]
+    dealt = spread(counts, keys, 1 + counts.count() // COUNTS_PER_TASK)
+    return dealt.groupBy(*keys).agg(F.sum("requests").alias("requests"))

@@ -10,7 +10,7 @@ from demandcast.jobs import JOBS
 from demandcast.operators import feed, series, sketches
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.daily import with_calendar
-from demandcast.plans import demand, reports, tables
+from demandcast.plans import demand, reports, restatement, tables
 from demandcast.plans.build import TABLES, Build
 from demandcast.plans.demand import Demand
 from demandcast.sources.inputs import Sources
@@ -150,6 +150,25 @@ def test_the_merge_neither_sorts_nor_groups_the_whole_stored_log(spark, plan, mo
     assert dict(merged.groupBy("origin").count().collect()) == {"kept": 991, "updated": 9}
 
 
+def test_a_recount_adds_up_its_key_ranges_in_tasks_of_bounded_size(
+    spark, warehouse, plan, monkeypatch
+):
+    monkeypatch.setattr(restatement, "COUNTS_PER_TASK", 50, raising=False)
+    requests = spark.range(1000).selectExpr(
+        "id AS unique_key",
+        "timestamp_seconds(id % 250 * 86400) AS created_date",
+        "'PARKS' AS agency",
+        "'Noise' AS complaint_type",
+    )
+    log = warehouse.table("log")
+    log.replace(requests, "unique_key DIV 250")
+    totals = restatement._recount(log, warehouse.table("counts"))
+    text = plan(totals)
+    assert text.index(") Exchange") < text.index("partial_sum") and operators(text, "Exchange") == 1
+    assert totals.rdd.getNumPartitions() >= 1000 / 50
+    assert [row.requests for row in totals.collect()] == [4] * 250
+
+
 def test_the_key_test_is_pushed_to_the_scan(spark, odd_source, plan):
     text = plan(tables.request_key_check(spark, odd_source))
     assert "PushedFilters: [IsNull(unique_key)]" in text
