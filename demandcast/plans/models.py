@@ -281,7 +281,8 @@ def _train_and_score(forecaster: Forecaster, stamped: bool = False) -> DataFrame
         return _no_rows(forecaster.warehouse.spark)
     if not stamped:
         predictions = predictions.drop(*MODEL_IDENTITY, "predicted_at")
-    return forecaster.scoring_rows().select(*ids, spec.label).join(predictions, ids)
+    # Millions of stored predictions take only a few megabytes, so Spark would broadcast them all.
+    return forecaster.scoring_rows().select(*ids, spec.label).join(predictions.hint("merge"), ids)
 
 
 def _no_rows(spark: SparkSession) -> DataFrame:
