@@ -105,9 +105,9 @@ def apply_states(log: DataFrame, states: DataFrame) -> DataFrame:
     key, message = F.col("unique_key"), F.struct(*MESSAGE_ORDER)
     keyed = log.where(key.isNotNull())
     # Only the keys of the states are grouped. Matching them by their hash leaves the grouping its
-    # own shuffle, without which Spark would not split a hot key in the join.
-    hashed = F.xxhash64(key).alias("key_hash")
-    named = _sift(keyed.select("*", hashed), states.select(hashed), "left_semi")
+    # own shuffle, without which Spark would not split a hot key in the join. The hash is no column,
+    # since it does not compress and would be shuffled with every row.
+    named = _sift(keyed, states, F.xxhash64(key) == F.xxhash64("changed_key"), "left_semi")
     stored = named.groupBy(key).agg(
         F.max("sent_at").alias("sent_at"),
         F.max("message_id").alias("message_id"),
@@ -118,14 +118,16 @@ def apply_states(log: DataFrame, states: DataFrame) -> DataFrame:
         .where(F.isnull("stored") | (message > F.col("stored")))
         .withColumn("origin", F.when(F.col("known"), "updated").otherwise("inserted"))
     )
-    kept = _sift(keyed, newer.select(key), "left_anti")
+    kept = _sift(keyed, newer, key == F.col("changed_key"), "left_anti")
     # Rows without a key go around the join, where they would all meet in one task.
     return stack([kept, log.where(key.isNull()), newer.select(*log.columns)])
 
 
-def _sift(log: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which a task holds its share of ``keys`` and the log streams past.
+def _sift(log: DataFrame, states: DataFrame, match: Column, how: str) -> DataFrame:
+    """A semi or anti join with the keys of ``states``, which ``match`` knows as ``changed_key``.
 
-    A merge join would sort the log, which compresses so well that one task gets millions of rows.
+    A task holds its share of those keys and the log streams past. A merge join would sort the log,
+    which compresses so well that one task gets millions of rows.
     """
-    return join_hot(log, keys.hint("shuffle_hash"), keys.columns, how)
+    keys = states.selectExpr("unique_key AS changed_key")
+    return join_hot(log, keys.hint("shuffle_hash"), match, how)

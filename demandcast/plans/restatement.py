@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.operators.quality import changed_counts
-from demandcast.operators.series import COMPLAINT_KEYS, count_by_complaint
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, count_by_complaint
 from demandcast.plans import loading
 from demandcast.plans.build import TABLES, Build
 from demandcast.runtime import spread, stack
@@ -68,8 +68,11 @@ def _recount(log: StoredTable, counts: StoredTable) -> DataFrame:
     version, changed = log.version, log.changed_since(counts.notes.get("log_version", 0))
     rows = log.read(changed).withColumn("key_range", F.expr(log.partition_by))
     recounted = count_by_complaint(rows, also_by=["key_range"])
-    counts.ensure(recounted.schema, "key_range")
-    counts.replace_partitions(recounted, changed, {"log_version": version})
+    # The counts are small and always read whole, so they are not shuffled into a folder per range.
+    counts.ensure(recounted.schema)
+    unchanged = counts.read().where(F.col("key_range").isin(log.changed_since(0) - changed))
+    current = stack([unchanged, recounted])
+    counts.replace_partitions(current, counts.changed_since(0), {"log_version": version})
     return _over_all_ranges(counts.read())
 
 
@@ -77,8 +80,8 @@ def _over_all_ranges(counts: DataFrame) -> DataFrame:
     """Add up the stored counts of all key ranges, in tasks sized by their rows.
 
     Counts compress so well that a task which grouped them as it read them would hold millions.
-    A group has at most one row per range, so none is hot and they can be dealt out first.
+    They are dealt out first, by agency and date. Such a day has at most one row per range and
+    complaint type, so none is hot, and its total for the daily table is later shuffled as one row.
     """
-    keys = ["asof_date", *COMPLAINT_KEYS]
-    dealt = spread(counts, keys, 1 + counts.count() // COUNTS_PER_TASK)
-    return dealt.groupBy(*keys).agg(F.sum("requests").alias("requests"))
+    dealt = spread(counts, ["asof_date", *AGENCY_KEYS], 1 + counts.count() // COUNTS_PER_TASK)
+    return dealt.groupBy("asof_date", *COMPLAINT_KEYS).agg(F.sum("requests").alias("requests"))

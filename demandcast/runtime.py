@@ -14,7 +14,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -126,7 +126,7 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
 
 
 def join_hot(
-    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, of which many may share a key, with a ``lookup`` that was grouped by that key.
 

@@ -4,8 +4,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.operators import feed
+from demandcast.operators.series import count_by_complaint
 from demandcast.plans import loading, restatement
 from demandcast.plans.build import Build
 from demandcast.sources.incremental import DerivedTable
@@ -143,3 +145,21 @@ def test_a_restatement_moves_counts_and_is_completed_after_a_stop(
         assert_same_rows(warehouse.table(name).read(), first_build.table(name))
     daily = warehouse.table("agency_daily_metrics").read()
     assert [row.requests for row in sorted(daily.collect())] == [1, 0, 1]
+
+
+@pytest.mark.parametrize("counts_split_by", [None, "key_range"])
+def test_a_recount_keeps_the_unchanged_ranges_and_all_odd_rows(spark, warehouse, counts_split_by):
+    def assert_current():
+        assert_same_rows(restatement._recount(log, counts), count_by_complaint(log.read()))
+
+    rows = [request(key, "2021-01-01") for key in (None, None, 1, 1, 11, 21)]
+    rows += [request(2, None), request(12, "2021-01-01", None, complaint_type=None)]
+    log, counts = warehouse.table("log"), warehouse.table("counts")
+    log.replace(as_frame(spark, "service_requests", rows), "coalesce(unique_key DIV 10, -1)")
+    counts.ensure(StructType.fromDDL("asof_date date, key_range long"), counts_split_by)
+    assert_current()
+    moved = as_frame(spark, "service_requests", [request(11, "2021-01-02", "TAX")])
+    log.replace_partitions(moved, [1, 2])
+    assert_current()
+    log.replace_partitions(moved.limit(0), [-1, 0, 1])
+    assert_current()

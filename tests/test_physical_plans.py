@@ -13,10 +13,11 @@ from demandcast.operators.daily import with_calendar
 from demandcast.plans import demand, reports, restatement, tables
 from demandcast.plans.build import TABLES, Build
 from demandcast.plans.demand import Demand
+from demandcast.sources import warehouse as storage
 from demandcast.sources.inputs import Sources
 from demandcast.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.made_up import deliver, odd_tables, request, write_tables
+from tests.made_up import as_frame, deliver, odd_tables, request, write_tables
 
 
 @pytest.fixture
@@ -169,6 +170,36 @@ def test_a_recount_adds_up_its_key_ranges_in_tasks_of_bounded_size(
     assert [row.requests for row in totals.collect()] == [4] * 250
 
 
+def test_the_merge_shuffles_no_column_that_the_log_does_not_store(spark, plan, monkeypatch):
+    monkeypatch.setattr(feed, "materialize", lambda rows: rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    requests = as_frame(session, "service_requests", [request(1, "2021-01-01")])
+    log = runtime.materialize(feed.as_request_log(requests))
+    text = plan(feed.apply_states(log, runtime.materialize(log.drop("origin"))))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*origin.*)\]", text)
+    assert shuffled
+    for columns in shuffled:
+        assert set(re.findall(r"(\w+)#", columns)) <= set(log.columns)
+
+
+def test_a_recount_is_stored_after_one_shuffle_and_keeps_an_agency_day_together(
+    spark, warehouse, plan, monkeypatch
+):
+    requests = spark.range(1000).selectExpr(
+        "id AS unique_key",
+        "timestamp_seconds(id % 25 * 86400) AS created_date",
+        "'PARKS' AS agency",
+        "string(id % 7) AS complaint_type",
+    )
+    log, writer, written = warehouse.table("log"), storage._writer, []
+    log.replace(requests, "unique_key DIV 250")
+    monkeypatch.setattr(storage, "_writer", lambda rows: written.append(plan(rows)) or writer(rows))
+    totals = restatement._recount(log, warehouse.table("counts"))
+    assert [operators(text, "Exchange") for text in written] == [1]
+    assert totals.select("asof_date", F.spark_partition_id()).distinct().count() == 25
+
+
 def test_the_key_test_is_pushed_to_the_scan(spark, odd_source, plan):
     text = plan(tables.request_key_check(spark, odd_source))
     assert "PushedFilters: [IsNull(unique_key)]" in text
