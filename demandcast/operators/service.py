Shuffle most reports only once in repeat_request_episodes

Symptom: repeat_request_episodes wrote 830 MB of shuffle data for 110 MB of input and ran past its disk limit.
Evidence: Every report went through four shuffles of about 200 MB that reduce a busy address to days, yet they only took 3.6 million rows down to 3.3 million, since most addresses have few reports.
Fix: Count reports per address bucket first and broadcast at most 4,096 busy bucket numbers. Only those addresses are still reduced to days; all others are shuffled once and put in order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 539 s, shuffle 8.93 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.65 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 453 MB; at 6 GB of input CPU 3417 -> 2144 s, shuffle 54.80 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 9.89 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 772 MB; with hot keys, at 1 GB of input CPU 796 -> 546 s, shuffle 9.10 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.64 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -29,6 +29,12 @@ from demandcast.runtime import materialize
 
 MEDIAN, P90, P99 = Fraction(1, 2), Fraction(9, 10), Fraction(99, 100)
 
+# Addresses are counted in hash buckets. The fullest few are busy if they exceed so many reports.
+BUSY_REPORTS = 50_000
+_ADDRESS_BUCKETS = 2**16
+_MOST_BUSY_BUCKETS = 2**12
+_PLACE = (*COMPLAINT_KEYS, "incident_address")
+
 
 def valid_hours() -> Column:
     """Hours to close of a request closed at or after its opening; null for any other."""
@@ -185,14 +191,55 @@ def daily_backlog(requests: DataFrame) -> DataFrame:
 def report_episodes(requests: DataFrame) -> DataFrame:
     """Runs of reports of one complaint at one address, each under 24 hours after the one before.
 
+    The reports of most addresses are shuffled once and put in order. That would give one task too
+    many of a busy address, so those are reduced to days first, which takes four shuffles.
+    """
+    addressed = requests.where(F.col("incident_address") != "")
+    bucket = F.pmod(F.xxhash64("incident_address"), F.lit(_ADDRESS_BUCKETS))
+    busy_buckets = (
+        addressed.groupBy(bucket.alias("busy_bucket"))
+        .agg(F.count("*").alias("reports"))
+        .where(F.col("reports") > BUSY_REPORTS)
+        .orderBy(F.desc("reports"), "busy_bucket")
+        .limit(_MOST_BUSY_BUCKETS)
+    )
+    located = addressed.where(not_null("created_date", "agency", "complaint_type"))
+    reports = with_complaint_slug(located).select(*_PLACE, "created_date", "unique_key")
+    quiet, busy = (
+        reports.join(F.broadcast(busy_buckets), bucket == F.col("busy_bucket"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return _episodes_from_reports(quiet).unionByName(_episodes_from_days(busy))
+
+
+def _episodes_from_reports(reports: DataFrame) -> DataFrame:
+    """The episodes of places whose reports one task can put in order."""
+    in_order = Window.partitionBy(*reversed(_PLACE)).orderBy("created_date")
+    pause = F.unix_micros("created_date") - F.unix_micros(F.lag("created_date").over(in_order))
+    opening = F.when(F.col("opens"), F.col("created_date"))
+    episode = Window.partitionBy(*reversed(_PLACE), "started_at")
+    figures = {
+        "ended_at": F.max("created_date").over(episode),
+        "log_rows": F.count("*").over(episode),
+        "distinct_requests": F.size(F.collect_set("unique_key").over(episode)).cast("long"),
+    }
+    # Each episode keeps its opening report. Grouping instead would fill several hash tables.
+    return (
+        reports.withColumn("opens", F.isnull(pause) | (pause >= 24 * MICROS_PER_HOUR))
+        .withColumn("started_at", F.max(opening).over(in_order))
+        .withColumns(figures)
+        .where("opens")
+        .select(*_PLACE, "started_at", *figures)
+    )
+
+
+def _episodes_from_days(reports: DataFrame) -> DataFrame:
+    """The episodes of places with any number of reports.
+
     Reports on the same UTC date always share an episode, so they are first reduced to days and
     only days are put in order. The busiest address then has no more to sort than the calendar.
     """
-    place = [*COMPLAINT_KEYS, "incident_address"]
-    located = requests.where(not_null("created_date", "agency", "complaint_type")).where(
-        F.col("incident_address") != ""
-    )
-    reports = with_complaint_slug(located).withColumns(
+    reports = reports.withColumns(
         {
             "day": utc_date("created_date"),
             "started_at": F.col("created_date"),
@@ -206,15 +253,15 @@ def report_episodes(requests: DataFrame) -> DataFrame:
         F.sum("log_rows").alias("log_rows"),
     ]
     # A request is new to an episode unless its key was last seen on one of the episode's days.
-    last_seen = F.lag("day").over(Window.partitionBy("unique_key", *place).orderBy("day"))
+    last_seen = F.lag("day").over(Window.partitionBy("unique_key", *_PLACE).orderBy("day"))
     days = (
-        reports.groupBy("unique_key", *place, "day")
+        reports.groupBy("unique_key", *_PLACE, "day")
         .agg(*extent)
         .withColumn("last_seen", last_seen)
-        .groupBy(*place, "day", "last_seen")
+        .groupBy(*_PLACE, "day", "last_seen")
         .agg(*extent, F.count("unique_key").alias("keys"))
     )
-    in_order = Window.partitionBy(*reversed(place)).orderBy("started_at", "last_seen")
+    in_order = Window.partitionBy(*reversed(_PLACE)).orderBy("started_at", "last_seen")
     previous_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(previous_end)
     opening_day = F.when(pause < 24 * MICROS_PER_HOUR, None).otherwise(F.col("day"))
@@ -222,7 +269,7 @@ def report_episodes(requests: DataFrame) -> DataFrame:
     return (
         days.withColumn("opening_day", opening_day)
         .withColumn("first_day", F.max("opening_day").over(running(in_order)))
-        .groupBy(*place, "first_day")
+        .groupBy(*_PLACE, "first_day")
         .agg(*extent, F.sum(new_keys).alias("distinct_requests"))
         .drop("first_day")
     )
