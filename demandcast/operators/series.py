Read the stored table once when delivering complaint_daily_metrics

Symptom: complaint_daily_metrics read 8.4 million rows to turn 4 million requests into 2.2 million rows.
Evidence: The final orderBy scanned the whole stored table an extra time, only to sample where its partitions begin.
Fix: Take those boundaries from the series names in the counts already at hand, deal the rows out by them and sort within each partition. The order is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1007 s, shuffle 3.94 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.96 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 252 -> 352 MB; at 6 GB of input CPU 4966 -> 4520 s, shuffle 23.92 -> 23.96 GB, spill 0.00 -> 0.00 GB, read 21.63 -> 11.83 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 772 MB; with hot keys, at 1 GB of input CPU 1401 -> 1297 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.20 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 252 -> 319 MB.

@@ -7,6 +7,7 @@ the shuffle. From there on, a series has one row per date however many requests
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,7 @@ COMPLAINT_KEYS = ("agency_code", "complaint_type_normalized")
 DENSE_ROWS_PER_TASK = 500_000
 
 _TOTALS = ("requests", "complaint_types")
+_SAMPLED_SERIES_PER_TASK = 100
 
 
 def log_span(requests: DataFrame) -> DateSpan:
@@ -146,6 +148,36 @@ def complaint_series(
     return fill_gaps(counts, COMPLAINT_KEYS, span, series_count=series_count)
 
 
+def in_order(daily: DataFrame, counts: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Gap-free series sorted by ``keys`` and date, in one pass and at most ``tasks`` partitions.
+
+    ``orderBy`` reads all rows an extra time, only to choose where its partitions begin. Series are
+    equally long, so their names in the much smaller ``counts`` are enough for that.
+    """
+    names = _of_agencies(counts).select(*keys).distinct()
+    sample = names.orderBy(F.xxhash64(*keys)).limit(tasks * _SAMPLED_SERIES_PER_TASK)
+    sample = sample.orderBy(*keys).collect()
+    step = max(math.ceil(len(sample) / tasks), 1)
+    starts = [f"array({', '.join(map(_text_sql, name))})" for name in sample[step::step]]
+    task = F.expr(_task_sql(f"array({', '.join(keys)})", starts))
+    return daily.repartitionById(len(starts) + 1, task).sortWithinPartitions(*keys, "asof_date")
+
+
+def _task_sql(name: str, starts: Sequence[str], first: int = 0) -> str:
+    """SQL for ``first`` plus the number of ascending ``starts`` up to ``name``, by bisection."""
+    if not starts:
+        return str(first)
+    middle = len(starts) // 2
+    below = _task_sql(name, starts[:middle], first)
+    above = _task_sql(name, starts[middle + 1 :], first + middle + 1)
+    return f"if({name} < {starts[middle]}, {below}, {above})"
+
+
+def _text_sql(text: str | None) -> str:
+    """A value from the log as SQL. Spark would expand any ``${...}`` in a quoted string."""
+    return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"
+
+
 def _of_agencies(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("agency_code").isNotNull())
 

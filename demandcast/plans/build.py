@@ -15,7 +15,7 @@ from demandcast.insights.summaries import summarize_city
 from demandcast.operators import daily, rolling, rollups
 from demandcast.operators.calendars import DateSpan
 from demandcast.operators.features import feature_table
-from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS
+from demandcast.operators.series import AGENCY_KEYS, COMPLAINT_KEYS, in_order
 from demandcast.plans.demand import Demand
 from demandcast.runtime import Run, side_by_side
 from demandcast.sources.inputs import Sources
@@ -115,6 +115,10 @@ class Build:
         """Replace one table and read it back in its order."""
         self.store([name])
         stored, order = self.table(name), TABLES[name].order
+        if TABLES[name].keys == COMPLAINT_KEYS:
+            # The largest table by far. It has a file for each task that its rows were sized into.
+            tasks = max(len(stored.inputFiles()), 1)
+            return in_order(stored, self.demand.counts().rows, COMPLAINT_KEYS, tasks)
         return stored.orderBy(*order) if order else stored
 
     def _daily_requests(

@@ -134,3 +134,14 @@ def test_a_rebuild_replaces_only_what_is_selected(spark, tmp_path, warehouse):
 def test_tables_are_delivered_in_order(spark, odd_source):
     rows = tables.agency_monthly_metrics(spark, odd_source).select("agency_code", "asof_month")
     assert rows.collect() == sorted(rows.collect())
+
+
+def test_complaint_series_are_delivered_in_order_from_one_read(spark, odd_source, checker, capsys):
+    rows = tables.complaint_daily_metrics(spark, odd_source)
+    rows.explain()
+    # Range partitioning would read the stored table a second time, to sample it.
+    assert "rangepartitioning" not in capsys.readouterr().out
+    found = rows.toArrow()
+    order = [(key, "ascending") for key in TABLES["complaint_daily_metrics"].order]
+    assert found.equals(found.sort_by(order, null_placement="at_start"))
+    assert_same_rows(found, checker(odd_source).table("complaint_daily_metrics"))

@@ -3,15 +3,17 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.operators import rolling
 from demandcast.operators.calendars import DateSpan, build_calendar
 from demandcast.operators.daily import DAILY_MEASURES, DAY_SPANS, WEEKDAY_SPANS
 from demandcast.operators.rolling import Frame
-from demandcast.operators.series import fill_gaps
+from demandcast.operators.series import COMPLAINT_KEYS, fill_gaps, in_order
 from demandcast.runtime import small_frame
 from tests.made_up import DAY, as_frame
 
@@ -86,3 +88,17 @@ def test_measures_match_brute_force_even_after_billions_a_day(spark, frame):
 def test_labels_are_cut_short_at_the_end(spark):
     rows = measured(spark, [2, 0, 0, 1, 4], {"label": rolling.total(rolling.ahead(3))})
     assert [row.label for row in rows] == [1, 5, 5, 4, None]
+
+
+@pytest.mark.parametrize("series_count", [0, 1, 2, 2_000])
+def test_series_are_sorted_into_even_tasks_however_uneven_their_counts(spark, series_count):
+    names = spark.range(series_count).selectExpr(
+        "string(id DIV 2) AS agency_code", "if(id % 2 = 1, NULL, 'é') AS complaint_type_normalized"
+    )
+    counts = names.union(names.limit(1).crossJoin(spark.range(5_000).select()))
+    daily = names.selectExpr("*", "explode(array(DATE'2021-01-02', DATE'2021-01-01')) AS asof_date")
+    rows = in_order(daily, counts, COMPLAINT_KEYS, 5)
+    tasks = rows.select("*", F.spark_partition_id().alias("task")).collect()
+    assert [row[:-1] for row in tasks] == daily.orderBy(*daily.columns).collect()
+    sizes = Counter(row.task for row in tasks).values()
+    assert max(sizes, default=0) <= max(1.5 * len(tasks) / 5, 2)
